@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import whole_quotient
+
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_SECOND = 1_000_000
 
@@ -14,6 +16,8 @@ _ISO_TIME = (
     r"[T ](?<hour>\d\d)(?::?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)?"
 )
+# The usual form, which Spark can cast as it stands.
+_COMPLETE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ALL_PARTS = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}${zone}"
 
 
@@ -27,7 +31,8 @@ def parse_iso_8601(text: Column, require_time: bool = False) -> Column:
     spelled_out = F.regexp_replace(text, shape, _ALL_PARTS)
     with_zeros = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
     with_zone = F.regexp_replace(with_zeros, r"\.\d*\z", "$0Z")
-    return F.when(text.rlike(shape), with_zone.try_cast("timestamp"))
+    complete = F.when(text.rlike(_COMPLETE), text).when(text.rlike(shape), with_zone)
+    return complete.try_cast("timestamp")
 
 
 def day_number(instant: Column | str) -> Column:
@@ -58,4 +63,4 @@ def month_label(day: Column | str) -> Column:
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The whole seconds from ``start`` to a later ``end``."""
     micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.call_function("div", micros, F.lit(_MICROS_PER_SECOND))
+    return whole_quotient(micros, _MICROS_PER_SECOND)

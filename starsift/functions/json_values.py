@@ -13,8 +13,8 @@ from starsift.functions.evaluation import let
 _END_MARK = "end of input"
 
 
-def parse_json(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def parse_json(text: Column, schema: str = "variant") -> Column:
+    """The text's value if it is exactly one JSON value. Parts that don't fit the schema are null.
 
     The parser stops after the first value. So the text is put in an array before an end mark,
     which comes out second only if nothing follows the value.
@@ -24,7 +24,7 @@ def parse_json(text: Column) -> Column:
         framed,
         lambda array: F.when(
             F.try_variant_get(array, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(array, "$[0]", "variant"),
+            F.try_variant_get(array, "$[0]", schema),
         ),
     )
 

@@ -45,7 +45,7 @@ def guess_language(text: Column) -> Column:
     def best_match(words: Column) -> Column:
         scores = [
             F.struct(
-                F.size(F.array_intersect(words, F.split(F.lit(known), " "))).alias("hits"),
+                _count_among(words, known.split()).alias("hits"),
                 F.lit(-rank).alias("preference"),
                 F.lit(language).alias("language"),
             )
@@ -56,3 +56,7 @@ def guess_language(text: Column) -> Column:
     by_script = [F.when(text.rlike(script), language) for language, script in _SCRIPTS.items()]
     guess = F.coalesce(let(distinct_words(text), best_match), *by_script)
     return F.when(can_tell_language(text), guess)
+
+
+def _count_among(words: Column, known: list[str]) -> Column:
+    return F.size(F.filter(words, lambda word: word.isin(known)))

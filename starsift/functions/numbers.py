@@ -22,5 +22,10 @@ def rounded_quotient(numerator: Column, denominator: Column, decimals: int) -> C
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``, with one decimal."""
-    return rounded_quotient(part * 100, whole, 1)
+    """One count as a percentage of another, with one decimal. Null if the second is zero."""
+    return whole_quotient(part * 2000 + whole, F.nullifzero(whole) * 2) / 10
+
+
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which unlike ``/`` is exact for all 64-bit values."""
+    return F.call_function("div", dividend, F.lit(divisor))

@@ -66,7 +66,7 @@ def draft_pain_points(
     ]
     labelled_later = drafted.filter(is_held_out & sentiment.isNotNull())
     quality = labelled_later.agg(F.count("*").alias("held_out_rows"), *agreement)
-    warehouse.publish({"drafting_quality": quality})
+    warehouse.report("drafting_quality").overwrite(quality)
 
     drafts = [F.col(f"draft_{name}").alias(name) for name in choices]
     return drafted.filter(F.col("sentiment").isNull()).select(*REVIEW_KEY, "text", *drafts)

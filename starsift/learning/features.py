@@ -1,4 +1,4 @@
-"""The tokens that the text models see. They cover the whole text, in any language."""
+"""The tokens that the text models see, as hashes. They cover the whole text, in any language."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import let
 
-# In scripts without spaces, each character is a token.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_WORD = rf"[a-z[\p{{L}}&&[^{_UNSPACED}]]]++|\p{{L}}"
+# A run of letters. From U+2E80 on lie the scripts without spaces, where each letter is a word.
+_WORD = r"[\x{0}-\x{2E7F}&&\p{L}]+|\p{L}"
 
 
 def words(text: Column | str) -> Column:
@@ -17,31 +16,26 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def words_and_pairs(text: Column | str) -> Column:
-    """Words and pairs of adjacent words. Pairs tell "let us down" from "never let us down"."""
+def words_and_pairs(column: str) -> Column:
+    """A column's words and adjacent pairs. Pairs tell "let us down" from "never let us down"."""
 
-    def with_pairs(found: Column) -> Column:
-        pairs = F.transform(found, lambda word, i: F.concat_ws(" ", word, F.get(found, i + 1)))
-        return F.concat(found, pairs)
+    def with_pairs(hashes: Column) -> Column:
+        pairs = F.transform(hashes, lambda word, i: F.hash(word, F.get(hashes, i + 1)))
+        return F.concat(hashes, pairs)
 
-    return let(words(text), with_pairs)
+    return let(F.transform(words(column), lambda word: F.hash(F.lit(column), word)), with_pairs)
 
 
 def language_tokens() -> Column:
-    """The text's words, and their endings, which also place words that training never saw."""
-
-    def with_endings(found: Column) -> Column:
-        return F.concat(found, F.transform(found, lambda word: F.right(word, F.lit(3))))
-
-    return let(F.array_distinct(words("text")), with_endings)
+    """The last letters of the text's words: the function words, and the endings of all others."""
+    return F.transform(words("text"), lambda word: F.hash(F.substring(word, -4, 4)))
 
 
 def content_tokens() -> Column:
-    """What a review says, with the title's tokens kept apart from the text's."""
-    in_title = F.transform(words_and_pairs("title"), lambda token: F.concat(F.lit("title:"), token))
-    return F.concat(words_and_pairs("text"), in_title)
+    """What a review says in its title and its text."""
+    return F.concat(words_and_pairs("title"), words_and_pairs("text"))
 
 
 def rated_content_tokens() -> Column:
     """What a review says, and its stars."""
-    return F.array_append(content_tokens(), F.concat_ws(":", F.lit("stars"), "star_rating"))
+    return F.concat(content_tokens(), F.array(F.hash("star_rating")))

@@ -68,21 +68,19 @@ def estimate_ratings(warehouse: Warehouse, reviews: DataFrame, holdout_from: dat
 
     middle = (MIN_RATING + MAX_RATING) / 2
     pulls = (F.col("chances")[i] * (int(s) - middle) for i, s in enumerate(classifier.labels))
-    expected = sum(pulls, F.lit(middle))
+    expected = F.least(F.greatest(sum(pulls, F.lit(middle)), F.lit(MIN_RATING)), F.lit(MAX_RATING))
     estimated = classifier.score(rows, content_tokens()).select(
         *REVIEW_KEY,
         "star_rating",
         (~has_valid_rating().eqNullSafe(True)).alias("needs_rating"),
         "held_out",
-        F.least(F.greatest(expected, F.lit(MIN_RATING)), F.lit(MAX_RATING)).alias(
-            "estimated_rating"
-        ),
+        expected.alias("estimated_rating"),
     )
     quality = estimated.filter(F.col("held_out") & has_valid_rating()).agg(
         F.count("*").alias("held_out_rows"),
         F.avg(F.abs(F.col("estimated_rating") - F.col("star_rating"))).alias("mean_absolute_error"),
     )
-    warehouse.publish({"rating_quality": quality})
+    warehouse.report("rating_quality").overwrite(quality)
     return estimated
 
 
@@ -134,6 +132,7 @@ def _publish_accuracy(
         stored.alias("label"), stored.eqNullSafe(predicted).alias("is_right")
     )
     quality = answers.rollup("label").agg(
-        F.count("*").alias("held_out_rows"), (F.count_if("is_right") / F.count("*")).alias("accuracy")
+        F.count("*").alias("held_out_rows"),
+        (F.count_if("is_right") / F.count("*")).alias("accuracy"),
     )
-    warehouse.publish({f"{name}_quality": quality})
+    warehouse.report(f"{name}_quality").overwrite(quality)

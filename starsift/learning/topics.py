@@ -8,9 +8,10 @@ Key terms that mostly appear together form one topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.evaluation import let
 from starsift.functions.reviews import is_negative
 from starsift.functions.text import fold, has_content, or_default
 from starsift.operators.components import with_component
@@ -18,11 +19,8 @@ from starsift.operators.joins import lookup
 from starsift.schemas import CATEGORIES
 from starsift.sources.scratch import materialize
 
-# A content word: a run of Han or of Katakana, or three letters or more of a spaced script.
-_TERM = (
-    r"[a-z[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]]{3,}+"
-    r"|\p{IsHan}{2,}+|[\p{IsKatakana}ー]{2,}+"
-)
+# A content word: three letters or more of a spaced script, or a run of Han or of Katakana.
+_TERM = r"[\x{0}-\x{2E7F}&&\p{L}]{3,}|[\x{4E00}-\x{9FFF}]{2,}|[\x{30A1}-\x{30FC}]{2,}"
 _TERM_KEY = ["language", "term"]
 _TOPIC_KEY = ["language", "root"]
 
@@ -41,7 +39,7 @@ def discover_topics(
     than covered ones, and ``example`` is the shortest of them. Equal reviews count once.
     """
     documents = _documents(reviews)
-    mentions = documents.withColumn("term", F.explode("terms"))
+    mentions = documents.withColumn("term", F.explode(_terms()))
     key_terms = materialize(
         _contrast(documents, mentions).filter(
             (F.col("lift") >= min_lift)
@@ -78,7 +76,7 @@ def discover_topics(
 
 
 def _documents(reviews: DataFrame) -> DataFrame:
-    """The categorised reviews with their terms. "Billing" and "billing, other" are covered."""
+    """The categorised reviews with text. "Billing" and "billing, other" are covered."""
     first_category = F.translate(fold(F.substring_index("category", ",", 1)), " ", "_")
     named = [name for name in CATEGORIES if name != "other"]
     return reviews.filter(F.col("category").isNotNull() & has_content("text")).select(
@@ -87,10 +85,13 @@ def _documents(reviews: DataFrame) -> DataFrame:
         "text",
         is_negative().alias("is_negative"),
         (~first_category.isin(named)).alias("is_uncovered"),
-        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("terms"),
     )
 
 
+def _terms() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
+
+
 def _contrast(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each term's lift, and the z-score of its share of uncovered against covered reviews."""
     is_uncovered = F.col("is_uncovered")
@@ -113,8 +114,12 @@ def _contrast(documents: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def _phrases(uncovered: DataFrame, key_terms: DataFrame, min_overlap: float) -> DataFrame:
     """Links between key terms that are adjacent in most of the reviews that use either."""
-    terms = F.col("terms")
-    adjacent = F.arrays_zip(terms.alias("term"), F.slice(terms, 2, F.size(terms)).alias("next"))
+    adjacent = let(
+        _terms(),
+        lambda terms: F.transform(
+            terms, lambda term, i: F.struct(term.alias("term"), F.get(terms, i + 1).alias("next"))
+        ),
+    )
     pairs = lookup(uncovered.select("language", F.inline(adjacent)), key_terms, _TERM_KEY)
     following = key_terms.selectExpr("language", "term AS next", "uses AS next_uses")
     together = (

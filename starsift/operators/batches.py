@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import whole_quotient
 from starsift.functions.reviews import awaits_labels
 from starsift.functions.text import empty_to_null, or_default
 from starsift.operators.ranking import number_rows, sort_evenly
@@ -29,7 +30,7 @@ def batched_reviews(reviews: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
     """The pending reviews with their ``batch`` and their ``position`` in it, both from 1."""
     numbered = number_rows(_pending(reviews), _newest_first(), "number")
     return _without_empty_texts(numbered).select(
-        (F.call_function("div", F.col("number"), F.lit(batch_size)) + 1).alias("batch"),
+        (whole_quotient(F.col("number"), batch_size) + 1).alias("batch"),
         (F.col("number") % batch_size + 1).cast("int").alias("position"),
         *_SENT_COLUMNS,
     )

@@ -28,11 +28,11 @@ def adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: int =
         return (F.sum(unexplained) / (F.sum("reviews") + shrinkage)).alias("offset")
 
     named = totals.filter(F.col("name").isNotNull())
-    merchants = totals.groupBy("domain").agg(offset(F.lit(0.0)))
+    merchants = materialize(totals.groupBy("domain").agg(offset(F.lit(0.0))))
     for _ in range(iterations - 1):
         people = lookup(named, merchants, ["domain"]).groupBy("name").agg(offset(F.col("offset")))
         with_people = lookup(totals, people, ["name"], "left")
-        merchants = with_people.groupBy("domain").agg(offset(F.zeroifnull("offset")))
+        merchants = materialize(with_people.groupBy("domain").agg(offset(F.zeroifnull("offset"))))
 
     raw = totals.groupBy("domain").agg(
         F.sum("reviews").alias("reviews"), (F.sum("stars") / F.sum("reviews")).alias("raw_rating")

@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.operators.batches import prompt_for
@@ -30,15 +31,14 @@ object per review, in the order given. Each object has four fields:
 "pain_point": the problem in a single sentence if the review is negative, else null
 "insight": a single sentence of advice for the merchant, or null"""
 
-_ANSWER_FIELDS = columns(called_at=TIMESTAMP, response_text=STRING, error=STRING)
+_ANSWER = StructType(columns(called_at=TIMESTAMP, response_text=STRING, error=STRING))
 
 
 @dataclass(frozen=True)
 class ModelRequest:
     """One call. A hosted model is sent ``instructions`` and ``prompt``.
 
-    ``reviews`` holds the same reviews as dictionaries with a ``title``, ``text``,
-    ``star_rating`` and ``language``, for models that would rather not read a prompt.
+    ``reviews`` holds the same reviews as dictionaries, for models that don't read prompts.
     """
 
     instructions: str
@@ -108,48 +108,26 @@ def call_model(
     """
     kept = batches.columns
     seconds_per_call = limit.seconds_per_call if limit else 0.0
+    answer_type = pa.struct(to_arrow_schema(_ANSWER))
 
     def answer_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        saved = _Receipts(receipts) if receipts else None
-
-        def answer(batch: int, question: dict) -> tuple[datetime, str | None, str | None]:
-            request = ModelRequest(INSTRUCTIONS, **question)
-            if saved and (earlier := saved.find(batch, request)):
-                return *earlier, None
-            called_at, response, error = datetime.now(timezone.utc), None, None
-            free_again = time.monotonic() + seconds_per_call
-            try:
-                response = model(request)
-            except Exception as failure:
-                error = repr(failure)
-            if saved and response is not None:
-                saved.add(batch, request, called_at, response)
-            time.sleep(max(0.0, free_again - time.monotonic()))
-            return called_at, response, error
-
+        lane = _Lane(model, seconds_per_call, _Receipts(receipts) if receipts else None)
         for chunk in chunks:
-            answers = list(map(answer, chunk["batch"].to_pylist(), chunk["question"].to_pylist()))
-            result = chunk.select(kept)
-            for index, (name, arrow_type) in enumerate(_ANSWER_TYPES.items()):
-                values = pa.array([fields[index] for fields in answers], arrow_type)
-                result = result.append_column(name, values)
-            yield result
-
-    shown = ("position", "title", "text", "star_rating", "language")
-    question = F.struct(
-        prompt_for(F.col("reviews")).alias("prompt"),
-        F.transform("reviews", lambda r: F.struct(*[r[c].alias(c) for c in shown])).alias("reviews"),
-    )
+            questions = zip(*[chunk[name].to_pylist() for name in ("batch", "prompt", "as_json")])
+            answers = [
+                lane.answer(batch, ModelRequest(INSTRUCTIONS, prompt, json.loads(as_json)))
+                for batch, prompt, as_json in questions
+            ]
+            added = pa.array(answers, answer_type).flatten()
+            yield pa.record_batch([*chunk.select(kept).columns, *added], [*kept, *_ANSWER.names])
+
+    question = {
+        "prompt": prompt_for(F.col("reviews")),
+        "as_json": F.to_json("reviews", {"ignoreNullFields": "false", "timeZone": "UTC"}),
+    }
     lanes = batches.repartition(limit.lanes) if limit else batches
-    schema = StructType(batches.schema.fields + _ANSWER_FIELDS)
-    return lanes.withColumn("question", question).mapInArrow(answer_all, schema)
-
-
-_ANSWER_TYPES = {
-    "called_at": pa.timestamp("us", "UTC"),
-    "response_text": pa.string(),
-    "error": pa.string(),
-}
+    schema = StructType(batches.schema.fields + _ANSWER.fields)
+    return lanes.withColumns(question).mapInArrow(answer_all, schema)
 
 
 class _Receipts:
@@ -176,3 +154,26 @@ class _Receipts:
     def _path(self, batch: int, request: ModelRequest) -> str:
         question = hashlib.sha256(request.prompt.encode()).hexdigest()
         return f"{self._folder}/{batch}-{question}.json"
+
+
+@dataclass(frozen=True)
+class _Lane:
+    """One task's line to the model."""
+
+    model: Model
+    seconds_per_call: float
+    receipts: _Receipts | None
+
+    def answer(self, batch: int, request: ModelRequest) -> tuple[datetime, str | None, str | None]:
+        if self.receipts and (earlier := self.receipts.find(batch, request)):
+            return *earlier, None
+        called_at, response, error = datetime.now(timezone.utc), None, None
+        free_again = time.monotonic() + self.seconds_per_call
+        try:
+            response = self.model(request)
+        except Exception as failure:
+            error = repr(failure)
+        if self.receipts and response is not None:
+            self.receipts.add(batch, request, called_at, response)
+        time.sleep(max(0.0, free_again - time.monotonic()))
+        return called_at, response, error

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import whole_quotient
 from starsift.functions.reviews import has_domain, is_negative
 from starsift.operators.ranking import number_rows, top_per_key
 from starsift.schemas import CATEGORIES
@@ -61,7 +62,7 @@ def lookalike_merchants(
         order = ["curve", "along", "domain"]
         numbered = number_rows(on_curves.withColumn("along", along), order, "number")
         # Stretches are of equal length, so none is left with too few merchants.
-        stretch = F.call_function("div", F.col("number") * stretches, F.lit(merchants))
+        stretch = whole_quotient(F.col("number") * stretches, merchants)
         located = numbered.withColumn("stretch", stretch)
     else:
         located = profiles.withColumn("stretch", F.lit(0))

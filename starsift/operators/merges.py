@@ -42,17 +42,20 @@ def first_labels(labels: DataFrame, order: Order) -> DataFrame:
     return firsts.select(*REVIEW_KEY, *LABELS.names)
 
 
+def takes_labels() -> Column:
+    """Whether a stored review would take labels: it has no sentiment, and a key to match on."""
+    return F.col("sentiment").isNull() & has_whole_key()
+
+
 def apply_labels(stored: DataFrame, labels: DataFrame) -> DataFrame:
     """The stored rows, with all four labels set on those that have no sentiment yet.
 
-    ``labels`` has one row per key. Its nulls overwrite too. Rows that have a sentiment already
-    bypass the join.
+    ``labels`` has one row per key. Its nulls overwrite too.
     """
-    is_open = F.col("sentiment").isNull() & has_whole_key()
     offered = labels.select(*REVIEW_KEY, F.struct(*LABELS.names).alias("new"))
-    joined = lookup(stored.filter(is_open), offered, REVIEW_KEY, "left")
-    updated = joined.withColumns(_take_new(LABELS.names, F.col("new").isNotNull()))
-    return stored.filter(~is_open).unionByName(updated.drop("new"))
+    joined = lookup(stored, offered, REVIEW_KEY, "left")
+    is_matched = takes_labels() & F.col("new").isNotNull()
+    return joined.withColumns(_take_new(LABELS.names, is_matched)).drop("new")
 
 
 def latest_reviews(staged: DataFrame) -> DataFrame:

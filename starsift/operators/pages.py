@@ -20,7 +20,7 @@ NOT_FOUND = 404
 
 # The script element in which the review site embeds a page's data, and the parts of that data
 # which matter. Leaves stay variants, because their JSON type decides whether they are valid.
-_PAYLOAD_SCRIPT = r'(?s)<script id="__NEXT_DATA__"[^>]*>(.*?)</script>'
+_OPENING_TAG, _CLOSING_TAG = '<script id="__NEXT_DATA__"[^>]*>', "</script>"
 _PAYLOAD_SCHEMA = "struct<props: struct<pageProps: struct<reviews: array<{record}>>>>"
 _RECORD_SCHEMA = (
     "struct<rating: variant, title: variant, text: variant, reply: variant, "
@@ -36,12 +36,12 @@ def extract_payloads(raw_pages: DataFrame) -> DataFrame:
     ``listed`` is the page's list of raw records, null if it has no list.
     """
     is_missing = F.col("status").eqNullSafe(NOT_FOUND)
-    first_script = F.get(F.regexp_extract_all("html", F.lit(_PAYLOAD_SCRIPT), 1), 0)
-    pages = with_column_once(raw_pages, "body", F.when(~is_missing, first_script)).drop("html")
+    script = F.when(~is_missing, _first_script(F.col("html")))
+    pages = with_column_once(raw_pages, "body", script).drop("html")
 
     body = F.col("body")
     declared = _PAYLOAD_SCHEMA.format(record=_RECORD_SCHEMA)
-    pages = with_column_once(pages, "data", parse_json(body).try_cast(declared))
+    pages = with_column_once(pages, "data", parse_json(body, declared))
     outcome = (
         F.when(is_missing, "not_found")
         .when(body.isNull(), "no_script")
@@ -128,6 +128,12 @@ def rejected_records(parsed_pages: DataFrame) -> DataFrame:
     )
 
 
+def _first_script(html: Column) -> Column:
+    after_opening = F.get(F.split(html, _OPENING_TAG, 2), 1)
+    around_closing = F.split(after_opening, _CLOSING_TAG, 2)
+    return let(around_closing, lambda parts: F.when(F.size(parts) == 2, parts[0]))
+
+
 def _with_position(pages: DataFrame, records: Column) -> DataFrame:
     exploded = pages.select("*", F.posexplode(records).alias("position", "record"))
     return exploded.withColumn("position", F.col("position") + 1)

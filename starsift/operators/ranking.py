@@ -27,7 +27,8 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, limit: int) -
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """One whole row per key: the first in the given order. Null key parts equal each other."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # With the hash in front, the sort compares integers rather than long, similar strings.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
 
 

@@ -97,13 +97,14 @@ def segment_rollup(leads: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_if(has_valid_rating()).alias("rated"),
         F.sum(F.when(has_valid_rating(), F.col("star_rating"))).alias("stars"),
     )
-    return (
-        segments.join(counts, "domain", "left")
-        .cube("industry", "country")
-        .agg(
-            F.count("*").alias("merchants"),
-            F.count("reviews").alias("reviewed_merchants"),
-            *[F.zeroifnull(F.sum(c)).alias(c) for c in ("reviews", "negative_reviews", "replies")],
-            F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
-        )
+    merchants = segments.join(counts, "domain", "left").withColumns(
+        {"merchants": F.lit(1), "reviewed_merchants": F.col("reviews").isNotNull().cast("int")}
     )
+    shown = ["merchants", "reviewed_merchants", "reviews", "negative_reviews", "replies"]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*shown, "rated", "stars")]
+    cells = merchants.groupBy("industry", "country").agg(*sums)
+    subtotals = cells.groupingSets([["industry"], ["country"]], "industry", "country").agg(*sums)
+    # Unlike a cube, a plain aggregate gives a grand total even when there are no leads.
+    levels = cells.union(subtotals).unionByName(cells.agg(*sums), allowMissingColumns=True)
+    avg_rating = F.try_divide("stars", "rated").alias("avg_rating")
+    return levels.select("industry", "country", *shown, avg_rating)

@@ -20,7 +20,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Only bad lines keep their ``json_text``.
     """
     fields = F.col("fields")
-    as_map = parse_json(F.col("json_text")).try_cast("map<string, variant>")
+    as_map = parse_json(F.col("json_text"), "map<string, variant>")
 
     def typed(field):
         if field.dataType == TIMESTAMP:

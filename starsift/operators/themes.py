@@ -38,7 +38,7 @@ def pain_point_themes(
         .groupBy("domain", "pain_point")
         .agg(F.count("*").alias("mentions"))
         .withColumn("words", F.sort_array(distinct_words("pain_point")))
-        .withColumn("wording", _digest("domain", "words"))
+        .withColumn("wording", _node(F.lit("wording")))
     )
     wordings = pain_points.select("domain", "wording", "words").distinct()
     owned_tails = materialize(_tails(_rarest_first(wordings), threshold))
@@ -75,7 +75,7 @@ def _tails(wordings: DataFrame, threshold: Fraction) -> DataFrame:
         size.alias("size"),
         F.slice("words", F.col("start"), size).alias("words"),
     )
-    return tails.withColumn("tail", _digest("domain", "size", "words"))
+    return tails.withColumn("tail", _node(F.col("size")))
 
 
 def _matching_tails(tails: DataFrame, threshold: Fraction, tails_per_task: int) -> DataFrame:
@@ -103,6 +103,6 @@ def _matching_tails(tails: DataFrame, threshold: Fraction, tails_per_task: int)
     return materialize(pairs.select("tail", other.tail.alias("other")))
 
 
-def _digest(*names: str) -> Column:
-    """A compact graph node for a combination of values."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 224))
+def _node(kind: Column) -> Column:
+    """A compact graph node for a merchant's list of words. No word holds a space or an ``@``."""
+    return F.unhex(F.sha1(F.concat_ws(" ", kind, "words", F.lit("@"), "domain")))

@@ -11,11 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import day_number
-from starsift.functions.reviews import has_valid_rating, in_trend_period, is_negative
+from starsift.functions.dates import day_number, utc_midnight
+from starsift.functions.reviews import (
+    has_domain,
+    has_valid_rating,
+    in_trend_period,
+    is_dated,
+    is_negative,
+)
 from starsift.operators.joins import lookup
 
 _TRAILING_DAYS = 90
+_WEEK = 7
 
 
 def trailing_rating(reviews: DataFrame, as_of: datetime) -> DataFrame:
@@ -38,6 +45,44 @@ def trailing_rating(reviews: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def rolling_weeks(reviews: DataFrame) -> DataFrame:
+    """A merchant's reviews in each span of seven UTC days that has any. Works on streams too.
+
+    A sliding window would keep seven groups for every review. Here a group holds the counters
+    of all seven spans that start in one calendar week, so a review touches at most two.
+    """
+    conditions = {
+        "reviews": F.lit(True),
+        "negative_reviews": is_negative(),
+        "unanswered": is_negative() & ~F.col("company_replied"),
+    }
+    day, week = F.col("day"), F.col("week")
+    weeks = F.sequence(F.floor((day - _WEEK + 1) / _WEEK), F.floor(day / _WEEK))
+    counters, spans = [], []
+    for offset in range(_WEEK):
+        first_day = (week * _WEEK + offset).cast("int")
+        in_span = day.between(first_day, first_day + _WEEK - 1)
+        counters += [F.count_if(in_span & c).alias(f"{n}_{offset}") for n, c in conditions.items()]
+        counts = [F.col(f"{name}_{offset}").alias(name) for name in conditions]
+        spans.append(F.struct(F.date_from_unix_date(first_day).alias("first_day"), *counts))
+
+    return (
+        reviews.filter(has_domain() & is_dated())
+        .withColumn("day", day_number("date_published"))
+        .withColumn("week", F.explode(weeks))
+        .groupBy("domain", "week")
+        .agg(*counters)
+        .select("domain", F.inline(F.array(*spans)))
+        .filter(F.col("reviews") > 0)
+        .select(
+            "domain",
+            utc_midnight("first_day").alias("window_start"),
+            utc_midnight(F.date_add("first_day", _WEEK)).alias("window_end"),
+            *conditions,
+        )
+    )
+
+
 def review_bursts(
     reviews: DataFrame,
     as_of: datetime,
@@ -50,28 +95,25 @@ def review_bursts(
     A day is unusual with at least ``min_reviews`` reviews and at least ``factor`` times the
     merchant's daily mean over the ``baseline_days`` before it.
     """
-    by_category = (
-        reviews.filter(in_trend_period(as_of))
-        .groupBy("domain", day_number("date_published").alias("day"), "category")
-        .agg(F.count("*").alias("reviews"), F.count_if(is_negative()).alias("negative"))
-    )
-    daily = by_category.groupBy("domain", "day").agg(F.sum("reviews").alias("count"))
+    dated = reviews.filter(in_trend_period(as_of)).withColumn("day", day_number("date_published"))
+    daily = dated.groupBy("domain", "day").count()
 
     by_day, count = Window.partitionBy("domain").orderBy("day"), F.col("count")
     baseline = F.zeroifnull(F.sum(count).over(by_day.rangeBetween(-baseline_days, -1)))
     is_unusual = (count >= min_reviews) & (count * baseline_days >= factor * baseline)
     unusual = daily.withColumn("is_unusual", is_unusual).filter("is_unusual")
     # Along consecutive days, the day and its row number rise together.
-    runs = unusual.select("domain", "day", (F.col("day") - F.row_number().over(by_day)).alias("run"))
+    run = (F.col("day") - F.row_number().over(by_day)).alias("run")
+    runs = unusual.select("domain", "day", run)
 
     run_categories = (
-        lookup(by_category, runs, ["domain", "day"])
+        lookup(dated, runs, ["domain", "day"])
         .groupBy("domain", "run", "category")
         .agg(
             F.min("day").alias("first"),
             F.max("day").alias("last"),
-            F.sum("reviews").alias("reviews"),
-            F.sum("negative").alias("negative"),
+            F.count("*").alias("reviews"),
+            F.count_if(is_negative()).alias("negative"),
         )
     )
     standing = F.when(F.col("category").isNotNull(), F.struct(-F.col("reviews"), "category"))

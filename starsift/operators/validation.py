@@ -98,7 +98,7 @@ def trend_of(totals: DataFrame, *carried: str) -> DataFrame:
 
 def monthly_trend(reviews: DataFrame, as_of: datetime) -> DataFrame:
     """Review volume and average rating per merchant and month, newest month first."""
-    return trend_of(monthly_totals(reviews, as_of)).orderBy("domain", F.desc("month"))
+    return trend_of(monthly_totals(reviews, as_of).orderBy("domain", F.desc("month_start")))
 
 
 def _claims_text() -> Column:

@@ -16,6 +16,7 @@ from starsift.operators.pages import parse_pages, valid_reviews
 from starsift.operators.staging import require_values
 from starsift.plans.merging import insert_new_reviews
 from starsift.schemas import REQUIRED_REVIEW_COLUMNS
+from starsift.session import side_by_side
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
 
@@ -41,8 +42,11 @@ def ingest_reviews(
 
     due = run.keep("domains", lambda: stale_domains(warehouse.leads().read(), table.read(), as_of))
     pages = run.keep("pages", lambda: _latest_pages(raw_pages, due))
-    staged = run.keep("staged", lambda: _clean_reviews(warehouse, pages))
-    run.once("report", lambda: warehouse.publish({"ingest_stats": crawls.crawl_totals(pages)}))
+    staged, _ = side_by_side(
+        warehouse.spark,
+        lambda: run.keep("staged", lambda: _clean_reviews(warehouse, pages)),
+        lambda: run.once("report", lambda: _report(warehouse, pages)),
+    )
 
     # Dealing out whole days keeps the copies of a review together, and lets each portion look
     # at its own partitions only.
@@ -54,8 +58,12 @@ def ingest_reviews(
 
 
 def _latest_pages(raw_pages: DataFrame, due: DataFrame) -> DataFrame:
-    parsed = crawls.count_valid_records(parse_pages(raw_pages)).drop("payload")
-    return crawls.latest_fetches(lookup(parsed, due.select("domain"), ["domain"]))
+    wanted = lookup(raw_pages, due, ["domain"], "left_semi")
+    return crawls.latest_fetches(crawls.count_valid_records(parse_pages(wanted)).drop("payload"))
+
+
+def _report(warehouse: Warehouse, pages: DataFrame) -> None:
+    warehouse.report("ingest_stats").overwrite(crawls.crawl_totals(pages))
 
 
 def _clean_reviews(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import answers, batches
@@ -18,6 +18,7 @@ from starsift.operators.inference import Model, RateLimit, call_model
 from starsift.operators.merges import first_labels
 from starsift.plans.merging import merge_labels
 from starsift.schemas import REVIEW_KEY
+from starsift.session import side_by_side
 from starsift.sources.scratch import materialized
 from starsift.sources.table import Step, Table
 from starsift.sources.warehouse import Run, Warehouse
@@ -59,9 +60,11 @@ def label_reviews(
         return False
 
     judged = answers.judge_calls(calls)
-    warehouse.publish({"failed_batches": answers.failed_calls(judged, "error")})
-    labels = run.keep(
-        "labels", lambda: first_labels(answers.aligned_answers(judged), ["call_id", "position"])
+    staged = first_labels(answers.aligned_answers(judged), ["call_id", "position"])
+    labels, _ = side_by_side(
+        warehouse.spark,
+        lambda: run.keep("labels", lambda: staged),
+        lambda: warehouse.report("failed_batches").overwrite(answers.failed_calls(judged, "error")),
     )
     # The calls may have taken hours, so the table is opened anew.
     merge_labels(warehouse.reviews(), labels, Step(run.name))
@@ -84,7 +87,7 @@ def ask_model(
     while answered < goal or not log.exists:
         last = min(goal, answered + access.calls_per_commit)
         wave = planned.filter(F.col("batch").between(answered + 1, last))
-        _record(log, _as_log(access.send(run, batches.pack_batches(wave))), last)
+        _record(log, _as_log(access.send(run, wave)), last)
         answered = last
     return log.read() if answered == total else None
 
@@ -99,7 +102,7 @@ def label_with_retries(
     """
     run = warehouse.run("retries", run_id)
     log = run.table("log")
-    waiting = batches.pack_batches(_plan_batches(run, reviews))
+    waiting = _plan_batches(run, reviews)
     for attempt in count(1):
         if not log.has_applied(Step(_CALLS, attempt)):
             judged = answers.judge_calls(access.send(run, waiting), sent="reviews")
@@ -139,20 +142,23 @@ def replay_answers(warehouse: Warehouse, model_calls: DataFrame) -> None:
     """
     judged = answers.judge_log(model_calls).drop("response_text")
     with materialized(warehouse.spark, judged) as calls:
-        warehouse.publish({"unusable_calls": answers.failed_calls(calls)})
+        warehouse.report("unusable_calls").overwrite(answers.failed_calls(calls))
         in_order = ["called_at", "call_id", "position"]
         merge_labels(warehouse.reviews(), first_labels(answers.aligned_answers(calls), in_order))
 
 
 def _plan_batches(run: Run, reviews: DataFrame) -> DataFrame:
-    return run.keep("batches", lambda: batches.batched_reviews(reviews))
+    def packed() -> DataFrame:
+        return batches.pack_batches(batches.batched_reviews(reviews)).sortWithinPartitions("batch")
+
+    return run.keep("batches", packed)
 
 
 def _record(log: Table, calls: DataFrame, progress: int) -> None:
     log.create(calls.schema).append(calls, Step(_CALLS, progress))
 
 
-def _as_log(calls: DataFrame, *carried) -> DataFrame:
+def _as_log(calls: DataFrame, *carried: Column | str) -> DataFrame:
     keys = F.transform("reviews", lambda sent: F.struct(*[sent[c].alias(c) for c in REVIEW_KEY]))
     return calls.select(
         F.col("batch").alias("call_id"),
@@ -164,5 +170,5 @@ def _as_log(calls: DataFrame, *carried) -> DataFrame:
     )
 
 
-def _first_position():
+def _first_position() -> Column:
     return F.array_min("reviews.position").alias("first_position")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from starsift.operators.leads import accepted_leads, current_leads, parse_lead_files, refused_files
 from starsift.schemas import LEADS, STRING
+from starsift.session import side_by_side
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
 
@@ -23,9 +26,8 @@ def upload_leads(warehouse: Warehouse, lead_files: DataFrame, upload_id: str | N
 
     An upload that has an id is appended only once, however often it is repeated.
     """
-    accepted = _read_and_report(warehouse, lead_files)
-    once = Step(f"upload/{upload_id}") if upload_id else None
-    warehouse.leads().append(accepted.select(LEADS.names), once)
+    table, once = warehouse.leads(), Step(f"upload/{upload_id}") if upload_id else None
+    _load(warehouse, lead_files, lambda accepted: table.append(accepted.select(LEADS.names), once))
 
 
 def upsert_leads(warehouse: Warehouse, lead_files: DataFrame) -> DataFrame:
@@ -34,11 +36,14 @@ def upsert_leads(warehouse: Warehouse, lead_files: DataFrame) -> DataFrame:
     Returns the table afterwards, with what the merge did to each row as ``action``.
     """
     table = warehouse.leads()
-    table.replace(current_leads(table.read(), _read_and_report(warehouse, lead_files)))
+    _load(warehouse, lead_files, lambda new: table.replace(current_leads(table.read(), new)))
     return table.read_with_note(StructField("action", STRING), "kept")
 
 
-def _read_and_report(warehouse: Warehouse, lead_files: DataFrame) -> DataFrame:
+def _load(warehouse: Warehouse, lead_files: DataFrame, store: Callable[[DataFrame], None]) -> None:
     parsed = parse_lead_files(lead_files)
-    warehouse.publish({"refused_lead_files": refused_files(parsed)})
-    return accepted_leads(parsed)
+    side_by_side(
+        warehouse.spark,
+        lambda: store(accepted_leads(parsed)),
+        lambda: warehouse.report("refused_lead_files").overwrite(refused_files(parsed)),
+    )

@@ -1,7 +1,8 @@
 """Staging rows and merging them into the stored review table.
 
 The publication date is part of the review key and decides the partition. So a merge reads only
-the partitions that its incoming rows fall in, an insert rewrites none, and an update only those.
+the partitions that its incoming rows fall in. An insert rewrites nothing, and an update only the
+folders in which it finds a match: mostly the few that recent ingests have appended.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from starsift.operators import merges, staging
+from starsift.operators.joins import lookup
 from starsift.operators.ranking import Order
-from starsift.schemas import STRING
+from starsift.schemas import REVIEW_KEY, STRING
+from starsift.session import side_by_side
 from starsift.sources.scratch import materialized
 from starsift.sources.table import Step, Table
 from starsift.sources.warehouse import Warehouse
@@ -27,8 +30,11 @@ def load_staging(warehouse: Warehouse, lines: DataFrame) -> Table:
     table = warehouse.table("staging").create(staging.accepted_lines(checked).schema)
     with materialized(warehouse.spark, checked) as stored:
         if not stored.isEmpty():
-            warehouse.publish({"refused_lines": staging.invalid_lines(stored)})
-            table.replace(staging.accepted_lines(stored))
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.report("refused_lines").overwrite(staging.invalid_lines(stored)),
+                lambda: table.replace(staging.accepted_lines(stored)),
+            )
     return table
 
 
@@ -54,8 +60,13 @@ def merge_labels(table: Table, labels: DataFrame, once: Step | None = None) -> N
     """Write labels, one row per key, onto the stored reviews that have no sentiment yet."""
     if table.has_applied(once):
         return
-    scope = table.scope_of(labels)
-    table.replace(merges.apply_labels(table.read(scope), labels), scope, once)
+    is_open = merges.takes_labels()
+    scope = table.scope_holding(
+        lambda rows: lookup(rows.filter(is_open), labels, REVIEW_KEY, "left_semi"),
+        table.scope_of(labels),
+    )
+    labelled = merges.apply_labels(table.read(scope).filter(is_open), labels)
+    table.replace(labelled, scope, once, keep=~is_open)
 
 
 def merge_staged_labels(warehouse: Warehouse, staged_labels: DataFrame) -> None:
@@ -69,8 +80,12 @@ def upsert_reviews(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Returns the table afterwards, with what the merge did to each row as ``action``.
     """
     table = warehouse.reviews()
-    scope = table.scope_of(staged)
-    table.replace(merges.apply_rescrape(table.read(scope), merges.latest_reviews(staged)), scope)
+    latest = merges.latest_reviews(staged)
+    scope = table.scope_holding(
+        lambda rows: lookup(rows, latest, REVIEW_KEY, "left_semi", nulls_match=True),
+        table.scope_of(staged),
+    )
+    table.replace(merges.apply_rescrape(table.read(scope), latest), scope)
     return table.read_with_note(StructField("action", STRING), "kept")
 
 

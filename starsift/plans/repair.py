@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from starsift.operators import quality, validation
+from starsift.session import side_by_side
 from starsift.sources.warehouse import Warehouse
 
 
@@ -15,16 +16,18 @@ class RepairError(RuntimeError):
 def audit_and_repair(warehouse: Warehouse, as_of: datetime, run_id: str) -> None:
     """Audit, repair, audit again, and publish the validation reports of the repaired table.
 
-    Only partitions that hold a faulty row are rewritten. A resumed run keeps its first audit,
+    Only folders that hold a faulty row are rewritten. A resumed run keeps its first audit,
     which could not be taken again once the table is repaired.
     """
     run = warehouse.run("repair", run_id)
     table = warehouse.reviews()
-    before = table.read()
-    run.once("audit", lambda: warehouse.publish({"audit_before": quality.audit(before, as_of)}))
-
-    scope = table.scope_of(before.filter(quality.needs_repair()))
-    table.replace(quality.repair(table.read(scope)), scope)
+    first_audit = quality.audit(table.read(), as_of)
+    faulty, _ = side_by_side(
+        warehouse.spark,
+        lambda: table.scope_holding(lambda rows: rows.filter(quality.needs_repair())),
+        lambda: run.once("audit", lambda: warehouse.report("audit_before").overwrite(first_audit)),
+    )
+    table.update(quality.repair, faulty)
 
     repaired = table.read()
     reports = warehouse.publish(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starsift.operators import dashboard, pages, sketches, validation
@@ -49,11 +48,9 @@ def look_up_reviews(
     return dashboard.merchant_reviews(table.read(bucket), domain, chosen)
 
 
-def publish_monthly_totals(warehouse: Warehouse, as_of: datetime) -> None:
+def publish_monthly_totals(warehouse: Warehouse, as_of: datetime, grain: str = "month") -> None:
     """Store the monthly report as totals, to which later reviews can simply be added."""
-    reviews = warehouse.reviews()
-    grain = "year" if reviews.layout.grain == "year" else "month"
-    totals = validation.monthly_totals(reviews.read(), as_of)
+    totals = validation.monthly_totals(warehouse.reviews().read(), as_of)
     layout = Layout("month_start", grain=grain, cluster=("domain",))
     warehouse.report("monthly_totals").overwrite(totals, layout)
 

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from starsift.schemas import LABELS, LEADS, REVIEWS
 from starsift.sources import files
-from starsift.sources.inputs import input_bytes, input_path, read_input
-from starsift.sources.layout import by_publication_date, grain_for
-from starsift.sources.table import PARTITION, Table
+from starsift.sources.inputs import input_grain, input_path, read_input
+from starsift.sources.layout import PARTITION, UNPARTITIONED, by_publication_date
+from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def create_reviews(
     warehouse: Warehouse, data_dir: str, grain: str | None = None, schema: StructType = REVIEWS
 ) -> Table:
     """Create an empty review table if absent. Without a ``grain``, the input's size picks one."""
-    grain = grain or grain_for(input_bytes(warehouse.spark, data_dir, "reviews"))
+    grain = grain or input_grain(warehouse.spark, data_dir, "reviews")
     return warehouse.reviews().create(schema, by_publication_date(grain))
 
 
@@ -46,9 +46,13 @@ def adopt_leads(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def adopt_reviews(warehouse: Warehouse, data_dir: str, grain: str | None = None) -> None:
-    """Create the review table over the input's files, without copying or changing them."""
-    grain = grain or grain_for(input_bytes(warehouse.spark, data_dir, "reviews"))
-    warehouse.reviews().create(REVIEWS, by_publication_date(grain), input_path(data_dir, "reviews"))
+    """Create the review table over the input's files, without copying or changing them.
+
+    With a ``grain``, rows are partitioned as they come to be rewritten. That costs a shuffle and
+    pays from the second merge on.
+    """
+    layout = by_publication_date(grain) if grain else UNPARTITIONED
+    warehouse.reviews().create(REVIEWS, layout, adopt=input_path(data_dir, "reviews"))
 
 
 def add_label_columns(warehouse: Warehouse) -> None:

@@ -40,13 +40,13 @@ def batch_inference(
 
 def response_parse_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the logged answers and give each element to the review at the same position."""
-    judged = answers.judge_log(read_input(spark, data_dir, "model_calls"))
+    judged = answers.judge_log(read_input(spark, data_dir, "model_calls", spread=True))
     return answers.aligned_answers(judged).drop("called_at")
 
 
 def model_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how model calls ended and how many reviews they held."""
-    return answers.daily_outcomes(read_input(spark, data_dir, "model_calls"))
+    return answers.daily_outcomes(read_input(spark, data_dir, "model_calls", spread=True))
 
 
 def review_enrichment(
@@ -83,7 +83,7 @@ def enrichment_split_retry(
 def enrichment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover labels from the log of model answers, and return the review table."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
-    labelling.replay_answers(warehouse, read_input(spark, data_dir, "model_calls"))
+    labelling.replay_answers(warehouse, read_input(spark, data_dir, "model_calls", spread=True))
     return warehouse.reviews().read()
 
 

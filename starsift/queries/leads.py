@@ -12,12 +12,12 @@ from starsift.sources.inputs import read_input
 
 def leads_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every uploaded lead list whether it would load, and where it goes wrong."""
-    return leads.file_verdicts(leads.parse_lead_files(read_input(spark, data_dir, "lead_files")))
+    return leads.file_verdicts(leads.parse_lead_files(_lead_files(spark, data_dir)))
 
 
 def leads_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the cleaned, typed records of all lead lists that load."""
-    parsed = leads.parse_lead_files(read_input(spark, data_dir, "lead_files"))
+    parsed = leads.parse_lead_files(_lead_files(spark, data_dir))
     return leads.accepted_leads(parsed).drop("uploaded_at")
 
 
@@ -31,14 +31,14 @@ def leads_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def leads_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sound lead lists to the lead table, report the faulty ones, return the table."""
     warehouse = warehouse_over(spark, data_dir, "leads")
-    upload_leads(warehouse, read_input(spark, data_dir, "lead_files"))
+    upload_leads(warehouse, _lead_files(spark, data_dir))
     return warehouse.leads().read()
 
 
 def leads_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sound lead lists so that the lead table holds one current row per domain."""
     warehouse = warehouse_over(spark, data_dir, "leads")
-    return upsert_leads(warehouse, read_input(spark, data_dir, "lead_files"))
+    return upsert_leads(warehouse, _lead_files(spark, data_dir))
 
 
 def stale_domains(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -54,3 +54,7 @@ def lead_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the lead domains of one company into an account."""
     return accounts.resolve_accounts(*leads_and_reviews(spark, data_dir))
+
+
+def _lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "lead_files", spread=True)

@@ -6,10 +6,10 @@ The table arrives in several deliveries, and the job is stopped and resumed betw
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.plans.setup import adopt_reviews
 from starsift.queries.common import warehouse_over
 from starsift.schemas import UNLABELLED_REVIEWS
-from starsift.sources.inputs import input_bytes, read_input
-from starsift.sources.layout import grain_for
+from starsift.sources.inputs import input_grain, read_input
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import intake, monitors
 from starsift.streaming.replay import Replay, replay
@@ -33,7 +33,7 @@ def stream_leads_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn pages into clean reviews, one row each, as the crawler delivers them."""
-    warehouse, grain = Warehouse.scratch(spark), _grain(spark, data_dir, "raw_pages")
+    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "raw_pages")
     _replay(warehouse, data_dir, ["raw_pages"], intake.ingest_pages, grain=grain)
     return warehouse.table(intake.CRAWLED_REVIEWS).read()
 
@@ -48,7 +48,8 @@ def stream_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labels onto stored reviews as they arrive, and return the review table."""
-    warehouse = warehouse_over(spark, data_dir, "reviews")
+    warehouse = Warehouse.scratch(spark)
+    adopt_reviews(warehouse, data_dir, input_grain(spark, data_dir, "reviews"))
     _replay(warehouse, data_dir, ["staged_labels"], intake.merge_arriving_labels)
     return warehouse.reviews().read()
 
@@ -69,7 +70,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a merchant collects many negative reviews within a week."""
-    warehouse, grain = Warehouse.scratch(spark), _grain(spark, data_dir, "reviews")
+    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "reviews")
     _replay(warehouse, data_dir, ["reviews"], monitors.alert_on_negative_weeks, grain=grain)
     return warehouse.report(monitors.NEGATIVE_ALERTS).read()
 
@@ -90,15 +91,12 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving reviews and labels to see which were labelled within a day, and how fast."""
-    warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, data_dir, ["reviews", "staged_labels"], monitors.measure_label_latency)
+    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "reviews")
+    both = ["reviews", "staged_labels"]
+    _replay(warehouse, data_dir, both, monitors.measure_label_latency, grain=grain)
     return warehouse.report(monitors.LABEL_LATENCY).read()
 
 
 def _replay(warehouse: Warehouse, data_dir: str, tables: list[str], job, **options) -> None:
     sources = [Replay(read_input(warehouse.spark, data_dir, t), _ARRIVAL[t]) for t in tables]
     replay(lambda *streams: job(*streams, warehouse=warehouse, **options), *sources)
-
-
-def _grain(spark: SparkSession, data_dir: str, table: str) -> str:
-    return grain_for(input_bytes(spark, data_dir, table))

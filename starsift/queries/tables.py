@@ -9,7 +9,7 @@ from starsift.plans import merging, reporting, setup
 from starsift.plans.weekly import run_id_for
 from starsift.queries.common import AS_OF, warehouse_over
 from starsift.schemas import REVIEW_KEY, UNLABELLED_REVIEWS
-from starsift.sources.inputs import read_input
+from starsift.sources.inputs import input_grain, read_input
 from starsift.sources.warehouse import Warehouse
 
 
@@ -70,6 +70,6 @@ def monthly_trend_incremental(
 ) -> DataFrame:
     """Store the monthly report, merge the staged reviews, and update only what they change."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
-    reporting.publish_monthly_totals(warehouse, as_of)
+    reporting.publish_monthly_totals(warehouse, as_of, input_grain(spark, data_dir, "reviews"))
     staged = read_input(spark, data_dir, "staged_reviews")
     return reporting.merge_and_update_trend(warehouse, staged, as_of, run_id_for(as_of))

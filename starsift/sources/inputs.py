@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from starsift.schemas import INPUT_TABLES
 from starsift.session import apply_defaults
 from starsift.sources import files
+from starsift.sources.layout import grain_for
 
-_ROW_GROUP_BYTES = 128 * 2**20
+# Below the first size a shuffle costs more than it saves. The second keeps one core busy.
+_SPREAD_FROM_BYTES = 2**20
+_BYTES_PER_CORE = 16 * 2**20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -17,10 +20,10 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The stored size of an input table, 0 if there is none."""
+def input_grain(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The partition period that suits tables of this input's size. A missing input is small."""
     path = input_path(data_dir, name)
-    return files.size_in_bytes(spark, path) if files.exists(spark, path) else 0
+    return grain_for(files.size_in_bytes(spark, path) if files.exists(spark, path) else 0)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -33,7 +36,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path, schema = input_path(data_dir, name), INPUT_TABLES[name]
     rows = spark.read.schema(schema).parquet(path).select(schema.names)
     cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES // 2:
+    if spread and _SPREAD_FROM_BYTES < files.size_in_bytes(spark, path) < cores * _BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows
 

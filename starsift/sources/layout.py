@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import period_start
 from starsift.session import shuffle_partitions
 
 GRAINS = ("day", "month", "year")
+# The column that names a row's partition, and the name for rows without a date.
+PARTITION = "part"
 UNDATED = "undated"
 
 # Table sizes from which a finer grain still gives partitions of a few hundred megabytes.
@@ -41,6 +43,21 @@ class Layout:
             return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("string")
         return F.coalesce(period_start(self.column, self.grain).cast("string"), F.lit(UNDATED))
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add each row's partition, if the layout has partitions."""
+        return rows.withColumn(PARTITION, self.partition()) if self.column else rows
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Give each task an equal stretch of the rows in partition and cluster order.
+
+        Small partitions share a task and get one file each. A large one spans several tasks,
+        even if its rows are all alike, and its files hold disjoint ranges.
+        """
+        if not self.column:
+            return rows
+        marked = self.mark(rows).withColumn("_from", F.spark_partition_id())
+        return marked.repartitionByRange(PARTITION, *self.cluster, "_from").drop("_from")
+
 
 UNPARTITIONED = Layout()
 

@@ -16,21 +16,21 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.schemas import STRING, columns
 from starsift.sources import files
-from starsift.sources.layout import UNPARTITIONED, Layout
+from starsift.sources.layout import PARTITION, UNPARTITIONED, Layout
 
-PARTITION = "part"
 _WRITE = "write"
+_ADOPTED = "adopted"
 
-# Names of partitions. None stands for the whole table.
+# Some of a table's folders, as ``scope_of`` or ``scope_holding`` names them. None stands for all.
 Scope = Collection[str] | None
 
 
@@ -109,7 +109,7 @@ class Table:
         return last is not None and step.number <= last
 
     def read(self, scope: Scope = None) -> DataFrame:
-        """The rows of some or all partitions. Adopted rows may belong to any, so they all come."""
+        """The rows in some or all folders."""
         return self._scan(scope, self.schema).select(self.schema.names)
 
     def read_with_partition(self) -> DataFrame:
@@ -124,11 +124,20 @@ class Table:
         return rows.select(*self.schema.names, value.alias(note.name))
 
     def scope_of(self, rows: DataFrame) -> Scope:
-        """The partitions that these rows belong to."""
-        if not (self.layout.column and self._current.folders):
+        """The folders of the partitions that these rows belong to. The table isn't read."""
+        if not self.layout.column or len(self._folders(None)) <= 1:
             return None
         # One name per calendar period or bucket, however many rows there are.
-        return {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
+        names = {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
+        names.add(_ADOPTED)
+        return [folder for folder in self._folders(None) if folder.rpartition("=")[2] in names]
+
+    def scope_holding(self, select: Callable[[DataFrame], DataFrame], scope: Scope = None) -> Scope:
+        """Narrow a scope to the folders from which ``select`` picks at least one row."""
+        if len(self._folders(scope)) <= 1:
+            return scope
+        picked = select(self._scan(scope, self.schema)).select(_WRITE, PARTITION)
+        return [_folder_name(*place) for place in picked.distinct().collect()]
 
     def create(
         self, schema: StructType, layout: Layout = UNPARTITIONED, adopt: str | None = None
@@ -136,11 +145,12 @@ class Table:
         """Create the table if it is absent: empty, or over the Parquet files at ``adopt``.
 
         Adopted files are neither copied nor changed. Their rows move into the table's own
-        layout when a change first rewrites them.
+        folders when a change first rewrites them.
         """
         if not self.exists:
             adopted = files.qualified(self.spark, adopt) if adopt else None
-            self._publish(_Version(schema.toNullable(), layout, adopted=adopted))
+            folders = [_ADOPTED] if adopt else []
+            self._publish(_Version(schema.toNullable(), layout, folders, adopted))
         return self
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
@@ -153,22 +163,38 @@ class Table:
     def overwrite(self, rows: DataFrame, layout: Layout = UNPARTITIONED) -> Table:
         """Make these rows, with their schema and this layout, the whole table."""
         steps = self._version.steps if self.exists else {}
-        self._write(_Version(rows.schema.toNullable(), layout, steps=steps), rows, None)
+        self._write(_Version(rows.schema.toNullable(), layout, steps=steps), layout.gather(rows))
         return self
 
     def append(self, rows: DataFrame, once: Step | None = None) -> None:
         """Add rows. Columns that they lack read null."""
-        self._write(self._current, rows, once)
+        self._write(self._current, self.layout.gather(rows), once)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        scope: Scope = None,
+        once: Step | None = None,
+        keep: Column | None = None,
+    ) -> None:
+        """Put these rows in the place of ``read(scope)``. Other folders aren't touched.
+
+        Stored rows that meet ``keep`` are carried over as they lie, without a shuffle.
+        """
+        rows = self.layout.gather(rows)
+        if keep is not None:
+            rows = rows.unionByName(self._as_they_lie(self.read(scope).filter(keep), scope))
+        self._write(self._without(scope), rows, once)
 
-    def replace(self, rows: DataFrame, scope: Scope = None, once: Step | None = None) -> None:
-        """Put these rows in the place of ``read(scope)``. Other partitions aren't touched."""
-        replaced = set(self._folders(scope))
-        kept = [folder for folder in self._current.folders if folder not in replaced]
-        self._write(dataclasses.replace(self._current, folders=kept, adopted=None), rows, once)
+    def update(self, change: Callable[[DataFrame], DataFrame], scope: Scope = None) -> None:
+        """Rewrite some or all folders through a row-by-row change, without a shuffle."""
+        self._write(self._without(scope), self._as_they_lie(change(self.read(scope)), scope))
 
-    def live_paths(self) -> list[str]:
-        """The folders that this version reads. All others serve only earlier versions."""
-        return [f"{self.path}/data/{folder}" for folder in self._current.folders]
+    def unused_paths(self) -> list[str]:
+        """The writes that only earlier versions read, or that were never published."""
+        live = {folder.partition("/")[0] for folder in self._current.folders}
+        writes = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in writes if name not in live]
 
     @property
     def _current(self) -> _Version:
@@ -176,37 +202,38 @@ class Table:
             raise FileNotFoundError(f"No table at {self.path}")
         return self._version
 
-    def _folders(self, scope: Scope) -> list[str]:
-        folders = self._current.folders
-        return [name for name in folders if scope is None or name.rpartition("=")[2] in scope]
+    def _folders(self, scope: Scope) -> Collection[str]:
+        return self._current.folders if scope is None else scope
+
+    def _without(self, scope: Scope) -> _Version:
+        kept = sorted(set(self._current.folders) - set(self._folders(scope)))
+        return dataclasses.replace(self._current, folders=kept)
+
+    def _as_they_lie(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Rows read from the table's own folders are grouped by partition already."""
+        place = self.layout.gather if _ADOPTED in self._folders(scope) else self.layout.mark
+        return place(rows)
 
     def _scan(self, scope: Scope, schema: StructType) -> DataFrame:
         located = StructType(schema.fields + columns(**{_WRITE: STRING, PARTITION: STRING}))
-        data = f"{self.path}/data"
-        folders = [f"{data}/{folder}" for folder in self._folders(scope)]
-        reader = self.spark.read.schema(located)
-        if not folders:
-            return reader.parquet(*filter(None, [self._current.adopted]))
-        own = self.spark.read.schema(located).option("basePath", data).parquet(*folders)
-        adopted = self._current.adopted
-        return own.unionByName(reader.parquet(adopted)) if adopted else own
-
-    def _write(self, base: _Version, rows: DataFrame, once: Step | None) -> None:
+        data, folders = f"{self.path}/data", self._folders(scope)
+        own = [f"{data}/{folder}" for folder in folders if folder != _ADOPTED]
+        adopted = [self._current.adopted] if _ADOPTED in folders else []
+        if not own:
+            return self.spark.read.schema(located).parquet(*adopted)
+        rows = self.spark.read.schema(located).option("basePath", data).parquet(*own)
+        return rows.unionByName(self._scan([_ADOPTED], schema)) if adopted else rows
+
+    def _write(self, base: _Version, rows: DataFrame, once: Step | None = None) -> None:
         if self.has_applied(once):
             return
         _check_types(rows.schema, base.schema)
         write_id = uuid.uuid4().hex
-        folder = f"{_WRITE}={write_id}"
+        folder = _folder_name(write_id)
         target = f"{self.path}/data/{folder}"
         if base.layout.column:
-            # Rebalancing gathers each partition in one task, and splits those too large for one.
-            (
-                rows.withColumn(PARTITION, base.layout.partition())
-                .hint("rebalance", PARTITION)
-                .sortWithinPartitions(PARTITION, *base.layout.cluster)
-                .write.partitionBy(PARTITION)
-                .parquet(target)
-            )
+            in_order = rows.sortWithinPartitions(PARTITION, *base.layout.cluster)
+            in_order.write.partitionBy(PARTITION).parquet(target)
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
         else:
             rows.write.parquet(target)
@@ -229,6 +256,12 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
 
+def _folder_name(write_id: str | None, partition: str | None = None) -> str:
+    if write_id is None:
+        return _ADOPTED
+    return f"{_WRITE}={write_id}" + (f"/{PARTITION}={partition}" if partition else "")
+
+
 def _check_types(given: StructType, declared: StructType) -> None:
     """Refuse rows that would be written without complaint but could not be read back."""
     for name in set(given.names) & set(declared.names):

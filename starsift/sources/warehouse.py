@@ -10,12 +10,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.session import apply_defaults
+from starsift.session import apply_defaults, side_by_side
 from starsift.sources import files
 from starsift.sources.layout import UNPARTITIONED, Layout
 from starsift.sources.scratch import scratch_folder
@@ -62,18 +61,14 @@ class Warehouse:
     def publish(
         self, reports: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
     ) -> dict[str, Table]:
-        """Replace several reports, writing them side by side so that none waits for another."""
+        """Replace several reports at the same time."""
 
         def write(name: str) -> Table:
             layout = (layouts or {}).get(name, UNPARTITIONED)
             return self.report(name).overwrite(reports[name], layout)
 
-        with ThreadPoolExecutor(len(reports)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
-                for name in reports
-            }
-        return {name: done.result() for name, done in writes.items()}
+        tables = side_by_side(self.spark, *[partial(write, name) for name in reports])
+        return dict(zip(reports, tables))
 
 
 class Run:

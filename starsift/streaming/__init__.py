@@ -3,5 +3,5 @@
 Each function takes streaming DataFrames and a warehouse and returns a writer, on which the caller
 chooses a trigger and calls ``start``. Progress is kept in the warehouse, so the same call resumes
 after a stop. Reviews are collected months late and some are dated decades ahead, so no stream
-drops rows behind a watermark unless it is asked to.
+drops rows behind a watermark.
 """

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.functions.dates import whole_seconds_between
-from starsift.functions.reviews import has_domain, has_whole_key, is_dated, is_negative
-from starsift.operators import dashboard, quality, sessions
-from starsift.schemas import REVIEW_KEY
+from starsift.operators import dashboard, latency, quality, sessions, trends
 from starsift.sources.layout import Layout, by_merchant
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
@@ -56,23 +53,7 @@ def alert_on_negative_weeks(
     Windows start at every UTC midnight and stay open, since a review of any age may still come.
     Their counts only grow, so an alert is updated but never withdrawn.
     """
-    windows = (
-        reviews.filter(has_domain() & is_dated())
-        .groupBy("domain", F.window("date_published", "7 days", "1 day"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(is_negative()).alias("negative_reviews"),
-            F.count_if(is_negative() & ~F.col("company_replied")).alias("unanswered"),
-        )
-    )
-    alerts = windows.filter(F.col("negative_reviews") >= min_negative).select(
-        "domain",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "reviews",
-        "negative_reviews",
-        "unanswered",
-    )
+    alerts = trends.rolling_weeks(reviews).filter(F.col("negative_reviews") >= min_negative)
     table = warehouse.report(NEGATIVE_ALERTS)
     table.create(alerts.schema, Layout("window_start", grain=grain, cluster=("domain",)))
 
@@ -117,40 +98,25 @@ def measure_label_latency(
     staged_labels: DataFrame,
     warehouse: Warehouse,
     within: timedelta = timedelta(hours=24),
-    max_lateness: timedelta | None = None,
+    grain: str = "day",
 ) -> DataStreamWriter:
     """Record each label that was staged ``within`` a time of its review being scraped.
 
-    Either side may arrive first. Keys are remembered for good unless ``max_lateness`` says how
-    late a row can be; state older than that is then released, and later rows are ignored.
+    Either side may come arbitrarily late, so a join of the two streams could never release its
+    state. What has arrived is kept in a table partitioned by time instead, and a batch reads
+    only the partitions in which its partners can lie.
     """
-    scrapes = reviews.filter(has_whole_key()).select(*REVIEW_KEY, "scraped_at")
-    labels = staged_labels.filter(has_whole_key())
-    labels = labels.select("label_id", "staged_at", *REVIEW_KEY, "sentiment")
-    if max_lateness is not None:
-        delay = f"{max_lateness.total_seconds():.0f} seconds"
-        scrapes = scrapes.withWatermark("scraped_at", delay)
-        labels = labels.withWatermark("staged_at", delay)
-
-    def slot(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / within.total_seconds())
-
-    # A label can only meet scrapes of its own time slot and the one before. Joining on the slot
-    # keeps a much repeated key from pairing each of its labels with its whole history.
-    scrapes = scrapes.distinct().withColumn("slot", slot("scraped_at"))
-    labels = labels.withColumn("slot", F.explode(F.array(slot("staged_at"), slot("staged_at") - 1)))
-    in_time = F.col("staged_at").between(F.col("scraped_at"), F.col("scraped_at") + F.lit(within))
-    matches = scrapes.join(labels, [*REVIEW_KEY, "slot"]).filter(in_time).select(
-        "label_id",
-        "scraped_at",
-        *REVIEW_KEY,
-        "sentiment",
-        whole_seconds_between("scraped_at", "staged_at").alias("latency_seconds"),
-    )
-    table = warehouse.report(LABEL_LATENCY).create(matches.schema)
-
-    def apply(matched: DataFrame, step: Step) -> None:
+    events = latency.label_events(reviews, staged_labels)
+    seen = warehouse.table("label_events").create(events.schema, Layout("at", grain=grain))
+    table = warehouse.report(LABEL_LATENCY)
+
+    def apply(arrived: DataFrame, step: Step) -> None:
+        seen.refresh()
         table.refresh()
-        table.append(matched, step)
+        earlier = seen.read(seen.scope_of(latency.partner_times(arrived, within)))
+        matches = latency.new_matches(earlier, arrived, within)
+        # In this order, a stop between the two commits loses no match.
+        table.create(matches.schema).append(matches, step)
+        seen.append(arrived, step)
 
-    return for_each_batch(matches, warehouse, LABEL_LATENCY, apply)
+    return for_each_batch(events, warehouse, LABEL_LATENCY, apply)
