@@ -75,7 +75,8 @@ def _repair(options: argparse.Namespace) -> None:
 
 def _label(options: argparse.Namespace) -> None:
     """Have a language model label the pending reviews."""
-    labelling.label_reviews(_warehouse(options), _access(options), _run_id(options))
+    warehouse, access = _warehouse(options), _access(options)
+    labelling.label_reviews(warehouse, access, _run_id(options), languages=options.language)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -113,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(timezone.utc).replace(microsecond=0),
         help="the time to take for now; give the same one again to resume a run",
     )
-    model.add_argument("--model", required=True, help="'module:callable', or 'offline' for a dry run")
+    model.add_argument("--model", required=True, help="module:callable, or offline for a dry run")
     model.add_argument("--calls-per-minute", type=float, help="over the whole cluster")
     model.add_argument("--lanes", type=int, default=1, help="tasks that share that limit")
     grain.add_argument("--grain", choices=GRAINS, help="the period of a review partition")
@@ -139,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     pages = add("ingest", _ingest, source, store, clock)
     pages.add_argument("--portions", type=int, default=1, help="how many commits to insert in")
     add("repair", _repair, store, clock)
-    add("label", _label, store, clock, model)
+    label = add("label", _label, store, clock, model)
+    label.add_argument("--language", action="append", help="label only these languages")
     add("dashboard", _dashboard, store)
     merchant = add("merchant", _merchant, store, output)
     merchant.add_argument("domain")

@@ -9,7 +9,7 @@ from starsift.functions.text import distinct_words, has_letter
 # A text must be longer than this for its language to be told.
 SHORT_TEXT_LENGTH = 20
 
-# Scripts that settle the language. Kana come before Han, which Japanese uses too.
+# The likeliest language for each script, tried in this order. Japanese uses Han too.
 _SCRIPTS = {
     "ja": r"[\p{IsHiragana}\p{IsKatakana}]",
     "ko": r"\p{IsHangul}",
@@ -19,6 +19,8 @@ _SCRIPTS = {
     "ar": r"\p{IsArabic}",
     "he": r"\p{IsHebrew}",
     "th": r"\p{IsThai}",
+    "en": r"\p{IsLatin}",
+    "und": r"\p{L}",
 }
 # Frequent function words of languages in Latin script. On a tie, the earlier language wins.
 _FUNCTION_WORDS = {
@@ -40,7 +42,7 @@ def can_tell_language(text: Column) -> Column:
 
 
 def guess_language(text: Column) -> Column:
-    """The language whose function words or script a text shows. Null if it shows none."""
+    """The language whose function words or script a text shows. Null if it can't be told."""
 
     def best_match(words: Column) -> Column:
         scores = [

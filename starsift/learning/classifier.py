@@ -83,12 +83,12 @@ class TextClassifier:
         description = json.dumps({"labels": list(self.labels), "weights": weights})
         files.create_text(warehouse.spark, f"{folder}/versions/{number:010d}.json", description)
 
-    def score(self, rows: DataFrame, tokens: Column, name: str = "chances") -> DataFrame:
-        """Add an array with the probability of each label."""
+    def score(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """Add ``chances``: an array with the probability of each label."""
         if not self.model:
-            return rows.withColumn(name, F.array().cast("array<double>"))
+            return rows.withColumn("chances", F.array().cast("array<double>"))
         features = _hashed(rows.withColumn("_tokens", tokens), self.model.numFeatures)
-        chances = vector_to_array(F.col("_probability")).alias(name)
+        chances = vector_to_array(F.col("_probability")).alias("chances")
         return self.model.transform(features).select(*rows.columns, chances)
 
     def likeliest(self, chances: Column) -> Column:

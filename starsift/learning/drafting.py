@@ -1,9 +1,9 @@
 """Drafting pain points and advice for unlabelled reviews, without the hosted model.
 
 The hosted model says much the same things again and again. So a draft is chosen, not generated:
-it is the past sentence whose reviews read most like this one. Only sentences that were written
-for several merchants are candidates, so one merchant's products or figures never turn up in a
-draft for another.
+it is the stock sentence whose reviews read most like this one. Only sentences that were written
+for several merchants are stock, so one merchant's products or figures never turn up in a draft
+for another. A longer wording that contains a stock sentence counts as an example of it.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.evaluation import let
 from starsift.functions.reviews import is_negative
-from starsift.functions.text import has_content, strip
+from starsift.functions.text import fold_sentence, has_content, strip
 from starsift.learning.classifier import TextClassifier, commonest_labels
 from starsift.learning.features import rated_content_tokens, words_and_pairs
 from starsift.schemas import REVIEW_KEY, SENTIMENTS
+from starsift.session import side_by_side
 from starsift.sources.warehouse import Warehouse
 
-_DRAFTED = ("pain_point", "insight")
 # With this many labels, fewer dimensions keep each model at a few megabytes.
-_SENTENCE_DIMENSIONS = 2**13
+_SENTENCE_DIMENSIONS = 2**14
+# How many wordings are looked at for each stock sentence that is wanted.
+_WORDINGS_PER_SENTENCE = 4
 
 
 def draft_pain_points(
@@ -32,58 +35,98 @@ def draft_pain_points(
     sentences: int = 48,
     min_merchants: int = 2,
 ) -> DataFrame:
-    """A sentiment, pain point and insight for every unlabelled review with text.
+    """A sentiment, pain point and insight, each with a confidence, for unlabelled reviews.
 
-    Only reviews that read as negative get a pain point. The report ``drafting_quality`` says
-    how often the drafts for held-out reviews equal what the hosted model wrote.
+    Only reviews that read as negative get a pain point. The report ``drafting_quality`` says how
+    often the drafts for held-out reviews are contained in what the hosted model wrote.
     """
     rows = reviews.filter(has_content("text"))
     is_held_out = F.col("scraped_at") >= holdout_from
     training = rows.filter(~is_held_out)
+    stored = {
+        "sentiment": F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment")),
+        "pain_point": F.when(is_negative(), F.col("pain_point")),
+        "insight": F.col("insight"),
+    }
+    models = side_by_side(
+        warehouse.spark,
+        lambda: _train_sentiment(training, stored["sentiment"]),
+        lambda: _train_chooser(training, stored["pain_point"], sentences, min_merchants),
+        lambda: _train_chooser(training, stored["insight"], sentences, min_merchants),
+    )
+    drafted = _with_drafts(rows, *models)
+
+    def agreement(name: str) -> Column:
+        agrees = F.contains(fold_sentence(stored[name]), fold_sentence(f"draft_{name}"))
+        return F.try_divide(F.count_if(agrees), F.count(stored[name])).alias(name)
 
-    sentiment = F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment"))
-    known = commonest_labels(training, sentiment, len(SENTIMENTS))
-    tone = TextClassifier.train(training, rated_content_tokens(), sentiment, known)
-    scored = tone.score(rows, rated_content_tokens(), "sentiment_chances")
-    choices = {"sentiment": tone.likeliest(F.col("sentiment_chances"))}
-
-    scored = scored.withColumn("tokens", words_and_pairs("text"))
-    for name in _DRAFTED:
-        written = _sentence(name)
-        stock = _stock_sentences(training, written, sentences, min_merchants)
-        chooser = TextClassifier.train(
-            training, words_and_pairs("text"), written, stock, _SENTENCE_DIMENSIONS
-        )
-        scored = chooser.score(scored, F.col("tokens"), f"{name}_chances")
-        choices[name] = chooser.likeliest(F.col(f"{name}_chances"))
-    choices["pain_point"] = F.when(choices["sentiment"] == "negative", choices["pain_point"])
-    drafted = scored.withColumns({f"draft_{name}": choice for name, choice in choices.items()})
-
-    stored = {"sentiment": sentiment, **{name: _sentence(name) for name in _DRAFTED}}
-    agreement = [
-        F.try_divide(F.count_if(value == F.col(f"draft_{name}")), F.count(value)).alias(name)
-        for name, value in stored.items()
-    ]
-    labelled_later = drafted.filter(is_held_out & sentiment.isNotNull())
-    quality = labelled_later.agg(F.count("*").alias("held_out_rows"), *agreement)
+    tested = drafted.filter(is_held_out & stored["sentiment"].isNotNull())
+    quality = tested.agg(F.count("*").alias("held_out_rows"), *map(agreement, stored))
     warehouse.report("drafting_quality").overwrite(quality)
 
-    drafts = [F.col(f"draft_{name}").alias(name) for name in choices]
-    return drafted.filter(F.col("sentiment").isNull()).select(*REVIEW_KEY, "text", *drafts)
+    return drafted.filter(F.col("sentiment").isNull()).select(
+        *REVIEW_KEY,
+        "text",
+        *[F.col(f"draft_{name}").alias(name) for name in stored],
+        *[f"{name}_confidence" for name in stored],
+    )
 
 
-def _sentence(name: str) -> Column:
-    """The stored pain point or insight, if it is a sentence rather than a stub like "N/A"."""
-    is_sentence = F.col(name).rlike(r"\S\s+\S+\s+\S")
-    return F.when(is_sentence & is_negative() if name == "pain_point" else is_sentence, strip(name))
+def _train_sentiment(rows: DataFrame, sentiment: Column) -> TextClassifier:
+    known = commonest_labels(rows, sentiment, len(SENTIMENTS))
+    return TextClassifier.train(rows, rated_content_tokens(), sentiment, known)
 
 
-def _stock_sentences(rows: DataFrame, written: Column, limit: int, min_merchants: int) -> list[str]:
-    """The sentences that were written for the most merchants."""
-    usage = (
-        rows.filter(written.isNotNull())
-        .groupBy(written.alias("sentence"))
+def _train_chooser(
+    rows: DataFrame, written: Column, limit: int, min_merchants: int
+) -> TextClassifier:
+    stock = _stock_sentences(rows, written, limit, min_merchants)
+    cores = F.lit(list(stock)).cast("array<string>")
+    core = let(fold_sentence(written), lambda text: F.filter(cores, lambda c: text.contains(c)))
+    chooser = TextClassifier.train(
+        rows.filter(written.isNotNull()),
+        words_and_pairs("text"),
+        F.get(core, 0),
+        list(stock),
+        _SENTENCE_DIMENSIONS,
+    )
+    return TextClassifier(list(stock.values()), chooser.model)
+
+
+def _stock_sentences(
+    rows: DataFrame, written: Column, limit: int, min_merchants: int
+) -> dict[str, str]:
+    """The sentences written for the most merchants, by their folded form. None contains another."""
+    has_three_words = written.rlike(r"\S\s+\S+\s+\S")
+    wordings = (
+        rows.filter(has_three_words)
+        .groupBy(strip(written).alias("sentence"))
         .agg(F.count_distinct("domain").alias("merchants"))
         .filter(F.col("merchants") >= min_merchants)
+        .withColumn("core", fold_sentence("sentence"))
+        .dropna()
+        .orderBy(F.desc("merchants"), "sentence")
     )
-    return [row.sentence for row in usage.orderBy(F.desc("merchants"), "sentence").take(limit)]
+    usual: dict[str, str] = {}
+    for row in wordings.take(limit * _WORDINGS_PER_SENTENCE):
+        usual.setdefault(row.core, row.sentence)
+    shortest = [core for core in usual if sum(other in core for other in usual) == 1]
+    return {core: usual[core] for core in shortest[:limit]}
+
+
+def _with_drafts(
+    rows: DataFrame, tone: TextClassifier, complaint: TextClassifier, advice: TextClassifier
+) -> DataFrame:
+    def add(scored: DataFrame, name: str, model: TextClassifier, tokens: Column, applies: Column):
+        chances = F.when(applies, F.col("chances"))
+        choice = {
+            f"draft_{name}": model.likeliest(chances),
+            f"{name}_confidence": F.array_max(chances),
+        }
+        return model.score(scored, tokens).withColumns(choice).drop("chances")
+
+    always, reads_negative = F.lit(True), F.col("draft_sentiment") == "negative"
+    drafted = add(rows, "sentiment", tone, rated_content_tokens(), always)
+    drafted = drafted.withColumn("tokens", words_and_pairs("text"))
+    drafted = add(drafted, "pain_point", complaint, F.col("tokens"), reads_negative)
+    return add(drafted, "insight", advice, F.col("tokens"), always)

@@ -42,7 +42,7 @@ def segment_merchants(
 
 
 def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    if len(profiles.select(*CATEGORIES).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(1))
     points = profiles.withColumn("point", array_to_vector(F.array(*CATEGORIES)))
     model = KMeans(featuresCol="point", k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import let
+from starsift.functions.language import guess_language
 from starsift.functions.reviews import is_negative
-from starsift.functions.text import fold, has_content, or_default
+from starsift.functions.text import empty_to_null, fold, has_content
 from starsift.operators.components import with_component
 from starsift.operators.joins import lookup
 from starsift.schemas import CATEGORIES
@@ -29,6 +30,8 @@ def discover_topics(
     reviews: DataFrame,
     min_lift: float = 2.5,
     min_z_score: float = 4.5,
+    min_reviews: int = 5,
+    min_share: float = 0.01,
     min_merchants: int = 3,
     min_overlap: float = 0.5,
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def discover_topics(
         _contrast(documents, mentions).filter(
             (F.col("lift") >= min_lift)
             & (F.col("z_score") >= min_z_score)
+            & (F.col("uses") >= F.greatest(F.lit(min_reviews), min_share * F.col("uncovered")))
             & (F.col("merchants") >= min_merchants)
         )
     ).select(*_TERM_KEY, "uses", "lift")
@@ -78,9 +82,10 @@ def discover_topics(
 def _documents(reviews: DataFrame) -> DataFrame:
     """The categorised reviews with text. "Billing" and "billing, other" are covered."""
     first_category = F.translate(fold(F.substring_index("category", ",", 1)), " ", "_")
+    language = F.coalesce(empty_to_null("language"), guess_language(F.col("text")))
     named = [name for name in CATEGORIES if name != "other"]
     return reviews.filter(F.col("category").isNotNull() & has_content("text")).select(
-        or_default("language", "unknown").alias("language"),
+        F.coalesce(language, F.lit("unknown")).alias("language"),
         "domain",
         "text",
         is_negative().alias("is_negative"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.reviews import has_domain
 from starsift.functions.text import fold, strip
 from starsift.operators.components import with_component
 from starsift.operators.joins import lookup
@@ -38,3 +39,17 @@ def resolve_accounts(leads: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     return lookup(members, accounts, ["account"])
+
+
+def orphan_domains(leads: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The reviewed domains that aren't leads, with the lead of the same host if there is one.
+
+    A ``lead_domain`` points to a spelling that keeps reviews from their merchant. Without one,
+    the domain is a merchant that sales doesn't know yet.
+    """
+    host = host_of(F.col("domain")).alias("host")
+    counts = reviews.filter(has_domain()).groupBy("domain").agg(F.count("*").alias("reviews"))
+    orphans = counts.join(leads.select("domain").distinct(), "domain", "left_anti")
+    by_host = leads.groupBy(host).agg(F.min("domain").alias("lead_domain"))
+    named_hosts = by_host.filter(F.col("host") != "")
+    return lookup(orphans.select("*", host), named_hosts, ["host"], "left").drop("host")

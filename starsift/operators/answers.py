@@ -81,7 +81,10 @@ def failed_calls(judged: DataFrame, *details: str) -> DataFrame:
 def daily_outcomes(model_calls: DataFrame) -> DataFrame:
     """Per day and outcome, the number of calls and of reviews in them."""
     calls = judge_calls(model_calls).select(
-        "call_id", utc_day("called_at").alias("day"), "outcome", F.size("sent_reviews").alias("sent")
+        "call_id",
+        utc_day("called_at").alias("day"),
+        "outcome",
+        F.size("sent_reviews").alias("sent"),
     )
     return (
         calls.distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ _PROMPT_HEADING = "Analyze these %s reviews:"
 _PROMPT_BLOCK = "Review %s:\nDomain: %s\nStar rating: %s/5\nLanguage: %s\nTitle: %s\nText: %s"
 
 
+def in_languages(reviews: DataFrame, languages: Sequence[str] | None) -> DataFrame:
+    """The reviews in the given languages, or all of them."""
+    return reviews if languages is None else reviews.filter(F.col("language").isin(*languages))
+
+
 def pending_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that await labels, newest first, as the model will see them."""
     return _without_empty_texts(sort_evenly(_pending(reviews), _newest_first()))

@@ -83,6 +83,30 @@ def crawl_statistics(raw_pages: DataFrame) -> DataFrame:
     return crawl_totals(materialize(counts))
 
 
+def crawl_gaps(raw_pages: DataFrame) -> DataFrame:
+    """The crawls that broke off before a "not found", with the page to fetch again.
+
+    ``reason`` is that page's outcome, or ``missing``. ``stranded_pages`` and ``stranded_records``
+    count what was fetched behind the gap and can't be used until it is closed.
+    """
+    summary = ["domain", "page", "outcome", "review_count"]
+    latest = materialize(latest_fetches(extract_payloads(raw_pages)).select(summary))
+    page, outcome, gap = F.col("page"), F.col("outcome"), F.col("next_page")
+    is_stranded = (page > gap) & (outcome == "ok")
+    return (
+        lookup(latest, unbroken_runs(latest, outcome == "ok"), ["domain"], "left")
+        .withColumn("next_page", F.zeroifnull("last_page") + 1)
+        .groupBy("domain", "next_page")
+        .agg(
+            F.coalesce(F.max(F.when(page == gap, outcome)), F.lit("missing")).alias("reason"),
+            F.count_if(is_stranded).alias("stranded_pages"),
+            F.sum(F.when(is_stranded, F.col("review_count"))).alias("stranded_records"),
+        )
+        .filter(F.col("reason") != "not_found")
+        .fillna(0)
+    )
+
+
 def delisted_reviews(raw_pages: DataFrame, reviews: DataFrame) -> DataFrame:
     """The stored review keys that a complete crawl of their merchant no longer shows.
 

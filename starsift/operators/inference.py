@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -130,11 +131,21 @@ def call_model(
     return lanes.withColumns(question).mapInArrow(answer_all, schema)
 
 
+def can_keep_receipts(folder: str) -> bool:
+    """Whether Arrow, through which tasks write receipts, knows the folder's file system."""
+    try:
+        _Receipts(folder)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 class _Receipts:
     """Answers as small files, each named for its batch and the exact question."""
 
     def __init__(self, folder: str):
-        self._files, self._folder = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
+        self._files, self._folder = FileSystem.from_uri(uri)
         self._files.create_dir(self._folder)
 
     def find(self, batch: int, request: ModelRequest) -> tuple[datetime, str] | None:

@@ -1,6 +1,9 @@
 """Merging reviews and labels into stored reviews, and removing repeats.
 
 The incoming side is always reduced to one row per key first, so no merge multiplies rows.
+
+As in SQL, a null name matches nothing: nameless reviews are always new and never get labels. With
+``nulls_match``, the nameless reviews of one merchant and instant are the same review.
 """
 
 from __future__ import annotations
@@ -20,12 +23,8 @@ _LABELLED_CONTENT = ("title", "text", "star_rating")
 def unseen_reviews(
     stored: DataFrame, staged: DataFrame, order: Order, nulls_match: bool = False
 ) -> DataFrame:
-    """The staged rows that an insert-only merge adds: the first of each key that isn't stored.
-
-    As in SQL, a null name matches nothing, so every nameless row is new. With ``nulls_match``,
-    nameless reviews of one merchant and instant are the same review.
-    """
-    comparable = F.lit(True) if nulls_match else has_whole_key()
+    """What an insert-only merge adds: the first staged row of each key that matches nothing."""
+    comparable = _can_match(nulls_match)
     candidates = staged.filter(comparable)
     # Asking which staged keys are stored, rather than the reverse, lets Spark broadcast a small
     # load and leave the stored table unshuffled.
@@ -36,25 +35,25 @@ def unseen_reviews(
     return new.unionByName(staged.filter(~comparable))
 
 
-def first_labels(labels: DataFrame, order: Order) -> DataFrame:
-    """Per review key, the first labels in the given order. Keys with a null part match nothing."""
-    firsts = first_per_key(labels.filter(has_whole_key()), REVIEW_KEY, order)
+def first_labels(labels: DataFrame, order: Order, nulls_match: bool = False) -> DataFrame:
+    """Per review key that can match, the first labels in the given order."""
+    firsts = first_per_key(labels.filter(_can_match(nulls_match)), REVIEW_KEY, order)
     return firsts.select(*REVIEW_KEY, *LABELS.names)
 
 
-def takes_labels() -> Column:
+def takes_labels(nulls_match: bool = False) -> Column:
     """Whether a stored review would take labels: it has no sentiment, and a key to match on."""
-    return F.col("sentiment").isNull() & has_whole_key()
+    return F.col("sentiment").isNull() & _can_match(nulls_match)
 
 
-def apply_labels(stored: DataFrame, labels: DataFrame) -> DataFrame:
+def apply_labels(stored: DataFrame, labels: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The stored rows, with all four labels set on those that have no sentiment yet.
 
     ``labels`` has one row per key. Its nulls overwrite too.
     """
     offered = labels.select(*REVIEW_KEY, F.struct(*LABELS.names).alias("new"))
-    joined = lookup(stored, offered, REVIEW_KEY, "left")
-    is_matched = takes_labels() & F.col("new").isNotNull()
+    joined = lookup(stored, offered, REVIEW_KEY, "left", nulls_match)
+    is_matched = F.col("sentiment").isNull() & F.col("new").isNotNull()
     return joined.withColumns(_take_new(LABELS.names, is_matched)).drop("new")
 
 
@@ -119,5 +118,9 @@ def growth_by_domain(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _can_match(nulls_match: bool) -> Column:
+    return has_domain() & is_dated() if nulls_match else has_whole_key()
+
+
 def _take_new(names: list[str], condition: Column) -> dict[str, Column]:
     return {name: F.when(condition, F.col("new")[name]).otherwise(F.col(name)) for name in names}

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, for figures that are costly to get exactly."""
+"""Estimates from mergeable summaries of bounded size, where exact figures would be costly."""
 
 from __future__ import annotations
 

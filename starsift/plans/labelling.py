@@ -7,6 +7,8 @@ after that works from storage.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import answers, batches
-from starsift.operators.inference import Model, RateLimit, call_model
+from starsift.operators.inference import Model, RateLimit, call_model, can_keep_receipts
 from starsift.operators.merges import first_labels
 from starsift.plans.merging import merge_labels
 from starsift.schemas import REVIEW_KEY
@@ -43,19 +45,27 @@ class ModelAccess:
     def send(self, run: Run, packed: DataFrame) -> DataFrame:
         """The batches with the model's answers, still to be stored."""
         receipts = run.path("receipts") if self.keep_receipts else None
+        if receipts and not can_keep_receipts(receipts):
+            warnings.warn(f"Can't keep receipts in {receipts}; a stop may lose uncommitted answers")
+            receipts = None
         return call_model(packed, self.model, self.limit, receipts)
 
 
 def label_reviews(
-    warehouse: Warehouse, access: ModelAccess, run_id: str, max_calls: int | None = None
+    warehouse: Warehouse,
+    access: ModelAccess,
+    run_id: str,
+    max_calls: int | None = None,
+    languages: Sequence[str] | None = None,
 ) -> bool:
-    """Label the pending reviews. Returns whether the run finished within ``max_calls``.
+    """Label the pending reviews, in all or some languages. False if ``max_calls`` stopped it.
 
     Started again under the same id, the run keeps its batches and sends only the unanswered.
     Failed batches are reported as ``failed_batches``; their reviews wait for the next run.
     """
     run = warehouse.run("labelling", run_id)
-    calls = ask_model(run, warehouse.reviews().read(), access, max_calls)
+    reviews = batches.in_languages(warehouse.reviews().read(), languages)
+    calls = ask_model(run, reviews, access, max_calls)
     if calls is None:
         return False
 

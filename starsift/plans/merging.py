@@ -56,22 +56,27 @@ def insert_new_reviews(
     table.append(new.select([name for name in table.schema.names if name in new.columns]), once)
 
 
-def merge_labels(table: Table, labels: DataFrame, once: Step | None = None) -> None:
+def merge_labels(
+    table: Table, labels: DataFrame, once: Step | None = None, nulls_match: bool = False
+) -> None:
     """Write labels, one row per key, onto the stored reviews that have no sentiment yet."""
     if table.has_applied(once):
         return
-    is_open = merges.takes_labels()
+    is_open = merges.takes_labels(nulls_match)
     scope = table.scope_holding(
-        lambda rows: lookup(rows.filter(is_open), labels, REVIEW_KEY, "left_semi"),
+        lambda rows: lookup(rows.filter(is_open), labels, REVIEW_KEY, "left_semi", nulls_match),
         table.scope_of(labels),
     )
-    labelled = merges.apply_labels(table.read(scope).filter(is_open), labels)
+    labelled = merges.apply_labels(table.read(scope).filter(is_open), labels, nulls_match)
     table.replace(labelled, scope, once, keep=~is_open)
 
 
-def merge_staged_labels(warehouse: Warehouse, staged_labels: DataFrame) -> None:
+def merge_staged_labels(
+    warehouse: Warehouse, staged_labels: DataFrame, nulls_match: bool = False
+) -> None:
     """Merge the labels that arrived first for each review."""
-    merge_labels(warehouse.reviews(), merges.first_labels(staged_labels, ["label_id"]))
+    labels = merges.first_labels(staged_labels, ["label_id"], nulls_match)
+    merge_labels(warehouse.reviews(), labels, nulls_match=nulls_match)
 
 
 def upsert_reviews(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

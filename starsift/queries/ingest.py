@@ -64,6 +64,11 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.crawl_statistics(_raw_pages(spark, data_dir))
 
 
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the crawls that broke off, with the page to fetch again and what waits behind it."""
+    return crawls.crawl_gaps(_raw_pages(spark, data_dir))
+
+
 def delisted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored reviews that a complete crawl of their merchant no longer shows."""
     reviews = read_input(spark, data_dir, "reviews")

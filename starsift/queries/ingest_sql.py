@@ -40,7 +40,9 @@ WITH bodies AS (
     FROM records WHERE star_rating BETWEEN 1 AND 5 AND date_published IS NOT NULL
 ), latest AS (
     FROM fetches
-    QUALIFY row_number() OVER (PARTITION BY domain, page ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY domain, page ORDER BY fetched_at DESC, fetch_id DESC
+    ) = 1
 ), used AS (
     FROM latest WHERE outcome = 'ok' AND page >= 1
     QUALIFY row_number() OVER (PARTITION BY domain ORDER BY page) = page
@@ -74,6 +76,20 @@ LEFT JOIN (SELECT fetch_id, count(*) AS kept FROM valid GROUP BY fetch_id) USING
 GROUP BY domain
 """
 
+CRAWL_GAPS = f"""{_PAGES}, stops AS (
+    SELECT domain, count(page) + 1 AS next_page
+    FROM (SELECT DISTINCT domain FROM raw_pages) LEFT JOIN used USING (domain) GROUP BY domain
+)
+SELECT s.domain, next_page, coalesce(gap.outcome, 'missing') AS reason,
+    count(behind.page) AS stranded_pages,
+    coalesce(sum(behind.review_count), 0)::BIGINT AS stranded_records
+FROM stops s
+LEFT JOIN latest gap ON gap.domain = s.domain AND gap.page = next_page
+LEFT JOIN latest behind
+    ON behind.domain = s.domain AND behind.page > next_page AND behind.outcome = 'ok'
+WHERE reason <> 'not_found' GROUP BY ALL
+"""
+
 DELISTED_REVIEWS = f"""{_PAGES}, walked AS (
     FROM latest WHERE listed IS NOT NULL AND page >= 1
     QUALIFY row_number() OVER (PARTITION BY domain ORDER BY page) = page

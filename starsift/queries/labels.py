@@ -1,5 +1,6 @@
 """Queries that get labels from a language model and check them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
 
 
-def pending_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_enrichment(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
     """List the reviews that await labels, newest first."""
-    return batches.pending_reviews(read_input(spark, data_dir, "reviews"))
+    reviews = batches.in_languages(read_input(spark, data_dir, "reviews"), languages)
+    return batches.pending_reviews(reviews)
 
 
 def enrichment_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,12 @@ FROM (
 )
 """
 
+ENRICHMENT_REPLAY = with_labels(
+    "reviews",
+    f"(FROM ({RESPONSE_PARSE_ALIGN}) JOIN model_calls USING (call_id))",
+    "called_at, call_id, position",
+)
+
 MODEL_CALL_OUTCOMES = f"""{_JUDGED_CALLS}
 SELECT {utc_day("called_at")} AS day, outcome, count(*) AS calls, sum(sent)::BIGINT AS reviews_sent
 FROM judged GROUP BY ALL

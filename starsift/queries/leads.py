@@ -51,6 +51,11 @@ def lead_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.lead_coverage(*leads_and_reviews(spark, data_dir))
 
 
+def orphan_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell reviewed domains that are a lead in another spelling from merchants that are no lead."""
+    return accounts.orphan_domains(*leads_and_reviews(spark, data_dir))
+
+
 def lead_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the lead domains of one company into an account."""
     return accounts.resolve_accounts(*leads_and_reviews(spark, data_dir))

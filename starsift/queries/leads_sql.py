@@ -19,11 +19,19 @@ FROM (FROM leads UNION ALL BY NAME FROM reviews)
 WHERE domain IS NOT NULL GROUP BY domain
 """
 
-LEAD_ENTITY_RESOLUTION = rf"""
+_HOST = rf"rtrim(regexp_replace({stripped('lower(domain)')}, '^(https?://)?(www\.)?', ''), '/')"
+
+ORPHAN_DOMAINS = f"""
+SELECT domain, count(*) AS reviews, (
+    SELECT min(domain) FROM leads WHERE {_HOST} = host AND host <> ''
+) AS lead_domain
+FROM (SELECT domain, {_HOST} AS host FROM reviews ANTI JOIN leads USING (domain))
+WHERE domain IS NOT NULL GROUP BY domain, host
+"""
+
+LEAD_ENTITY_RESOLUTION = f"""
 WITH RECURSIVE identified AS (
-    SELECT DISTINCT domain, {folded("company_name")} AS name,
-        rtrim(regexp_replace({stripped("lower(domain)")}, '^(https?://)?(www\.)?', ''), '/') AS host
-    FROM leads
+    SELECT DISTINCT domain, {folded("company_name")} AS name, {_HOST} AS host FROM leads
 ), links AS (
     SELECT a.domain AS one, b.domain AS other
     FROM identified a JOIN identified b USING (host) WHERE host <> ''

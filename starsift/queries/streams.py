@@ -98,5 +98,6 @@ def stream_label_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(warehouse: Warehouse, data_dir: str, tables: list[str], job, **options) -> None:
-    sources = [Replay(read_input(warehouse.spark, data_dir, t), _ARRIVAL[t]) for t in tables]
+    spark = warehouse.spark
+    sources = [Replay(read_input(spark, data_dir, name), F.col(_ARRIVAL[name])) for name in tables]
     replay(lambda *streams: job(*streams, warehouse=warehouse, **options), *sources)

@@ -35,8 +35,6 @@ def create_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark):
-        _set_if_unset(spark, _SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     apply_defaults(spark)
     return spark
 
@@ -46,8 +44,9 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in _RUNTIME_DEFAULTS.items():
         _set_if_unset(spark, key, value)
     if runs_on_one_machine(spark):
-        # Listing a local folder costs less than starting a task for it.
-        _set_if_unset(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+        # Spark's defaults would start hundreds of tasks that each have almost nothing to do.
+        for key in _SHUFFLE_PARTITIONS, _LISTING_TASKS:
+            _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,10 +61,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this process has made."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder inside ``parent``. Only that folder is removed afterwards."""
+    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    try:
+        yield own_folder
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -51,12 +51,14 @@ class Layout:
         """Give each task an equal stretch of the rows in partition and cluster order.
 
         Small partitions share a task and get one file each. A large one spans several tasks,
-        even if its rows are all alike, and its files hold disjoint ranges.
+        even if its rows are all alike, and its files hold disjoint ranges. Partitions are
+        ordered by their hash, or one task would write the whole tail of thin, old periods.
         """
         if not self.column:
             return rows
         marked = self.mark(rows).withColumn("_from", F.spark_partition_id())
-        return marked.repartitionByRange(PARTITION, *self.cluster, "_from").drop("_from")
+        order = [F.xxhash64(PARTITION), *self.cluster, "_from"]
+        return marked.repartitionByRange(*order).drop("_from")
 
 
 UNPARTITIONED = Layout()

@@ -20,7 +20,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/starsift/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,11 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is read through ``spark`` and removed after the block."""
-    folder = scratch_folder(spark, "rows")
-    try:
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
         yield _write_and_read(spark, rows, folder)
-    finally:
-        files.remove(spark, folder)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +48,7 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFr
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return f"{configured.rstrip('/')}/starsift"
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
     return _folder_of_this_process()
@@ -61,4 +58,4 @@ def _shared_folder(spark: SparkSession) -> str:
 def _folder_of_this_process() -> str:
     folder = tempfile.mkdtemp(prefix="starsift-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return f"file:{folder}"

@@ -42,7 +42,9 @@ def take_in_leads(lead_files: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return for_each_batch(parsed, warehouse, "lead_intake", apply)
 
 
-def ingest_pages(raw_pages: DataFrame, warehouse: Warehouse, grain: str = "day") -> DataStreamWriter:
+def ingest_pages(
+    raw_pages: DataFrame, warehouse: Warehouse, grain: str = "day"
+) -> DataStreamWriter:
     """Keep one clean row per review in ``crawled_reviews``: the one from the earliest fetch.
 
     Usually a batch only appends. A partition is rewritten only if a fetch that was delivered

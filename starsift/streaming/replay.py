@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -22,14 +22,14 @@ def read_arrivals(
 
 
 class Replay:
-    """A table cut into deliveries of similar size, in the order of its ``arrival`` column."""
+    """A table cut into deliveries of similar size, in the order of a number or a time."""
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 3):
+    def __init__(self, rows: DataFrame, arrival: Column, deliveries: int = 3):
         self.deliveries = deliveries
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self._spark, "replay")
 
-        moment = F.col(arrival).cast("long")
+        moment = arrival.cast("long")
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or []
         delivery = sum(((moment > cut).cast("int") for cut in cuts[:-1]), F.lit(0))

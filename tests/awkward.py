@@ -19,7 +19,8 @@ NOW = at("2024-02-01")
 
 BIG = "big.example"
 STALE = [f"stale{number}.example" for number in range(12)]
-DOMAINS = [BIG] * 12 + ["Big.example", "o'neil.example", "", " ", "é.example", "😀.example", *STALE]
+MISSPELT = ["Big.example", "o'neil.example", "", " ", "é.example", "😀.example"]
+DOMAINS = [BIG] * 12 + MISSPELT + STALE
 NAMES = [None, None, "", " ", "Ann", "ann", "Bo", "Customer", "Ｚ", "😀", "Zoë"]
 TITLES = [None, "", " ", "Good", "Bad", "100% %s"]
 TEXTS = [
@@ -142,7 +143,8 @@ def _lead(random: Random) -> dict:
 def _lead_file(random: Random, number: int) -> dict:
     header = random.sample(LEADS.names, 6) + random.choice([[], [], ["note"], ["domain"]])
     header = random.choice([header] * 9 + [header[1:], [f" {name}" for name in header]])
-    texts = ["", " ", f"{NBSP}Acme\t", "A, B", 'The "Best"', "Two\r\n\nlines", "back\\", BIG, "x.org"]
+    texts = ["", " ", f"{NBSP}Acme\t", "A, B", 'The "Best"', "Two\r\n\nlines", "back\\"]
+    texts += [BIG, "x.example"]
     numbers = ["", " ", "+12", "007", f"{WIDE_SPACE}-3 ", str(2**63 - 1)] * 12
     numbers += [str(2**63), "1.0", "1e3", "1 000", "٣"]
 
@@ -204,11 +206,11 @@ def _raw_pages(random: Random, keyed: list[dict]) -> list[dict]:
         last = random.randint(1, 6)
         for page in range(random.choice([0, 1, 1, 1]), last + 3):
             for _ in range(random.choice([1] * 9 + [0, 2, 2, 3])):
-                minutes = random.choice([0, 5, 10, 11, 16, 30])
+                age = timedelta(minutes=random.choice([0, 5, 10, 11, 16, 30]))
                 fetch = {
                     "domain": domain,
                     "page": page,
-                    "fetched_at": NOW - timedelta(minutes=minutes, microseconds=random.randrange(2)),
+                    "fetched_at": NOW - age - random.randrange(2) * MICROSECOND,
                     "status": 404 if page == last + 1 else random.choice([200] * 5 + [None, 500]),
                     "html": _html(random, stored),
                 }

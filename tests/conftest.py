@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return create_session("local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    return create_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

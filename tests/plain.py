@@ -10,6 +10,7 @@ from starsift.functions.text import WHITE_SPACE
 from starsift.schemas import LEADS
 
 NUMBERS = ("employee_count", "year_founded")
+LONGS = range(-(2**63), 2**63)
 
 
 def read_lead_file(text: str) -> tuple[dict, list[dict]]:
@@ -32,7 +33,7 @@ def read_lead_file(text: str) -> tuple[dict, list[dict]]:
     for number, lead in enumerate(leads, 1):
         for name in NUMBERS:
             value = lead[name]
-            if value and not (re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63):
+            if value and not (re.fullmatch("[+-]?[0-9]+", value) and int(value) in LONGS):
                 return verdict("bad_integer", number), []
             lead[name] = int(value) if value else None
     return verdict("ok"), leads

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.schemas import INPUT_TABLES
+from starsift.schemas import INPUT_TABLES, REVIEWS
 
 Rows = list[dict]
 
@@ -22,6 +22,22 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def review(**changes) -> dict:
+    """A sound, unlabelled review, with some values changed."""
+    return {
+        **dict.fromkeys(REVIEWS.names),
+        "domain": "shop.example",
+        "text": "Fine",
+        "star_rating": 3,
+        "date_published": at("2023-07-01"),
+        "reviewer_name": "Ann",
+        "company_replied": False,
+        "has_text": True,
+        "scraped_at": at("2023-08-01"),
+        **changes,
+    }
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame of dictionaries, in which missing columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -53,6 +69,11 @@ def read_rows(data_dir: str, name: str) -> Rows:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def parquet_files(path: str) -> set[Path]:
+    """The data files under a local table or warehouse."""
+    return set(Path(path.removeprefix("file:")).rglob("*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
@@ -82,7 +103,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plans = result._jdf.queryExecution().executedPlan().toString()
+    return plans.rsplit("== Initial Plan ==", 1)[0]
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
