@@ -126,11 +126,8 @@ def delisted_reviews(raw_pages: DataFrame, reviews: DataFrame) -> DataFrame:
     complete = runs.join(before_end, ["domain", "last_page"], "left_semi")
 
     listed = _within_runs(latest, complete).select("domain", F.inline("keys")).distinct()
-    stored = (
-        lookup(reviews.filter(is_dated()), complete, ["domain"], "left_semi")
-        .groupBy(*REVIEW_KEY)
-        .agg(F.count("*").alias("copies"))
-    )
+    copies = reviews.filter(is_dated()).groupBy(*REVIEW_KEY).agg(F.count("*").alias("copies"))
+    stored = lookup(copies, complete, ["domain"], "left_semi")
     return lookup(stored, listed, REVIEW_KEY, "left_anti", nulls_match=True)
 
 

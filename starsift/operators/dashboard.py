@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import percentage
 from starsift.functions.reviews import MIN_RATING, has_domain, is_dated, states_pain_point
-from starsift.operators.joins import lookup
+from starsift.operators.joins import salted_lookup
 from starsift.operators.ranking import first_per_key, sort_evenly, top_per_key
 from starsift.operators.validation import average_rating, rating_totals
 from starsift.schemas import SENTIMENTS
@@ -159,7 +159,8 @@ def review_drilldown(
 ) -> DataFrame:
     """The listed reviews that pass the filter, newest first, each with its merchant's counts."""
     listed = review_list(reviews, domain)
-    counted = lookup(listed.filter(chosen.condition()), review_counts(listed, chosen), ["domain"])
+    passing = listed.filter(chosen.condition())
+    counted = salted_lookup(passing, review_counts(listed, chosen), ["domain"])
     return sort_evenly(counted, ["domain", F.desc("date_published")])
 
 

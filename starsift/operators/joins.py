@@ -1,4 +1,4 @@
-"""The join for cases where one key may hold a large share of the rows."""
+"""Joins for cases where one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import shuffle_partitions
+from starsift.sources.scratch import materialize
+
+# Keys with at least this share of the rows are salted. At most its inverse are collected.
+_HOT_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -30,3 +38,37 @@ def lookup(
     ]
     renamed = per_key.withColumnsRenamed(dict(zip(key, theirs)))
     return rows.join(renamed, [F.xxhash64(*key) == F.xxhash64(*theirs), *equal], how).drop(*theirs)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """``lookup`` for rows straight from a table, which may be wide or be copies of each other.
+
+    Shuffling them is what costs. So unless ``per_key`` is plainly small, it is stored first to
+    learn its true size. If it is still too large to broadcast, a pass over the key columns finds
+    the hot keys, and their rows are dealt out by the partition they come from. Adaptive execution
+    alone underrates copies, since it goes by bytes and they compress to almost nothing.
+    """
+    if not _fits_broadcast(per_key):
+        per_key = materialize(per_key)
+    if _fits_broadcast(per_key):
+        return lookup(rows, per_key, key, how, nulls_match)
+
+    key_hash = F.xxhash64(*key)
+    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+    salts_if_hot = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.when(key_hash.isin(hot), salts_if_hot).otherwise(1)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.reviews import awaits_labels, has_valid_rating, has_whole_key, is_negative
 from starsift.functions.text import empty_to_null, has_content, or_default
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.ranking import top_per_key
 from starsift.schemas import CATEGORIES, REVIEW_KEY, SENTIMENTS
 
@@ -68,14 +68,14 @@ def label_consistency(reviews: DataFrame, staged_labels: DataFrame) -> DataFrame
     """
     staged = staged_labels.filter(has_whole_key())
     labelled = reviews.filter(F.col("sentiment").isNotNull())
-    asked_again = lookup(labelled, staged.select(*REVIEW_KEY).distinct(), REVIEW_KEY, "left_semi")
 
     def copies(rows: DataFrame, side: str) -> DataFrame:
         values = rows.unpivot(list(REVIEW_KEY), list(_STRATUM), "field", f"{side}_value")
         return values.groupBy(values.columns).agg(F.count("*").alias(side))
 
+    asked_again = staged.select(*REVIEW_KEY).distinct()
     pairs = (
-        copies(asked_again, "stored")
+        lookup(copies(labelled, "stored"), asked_again, REVIEW_KEY, "left_semi")
         .join(copies(staged, "staged"), [*REVIEW_KEY, "field"])
         .groupBy("field", "stored_value", "staged_value")
         .agg(F.sum(F.col("stored") * F.col("staged")).alias("pairs"))
@@ -116,7 +116,7 @@ def audit_sample(reviews: DataFrame, per_stratum: int, seed: int) -> DataFrame:
 
     ticket = [*_STRATUM, "lot"]
     drawn = top_per_key(entered.select(ticket).distinct(), _STRATUM, ["lot"], per_stratum)
-    winners = lookup(entered, drawn.select(ticket), ticket, "left_semi").distinct()
+    winners = salted_lookup(entered, drawn.select(ticket), ticket, "left_semi").distinct()
     # Two reviews can hold the same lot, so the winners are counted once more.
     sample = top_per_key(winners, _STRATUM, ["lot", *_SAMPLE_COLUMNS], per_stratum)
     return sample.select(*_SAMPLE_COLUMNS)

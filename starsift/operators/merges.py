@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_domain, has_whole_key, is_dated
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.ranking import Order, first_per_key
 from starsift.schemas import LABELS, REVIEW_KEY, REVIEWS, UNLABELLED_REVIEWS
 
@@ -26,12 +26,13 @@ def unseen_reviews(
     """What an insert-only merge adds: the first staged row of each key that matches nothing."""
     comparable = _can_match(nulls_match)
     candidates = staged.filter(comparable)
-    # Asking which staged keys are stored, rather than the reverse, lets Spark broadcast a small
-    # load and leave the stored table unshuffled.
+    # If the staged keys can be broadcast, Spark filters by them before it looks for distinct stored
+    # keys, and the stored table isn't shuffled. If not, its copies are merged before the shuffle.
+    stored_keys = stored.select(*REVIEW_KEY).distinct()
     staged_keys = candidates.select(*REVIEW_KEY).distinct()
-    known = lookup(stored.select(*REVIEW_KEY), staged_keys, REVIEW_KEY, "left_semi", nulls_match)
+    known = lookup(stored_keys, staged_keys, REVIEW_KEY, "left_semi", nulls_match)
     firsts = first_per_key(candidates, REVIEW_KEY, order)
-    new = lookup(firsts, known.distinct(), REVIEW_KEY, "left_anti", nulls_match)
+    new = lookup(firsts, known, REVIEW_KEY, "left_anti", nulls_match)
     return new.unionByName(staged.filter(~comparable))
 
 
@@ -52,7 +53,7 @@ def apply_labels(stored: DataFrame, labels: DataFrame, nulls_match: bool = False
     ``labels`` has one row per key. Its nulls overwrite too.
     """
     offered = labels.select(*REVIEW_KEY, F.struct(*LABELS.names).alias("new"))
-    joined = lookup(stored, offered, REVIEW_KEY, "left", nulls_match)
+    joined = salted_lookup(stored, offered, REVIEW_KEY, "left", nulls_match)
     is_matched = F.col("sentiment").isNull() & F.col("new").isNotNull()
     return joined.withColumns(_take_new(LABELS.names, is_matched)).drop("new")
 
@@ -79,7 +80,7 @@ def apply_rescrape(stored: DataFrame, latest: DataFrame) -> DataFrame:
     is_updated = is_later & differs(*_LABELLED_CONTENT, "company_replied")
 
     offered = latest.select(*REVIEW_KEY, F.struct(*UNLABELLED_REVIEWS.names).alias("new"))
-    judged = lookup(stored, offered, REVIEW_KEY, "left", nulls_match=True).withColumns(
+    judged = salted_lookup(stored, offered, REVIEW_KEY, "left", nulls_match=True).withColumns(
         {
             **_take_new(UNLABELLED_REVIEWS.names, is_updated),
             **{name: F.when(~is_edited, F.col(name)) for name in LABELS.names},

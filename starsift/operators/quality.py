@@ -19,7 +19,7 @@ from starsift.functions.reviews import (
     is_dated,
 )
 from starsift.functions.text import has_content
-from starsift.operators.joins import lookup
+from starsift.operators.joins import salted_lookup
 from starsift.schemas import REVIEW_KEY
 
 # The measures of ``remaining_problems`` that the repairs must bring to zero.
@@ -131,7 +131,7 @@ def duplicate_candidates(reviews: DataFrame) -> DataFrame:
     repeated = keyed.groupBy(*REVIEW_KEY).count().filter(F.col("count") > 1)
     content = F.struct("title", "text", "star_rating", "company_replied")
     return (
-        lookup(keyed, repeated, REVIEW_KEY, "left_semi")
+        salted_lookup(keyed, repeated, REVIEW_KEY, "left_semi")
         .groupBy(*REVIEW_KEY)
         .agg(
             F.count("*").alias("copies"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import parse_iso_8601
 from starsift.functions.evaluation import with_column_once
 from starsift.functions.json_values import is_json_null, json_scalar, parse_json
-from starsift.operators.joins import lookup
-from starsift.schemas import REQUIRED_REVIEW_COLUMNS, STRING, TIMESTAMP, UNLABELLED_REVIEWS
+from starsift.operators.joins import salted_lookup
+from starsift.schemas import REQUIRED_REVIEW_COLUMNS, STAGING, STRING, TIMESTAMP, UNLABELLED_REVIEWS
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def invalid_lines(checked: DataFrame) -> DataFrame:
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The typed lines of every load without an invalid line."""
     refused = invalid_lines(checked).select("load_id").distinct()
-    accepted = lookup(checked, refused, ["load_id"], "left_anti")
-    return accepted.select("line_id", "load_id", *UNLABELLED_REVIEWS.names)
+    accepted = salted_lookup(checked, refused, ["load_id"], "left_anti")
+    return accepted.select(STAGING.names)
 
 
 def require_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:

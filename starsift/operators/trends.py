@@ -19,7 +19,7 @@ from starsift.functions.reviews import (
     is_dated,
     is_negative,
 )
-from starsift.operators.joins import lookup
+from starsift.operators.joins import salted_lookup
 
 _TRAILING_DAYS = 90
 _WEEK = 7
@@ -107,7 +107,7 @@ def review_bursts(
     runs = unusual.select("domain", "day", run)
 
     run_categories = (
-        lookup(dated, runs, ["domain", "day"])
+        salted_lookup(dated, runs, ["domain", "day"])
         .groupBy("domain", "run", "category")
         .agg(
             F.min("day").alias("first"),

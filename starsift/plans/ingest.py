@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import day_number
 from starsift.learning.labellers import with_language
 from starsift.operators import crawls
-from starsift.operators.joins import lookup
+from starsift.operators.joins import salted_lookup
 from starsift.operators.leads import stale_domains
 from starsift.operators.pages import parse_pages, valid_reviews
 from starsift.operators.staging import require_values
@@ -58,7 +58,7 @@ def ingest_reviews(
 
 
 def _latest_pages(raw_pages: DataFrame, due: DataFrame) -> DataFrame:
-    wanted = lookup(raw_pages, due, ["domain"], "left_semi")
+    wanted = salted_lookup(raw_pages, due, ["domain"], "left_semi")
     return crawls.latest_fetches(crawls.count_valid_records(parse_pages(wanted)).drop("payload"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from starsift.operators import merges, staging
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import Order
-from starsift.schemas import REVIEW_KEY, STRING
+from starsift.schemas import REVIEW_KEY, STAGING, STRING
 from starsift.session import side_by_side
 from starsift.sources.scratch import materialized
 from starsift.sources.table import Step, Table
@@ -26,9 +26,8 @@ def load_staging(warehouse: Warehouse, lines: DataFrame) -> Table:
     The invalid lines of the other loads are reported as ``refused_lines``. Without any lines,
     the table keeps what it has.
     """
-    checked = staging.check_lines(lines)
-    table = warehouse.table("staging").create(staging.accepted_lines(checked).schema)
-    with materialized(warehouse.spark, checked) as stored:
+    table = warehouse.table("staging").create(STAGING)
+    with materialized(warehouse.spark, staging.check_lines(lines)) as stored:
         if not stored.isEmpty():
             side_by_side(
                 warehouse.spark,

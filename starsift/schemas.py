@@ -87,6 +87,7 @@ RAW_PAGES = StructType(
     columns(fetch_id=LONG, domain=STRING, page=INT, fetched_at=TIMESTAMP, status=INT, html=STRING)
 )
 STAGING_LINES = StructType(columns(line_id=LONG, load_id=LONG, json_text=STRING))
+STAGING = StructType(columns(line_id=LONG, load_id=LONG) + UNLABELLED_REVIEWS.fields)
 STAGED_REVIEWS = StructType(columns(stage_id=LONG, load_id=LONG) + UNLABELLED_REVIEWS.fields)
 STAGED_LABELS = StructType(
     columns(label_id=LONG, staged_at=TIMESTAMP) + _KEY_FIELDS + LABELS.fields

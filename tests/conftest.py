@@ -7,7 +7,7 @@ import pytest
 from starsift.session import create_session
 from starsift.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import read_rows, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,21 @@ def spark(tmp_path_factory):
     return create_session("local[*,2]", settings)
 
 
+@pytest.fixture
+def large_cluster(spark):
+    """A session in which nothing is small enough to broadcast and a few kilobytes are skew."""
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to train on."""
@@ -45,9 +60,14 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, sample_dir):
+    """The realistic and the awkward rows together, with their ids kept apart."""
+    tables = awkward_tables()
+    for name, rows in tables.items():
+        for row in read_rows(sample_dir, name):
+            rows.append(row | {key: row[key] + 10**6 for key in row if key.endswith("_id")})
+    return write_inputs(tmp_path_factory.mktemp("mixed"), **tables)
 
 
 @pytest.fixture

@@ -114,7 +114,8 @@ def test_csv_fields_can_be_very_long(spark):
 
 def test_language_is_guessed_only_for_longer_texts(spark):
     cases = {"The shop is the best": None, "The shop is the best!": "en", "1" * 30: None}
-    assert_maps(spark, guess_language, cases | {None: None, "Доставка очень быстрая": "ru"})
+    cases |= {None: None, "Доставка очень быстрая": "ru"}
+    assert_maps(spark, guess_language, cases)
 
 
 def test_language_guess_agrees_with_stored_languages(spark, sample_dir):

@@ -37,7 +37,8 @@ def calls_per_prompt(bills: Path) -> list[int]:
 
 
 def pending(spark, count: int, **changes):
-    return frame(spark, REVIEWS, [review(reviewer_name=f"{n:03}", **changes) for n in range(count)])
+    numbered = [review(reviewer_name=f"{n:03}", title=f"Order {n}") for n in range(count)]
+    return frame(spark, REVIEWS, [row | changes for row in numbered])
 
 
 def test_only_the_last_batch_is_short(spark):

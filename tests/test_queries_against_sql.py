@@ -23,3 +23,20 @@ STATED = {name: query for name, query in all_queries().items() if statement_for(
 def test_query_matches_its_sql(spark, data_dir, name):
     query = STATED[name]
     assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_candidates",
+        "merge_enrichment",
+        "merge_new_reviews",
+        "review_bursts",
+        "review_drilldown",
+        "review_upsert",
+        "staged_load",
+    ],
+)
+def test_query_matches_its_sql_when_nothing_can_be_broadcast(large_cluster, awkward_dir, name):
+    query = STATED[name]
+    assert_matches_sql(query(large_cluster, awkward_dir), awkward_dir, statement_for(query))

@@ -6,9 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import dashboard as operators
 from starsift.operators import merges
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.ranking import first_per_key, number_rows, sort_evenly
 from starsift.queries import dashboard, ingest, insights, labels, leads, quality
 from starsift.schemas import REVIEWS
@@ -18,21 +17,6 @@ from tests.support import final_plan, review, values
 ROWS = 60_000
 
 
-@pytest.fixture
-def large_cluster(spark):
-    """A session in which nothing is small enough to broadcast and a few kilobytes are skew."""
-    session = spark.newSession()
-    for key, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.coalescePartitions.enabled": "false",
-        "adaptive.advisoryPartitionSizeInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionFactor": "2",
-    }.items():
-        session.conf.set(f"spark.sql.{key}", value)
-    return session
-
-
 @pytest.fixture
 def skewed(large_cluster):
     """Reviews of which half have the very same key."""
@@ -56,14 +40,25 @@ def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
     assert "skew=true" in regrouped(lookup(skewed, counts, ["domain"]))
 
 
-def test_the_drilldown_splits_a_hot_merchant(skewed):
-    listed = operators.review_drilldown(skewed.withColumn("sentiment", F.lit("neutral")))
-    assert "skew=true" in final_plan(listed)
+def test_hot_keys_are_salted_without_help_from_adaptive_execution(large_cluster, skewed):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    counts = skewed.groupBy("domain").count()
+    plain, salted = skewed.join(counts, "domain"), salted_lookup(skewed, counts, ["domain"])
+    assert largest_partition(plain) >= ROWS / 2 and largest_partition(salted) < ROWS / 4
+    assert sorted(values(salted, "id", "count")) == sorted(values(plain, "id", "count"))
 
 
 def test_the_label_merge_splits_copies_of_one_review(skewed):
     staged = merges.first_labels(skewed.withColumn("sentiment", F.lit("neutral")), ["id"])
-    assert "skew=true" in final_plan(merges.apply_labels(skewed, staged))
+    labelled = merges.apply_labels(skewed, staged).filter("sentiment = 'neutral'")
+    assert labelled.count() == ROWS and largest_partition(labelled) < ROWS / 4
+
+
+def test_a_side_that_turns_out_small_is_broadcast(large_cluster, skewed):
+    large_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    largest = skewed.groupBy("domain").count().filter("count > 99")
+    joined = salted_lookup(skewed, largest, ["domain"])
+    assert "Exchange hashpartitioning" not in final_plan(joined)
 
 
 def test_tied_rows_are_spread_by_sorts_and_writes(skewed):
