@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,28 @@ from starsift.operators.inference import RateLimit
 from starsift.plans import ingest, labelling, leads, repair, reporting, setup, weekly
 from starsift.queries.catalog import all_queries
 from starsift.queries.common import OFFLINE_MODEL
-from starsift.schemas import SENTIMENTS
+from starsift.schemas import INPUT_TABLES, SENTIMENTS
 from starsift.session import create_session
-from starsift.sources.inputs import read_input, read_lead_files
+from starsift.sources.inputs import input_path, read_input, read_lead_files
 from starsift.sources.layout import GRAINS
+from starsift.sources.table import ConcurrentChangeError
 from starsift.sources.warehouse import Warehouse
+from starsift.streaming import intake, monitors
+from starsift.streaming.replay import catch_up, read_arrivals
+
+# Each streaming job, followed by the input tables that it reads.
+_STREAMS = {
+    "leads": (intake.take_in_leads, "lead_files"),
+    "pages": (intake.ingest_pages, "raw_pages"),
+    "reviews": (intake.merge_reviews, "staged_reviews"),
+    "labels": (intake.merge_arriving_labels, "staged_labels"),
+    monitors.LIVE_OVERVIEW: (monitors.keep_overview, "reviews"),
+    monitors.DAILY_AUDIT: (monitors.monitor_quality, "reviews"),
+    monitors.NEGATIVE_ALERTS: (monitors.alert_on_negative_weeks, "reviews"),
+    monitors.LIVE_PAIN_POINTS: (monitors.keep_pain_points, "reviews"),
+    monitors.CRAWL_SESSIONS: (monitors.follow_crawl, "raw_pages"),
+    monitors.LABEL_LATENCY: (monitors.measure_label_latency, "reviews", "staged_labels"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,7 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileNotFoundError, ConcurrentChangeError, repair.RepairError) as error:
+        raise SystemExit(f"{type(error).__name__}: {error}") from error
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -84,6 +105,22 @@ def _dashboard(options: argparse.Namespace) -> None:
     reporting.publish_dashboard(_warehouse(options))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in the input tables' folders."""
+    spark, (job, *tables) = _spark(), _STREAMS[options.name]
+    if job is monitors.keep_overview:
+        job = partial(job, leads=_warehouse(options).leads().read())
+    streams = [
+        read_arrivals(spark, input_path(options.input, name), INPUT_TABLES[name], options.max_files)
+        for name in tables
+    ]
+    writer = job(*streams, warehouse=_warehouse(options))
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _merchant(options: argparse.Namespace) -> None:
     """Show one merchant's reviews from the published dashboard."""
     chosen = ReviewFilter(options.sentiment or SENTIMENTS, options.min_rating, options.replied_only)
@@ -143,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     label = add("label", _label, store, clock, model)
     label.add_argument("--language", action="append", help="label only these languages")
     add("dashboard", _dashboard, store)
+    stream = add("stream", _stream, source, store)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--every", help="keep running, such as '5 minutes'; else stop when done")
+    stream.add_argument("--max-files", type=int, help="how many files make a batch at most")
     merchant = add("merchant", _merchant, store, output)
     merchant.add_argument("domain")
     merchant.add_argument("--sentiment", action="append", choices=SENTIMENTS)

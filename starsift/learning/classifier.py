@@ -17,14 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.session import shuffle_partitions
 from starsift.sources import files
 from starsift.sources.warehouse import Warehouse
 
 DEFAULT_DIMENSIONS = 2**16
 # Most hashed dimensions are empty, so add-one smoothing would drown the rarer labels.
 _SMOOTHING = 0.05
-# Every task sends one dense vector per label to the final merge, so their number is bounded.
-_TRAINING_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,6 @@ class TextClassifier:
         examples = rows.filter(label.isin(*labels)).select(
             index.cast("double").alias("label"), tokens.alias("_tokens")
         )
-        tasks = _TRAINING_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         estimator = NaiveBayes(
             featuresCol="_features",
             probabilityCol="_probability",
@@ -58,6 +56,8 @@ class TextClassifier:
             predictionCol="",
             smoothing=_SMOOTHING,
         )
+        # Every task sends one dense vector per label to the last merge, so tasks are limited.
+        tasks = shuffle_partitions(rows.sparkSession)
         model = estimator.fit(_hashed(examples, dimensions).coalesce(tasks))
         if model.numClasses != len(labels):
             raise ValueError("Every label needs at least one example")

@@ -1,4 +1,4 @@
-"""Grouping lead domains into accounts, so that sales approaches each company once."""
+"""Recognising one company behind several domains, so that sales approaches it once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def resolve_accounts(leads: DataFrame, reviews: DataFrame) -> DataFrame:
     identifiers = F.create_map(
         F.lit("host"), host_of(F.col("domain")), F.lit("name"), fold("company_name")
     )
-    claims = leads.select("domain", F.explode(identifiers)).filter(F.col("value") != "")
+    claims = leads.select("domain", F.explode(identifiers)).filter(F.col("value") != "").distinct()
     anchors = claims.groupBy("key", "value").agg(F.min("domain").alias("anchor"))
     links = lookup(claims, anchors, ["key", "value"]).select("domain", "anchor")
 

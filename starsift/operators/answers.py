@@ -16,7 +16,7 @@ _FENCES = "```json|```"
 _ANSWERS_SCHEMA = f"array<struct<{', '.join(f'{name}: variant' for name in LABELS.names)}>>"
 
 
-def judge_calls(calls: DataFrame, sent: str = "sent_reviews") -> DataFrame:
+def classify_calls(calls: DataFrame, sent: str = "sent_reviews") -> DataFrame:
     """Add each call's ``outcome`` and, if that is ``ok``, its ``labels`` in the order sent.
 
     The outcome is the first that applies of ``no_response``, ``bad_json``, ``not_array``,
@@ -24,12 +24,12 @@ def judge_calls(calls: DataFrame, sent: str = "sent_reviews") -> DataFrame:
     is missing spoils the whole call, while extra ones at the end do no harm.
     """
     body, value, answers = F.col("_body"), F.col("_value"), F.col("_answers")
-    judged = with_column_once(
+    classified = with_column_once(
         calls, "_body", clean_text(F.regexp_replace("response_text", _FENCES, ""))
     )
-    judged = with_column_once(judged, "_value", parse_json(body))
-    judged = with_column_once(
-        judged, "_answers", F.slice(value.try_cast(_ANSWERS_SCHEMA), 1, F.size(sent))
+    classified = with_column_once(classified, "_value", parse_json(body))
+    classified = with_column_once(
+        classified, "_answers", F.slice(value.try_cast(_ANSWERS_SCHEMA), 1, F.size(sent))
     )
     outcome = (
         F.when(body.isNull(), "no_response")
@@ -43,17 +43,17 @@ def judge_calls(calls: DataFrame, sent: str = "sent_reviews") -> DataFrame:
         answers,
         lambda answer: F.struct(*[json_scalar(answer[c], STRING).alias(c) for c in LABELS.names]),
     )
-    return judged.withColumn("outcome", outcome).select(
+    return classified.withColumn("outcome", outcome).select(
         *calls.columns, "outcome", F.when(F.col("outcome") == "ok", labels).alias("labels")
     )
 
 
-def judge_log(model_calls: DataFrame) -> DataFrame:
-    """``judge_calls`` for a log in which a call may have been written twice."""
-    return judge_calls(model_calls).dropDuplicates(["call_id"])
+def classify_log(model_calls: DataFrame) -> DataFrame:
+    """``classify_calls`` for a log in which a call may have been written twice."""
+    return classify_calls(model_calls).dropDuplicates(["call_id"])
 
 
-def review_results(judged: DataFrame, *carried: str) -> DataFrame:
+def review_results(classified: DataFrame, *carried: str) -> DataFrame:
     """One row per review sent, with its call's outcome and the labels at its position, if any."""
     of_call = ["call_id", "called_at", *carried]
     pairs = F.zip_with(
@@ -61,26 +61,26 @@ def review_results(judged: DataFrame, *carried: str) -> DataFrame:
         F.coalesce("labels", F.array()),
         lambda key, labels: F.struct(key.alias("key"), labels.alias("labels")),
     )
-    return judged.select(*of_call, "outcome", F.posexplode(pairs)).select(
+    return classified.select(*of_call, "outcome", F.posexplode(pairs)).select(
         *of_call, (F.col("pos") + 1).alias("position"), "col.key.*", "col.labels.*", "outcome"
     )
 
 
-def aligned_answers(judged: DataFrame, *carried: str) -> DataFrame:
+def aligned_answers(classified: DataFrame, *carried: str) -> DataFrame:
     """The ``review_results`` of the usable calls."""
-    return review_results(judged.filter(F.col("outcome") == "ok"), *carried).drop("outcome")
+    return review_results(classified.filter(F.col("outcome") == "ok"), *carried).drop("outcome")
 
 
-def failed_calls(judged: DataFrame, *details: str) -> DataFrame:
+def failed_calls(classified: DataFrame, *details: str) -> DataFrame:
     """The unusable calls, with why they failed and how many reviews that cost."""
-    return judged.filter(F.col("outcome") != "ok").select(
+    return classified.filter(F.col("outcome") != "ok").select(
         "call_id", "called_at", "outcome", F.size("sent_reviews").alias("reviews_sent"), *details
     )
 
 
 def daily_outcomes(model_calls: DataFrame) -> DataFrame:
     """Per day and outcome, the number of calls and of reviews in them."""
-    calls = judge_calls(model_calls).select(
+    calls = classify_calls(model_calls).select(
         "call_id",
         utc_day("called_at").alias("day"),
         "outcome",

@@ -19,11 +19,11 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
 
     ``links`` has two columns of the node's type. Their direction doesn't matter.
     """
-    roots = _contract(links).select(F.col("high").alias(node), F.col("low").alias(name))
+    roots = _as_stars(links).select(F.col("high").alias(node), F.col("low").alias(name))
     return lookup(rows, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _as_stars(links: DataFrame) -> DataFrame:
     """Rewire the links until each points from a node straight to its component's smallest."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

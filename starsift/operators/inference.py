@@ -75,7 +75,7 @@ class StarRatingModel:
     Like a real model with a limited output, it breaks off when a batch holds too much text.
     """
 
-    max_characters: int = 3500
+    max_characters: float = 3500
 
     def __call__(self, request: ModelRequest) -> str:
         # Backticks are escaped, or they would be taken for Markdown fences and removed.

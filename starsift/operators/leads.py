@@ -20,7 +20,7 @@ _NUMBER_COLUMNS = ("employee_count", "year_founded")
 
 
 def parse_lead_files(lead_files: DataFrame) -> DataFrame:
-    """Read and judge every file within its own row, so nothing is shuffled.
+    """Read and check every file within its own row, so nothing is shuffled.
 
     ``leads`` holds the file's cleaned records. ``verdict`` is the first that applies of
     ``empty``, ``missing_column``, ``short_record``, ``bad_integer`` and ``ok``. For the two

@@ -80,7 +80,7 @@ def apply_rescrape(stored: DataFrame, latest: DataFrame) -> DataFrame:
     is_updated = is_later & differs(*_LABELLED_CONTENT, "company_replied")
 
     offered = latest.select(*REVIEW_KEY, F.struct(*UNLABELLED_REVIEWS.names).alias("new"))
-    judged = salted_lookup(stored, offered, REVIEW_KEY, "left", nulls_match=True).withColumns(
+    paired = salted_lookup(stored, offered, REVIEW_KEY, "left", nulls_match=True).withColumns(
         {
             **_take_new(UNLABELLED_REVIEWS.names, is_updated),
             **{name: F.when(~is_edited, F.col(name)) for name in LABELS.names},
@@ -88,7 +88,7 @@ def apply_rescrape(stored: DataFrame, latest: DataFrame) -> DataFrame:
         }
     )
     inserted = unseen_reviews(stored, latest, ["scraped_at"], nulls_match=True)
-    return judged.drop("new").unionByName(
+    return paired.drop("new").unionByName(
         inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
     )
 

@@ -96,10 +96,14 @@ def _matching_tails(tails: DataFrame, threshold: Fraction, tails_per_task: int)
 
     other = F.col("other")
     once_per_pair = (F.col("slice") < other.own_slice) | (F.col("tail") <= other.tail)
-    shared = F.size(F.array_intersect("words", other.words))
-    in_either = F.col("size") + other["size"] - shared
-    is_similar = shared * threshold.denominator >= in_either * threshold.numerator
-    pairs = sliced.join(partners, [*_BLOCK, "slice"]).filter(once_per_pair & is_similar)
+    sizes = F.col("size") + other["size"]
+
+    def is_enough(shared: Column) -> Column:
+        return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+    could_match = is_enough(F.least(F.size("words"), F.size(other.words)))
+    matches = is_enough(F.size(F.array_intersect("words", other.words)))
+    pairs = sliced.join(partners, [*_BLOCK, "slice"]).filter(once_per_pair & could_match & matches)
     return materialize(pairs.select("tail", other.tail.alias("other")))
 
 

@@ -69,12 +69,13 @@ def label_reviews(
     if calls is None:
         return False
 
-    judged = answers.judge_calls(calls)
-    staged = first_labels(answers.aligned_answers(judged), ["call_id", "position"])
+    classified = answers.classify_calls(calls)
+    staged = first_labels(answers.aligned_answers(classified), ["call_id", "position"])
+    failed = answers.failed_calls(classified, "error")
     labels, _ = side_by_side(
         warehouse.spark,
         lambda: run.keep("labels", lambda: staged),
-        lambda: warehouse.report("failed_batches").overwrite(answers.failed_calls(judged, "error")),
+        lambda: warehouse.report("failed_batches").overwrite(failed),
     )
     # The calls may have taken hours, so the table is opened anew.
     merge_labels(warehouse.reviews(), labels, Step(run.name))
@@ -115,8 +116,8 @@ def label_with_retries(
     waiting = _plan_batches(run, reviews)
     for attempt in count(1):
         if not log.has_applied(Step(_CALLS, attempt)):
-            judged = answers.judge_calls(access.send(run, waiting), sent="reviews")
-            _record(log, judged.withColumn("round", F.lit(attempt)), attempt)
+            classified = answers.classify_calls(access.send(run, waiting), sent="reviews")
+            _record(log, classified.withColumn("round", F.lit(attempt)), attempt)
         failed = log.read().filter((F.col("round") == attempt) & (F.col("outcome") != "ok"))
         waiting = batches.halve(failed.select("batch", "reviews"))
         if waiting.isEmpty():
@@ -150,8 +151,8 @@ def replay_answers(warehouse: Warehouse, model_calls: DataFrame) -> None:
 
     The first answer for a review counts. Calls that give none are reported as ``unusable_calls``.
     """
-    judged = answers.judge_log(model_calls).drop("response_text")
-    with materialized(warehouse.spark, judged) as calls:
+    classified = answers.classify_log(model_calls).drop("response_text")
+    with materialized(warehouse.spark, classified) as calls:
         warehouse.report("unusable_calls").overwrite(answers.failed_calls(calls))
         in_order = ["called_at", "call_id", "position"]
         merge_labels(warehouse.reviews(), first_labels(answers.aligned_answers(calls), in_order))

@@ -7,7 +7,8 @@ folders in which it finds a match: mostly the few that recent ingests have appen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starsift.operators import merges, staging
@@ -16,7 +17,7 @@ from starsift.operators.ranking import Order
 from starsift.schemas import REVIEW_KEY, STAGING, STRING
 from starsift.session import side_by_side
 from starsift.sources.scratch import materialized
-from starsift.sources.table import Step, Table
+from starsift.sources.table import Scope, Step, Table
 from starsift.sources.warehouse import Warehouse
 
 
@@ -62,10 +63,7 @@ def merge_labels(
     if table.has_applied(once):
         return
     is_open = merges.takes_labels(nulls_match)
-    scope = table.scope_holding(
-        lambda rows: lookup(rows.filter(is_open), labels, REVIEW_KEY, "left_semi", nulls_match),
-        table.scope_of(labels),
-    )
+    scope = _folders_with_matches(table, labels, is_open, nulls_match)
     labelled = merges.apply_labels(table.read(scope).filter(is_open), labels, nulls_match)
     table.replace(labelled, scope, once, keep=~is_open)
 
@@ -85,10 +83,7 @@ def upsert_reviews(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     table = warehouse.reviews()
     latest = merges.latest_reviews(staged)
-    scope = table.scope_holding(
-        lambda rows: lookup(rows, latest, REVIEW_KEY, "left_semi", nulls_match=True),
-        table.scope_of(staged),
-    )
+    scope = _folders_with_matches(table, latest, F.lit(True), nulls_match=True)
     table.replace(merges.apply_rescrape(table.read(scope), latest), scope)
     return table.read_with_note(StructField("action", STRING), "kept")
 
@@ -97,3 +92,16 @@ def remove_repeats(warehouse: Warehouse) -> None:
     """Leave one row per review key in the review table."""
     table = warehouse.reviews()
     table.replace(merges.deduplicate(table.read()))
+
+
+def _folders_with_matches(
+    table: Table, incoming: DataFrame, among: Column, nulls_match: bool
+) -> Scope:
+    """The folders in which a stored row that meets ``among`` has the key of an incoming one."""
+    content = [name for name in table.schema.names if name not in REVIEW_KEY]
+
+    def matching(rows: DataFrame) -> DataFrame:
+        keys = rows.filter(among).drop(*content).distinct()
+        return lookup(keys, incoming.select(*REVIEW_KEY), REVIEW_KEY, "left_semi", nulls_match)
+
+    return table.scope_holding(matching, table.scope_of(incoming))

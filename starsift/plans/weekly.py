@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from starsift.plans.setup import add_label_columns, set_up
 from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 
 def run_id_for(as_of: datetime) -> str:
     """The id under which a run for this time saves its progress."""
@@ -51,7 +48,6 @@ def refresh(
     }
     run = warehouse.run("refresh", run_id)
     for name, stage in stages.items():
-        _log.info("Refresh %s: %s", run_id, name)
         run.once(name, stage)
     overview = warehouse.report("merchant_overview").read()
     return overview.orderBy(overview.total_reviews.desc(), "domain", "company_name")

@@ -1,5 +1,6 @@
 """Queries that get labels from a language model and check them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.reviews import awaits_labels
 from starsift.operators import answers, batches, label_checks
+from starsift.operators.inference import RateLimit, StarRatingModel
 from starsift.plans import labelling
 from starsift.plans.labelling import ModelAccess
 from starsift.queries.common import OFFLINE_MODEL, warehouse_over
@@ -33,19 +35,26 @@ def batch_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_inference(
-    spark: SparkSession, data_dir: str, access: ModelAccess = OFFLINE_MODEL
+    spark: SparkSession, data_dir: str, access: ModelAccess | None = None
 ) -> DataFrame:
-    """Ask the model once per batch; give every pending review its call's outcome and its labels."""
+    """Ask the model once per batch; give every pending review its labels and its call's outcome.
+
+    Without ``access``, a stand-in answers every batch, paced at 1,000 calls a second per core.
+    """
+    if access is None:
+        lanes = spark.sparkContext.defaultParallelism
+        limit = RateLimit(calls_per_minute=60_000 * lanes, lanes=lanes)
+        access = ModelAccess(StarRatingModel(max_characters=math.inf), limit, keep_receipts=False)
     run = Warehouse.scratch(spark).run("labelling", "only")
     log = labelling.ask_model(run, read_input(spark, data_dir, "reviews"), access)
-    results = answers.review_results(answers.judge_calls(log))
+    results = answers.review_results(answers.classify_calls(log))
     return results.drop("called_at").withColumnRenamed("call_id", "batch")
 
 
 def response_parse_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the logged answers and give each element to the review at the same position."""
-    judged = answers.judge_log(read_input(spark, data_dir, "model_calls", spread=True))
-    return answers.aligned_answers(judged).drop("called_at")
+    classified = answers.classify_log(read_input(spark, data_dir, "model_calls", spread=True))
+    return answers.aligned_answers(classified).drop("called_at")
 
 
 def model_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

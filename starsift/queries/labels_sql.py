@@ -31,19 +31,14 @@ FROM (
 
 def _answers(reviews: str) -> str:
     return f"""
-SELECT batch, position, {KEY},
-    CASE WHEN is_ok THEN {_SENTIMENT_OF_STARS} END AS sentiment,
-    CASE WHEN is_ok THEN 'other' END AS category,
+SELECT batch, position, {KEY}, {_SENTIMENT_OF_STARS} AS sentiment, 'other' AS category,
     CASE WHEN sentiment = 'negative' THEN text END AS pain_point, NULL::VARCHAR AS insight,
-    CASE WHEN is_ok THEN 'ok' ELSE 'bad_json' END AS outcome
-FROM (
-    SELECT *, sum(length(text)) OVER (PARTITION BY batch) <= 3500 AS is_ok
-    FROM ({_batches(reviews)})
-)"""
+    sum(length(text)) OVER (PARTITION BY batch) > 3500 AS is_too_long
+FROM ({_batches(reviews)})"""
 
 
 def _labelled(reviews: str) -> str:
-    usable = f"(FROM ({_answers(reviews)}) WHERE outcome = 'ok')"
+    usable = f"(FROM ({_answers(reviews)}) WHERE NOT is_too_long)"
     return with_labels(reviews, usable, "batch, position")
 
 
@@ -64,7 +59,9 @@ SELECT batch, count(*)::INTEGER AS review_count,
 FROM ({ENRICHMENT_BATCHES}) GROUP BY batch
 """
 
-BATCH_INFERENCE = _answers("reviews")
+BATCH_INFERENCE = f"SELECT * EXCLUDE (is_too_long), 'ok' AS outcome FROM ({_answers('reviews')})"
+
+FAILED_BATCHES = f"SELECT DISTINCT batch FROM ({_answers('reviews')}) WHERE is_too_long"
 
 REVIEW_ENRICHMENT = _labelled("reviews")
 
@@ -86,12 +83,12 @@ SELECT * EXCLUDE (lengths), list_sum(lengths[first_position:last_position]) <= 3
 FROM calls
 """
 
-_JUDGED_CALLS = f"""
+_CLASSIFIED_CALLS = f"""
 WITH bodies AS (
     SELECT DISTINCT *, len(sent_reviews) AS sent,
         {stripped("regexp_replace(response_text, '```(json)?', '', 'g')")} AS body
     FROM model_calls
-), judged AS (
+), classified AS (
     SELECT *,
         CASE WHEN coalesce(body, '') = '' THEN 'no_response'
             WHEN NOT json_valid(body) THEN 'bad_json'
@@ -102,12 +99,12 @@ WITH bodies AS (
     FROM bodies
 )"""
 
-RESPONSE_PARSE_ALIGN = f"""{_JUDGED_CALLS}
+RESPONSE_PARSE_ALIGN = f"""{_CLASSIFIED_CALLS}
 SELECT call_id, position, review.*, {", ".join(f"{json_string('j', c)} AS {c}" for c in LABELS)}
 FROM (
     SELECT call_id, generate_subscripts(sent_reviews, 1)::INTEGER AS position,
         unnest(sent_reviews) AS review, unnest(json_extract(body, '$[*]')[1:sent]) AS j
-    FROM judged WHERE outcome = 'ok'
+    FROM classified WHERE outcome = 'ok'
 )
 """
 
@@ -117,9 +114,9 @@ ENRICHMENT_REPLAY = with_labels(
     "called_at, call_id, position",
 )
 
-MODEL_CALL_OUTCOMES = f"""{_JUDGED_CALLS}
+MODEL_CALL_OUTCOMES = f"""{_CLASSIFIED_CALLS}
 SELECT {utc_day("called_at")} AS day, outcome, count(*) AS calls, sum(sent)::BIGINT AS reviews_sent
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL
 """
 
 ENRICHMENT_BACKLOG = f"""

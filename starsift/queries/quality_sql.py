@@ -46,7 +46,7 @@ GROUP BY 1, 2, 3 HAVING copies > 1
 """
 
 REPAIR_PREVIEW = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT domain, star_rating < 1 AS raised, star_rating > 5 AS lowered,
         date_published < {YEAR_2010} AS nulled, has_text <> {HAS_CONTENT} AS fixed,
         {_HAS_NOTHING} AND {_PLAUSIBLE_DATE} IS NULL AS deleted
@@ -57,7 +57,7 @@ SELECT domain, count(*) AS total_rows,
     count(*) FILTER (nulled) AS dates_nulled, count(*) FILTER (fixed) AS flags_fixed,
     count(*) FILTER (deleted) AS rows_deleted,
     count(*) FILTER (raised OR lowered OR nulled OR fixed OR deleted) AS rows_affected
-FROM judged GROUP BY domain
+FROM checked GROUP BY domain
 """
 
 CLAMP_RATINGS = f"SELECT * REPLACE ({_CLAMPED} AS star_rating) FROM reviews"

@@ -3,6 +3,8 @@
 The table arrives in several deliveries, and the job is stopped and resumed between them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +24,28 @@ _ARRIVAL = {
     "staged_labels": "label_id",
     "staged_reviews": "stage_id",
 }
+_TEXTS = ("title", "text")
 
 
 def stream_leads_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up lead lists as they are uploaded, and load each file exactly once."""
     warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, data_dir, ["lead_files"], intake.take_in_leads)
+    replay(intake.take_in_leads, warehouse, _history(spark, data_dir, "lead_files"))
     return warehouse.table(intake.LEAD_RECORDS).read()
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn pages into clean reviews, one row each, as the crawler delivers them."""
-    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "raw_pages")
-    _replay(warehouse, data_dir, ["raw_pages"], intake.ingest_pages, grain=grain)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(intake.ingest_pages, grain=input_grain(spark, data_dir, "raw_pages"))
+    replay(job, warehouse, _history(spark, data_dir, "raw_pages"))
     return warehouse.table(intake.CRAWLED_REVIEWS).read()
 
 
 def stream_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staged reviews into the review table as they arrive, and return those inserted."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
-    _replay(warehouse, data_dir, ["staged_reviews"], intake.merge_reviews)
+    replay(intake.merge_reviews, warehouse, _history(spark, data_dir, "staged_reviews"))
     inserted = warehouse.reviews().read().filter(F.col("stage_id").isNotNull())
     return inserted.select("stage_id", *UNLABELLED_REVIEWS.names)
 
@@ -50,54 +54,56 @@ def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labels onto stored reviews as they arrive, and return the review table."""
     warehouse = Warehouse.scratch(spark)
     adopt_reviews(warehouse, data_dir, input_grain(spark, data_dir, "reviews"))
-    _replay(warehouse, data_dir, ["staged_labels"], intake.merge_arriving_labels)
+    replay(intake.merge_arriving_labels, warehouse, _history(spark, data_dir, "staged_labels"))
     return warehouse.reviews().read()
 
 
 def stream_merchant_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merchant overview current while reviews arrive."""
-    warehouse, leads = Warehouse.scratch(spark), read_input(spark, data_dir, "leads")
-    _replay(warehouse, data_dir, ["reviews"], monitors.keep_overview, leads=leads)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(monitors.keep_overview, leads=read_input(spark, data_dir, "leads"))
+    replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_OVERVIEW).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit reviews as they arrive, per day of collection."""
     warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, data_dir, ["reviews"], monitors.monitor_quality)
+    replay(monitors.monitor_quality, warehouse, _history(spark, data_dir, "reviews", "title"))
     return warehouse.report(monitors.DAILY_AUDIT).read()
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a merchant collects many negative reviews within a week."""
-    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "reviews")
-    _replay(warehouse, data_dir, ["reviews"], monitors.alert_on_negative_weeks, grain=grain)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(monitors.alert_on_negative_weeks, grain=input_grain(spark, data_dir, "reviews"))
+    replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.NEGATIVE_ALERTS).read()
 
 
 def stream_recent_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each merchant's ten newest complaints current while reviews arrive out of order."""
     warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, data_dir, ["reviews"], monitors.keep_pain_points)
+    replay(monitors.keep_pain_points, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_PAIN_POINTS).read()
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the crawl: stretches of activity per merchant, and how many requests failed."""
     warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, data_dir, ["raw_pages"], monitors.follow_crawl)
+    replay(monitors.follow_crawl, warehouse, _history(spark, data_dir, "raw_pages", "html"))
     return warehouse.report(monitors.CRAWL_SESSIONS).read()
 
 
 def stream_label_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving reviews and labels to see which were labelled within a day, and how fast."""
-    warehouse, grain = Warehouse.scratch(spark), input_grain(spark, data_dir, "reviews")
-    both = ["reviews", "staged_labels"]
-    _replay(warehouse, data_dir, both, monitors.measure_label_latency, grain=grain)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(monitors.measure_label_latency, grain=input_grain(spark, data_dir, "reviews"))
+    reviews = _history(spark, data_dir, "reviews", *_TEXTS)
+    replay(job, warehouse, reviews, _history(spark, data_dir, "staged_labels"))
     return warehouse.report(monitors.LABEL_LATENCY).read()
 
 
-def _replay(warehouse: Warehouse, data_dir: str, tables: list[str], job, **options) -> None:
-    spark = warehouse.spark
-    sources = [Replay(read_input(spark, data_dir, name), F.col(_ARRIVAL[name])) for name in tables]
-    replay(lambda *streams: job(*streams, warehouse=warehouse, **options), *sources)
+def _history(spark: SparkSession, data_dir: str, table: str, *unread: str) -> Replay:
+    """A table ready for replay, without the wide columns that the job doesn't read."""
+    return Replay(read_input(spark, data_dir, table).drop(*unread), F.col(_ARRIVAL[table]))

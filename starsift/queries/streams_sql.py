@@ -23,7 +23,7 @@ STREAM_MERCHANT_OVERVIEW = f"SELECT * EXCLUDE (rating_band) FROM ({MERCHANT_OVER
 STREAM_RECENT_PAIN_POINTS = RECENT_PAIN_POINTS
 
 STREAM_QUALITY_MONITOR = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT {utc_day("scraped_at")} AS day, domain IS NULL AS no_domain,
         star_rating IS NULL AS no_rating, date_published IS NULL AS no_date,
         star_rating NOT BETWEEN 1 AND 5 AS off_scale, date_published > scraped_at AS too_new,
@@ -37,7 +37,7 @@ SELECT day, count(*) AS total_rows, count(*) FILTER (no_domain) AS null_domains,
     count(*) FILTER (
         no_domain OR no_rating OR no_date OR off_scale OR too_new OR too_old OR wrong_flag
     ) AS faulty_rows
-FROM judged GROUP BY day
+FROM checked GROUP BY day
 """
 
 STREAM_NEGATIVE_ALERTS = f"""

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -20,6 +21,8 @@ from starsift.sources.layout import UNPARTITIONED, Layout
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.table import Table
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables and reports under one folder of shared storage."""
@@ -104,6 +107,9 @@ class Run:
     def once(self, stage: str, work: Callable[[], object]) -> None:
         """Do the work unless an earlier attempt has finished it."""
         marker = self.path(f"finished/{stage}")
-        if not files.exists(self._spark, marker):
-            work()
-            files.create_text(self._spark, marker, "")
+        if files.exists(self._spark, marker):
+            _log.info("%s: %s was finished by an earlier attempt", self.name, stage)
+            return
+        _log.info("%s: %s", self.name, stage)
+        work()
+        files.create_text(self._spark, marker, "")

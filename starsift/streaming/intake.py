@@ -60,13 +60,13 @@ def ingest_pages(
         table.refresh()
         firsts = first_per_key(batch, REVIEW_KEY, ["fetch_id", "position"])
         rivals = table.read(table.scope_of(batch)).selectExpr(*REVIEW_KEY, "fetch_id AS rival")
-        judged = lookup(firsts, rivals, REVIEW_KEY, "left", nulls_match=True)
+        paired = lookup(firsts, rivals, REVIEW_KEY, "left", nulls_match=True)
         is_earlier = F.col("fetch_id") < F.col("rival")
 
-        displacing = judged.filter(is_earlier).select(*REVIEW_KEY)
+        displacing = paired.filter(is_earlier).select(*REVIEW_KEY)
         scope = table.scope_of(displacing)
         staying = lookup(table.read(scope), displacing, REVIEW_KEY, "left_anti", nulls_match=True)
-        winners = judged.filter(F.col("rival").isNull() | is_earlier).select(stored_columns)
+        winners = paired.filter(F.col("rival").isNull() | is_earlier).select(stored_columns)
         table.replace(staying.unionByName(winners), scope, step)
 
     return for_each_batch(records, warehouse, "page_ingest", apply)

@@ -1,4 +1,4 @@
-"""Streams that keep a report current. Each writes the report that bears its constant's name."""
+"""Streams that keep a report current. The constants are the names of the reports."""
 
 from __future__ import annotations
 
@@ -109,6 +109,7 @@ def measure_label_latency(
     events = latency.label_events(reviews, staged_labels)
     seen = warehouse.table("label_events").create(events.schema, Layout("at", grain=grain))
     table = warehouse.report(LABEL_LATENCY)
+    table.create(latency.new_matches(events, events, within).schema)
 
     def apply(arrived: DataFrame, step: Step) -> None:
         seen.refresh()
@@ -116,7 +117,7 @@ def measure_label_latency(
         earlier = seen.read(seen.scope_of(latency.partner_times(arrived, within)))
         matches = latency.new_matches(earlier, arrived, within)
         # In this order, a stop between the two commits loses no match.
-        table.create(matches.schema).append(matches, step)
+        table.append(matches, step)
         seen.append(arrived, step)
 
     return for_each_batch(events, warehouse, LABEL_LATENCY, apply)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift.sources import files
 from starsift.sources.scratch import scratch_folder
+from starsift.sources.warehouse import Warehouse
 
 
 def read_arrivals(
@@ -53,12 +54,12 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: Callable[..., DataStreamWriter], *sources: Replay) -> None:
+def replay(job: Callable[..., DataStreamWriter], warehouse: Warehouse, *sources: Replay) -> None:
     """Feed a job all deliveries, as a schedule would: it stops after each and resumes for the next.
 
-    ``job`` takes one stream per source. Use this to backfill a stream's tables from history.
+    ``job`` takes one stream per source. Use this to build a stream's tables from history.
     """
-    writer = job(*[source.stream() for source in sources])
+    writer = job(*[source.stream() for source in sources], warehouse=warehouse)
     for number in range(max(source.deliveries for source in sources)):
         for source in sources:
             source.deliver(number)

@@ -4,9 +4,9 @@ import pytest
 
 from starsift.cli import main
 from starsift.queries.catalog import all_queries
-from starsift.schemas import LEADS
+from starsift.schemas import LEADS, REVIEWS
 from tests.awkward import STALE
-from tests.support import read_rows, values, write_inputs
+from tests.support import frame, read_rows, review, values, write_inputs
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -47,3 +47,16 @@ def test_the_jobs_one_by_one(warehouse, awkward_dir, tmp_path, capsys):
     domain = values(warehouse.reviews().read().filter("sentiment = 'positive'"), "domain")[0]
     assert domain in run("report", "merchant_overview")
     assert "positive" in run("merchant", domain, "--sentiment", "positive")
+
+
+def test_a_stream_picks_up_only_new_files(spark, warehouse, tmp_path):
+    command = ["stream", "daily_audit", "--input", str(tmp_path), "--warehouse", warehouse.root]
+    for arrived in 1, 2:
+        frame(spark, REVIEWS, [review()]).write.parquet(f"{tmp_path}/reviews.parquet/{arrived}")
+        main(command)
+        assert values(warehouse.report("daily_audit").read(), "total_rows") == [arrived]
+
+
+def test_a_missing_report_ends_with_a_message(warehouse):
+    with pytest.raises(SystemExit, match="No table at"):
+        main(["report", "nothing", "--warehouse", warehouse.root])

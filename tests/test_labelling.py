@@ -67,9 +67,8 @@ def test_a_stopped_run_sends_each_batch_once(warehouse, awkward_dir, tmp_path):
         assert label_reviews(warehouse, access, "run")
     assert set(calls_per_prompt(bills)) == {1}
     assert_matches_sql(warehouse.reviews().read(), awkward_dir, labels_sql.REVIEW_ENRICHMENT)
-    failed = f"SELECT DISTINCT batch FROM ({labels_sql.BATCH_INFERENCE}) WHERE outcome <> 'ok'"
     reported = warehouse.report("failed_batches").read().selectExpr("call_id AS batch")
-    assert_matches_sql(reported, awkward_dir, failed)
+    assert_matches_sql(reported, awkward_dir, labels_sql.FAILED_BATCHES)
 
 
 def test_answers_that_were_never_committed_are_not_bought_again(
