@@ -61,14 +61,17 @@ def _rarest_first(wordings: DataFrame) -> DataFrame:
     counted = lookup(uses, uses.groupBy("domain", "word").count(), ["domain", "word"])
     # Each list holds the words of one pain point.
     ordered = F.sort_array(F.collect_list(F.struct("count", "word"))).word
-    return counted.groupBy("domain", "wording").agg(ordered.alias("words"))
+    return counted.groupBy("domain", "wording").agg(
+        ordered.alias("words"), F.count_if(F.col("count") == 1).alias("unshared")
+    )
 
 
 def _tails(wordings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each wording's tails that are long enough to reach the threshold."""
+    """Each wording's tails that start with a shared word and are long enough to match."""
     size = F.size("words")
     shortest = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    starts = wordings.withColumn("start", F.explode(F.sequence(F.lit(1), size - shortest + 1)))
+    first, last = F.col("unshared").cast("int") + 1, size - shortest + 1
+    starts = wordings.filter(first <= last).withColumn("start", F.explode(F.sequence(first, last)))
     tails = starts.select(
         "domain",
         "wording",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 from starsift.operators import dashboard, pages, sketches, validation
 from starsift.operators.merges import unseen_reviews
 from starsift.schemas import LONG, UNLABELLED_REVIEWS
+from starsift.session import shuffle_partitions
 from starsift.sources.layout import Layout, by_merchant
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
             "recent_pain_points": dashboard.recent_pain_points(reviews),
             "review_list": dashboard.review_list(reviews),
         },
-        layouts={"review_list": by_merchant(warehouse.spark, "date_published")},
+        layouts={"review_list": by_merchant(shuffle_partitions(warehouse.spark), "date_published")},
     )
     return dashboard.headline_figures(
         tables["merchant_overview"].read(),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.plans.setup import adopt_reviews
 from starsift.queries.common import warehouse_over
 from starsift.schemas import UNLABELLED_REVIEWS
-from starsift.sources.inputs import input_grain, read_input
+from starsift.sources.inputs import input_buckets, input_grain, read_input
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import intake, monitors
 from starsift.streaming.replay import Replay, replay
@@ -60,8 +60,9 @@ def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merchant_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merchant overview current while reviews arrive."""
-    warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.keep_overview, leads=read_input(spark, data_dir, "leads"))
+    warehouse, buckets = Warehouse.scratch(spark), input_buckets(spark, data_dir, "reviews")
+    leads = read_input(spark, data_dir, "leads")
+    job = partial(monitors.keep_overview, leads=leads, buckets=buckets)
     replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_OVERVIEW).read()
 
@@ -84,14 +85,16 @@ def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recent_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each merchant's ten newest complaints current while reviews arrive out of order."""
     warehouse = Warehouse.scratch(spark)
-    replay(monitors.keep_pain_points, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
+    job = partial(monitors.keep_pain_points, buckets=input_buckets(spark, data_dir, "reviews"))
+    replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_PAIN_POINTS).read()
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the crawl: stretches of activity per merchant, and how many requests failed."""
     warehouse = Warehouse.scratch(spark)
-    replay(monitors.follow_crawl, warehouse, _history(spark, data_dir, "raw_pages", "html"))
+    job = partial(monitors.follow_crawl, buckets=input_buckets(spark, data_dir, "raw_pages"))
+    replay(job, warehouse, _history(spark, data_dir, "raw_pages", "html"))
     return warehouse.report(monitors.CRAWL_SESSIONS).read()
 
 

@@ -8,12 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_RUNTIME_DEFAULTS = {
-    # JSON from outside may repeat a field; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding, this one has statistics, so date filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state grows with the number of merchants, so it is kept off the heap.
+    # Jobs run many similar plans; these two save compiling and building them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,14 +31,8 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the one that ``spark-submit`` has configured."""
-    builder = (
-        SparkSession.builder.appName("starsift")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=dict(settings or {}))
-    )
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("starsift").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -42,14 +40,20 @@ def create_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the library's runtime settings, except those that the session sets itself."""
-    for key, value in _RUNTIME_DEFAULTS.items():
-        _set_if_unset(spark, key, value)
+    # JSON from outside may repeat a field; the last value counts.
+    _set_if_unset(spark, "spark.sql.variant.allowDuplicateKeys", "true")
     if runs_on_one_machine(spark):
         # Spark's defaults would start hundreds of tasks that each have almost nothing to do.
         for key in _SHUFFLE_PARTITIONS, _LISTING_TASKS:
             _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Keep state that grows with the merchants off the heap, unless the session says otherwise."""
+    for key, value in _STATE_STORE_SETTINGS.items():
+        _set_if_unset(spark, key, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
     master = spark.sparkContext.master

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename replace its target, so this process checks and renames in turn.
+_RENAMING = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -57,8 +61,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     file_system.mkdirs(new.getParent())
-    if file_system.exists(new) or not file_system.rename(old, new):
-        raise FileExistsError(target)
+    with _RENAMING:
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise FileExistsError(target)
 
 
 @contextmanager

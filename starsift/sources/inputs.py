@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.schemas import INPUT_TABLES
 from starsift.session import apply_defaults
 from starsift.sources import files
-from starsift.sources.layout import grain_for
+from starsift.sources.layout import buckets_for, grain_for
 
 # Below the first size a shuffle costs more than it saves. The second keeps one core busy.
 _SPREAD_FROM_BYTES = 2**20
@@ -21,9 +21,13 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def input_grain(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The partition period that suits tables of this input's size. A missing input is small."""
-    path = input_path(data_dir, name)
-    return grain_for(files.size_in_bytes(spark, path) if files.exists(spark, path) else 0)
+    """The partition period that suits tables made from this input."""
+    return grain_for(_input_bytes(spark, data_dir, name))
+
+
+def input_buckets(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of buckets that suits tables made from this input."""
+    return buckets_for(_input_bytes(spark, data_dir, name))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -49,3 +53,8 @@ def read_lead_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+
+
+def _input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    path = input_path(data_dir, name)
+    return files.size_in_bytes(spark, path) if files.exists(spark, path) else 0

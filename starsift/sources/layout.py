@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import period_start
-from starsift.session import shuffle_partitions
 
 GRAINS = ("day", "month", "year")
 # The column that names a row's partition, and the name for rows without a date.
@@ -19,6 +18,7 @@ UNDATED = "undated"
 # Table sizes from which a finer grain still gives partitions of a few hundred megabytes.
 _MONTHS_FROM_BYTES = 8 * 2**30
 _DAYS_FROM_BYTES = 256 * 2**30
+_BYTES_PER_BUCKET = 8 * 2**30
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,14 @@ def by_publication_date(grain: str) -> Layout:
     return Layout("date_published", grain=grain, cluster=("domain", "star_rating"))
 
 
-def by_merchant(spark: SparkSession, *then_by: str) -> Layout:
+def by_merchant(buckets: int, *then_by: str) -> Layout:
     """The layout of tables that are read or changed one merchant at a time."""
-    return Layout("domain", buckets=shuffle_partitions(spark), cluster=("domain", *then_by))
+    return Layout("domain", buckets=buckets, cluster=("domain", *then_by))
+
+
+def buckets_for(table_bytes: int) -> int:
+    """As many buckets as it takes for each to cover a few gigabytes of a table of this size."""
+    return 1 + table_bytes // _BYTES_PER_BUCKET
 
 
 def grain_for(table_bytes: int) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators import dashboard, latency, quality, sessions, trends
+from starsift.session import keep_stream_state_on_disk
 from starsift.sources.layout import Layout, by_merchant
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
@@ -21,15 +22,20 @@ LIVE_PAIN_POINTS = "live_pain_points"
 CRAWL_SESSIONS = "crawl_sessions"
 LABEL_LATENCY = "label_latency"
 
+DEFAULT_BUCKETS = 64
 
-def keep_overview(reviews: DataFrame, leads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+
+def keep_overview(
+    reviews: DataFrame, leads: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Keep the merchant overview current. The state is a few counters per merchant."""
+    keep_stream_state_on_disk(warehouse.spark)
     totals = dashboard.merchant_totals(reviews)
     table = warehouse.report(LIVE_OVERVIEW)
-    table.create(dashboard.overview_of(totals, leads).schema, by_merchant(warehouse.spark))
+    table.create(dashboard.overview_of(totals, leads).schema, by_merchant(buckets))
 
     def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, dashboard.overview_of(changed, leads), ["domain"], step)
+        upsert(table, changed.select("domain"), dashboard.overview_of(changed, leads), step)
 
     return for_each_batch(totals, warehouse, LIVE_OVERVIEW, apply, "update")
 
@@ -40,7 +46,7 @@ def monitor_quality(reviews: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     table = warehouse.report(DAILY_AUDIT).create(days.schema)
 
     def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, changed, ["day"], step)
+        upsert(table, changed.select("day"), changed, step)
 
     return for_each_batch(days, warehouse, DAILY_AUDIT, apply, "update")
 
@@ -53,21 +59,24 @@ def alert_on_negative_weeks(
     Windows start at every UTC midnight and stay open, since a review of any age may still come.
     Their counts only grow, so an alert is updated but never withdrawn.
     """
+    keep_stream_state_on_disk(warehouse.spark)
     alerts = trends.rolling_weeks(reviews).filter(F.col("negative_reviews") >= min_negative)
     table = warehouse.report(NEGATIVE_ALERTS)
     table.create(alerts.schema, Layout("window_start", grain=grain, cluster=("domain",)))
 
     def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, changed, ["domain", "window_start"], step)
+        upsert(table, changed.select("domain", "window_start"), changed, step)
 
     return for_each_batch(alerts, warehouse, NEGATIVE_ALERTS, apply, "update")
 
 
-def keep_pain_points(reviews: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_pain_points(
+    reviews: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS
+) -> DataStreamWriter:
     """Keep each merchant's ten newest complaints. That stored list is all that is remembered."""
     complaints = dashboard.pain_points(reviews)
     table = warehouse.report(LIVE_PAIN_POINTS)
-    table.create(dashboard.newest(complaints).schema, by_merchant(warehouse.spark, "position"))
+    table.create(dashboard.newest(complaints).schema, by_merchant(buckets, "position"))
 
     def apply(arrived: DataFrame, step: Step) -> None:
         combine(table, arrived, dashboard.newest, step)
@@ -76,7 +85,10 @@ def keep_pain_points(reviews: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 
 def follow_crawl(
-    raw_pages: DataFrame, warehouse: Warehouse, max_gap: timedelta = timedelta(minutes=5)
+    raw_pages: DataFrame,
+    warehouse: Warehouse,
+    max_gap: timedelta = timedelta(minutes=5),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep each merchant's stretches of crawling, open ones included.
 
@@ -85,7 +97,7 @@ def follow_crawl(
     """
     fetches = sessions.as_sessions(raw_pages)
     table = warehouse.report(CRAWL_SESSIONS)
-    table.create(fetches.schema, by_merchant(warehouse.spark, "started_at"))
+    table.create(fetches.schema, by_merchant(buckets, "started_at"))
 
     def apply(arrived: DataFrame, step: Step) -> None:
         combine(table, arrived, lambda pieces: sessions.join_sessions(pieces, max_gap), step)

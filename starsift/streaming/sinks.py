@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.joins import lookup
 from starsift.sources.scratch import materialized
-from starsift.sources.table import Step, Table
+from starsift.sources.table import ConcurrentChangeError, Step, Table
 from starsift.sources.warehouse import Warehouse
 
+_RETRIES_AFTER_CONFLICT = 5
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -24,12 +27,17 @@ def for_each_batch(
 
     After a stop, Spark delivers the last batch again under the same number, and a table that
     has seen the step ignores it. The batch is written out first: it is then computed only once,
-    and the merge runs as an ordinary batch job, with sizes known and skewed joins split.
+    and the merge runs as an ordinary batch job, with sizes known and skewed joins split. If
+    another writer commits first, ``apply`` is called again and must refresh its tables.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with materialized(warehouse.spark, batch) as rows:
-            apply(rows, Step(f"stream/{name}", batch_id))
+            step = Step(f"stream/{name}", batch_id)
+            for _ in range(_RETRIES_AFTER_CONFLICT):
+                with suppress(ConcurrentChangeError):
+                    return apply(rows, step)
+            return apply(rows, step)
 
     return (
         stream.writeStream.outputMode(output_mode)
@@ -38,11 +46,11 @@ def for_each_batch(
     )
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], step: Step) -> None:
-    """Replace the stored rows of each key in ``rows``, rewriting only their partitions."""
+def upsert(table: Table, keys: DataFrame, rows: DataFrame, step: Step) -> None:
+    """Put ``rows`` in the place of the stored rows with these keys, in their partitions only."""
     table.refresh()
-    scope = table.scope_of(rows)
-    others = lookup(table.read(scope), rows.select(*key), key, "left_anti")
+    scope = table.scope_of(keys)
+    others = lookup(table.read(scope), keys, keys.columns, "left_anti")
     table.replace(others.unionByName(rows), scope, step)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.plans.setup import adopt_reviews
 from starsift.queries import streams, streams_sql
+from starsift.session import side_by_side
 from starsift.sources.inputs import read_input
 from starsift.sources.table import Table
 from starsift.streaming import intake, monitors
@@ -115,6 +116,25 @@ def test_each_lead_file_is_loaded_or_quarantined_once(run_with_a_crash, warehous
     assert warehouse.report("quarantined_lead_files").read().count() == refused
 
 
+def test_two_streams_can_share_the_review_table(spark, warehouse, awkward_dir):
+    adopt_reviews(warehouse, awkward_dir)
+    writers = []
+    for job, table in (
+        (intake.merge_reviews, "staged_reviews"),
+        (intake.merge_arriving_labels, "staged_labels"),
+    ):
+        source = Replay(read_input(spark, awkward_dir, table), F.lit(0), deliveries=1)
+        source.deliver(0)
+        writers.append(job(source.stream(), warehouse))
+    side_by_side(spark, *[partial(catch_up, writer) for writer in writers])
+
+    table = warehouse.reviews().read()
+    earlier = table.filter("stage_id IS NULL").drop("stage_id")
+    assert_matches_sql(earlier, awkward_dir, streams_sql.STREAM_LABEL_MERGE)
+    expected = f"SELECT stage_id FROM ({streams_sql.STREAM_REVIEW_MERGE})"
+    assert_matches_sql(table.select("stage_id").dropna(), awkward_dir, expected)
+
+
 def test_lead_intake_query(spark, sample_dir):
     expected = plain.uploaded_records(read_rows(sample_dir, "lead_files"))
     assert_same_rows(streams.stream_leads_intake(spark, sample_dir), expected)
