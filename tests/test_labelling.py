@@ -90,6 +90,8 @@ def test_answers_that_were_never_committed_are_not_bought_again(
 
 
 def test_a_killed_task_resumes_without_paying_twice(spark, warehouse, tmp_path):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("This session doesn't run failed tasks again")
     bills, has_died = tmp_path / "bills", tmp_path / "has_died"
     billed = billed_model(bills)
 

@@ -1,7 +1,8 @@
 """The learned models: held-out quality, no leaks, and answers for odd rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -174,3 +175,34 @@ def test_drafts_come_from_similar_reviews_of_several_merchants(spark, warehouse)
     drafts = draft_pain_points(warehouse, frame(spark, REVIEWS, rows), HOLDOUT_FROM)
     expected = {(f"Well, {text}!", *labels) for text, labels in examples.items()}
     assert set(values(drafts, "text", *names)) == expected
+
+
+def test_drafts_beat_the_commonest_sentence_on_held_out_reviews(warehouse, reviews):
+    draft_pain_points(warehouse, reviews, HOLDOUT_FROM)
+    quality = rows_of(warehouse.report("drafting_quality").read())[0]
+
+    written = values(reviews.filter("insight IS NOT NULL"), "insight", "scraped_at")
+    usual = mode(text for text, scraped in written if scraped < HOLDOUT_FROM)
+    held_out = [text.lower() for text, scraped in written if scraped >= HOLDOUT_FROM]
+    baseline = np.mean([usual.lower().rstrip(".") in text for text in held_out])
+    assert quality["insight"] > 1.5 * baseline and quality["sentiment"] >= 0.85
+
+
+def test_odd_rows_get_a_draft(spark, awkward_dir):
+    drafts = rows_of(queries.pain_point_drafting(spark, awkward_dir))
+    assert len(drafts) == sum(row["sentiment"] is None for row in with_text(awkward_dir))
+    for draft in drafts:
+        assert draft["sentiment"] in SENTIMENTS and draft["insight"]
+        assert bool(draft["pain_point"]) == (draft["sentiment"] == "negative")
+
+
+def test_categories_given_at_random_yield_no_topics(spark, awkward_dir):
+    assert queries.topic_discovery(spark, awkward_dir).isEmpty()
+
+
+def test_odd_merchants_get_a_segment(spark, awkward_dir):
+    rows = read_rows(awkward_dir, "reviews")
+    sizes = Counter(row["domain"] for row in rows if row["category"] in CATEGORIES)
+    expected = {domain: size for domain, size in sizes.items() if domain is not None and size >= 10}
+    found = queries.merchant_segments(spark, awkward_dir).filter("segment BETWEEN 1 AND 6")
+    assert dict(values(found, "domain", "reviews")) == expected
