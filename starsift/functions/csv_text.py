@@ -1,7 +1,7 @@
 """Splitting a whole CSV file that sits in one string column.
 
 Spark's CSV reader applies one header to all files and hides the difference between a short
-record and blank values. Uploaded lists each have their own header and are judged on just that.
+record and blank values. Uploaded lists each have their own header and are refused for just that.
 """
 
 from pyspark.sql import Column

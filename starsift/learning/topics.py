@@ -54,7 +54,8 @@ def discover_topics(
 
     uncovered = documents.filter("is_uncovered")
     nodes = key_terms.withColumn("node", F.struct(*_TERM_KEY))
-    members = with_component(nodes, "node", _phrases(uncovered, key_terms, min_overlap), "root")
+    links = _phrases(uncovered, key_terms, min_overlap)
+    members = materialize(with_component(nodes, "node", links, "root"))
 
     # A topic holds only words that mostly follow each other, which is a phrase's worth.
     by_use = F.sort_array(F.collect_list(F.struct(-F.col("uses"), "term"))).term

@@ -29,7 +29,7 @@ def lookup(
     from a shuffle and nothing after it relies on their partitioning. A side that was just
     aggregated by the key would be joined in place, and the hot key would stay in one task.
     Joining on the key's hash as well gives the join shuffles of its own. Whether ``per_key`` is
-    small enough to broadcast instead is left to Spark, which knows its size.
+    small enough to broadcast instead is left to Spark's own check of its size.
     """
     theirs = [f"_other_{name}" for name in key]
     equal = [

@@ -42,8 +42,8 @@ def lookalike_merchants(
     reviews: DataFrame,
     neighbours: int = 5,
     min_complaints: int = 5,
-    curves: int = 6,
-    stretch_size: int = 1024,
+    curves: int = 4,
+    stretch_size: int = 512,
 ) -> DataFrame:
     """Each merchant's most similar others, by the cosine of their complaint counts by category.
 

@@ -16,6 +16,7 @@ from starsift.operators.ranking import first_per_key
 from starsift.plans.merging import insert_new_reviews, merge_labels
 from starsift.schemas import REVIEW_KEY, STAGED_REVIEWS
 from starsift.sources.layout import by_publication_date
+from starsift.sources.scratch import materialized
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming.sinks import for_each_batch
@@ -58,16 +59,12 @@ def ingest_pages(
 
     def apply(batch: DataFrame, step: Step) -> None:
         table.refresh()
-        firsts = first_per_key(batch, REVIEW_KEY, ["fetch_id", "position"])
-        rivals = table.read(table.scope_of(batch)).selectExpr(*REVIEW_KEY, "fetch_id AS rival")
-        paired = lookup(firsts, rivals, REVIEW_KEY, "left", nulls_match=True)
-        is_earlier = F.col("fetch_id") < F.col("rival")
-
-        displacing = paired.filter(is_earlier).select(*REVIEW_KEY)
-        scope = table.scope_of(displacing)
-        staying = lookup(table.read(scope), displacing, REVIEW_KEY, "left_anti", nulls_match=True)
-        winners = paired.filter(F.col("rival").isNull() | is_earlier).select(stored_columns)
-        table.replace(staying.unionByName(winners), scope, step)
+        stored = table.read(table.scope_of(batch))
+        with materialized(warehouse.spark, _earliest_so_far(batch, stored)) as winners:
+            displacing = winners.filter("displaces").select(*REVIEW_KEY)
+            scope = table.scope_of(displacing)
+            rest = lookup(table.read(scope), displacing, REVIEW_KEY, "left_anti", nulls_match=True)
+            table.replace(rest.unionByName(winners.select(stored_columns)), scope, step)
 
     return for_each_batch(records, warehouse, "page_ingest", apply)
 
@@ -99,3 +96,16 @@ def merge_arriving_labels(staged_labels: DataFrame, warehouse: Warehouse) -> Dat
         merge_labels(table, merges.first_labels(labels, precedence), step)
 
     return for_each_batch(staged_labels, warehouse, "label_merge", apply)
+
+
+def _earliest_so_far(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's first record of each review that is new, or that ``displaces`` a later one."""
+    keys = batch.select(*REVIEW_KEY).distinct()
+    fetches = stored.select(*REVIEW_KEY, F.col("fetch_id").alias("stored_fetch"))
+    rivals = lookup(fetches, keys, REVIEW_KEY, "left_semi", nulls_match=True)
+    firsts = first_per_key(batch, REVIEW_KEY, ["fetch_id", "position"])
+    return (
+        lookup(firsts, rivals, REVIEW_KEY, "left", nulls_match=True)
+        .withColumn("displaces", F.col("fetch_id") < F.col("stored_fetch"))
+        .filter(F.col("stored_fetch").isNull() | F.col("displaces"))
+    )

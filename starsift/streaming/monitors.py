@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators import dashboard, latency, quality, sessions, trends
+from starsift.operators.joins import lookup
 from starsift.session import keep_stream_state_on_disk
 from starsift.sources.layout import Layout, by_merchant
 from starsift.sources.table import Step
@@ -35,7 +36,9 @@ def keep_overview(
     table.create(dashboard.overview_of(totals, leads).schema, by_merchant(buckets))
 
     def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, changed.select("domain"), dashboard.overview_of(changed, leads), step)
+        domains = changed.select("domain")
+        their_leads = lookup(leads, domains, ["domain"], "left_semi")
+        upsert(table, domains, dashboard.overview_of(changed, their_leads), step)
 
     return for_each_batch(totals, warehouse, LIVE_OVERVIEW, apply, "update")
 
