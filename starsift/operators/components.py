@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import LatestPass
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -27,9 +27,10 @@ def _as_stars(links: DataFrame) -> DataFrame:
     """Rewire the links until each points from a node straight to its component's smallest."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.filter(F.col("high") != F.col("low")).distinct())
+    latest = LatestPass()
+    edges = latest.store(edges.filter(F.col("high") != F.col("low")).distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = latest.store(_small_star(_large_star(edges)))
         if edges.filter("moved").isEmpty():
             return edges
 

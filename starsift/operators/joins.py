@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starsift.session import shuffle_partitions
 from starsift.sources.scratch import materialize
 
-# Keys with at least this share of the rows are salted. At most its inverse are collected.
-_HOT_SHARE = 0.01
+# The smallest share of the rows that Spark's search for frequent values accepts.
+_LEAST_HOT_SHARE = 1e-4
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
@@ -37,7 +39,9 @@ def lookup(
         for left, right in zip(key, theirs)
     ]
     renamed = per_key.withColumnsRenamed(dict(zip(key, theirs)))
-    return rows.join(renamed, [F.xxhash64(*key) == F.xxhash64(*theirs), *equal], how).drop(*theirs)
+    types = _common_types(rows, per_key, key)
+    same_hash = _hash_of(key, types) == _hash_of(theirs, types)
+    return rows.join(renamed, [same_hash, *equal], how).drop(*theirs)
 
 
 def salted_lookup(
@@ -51,23 +55,48 @@ def salted_lookup(
 
     Shuffling them is what costs. So unless ``per_key`` is plainly small, it is stored first to
     learn its true size. If it is still too large to broadcast, a pass over the key columns finds
-    the hot keys, and their rows are dealt out by the partition they come from. Adaptive execution
-    alone underrates copies, since it goes by bytes and they compress to almost nothing.
+    the keys that would fill a shuffle partition alone, and their rows are dealt out by the
+    partition they come from. Adaptive execution alone underrates copies, since it goes by bytes
+    and they compress to almost nothing.
     """
     if not _fits_broadcast(per_key):
         per_key = materialize(per_key)
     if _fits_broadcast(per_key):
         return lookup(rows, per_key, key, how, nulls_match)
 
-    key_hash = F.xxhash64(*key)
-    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
-    salts_if_hot = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(key_hash.isin(hot), salts_if_hot).otherwise(1)
+    salts = _salts_for(rows, _hash_of(key, _common_types(rows, per_key, key)))
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
 
 
+def _salts_for(rows: DataFrame, key_hash: Column) -> Column:
+    """How many ways each row's key is dealt out: in proportion to its share if hot, else one."""
+    width = shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash.alias("hash"))
+    # At most one value per shuffle partition is collected. Some aren't hot, so they are counted.
+    suspects = hashes.freqItems(["hash"], max(1 / width, _LEAST_HOT_SHARE)).first()[0]
+    suspect = F.when(F.col("hash").isin(suspects), F.col("hash"))
+    counts = dict(hashes.groupBy(suspect).count().collect())
+    total = sum(counts.values())
+
+    by_salts = defaultdict(list)
+    for value in suspects:
+        if filled := counts[value] * width // total:
+            by_salts[_SALTS_PER_PARTITION << filled.bit_length()].append(value)
+    choices = (F.when(key_hash.isin(values), salts) for salts, values in by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
+def _common_types(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> list[DataType]:
+    """The types in which both sides' keys compare. Equal values of two types hash differently."""
+    return [field.dataType for field in rows.select(*key).union(per_key.select(*key)).schema]
+
+
+def _hash_of(names: Sequence[str], types: Sequence[DataType]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(names, types)))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -41,17 +41,17 @@ def create_session(
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the library's runtime settings, except those that the session sets itself."""
     # JSON from outside may repeat a field; the last value counts.
-    _set_if_unset(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+    set_if_unset(spark, "spark.sql.variant.allowDuplicateKeys", "true")
     if runs_on_one_machine(spark):
         # Spark's defaults would start hundreds of tasks that each have almost nothing to do.
         for key in _SHUFFLE_PARTITIONS, _LISTING_TASKS:
-            _set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
+            set_if_unset(spark, key, str(spark.sparkContext.defaultParallelism))
 
 
 def keep_stream_state_on_disk(spark: SparkSession) -> None:
     """Keep state that grows with the merchants off the heap, unless the session says otherwise."""
     for key, value in _STATE_STORE_SETTINGS.items():
-        _set_if_unset(spark, key, value)
+        set_if_unset(spark, key, value)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -72,6 +72,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def _set_if_unset(spark: SparkSession, key: str, value: str) -> None:
+def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
+    """Set a runtime setting, unless the session has a value of its own for it."""
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)

@@ -48,11 +48,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as ``create_bytes`` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Never replaces an existing one."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     rename(spark, draft, path)
 
 
@@ -66,15 +71,27 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
             raise FileExistsError(target)
 
 
+class OwnFolder:
+    """A new folder inside ``parent``, under a name made up here. No other is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """The path of a new folder inside ``parent``. Only that folder is removed afterwards."""
-    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, parent)
     try:
-        yield own_folder
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, own_folder)
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def _locate(spark: SparkSession, path: str):

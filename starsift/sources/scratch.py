@@ -40,6 +40,23 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, folder)
 
 
+class LatestPass:
+    """The result of a loop's latest pass. Storing the next one removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: files.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. What an earlier call returned can't be read afterwards."""
+        spark = rows.sparkSession
+        folder = files.OwnFolder(spark, _shared_folder(spark))
+        stored = _write_and_read(spark, rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
