@@ -5,8 +5,9 @@ The per-merchant views take an optional domain and otherwise answer for all merc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ PAIN_POINTS_SHOWN = 10
 # The lowest average rating of the upper two bands.
 HIGH_RATING, MEDIUM_RATING = 4, 3
 
+_TILES = ("total_reviews", "avg_rating", "reply_ratio", "negative_ratio")
 _PAIN_POINT_COLUMNS = ("pain_point", "insight", "star_rating", "date_published", "reviewer_name")
 _LIST_COLUMNS = (
     "domain",
@@ -97,7 +99,12 @@ def rating_band(avg_rating: Column) -> Column:
 
 def merchant_overview(reviews: DataFrame, leads: DataFrame) -> DataFrame:
     """Volume, rating, sentiment, replies and rating band per merchant, largest first."""
-    overview = overview_of(merchant_totals(reviews), leads)
+    return ranked_overview(merchant_totals(reviews), leads)
+
+
+def ranked_overview(totals: DataFrame, leads: DataFrame) -> DataFrame:
+    """``merchant_overview`` from ``merchant_totals``."""
+    overview = overview_of(totals, leads)
     banded = overview.withColumn("rating_band", rating_band(F.col("avg_rating")))
     return banded.orderBy(F.desc("total_reviews"), "domain", "company_name")
 
@@ -108,11 +115,9 @@ def merchant_bands(reviews: DataFrame) -> DataFrame:
     return averages.withColumn("rating_band", rating_band(F.col("avg_rating")))
 
 
-def sentiment_shares(reviews: DataFrame) -> DataFrame:
-    """Three rows per merchant: the share of each sentiment among all its reviews."""
-    shares = merchant_totals(reviews).select(
-        "domain", *[_share(name).alias(name.capitalize()) for name in SENTIMENTS]
-    )
+def sentiment_shares(totals: DataFrame) -> DataFrame:
+    """Three rows per row of ``merchant_totals``: each sentiment's share of all its reviews."""
+    shares = totals.select("domain", *[_share(name).alias(name.title()) for name in SENTIMENTS])
     return shares.unpivot("domain", None, "sentiment", "percentage")
 
 
@@ -181,7 +186,7 @@ def headline_figures(
     overview: DataFrame, categories: DataFrame, recent: DataFrame, listed: DataFrame
 ) -> DataFrame:
     """One row per merchant with the key figure of each dashboard table."""
-    tiles = ["company_name", "total_reviews", "avg_rating", "reply_ratio", "negative_ratio"]
+    tiles = ["company_name", *_TILES]
     merchants = first_per_key(overview, ["domain"], ["company_name"]).select("domain", *tiles)
     leading = first_per_key(categories, ["domain"], [F.desc("count"), "category"])
     shown = recent.groupBy("domain").agg(F.count("*").alias("pain_points_shown"))
@@ -196,6 +201,37 @@ def headline_figures(
     )
 
 
+def call_sheet(tables: Mapping[str, DataFrame], domain: str, chosen: ReviewFilter) -> DataFrame:
+    """One merchant's whole page from the five dashboard tables, as rows of several ``section``s.
+
+    A ``tile``, ``sentiment``, ``category`` or ``count`` is a ``label`` with a ``value``. A
+    ``pain_point`` has its position as value, and it and a ``review`` fill the review columns.
+    The filter affects only the reviews and the count of those ``shown``.
+    """
+    own = {name: rows.filter(F.col("domain") == domain) for name, rows in tables.items()}
+    tiles = own["merchant_overview"].select("domain", *_TILES).distinct()
+    counts = review_counts(own["review_list"], chosen)
+    counts = tiles.select("domain").join(counts, "domain", "left").fillna(0)
+    labelled = {
+        "tile": tiles.unpivot("domain", None, "label", "value"),
+        "sentiment": own["sentiment_shares"],
+        "category": own["category_breakdown"].drop("ratio"),
+        "count": counts.unpivot("domain", None, "label", "value"),
+    }
+    sections = {name: rows.toDF("domain", "label", "value") for name, rows in labelled.items()}
+    sections["pain_point"] = own["recent_pain_points"].withColumnRenamed("position", "value")
+    sections["review"] = own["review_list"].filter(chosen.condition())
+
+    sheet = reduce(
+        lambda above, below: above.unionByName(below, allowMissingColumns=True),
+        (rows.withColumn("section", F.lit(name)) for name, rows in sections.items()),
+    )
+    place = F.array_position(F.lit(list(sections)), F.col("section"))
+    position = F.when(F.col("section") == "pain_point", F.col("value"))
+    in_order = sort_evenly(sheet, [place, position, F.desc("date_published"), F.desc("value")])
+    return in_order.select("domain", "section", "label", "value", *_LIST_COLUMNS[1:])
+
+
 def _of_merchant(domain: str | None) -> Column:
     return has_domain() if domain is None else F.col("domain") == domain
 

@@ -33,15 +33,27 @@ def lookup(
     Joining on the key's hash as well gives the join shuffles of its own. Whether ``per_key`` is
     small enough to broadcast instead is left to Spark's own check of its size.
     """
-    theirs = [f"_other_{name}" for name in key]
+    types = _common_types(rows, per_key, key)
+    same_hash = _hash_of(key, types) == _hash_of(_theirs(key), types)
+    return join_on(rows, per_key, key, how, nulls_match, same_hash)
+
+
+def join_on(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    *also: Column,
+) -> DataFrame:
+    """A plain join by a key whose nulls may match. It is enough where neither side has hot keys."""
+    theirs = _theirs(key)
     equal = [
         F.col(left).eqNullSafe(F.col(right)) if nulls_match else F.col(left) == F.col(right)
         for left, right in zip(key, theirs)
     ]
-    renamed = per_key.withColumnsRenamed(dict(zip(key, theirs)))
-    types = _common_types(rows, per_key, key)
-    same_hash = _hash_of(key, types) == _hash_of(theirs, types)
-    return rows.join(renamed, [same_hash, *equal], how).drop(*theirs)
+    renamed = others.withColumnsRenamed(dict(zip(key, theirs)))
+    return rows.join(renamed, [*also, *equal], how).drop(*theirs)
 
 
 def salted_lookup(
@@ -59,9 +71,9 @@ def salted_lookup(
     partition they come from. Adaptive execution alone underrates copies, since it goes by bytes
     and they compress to almost nothing.
     """
-    if not _fits_broadcast(per_key):
+    if not fits_broadcast(per_key):
         per_key = materialize(per_key)
-    if _fits_broadcast(per_key):
+    if fits_broadcast(per_key):
         return lookup(rows, per_key, key, how, nulls_match)
 
     salts = _salts_for(rows, _hash_of(key, _common_types(rows, per_key, key)))
@@ -70,6 +82,16 @@ def salted_lookup(
     return lookup(dealt, repeated, [*key, "_salt"], how, nulls_match).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _theirs(key: Sequence[str]) -> list[str]:
+    return [f"_other_{name}" for name in key]
+
+
 def _salts_for(rows: DataFrame, key_hash: Column) -> Column:
     """How many ways each row's key is dealt out: in proportion to its share if hot, else one."""
     width = shuffle_partitions(rows.sparkSession)
@@ -95,9 +117,3 @@ def _common_types(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> li
 
 def _hash_of(names: Sequence[str], types: Sequence[DataType]) -> Column:
     return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(names, types)))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_domain, has_whole_key, is_dated
-from starsift.operators.joins import lookup, salted_lookup
+from starsift.operators.joins import join_on, salted_lookup
 from starsift.operators.ranking import Order, first_per_key
 from starsift.schemas import LABELS, REVIEW_KEY, REVIEWS, UNLABELLED_REVIEWS
 
@@ -30,9 +30,9 @@ def unseen_reviews(
     # keys, and the stored table isn't shuffled. If not, its copies are merged before the shuffle.
     stored_keys = stored.select(*REVIEW_KEY).distinct()
     staged_keys = candidates.select(*REVIEW_KEY).distinct()
-    known = lookup(stored_keys, staged_keys, REVIEW_KEY, "left_semi", nulls_match)
+    known = join_on(stored_keys, staged_keys, REVIEW_KEY, "left_semi", nulls_match)
     firsts = first_per_key(candidates, REVIEW_KEY, order)
-    new = lookup(firsts, known, REVIEW_KEY, "left_anti", nulls_match)
+    new = join_on(firsts, known, REVIEW_KEY, "left_anti", nulls_match)
     return new.unionByName(staged.filter(~comparable))
 
 
@@ -93,16 +93,27 @@ def apply_rescrape(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate(reviews: DataFrame) -> DataFrame:
-    """One whole row per review key: a labelled one if there is one, then the first scraped.
+def repeated_keys(reviews: DataFrame) -> DataFrame:
+    """The review keys that several rows have. Null names equal each other here.
 
-    Null names equal each other here. Rows without a domain or date can't be identified and stay.
+    Rows without a domain or date can't be identified, and so are never repeats.
     """
-    identified = has_domain() & is_dated()
+    counts = reviews.filter(has_domain() & is_dated()).groupBy(*REVIEW_KEY).count()
+    return counts.filter(F.col("count") > 1).drop("count")
+
+
+def deduplicate(reviews: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One whole row of each of the ``repeated_keys``, and all other rows, which aren't ranked.
+
+    The survivor is a labelled row if there is one, and then the first scraped.
+    """
+    rivals, alone = (
+        salted_lookup(reviews, repeated, REVIEW_KEY, how, nulls_match=True)
+        for how in ("left_semi", "left_anti")
+    )
     rest = [name for name in REVIEWS.names if name not in (*REVIEW_KEY, "scraped_at")]
     preference = [F.col("sentiment").isNull(), "scraped_at", *rest]
-    survivors = first_per_key(reviews.filter(identified), REVIEW_KEY, preference)
-    return survivors.unionByName(reviews.filter(~identified))
+    return first_per_key(rivals, REVIEW_KEY, preference).unionByName(alone)
 
 
 def growth_by_domain(before: DataFrame, after: DataFrame) -> DataFrame:

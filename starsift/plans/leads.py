@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 from starsift.operators.leads import accepted_leads, current_leads, parse_lead_files, refused_files
 from starsift.schemas import LEADS, STRING
 from starsift.session import side_by_side
+from starsift.sources.scratch import materialized
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
 
@@ -41,9 +42,9 @@ def upsert_leads(warehouse: Warehouse, lead_files: DataFrame) -> DataFrame:
 
 
 def _load(warehouse: Warehouse, lead_files: DataFrame, store: Callable[[DataFrame], None]) -> None:
-    parsed = parse_lead_files(lead_files)
-    side_by_side(
-        warehouse.spark,
-        lambda: store(accepted_leads(parsed)),
-        lambda: warehouse.report("refused_lead_files").overwrite(refused_files(parsed)),
-    )
+    with materialized(warehouse.spark, parse_lead_files(lead_files)) as parsed:
+        side_by_side(
+            warehouse.spark,
+            lambda: store(accepted_leads(parsed)),
+            lambda: warehouse.report("refused_lead_files").overwrite(refused_files(parsed)),
+        )

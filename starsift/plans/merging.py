@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starsift.operators import merges, staging
-from starsift.operators.joins import lookup
+from starsift.operators.joins import fits_broadcast, join_on
 from starsift.operators.ranking import Order
 from starsift.schemas import REVIEW_KEY, STAGING, STRING
 from starsift.session import side_by_side
@@ -38,6 +38,13 @@ def load_staging(warehouse: Warehouse, lines: DataFrame) -> Table:
     return table
 
 
+def merge_staging(warehouse: Warehouse) -> None:
+    """Insert the new reviews of the ``staging`` table. Each load into it is merged only once."""
+    staged = warehouse.table("staging")
+    once = Step("staging", staged.number)
+    insert_new_reviews(warehouse.reviews(), staged.read(), ["line_id"], once)
+
+
 def insert_new_reviews(
     table: Table,
     staged: DataFrame,
@@ -91,7 +98,13 @@ def upsert_reviews(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def remove_repeats(warehouse: Warehouse) -> None:
     """Leave one row per review key in the review table."""
     table = warehouse.reviews()
-    table.replace(merges.deduplicate(table.read()))
+    with materialized(warehouse.spark, merges.repeated_keys(table.read())) as repeated:
+        scope = _folders_with_matches(table, repeated, F.lit(True), nulls_match=True)
+        if fits_broadcast(repeated):
+            table.update(lambda rows: merges.deduplicate(rows, repeated), scope)
+        else:
+            # The join scatters the rows, so they must be gathered into partitions again.
+            table.replace(merges.deduplicate(table.read(scope), repeated), scope)
 
 
 def _folders_with_matches(
@@ -102,6 +115,6 @@ def _folders_with_matches(
 
     def matching(rows: DataFrame) -> DataFrame:
         keys = rows.filter(among).drop(*content).distinct()
-        return lookup(keys, incoming.select(*REVIEW_KEY), REVIEW_KEY, "left_semi", nulls_match)
+        return join_on(keys, incoming.select(*REVIEW_KEY), REVIEW_KEY, "left_semi", nulls_match)
 
     return table.scope_holding(matching, table.scope_of(incoming))

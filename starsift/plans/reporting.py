@@ -5,33 +5,38 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starsift.operators import dashboard, pages, sketches, validation
 from starsift.operators.merges import unseen_reviews
 from starsift.schemas import LONG, UNLABELLED_REVIEWS
-from starsift.session import shuffle_partitions
-from starsift.sources.layout import Layout, by_merchant
-from starsift.sources.table import Step
+from starsift.sources.layout import DEFAULT_BUCKETS, Layout, by_merchant
+from starsift.sources.scratch import materialized
+from starsift.sources.table import Step, Table
 from starsift.sources.warehouse import Warehouse
 
+_MERCHANT_MONTH = ["domain", "month_start"]
 
-def publish_dashboard(warehouse: Warehouse) -> DataFrame:
+
+def publish_dashboard(warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write the five dashboard tables, and return each merchant's headline figures from them.
 
     The inputs are read at one version, so the five agree even while other jobs write.
     """
     reviews, leads = warehouse.reviews().read(), warehouse.leads().read()
-    tables = warehouse.publish(
-        {
-            "merchant_overview": dashboard.merchant_overview(reviews, leads),
-            "sentiment_shares": dashboard.sentiment_shares(reviews),
-            "category_breakdown": dashboard.category_breakdown(reviews),
-            "recent_pain_points": dashboard.recent_pain_points(reviews),
-            "review_list": dashboard.review_list(reviews),
-        },
-        layouts={"review_list": by_merchant(shuffle_partitions(warehouse.spark), "date_published")},
-    )
+    with materialized(warehouse.spark, dashboard.merchant_totals(reviews)) as totals:
+        tables = warehouse.publish(
+            {
+                "merchant_overview": dashboard.ranked_overview(totals, leads),
+                "sentiment_shares": dashboard.sentiment_shares(totals),
+                "category_breakdown": dashboard.category_breakdown(reviews),
+                "recent_pain_points": dashboard.recent_pain_points(reviews),
+                "review_list": dashboard.review_list(reviews),
+            },
+            layouts={"review_list": by_merchant(buckets, "date_published")},
+        )
+    warehouse.release("dashboard", tables)
     return dashboard.headline_figures(
         tables["merchant_overview"].read(),
         tables["category_breakdown"].read(),
@@ -44,15 +49,22 @@ def look_up_reviews(
     warehouse: Warehouse, domain: str, chosen: dashboard.ReviewFilter = dashboard.ReviewFilter()
 ) -> DataFrame:
     """One merchant's reviews from the published list, reading only the bucket that holds them."""
-    table = warehouse.report("review_list")
-    bucket = table.scope_of(warehouse.spark.sql("SELECT :domain AS domain", {"domain": domain}))
-    return dashboard.merchant_reviews(table.read(bucket), domain, chosen)
+    listed = _bucket_of(warehouse.edition("dashboard")["review_list"], domain)
+    return dashboard.merchant_reviews(listed, domain, chosen)
 
 
-def publish_monthly_totals(warehouse: Warehouse, as_of: datetime, grain: str = "month") -> None:
+def serve_call_sheet(
+    warehouse: Warehouse, domain: str, chosen: dashboard.ReviewFilter = dashboard.ReviewFilter()
+) -> DataFrame:
+    """One merchant's whole page, with every section from the last finished refresh."""
+    tables = {name: _bucket_of(one, domain) for name, one in warehouse.edition("dashboard").items()}
+    return dashboard.call_sheet(tables, domain, chosen)
+
+
+def publish_monthly_totals(warehouse: Warehouse, as_of: datetime) -> None:
     """Store the monthly report as totals, to which later reviews can simply be added."""
     totals = validation.monthly_totals(warehouse.reviews().read(), as_of)
-    layout = Layout("month_start", grain=grain, cluster=("domain",))
+    layout = Layout("month_start", grain="month", cluster=("domain",), key=_MERCHANT_MONTH)
     warehouse.report("monthly_totals").overwrite(totals, layout)
 
 
@@ -61,7 +73,7 @@ def merge_and_update_trend(
 ) -> DataFrame:
     """Insert the new staged reviews and add them to the stored monthly totals, once per id.
 
-    Stored reviews aren't aggregated again, and only periods with new reviews are rewritten.
+    Stored reviews aren't aggregated again, and only merchant months with new reviews are written.
     Returns the monthly report with the ``added_reviews`` of its latest update.
     """
     run = warehouse.run("trend_update", update_id)
@@ -75,8 +87,9 @@ def merge_and_update_trend(
         )
         reviews.append(new.select(UNLABELLED_REVIEWS.names), once)
         added = validation.monthly_totals(new, as_of)
-        scope = report.scope_of(added)
-        report.replace(validation.add_monthly_totals(report.read(scope), added), scope, once)
+        report.merge_small_writes()
+        affected = report.read(report.scope_of(added)).join(added, _MERCHANT_MONTH, "left_semi")
+        report.append(validation.add_monthly_totals(affected, added), once)
     totals = report.read_with_note(StructField("added_reviews", LONG), 0)
     return validation.trend_of(totals, "added_reviews")
 
@@ -91,3 +104,7 @@ def quarantine_rejected_records(warehouse: Warehouse, raw_pages: DataFrame) -> D
     """Store the records that validation skips, so that changes at the review site get noticed."""
     rejected = pages.rejected_records(pages.parse_pages(raw_pages))
     return warehouse.report("rejected_records").overwrite(rejected).read()
+
+
+def _bucket_of(table: Table, domain: str) -> DataFrame:
+    return table.read(table.scope_of(table.spark.range(1).select(F.lit(domain).alias("domain"))))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from starsift.schemas import LABELS, LEADS, REVIEWS
 from starsift.sources import files
-from starsift.sources.inputs import input_grain, input_path, read_input
-from starsift.sources.layout import PARTITION, UNPARTITIONED, by_publication_date
+from starsift.sources.inputs import input_path, read_input
+from starsift.sources.layout import DEFAULT_GRAIN, PARTITION, by_publication_date
 from starsift.sources.table import Table
 from starsift.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ from starsift.sources.warehouse import Warehouse
 def set_up(
     warehouse: Warehouse,
     data_dir: str,
-    grain: str | None = None,
+    grain: str = DEFAULT_GRAIN,
     review_schema: StructType = REVIEWS,
 ) -> None:
     """Create both tables if absent, and load the existing rows once, if ``data_dir`` has any."""
@@ -26,17 +26,16 @@ def set_up(
 
 
 def set_up_reviews(
-    warehouse: Warehouse, data_dir: str, grain: str | None = None, schema: StructType = REVIEWS
+    warehouse: Warehouse, data_dir: str, grain: str = DEFAULT_GRAIN, schema: StructType = REVIEWS
 ) -> None:
     """The review half of ``set_up``."""
-    _load_once(create_reviews(warehouse, data_dir, grain, schema), data_dir, "reviews")
+    _load_once(create_reviews(warehouse, grain, schema), data_dir, "reviews")
 
 
 def create_reviews(
-    warehouse: Warehouse, data_dir: str, grain: str | None = None, schema: StructType = REVIEWS
+    warehouse: Warehouse, grain: str = DEFAULT_GRAIN, schema: StructType = REVIEWS
 ) -> Table:
-    """Create an empty review table if absent. Without a ``grain``, the input's size picks one."""
-    grain = grain or input_grain(warehouse.spark, data_dir, "reviews")
+    """Create an empty review table if absent."""
     return warehouse.reviews().create(schema, by_publication_date(grain))
 
 
@@ -45,13 +44,12 @@ def adopt_leads(warehouse: Warehouse, data_dir: str) -> None:
     warehouse.leads().create(LEADS, adopt=input_path(data_dir, "leads"))
 
 
-def adopt_reviews(warehouse: Warehouse, data_dir: str, grain: str | None = None) -> None:
+def adopt_reviews(warehouse: Warehouse, data_dir: str, grain: str = DEFAULT_GRAIN) -> None:
     """Create the review table over the input's files, without copying or changing them.
 
-    With a ``grain``, rows are partitioned as they come to be rewritten. That costs a shuffle and
-    pays from the second merge on.
+    New rows are partitioned by date, and so are the rows of a file once a merge changes one.
     """
-    layout = by_publication_date(grain) if grain else UNPARTITIONED
+    layout = by_publication_date(grain)
     warehouse.reviews().create(REVIEWS, layout, adopt=input_path(data_dir, "reviews"))
 
 
@@ -78,4 +76,4 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 def _load_once(table: Table, data_dir: str, name: str) -> None:
     if table.is_new and files.exists(table.spark, input_path(data_dir, name)):
-        table.append(read_input(table.spark, data_dir, name).select(table.schema.names))
+        table.replace(read_input(table.spark, data_dir, name).select(table.schema.names))

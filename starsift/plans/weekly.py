@@ -36,7 +36,7 @@ def refresh(
         add_label_columns(warehouse)
 
     def read(name: str) -> DataFrame:
-        return read_input(spark, input_dir, name, spread=True)
+        return read_input(spark, input_dir, name)
 
     stages = {
         "tables": create_tables,

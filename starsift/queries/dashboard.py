@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import dashboard
 from starsift.operators.dashboard import ReviewFilter
-from starsift.plans.reporting import publish_dashboard
+from starsift.plans.reporting import publish_dashboard, serve_call_sheet
 from starsift.queries.common import leads_and_reviews, warehouse_over
 from starsift.sources.inputs import read_input
 
@@ -27,7 +27,8 @@ def rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merchant's three sentiment shares as rows, ready for a chart."""
-    return dashboard.sentiment_shares(read_input(spark, data_dir, "reviews"))
+    totals = dashboard.merchant_totals(read_input(spark, data_dir, "reviews"))
+    return dashboard.sentiment_shares(totals)
 
 
 def category_breakdown(spark: SparkSession, data_dir: str, domain: str | None = None) -> DataFrame:
@@ -65,3 +66,16 @@ def merchant_review_lookup(
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard table, and return each merchant's headline figures."""
     return publish_dashboard(warehouse_over(spark, data_dir, "leads", "reviews"))
+
+
+def merchant_call_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    domain: str | None = None,
+    chosen: ReviewFilter = ANSWERED_DOUBTS,
+) -> DataFrame:
+    """Publish the dashboard and serve one merchant's whole page; by default, the busiest one's."""
+    warehouse = warehouse_over(spark, data_dir, "leads", "reviews")
+    publish_dashboard(warehouse)
+    merchant = dashboard.busiest_domain(warehouse.reviews().read()) if domain is None else domain
+    return serve_call_sheet(warehouse, merchant, chosen)

@@ -82,3 +82,25 @@ WITH tiles AS (
 )
 FROM tiles LEFT JOIN categories USING (domain) JOIN lists USING (domain)
 """
+
+MERCHANT_CALL_SHEET = f"""
+WITH busiest AS (
+    FROM ({DASHBOARD_REFRESH}) ORDER BY total_reviews DESC, domain LIMIT 1
+), sheet AS (
+    SELECT domain, 'tile' AS section,
+        unnest(['avg_rating', 'total_reviews', 'reply_ratio', 'negative_ratio']) AS label,
+        unnest([avg_rating, total_reviews, reply_ratio, negative_ratio]) AS value
+    FROM busiest
+    UNION ALL
+    SELECT domain, 'count', unnest(['shown', 'total']),
+        unnest([(SELECT count(*) FROM ({MERCHANT_REVIEW_LOOKUP})), reviews_listed])
+    FROM busiest
+    UNION ALL SELECT domain, 'sentiment', sentiment, percentage FROM ({SENTIMENT_LONG})
+    UNION ALL SELECT domain, 'category', category, count FROM ({CATEGORY_BREAKDOWN})
+    UNION ALL BY NAME SELECT 'review' AS section, * FROM ({MERCHANT_REVIEW_LOOKUP})
+    UNION ALL BY NAME
+    SELECT 'pain_point' AS section, position AS value, * EXCLUDE (position)
+    FROM ({RECENT_PAIN_POINTS})
+)
+FROM sheet SEMI JOIN busiest USING (domain)
+"""

@@ -23,7 +23,7 @@ def rising_complaints(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that set each merchant's bad reviews apart from other merchants'."""
-    return complaints.complaint_terms(read_input(spark, data_dir, "reviews", spread=True))
+    return complaints.complaint_terms(read_input(spark, data_dir, "reviews"))
 
 
 def pain_point_themes(spark: SparkSession, data_dir: str) -> DataFrame:

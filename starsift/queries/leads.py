@@ -62,4 +62,4 @@ def lead_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lead_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "lead_files", spread=True)
+    return read_input(spark, data_dir, "lead_files")

@@ -62,4 +62,4 @@ def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "reviews", spread=True)
+    return read_input(spark, data_dir, "reviews")

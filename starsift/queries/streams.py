@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.plans.setup import adopt_reviews
 from starsift.queries.common import warehouse_over
 from starsift.schemas import UNLABELLED_REVIEWS
-from starsift.sources.inputs import input_buckets, input_grain, read_input
+from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import intake, monitors
 from starsift.streaming.replay import Replay, replay
@@ -37,8 +36,7 @@ def stream_leads_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn pages into clean reviews, one row each, as the crawler delivers them."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(intake.ingest_pages, grain=input_grain(spark, data_dir, "raw_pages"))
-    replay(job, warehouse, _history(spark, data_dir, "raw_pages"))
+    replay(intake.ingest_pages, warehouse, _history(spark, data_dir, "raw_pages"))
     return warehouse.table(intake.CRAWLED_REVIEWS).read()
 
 
@@ -52,17 +50,15 @@ def stream_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labels onto stored reviews as they arrive, and return the review table."""
-    warehouse = Warehouse.scratch(spark)
-    adopt_reviews(warehouse, data_dir, input_grain(spark, data_dir, "reviews"))
+    warehouse = warehouse_over(spark, data_dir, "reviews")
     replay(intake.merge_arriving_labels, warehouse, _history(spark, data_dir, "staged_labels"))
     return warehouse.reviews().read()
 
 
 def stream_merchant_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merchant overview current while reviews arrive."""
-    warehouse, buckets = Warehouse.scratch(spark), input_buckets(spark, data_dir, "reviews")
-    leads = read_input(spark, data_dir, "leads")
-    job = partial(monitors.keep_overview, leads=leads, buckets=buckets)
+    warehouse = Warehouse.scratch(spark)
+    job = partial(monitors.keep_overview, leads=read_input(spark, data_dir, "leads"))
     replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_OVERVIEW).read()
 
@@ -77,33 +73,31 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a merchant collects many negative reviews within a week."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.alert_on_negative_weeks, grain=input_grain(spark, data_dir, "reviews"))
-    replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
+    reviews = _history(spark, data_dir, "reviews", *_TEXTS)
+    replay(monitors.alert_on_negative_weeks, warehouse, reviews)
     return warehouse.report(monitors.NEGATIVE_ALERTS).read()
 
 
 def stream_recent_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each merchant's ten newest complaints current while reviews arrive out of order."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.keep_pain_points, buckets=input_buckets(spark, data_dir, "reviews"))
-    replay(job, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
+    replay(monitors.keep_pain_points, warehouse, _history(spark, data_dir, "reviews", *_TEXTS))
     return warehouse.report(monitors.LIVE_PAIN_POINTS).read()
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the crawl: stretches of activity per merchant, and how many requests failed."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.follow_crawl, buckets=input_buckets(spark, data_dir, "raw_pages"))
-    replay(job, warehouse, _history(spark, data_dir, "raw_pages", "html"))
+    replay(monitors.follow_crawl, warehouse, _history(spark, data_dir, "raw_pages", "html"))
     return warehouse.report(monitors.CRAWL_SESSIONS).read()
 
 
 def stream_label_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving reviews and labels to see which were labelled within a day, and how fast."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(monitors.measure_label_latency, grain=input_grain(spark, data_dir, "reviews"))
     reviews = _history(spark, data_dir, "reviews", *_TEXTS)
-    replay(job, warehouse, reviews, _history(spark, data_dir, "staged_labels"))
+    labels = _history(spark, data_dir, "staged_labels")
+    replay(monitors.measure_label_latency, warehouse, reviews, labels)
     return warehouse.report(monitors.LABEL_LATENCY).read()
 
 

@@ -9,7 +9,7 @@ from starsift.plans import merging, reporting, setup
 from starsift.plans.weekly import run_id_for
 from starsift.queries.common import AS_OF, warehouse_over
 from starsift.schemas import REVIEW_KEY, UNLABELLED_REVIEWS
-from starsift.sources.inputs import input_grain, read_input
+from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
 
 
@@ -29,10 +29,18 @@ def partitioned_table_write(spark: SparkSession, data_dir: str, grain: str = "mo
 
 def staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON lines into the staging table, refusing whole every load with an invalid line."""
-    lines = read_input(spark, data_dir, "staging_lines", spread=True)
+    lines = read_input(spark, data_dir, "staging_lines")
     return merging.load_staging(Warehouse.scratch(spark), lines).read()
 
 
+def staged_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sound loads of JSON lines, insert their new reviews, and return the table."""
+    warehouse = warehouse_over(spark, data_dir, "reviews")
+    merging.load_staging(warehouse, read_input(spark, data_dir, "staging_lines"))
+    merging.merge_staging(warehouse)
+    return warehouse.reviews().read()
+
+
 def merge_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the staged reviews that the review table lacks, and return the table."""
     table = warehouse_over(spark, data_dir, "reviews").reviews()
@@ -70,6 +78,6 @@ def monthly_trend_incremental(
 ) -> DataFrame:
     """Store the monthly report, merge the staged reviews, and update only what they change."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
-    reporting.publish_monthly_totals(warehouse, as_of, input_grain(spark, data_dir, "reviews"))
+    reporting.publish_monthly_totals(warehouse, as_of)
     staged = read_input(spark, data_dir, "staged_reviews")
     return reporting.merge_and_update_trend(warehouse, staged, as_of, run_id_for(as_of))

@@ -56,6 +56,12 @@ SELECT * EXCLUDE (is_valid) FROM typed
 QUALIFY bool_and(is_valid IS TRUE) OVER (PARTITION BY load_id)
 """
 
+STAGED_LOAD_MERGE = f"""
+FROM reviews UNION ALL BY NAME
+SELECT * EXCLUDE (line_id, load_id) FROM ({STAGED_LOAD}) ANTI JOIN reviews USING ({KEY})
+QUALIFY reviewer_name IS NULL OR row_number() OVER (PARTITION BY {KEY} ORDER BY line_id) = 1
+"""
+
 NEW_STAGED_REVIEWS = f"""
 SELECT * EXCLUDE (load_id) FROM staged_reviews ANTI JOIN reviews USING ({KEY})
 QUALIFY reviewer_name IS NULL OR row_number() OVER (PARTITION BY {KEY} ORDER BY stage_id) = 1

@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift.schemas import INPUT_TABLES
 from starsift.session import apply_defaults
-from starsift.sources import files
-from starsift.sources.layout import buckets_for, grain_for
-
-# Below the first size a shuffle costs more than it saves. The second keeps one core busy.
-_SPREAD_FROM_BYTES = 2**20
-_BYTES_PER_CORE = 16 * 2**20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -20,29 +14,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def input_grain(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The partition period that suits tables made from this input."""
-    return grain_for(_input_bytes(spark, data_dir, name))
-
-
-def input_buckets(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The number of buckets that suits tables made from this input."""
-    return buckets_for(_input_bytes(spark, data_dir, name))
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the input tables.
-
-    Pass ``spread`` when heavy work follows on every row. A table with too few row groups to
-    keep all cores busy is then dealt out among them; a larger one is never shuffled for this.
-    """
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables."""
     apply_defaults(spark)
-    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
-    rows = spark.read.schema(schema).parquet(path).select(schema.names)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _SPREAD_FROM_BYTES < files.size_in_bytes(spark, path) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(input_path(data_dir, name)).select(schema.names)
 
 
 def read_lead_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,8 +29,3 @@ def read_lead_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-
-
-def _input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    path = input_path(data_dir, name)
-    return files.size_in_bytes(spark, path) if files.exists(spark, path) else 0

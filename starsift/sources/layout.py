@@ -15,27 +15,30 @@ GRAINS = ("day", "month", "year")
 PARTITION = "part"
 UNDATED = "undated"
 
-# Table sizes from which a finer grain still gives partitions of a few hundred megabytes.
-_MONTHS_FROM_BYTES = 8 * 2**30
-_DAYS_FROM_BYTES = 256 * 2**30
-_BYTES_PER_BUCKET = 8 * 2**30
+DEFAULT_GRAIN = "month"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Layout:
     """Partitions by the period (``grain``) or the hash (``buckets``) of one column, or none.
 
-    Files are sorted by the ``cluster`` columns, so filters on them skip most Parquet pages.
+    Files are sorted by the ``cluster`` columns, so filters on them skip most Parquet pages. With a
+    ``key``, which must include the partitioning column, appended rows take the place of the earlier
+    rows of their key. A change then writes only what it changes.
     """
 
     column: str | None = None
     grain: str | None = None
     buckets: int | None = None
     cluster: Sequence[str] = ()
+    key: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.column and not self.buckets and self.grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
+        if self.column and self.key and self.column not in self.key:
+            raise ValueError(f"The key must include {self.column}")
 
     def partition(self) -> Column:
         """The name of a row's partition. Never null."""
@@ -47,6 +50,13 @@ class Layout:
         """Add each row's partition, if the layout has partitions."""
         return rows.withColumn(PARTITION, self.partition()) if self.column else rows
 
+    def group(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, leaving large ones to adaptive execution to split.
+
+        Unlike ``gather``, this takes no sample first, so the rows are computed only once.
+        """
+        return self.mark(rows).hint("rebalance", PARTITION) if self.column else rows
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Give each task an equal stretch of the rows in partition and cluster order.
 
@@ -64,23 +74,11 @@ class Layout:
 UNPARTITIONED = Layout()
 
 
-def by_publication_date(grain: str) -> Layout:
+def by_publication_date(grain: str = DEFAULT_GRAIN) -> Layout:
     """The layout of review tables. The date is part of the review key, so merges can prune."""
     return Layout("date_published", grain=grain, cluster=("domain", "star_rating"))
 
 
 def by_merchant(buckets: int, *then_by: str) -> Layout:
-    """The layout of tables that are read or changed one merchant at a time."""
-    return Layout("domain", buckets=buckets, cluster=("domain", *then_by))
-
-
-def buckets_for(table_bytes: int) -> int:
-    """As many buckets as it takes for each to cover a few gigabytes of a table of this size."""
-    return 1 + table_bytes // _BYTES_PER_BUCKET
-
-
-def grain_for(table_bytes: int) -> str:
-    """The finest period that doesn't break a table of this size into tiny files."""
-    if table_bytes >= _DAYS_FROM_BYTES:
-        return "day"
-    return "month" if table_bytes >= _MONTHS_FROM_BYTES else "year"
+    """The layout of tables that are read or replaced one merchant at a time."""
+    return Layout("domain", buckets=buckets, cluster=("domain", *then_by), key=("domain",))

@@ -4,7 +4,7 @@ Spark can't update Parquet in place, and a plain append shows its files one by o
 change is an ordinary Spark write to a new folder, followed by one small file that lists the
 folders which now make up the table::
 
-    data/write=<id>/part=<partition>/*.parquet
+    data/write=<version>-<times merged>-<random>/part=<partition>/*.parquet
     versions/0000000007.json
 
 A job that stops before that file exists has changed nothing. Nothing is ever overwritten or
@@ -16,10 +16,13 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,6 +31,7 @@ from starsift.sources import files
 from starsift.sources.layout import PARTITION, UNPARTITIONED, Layout
 
 _WRITE = "write"
+# Each adopted file counts as a folder, named by this prefix and its path inside the input.
 _ADOPTED = "adopted"
 
 # Some of a table's folders, as ``scope_of`` or ``scope_holding`` names them. None stands for all.
@@ -68,11 +72,18 @@ class _Version:
 class Table:
     """A stored table, as of the moment it was opened or last changed through this object."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, number: int | None = None):
         self.spark, self.path = spark, path
-        published = files.list_names(spark, f"{path}/versions")
-        self._number = int(published[-1].removesuffix(".json")) if published else 0
-        self._version = self._load() if published else None
+        if number is None:
+            published = files.list_names(spark, f"{path}/versions")
+            number = int(published[-1].removesuffix(".json")) if published else 0
+        self._number = number
+        self._version = self._load() if number else None
+
+    @property
+    def number(self) -> int:
+        """The number of this version, under which it can be opened again."""
+        return self._number
 
     @property
     def exists(self) -> bool:
@@ -110,15 +121,16 @@ class Table:
 
     def read(self, scope: Scope = None) -> DataFrame:
         """The rows in some or all folders."""
-        return self._scan(scope, self.schema).select(self.schema.names)
+        return self._live_rows(scope, self.schema).select(self.schema.names)
 
     def read_with_partition(self) -> DataFrame:
         """All rows with the name of their partition. Filters on that column skip folders."""
-        return self._scan(None, self.schema).select(*self.schema.names, PARTITION)
+        rows = self._live_rows(None, self.schema)
+        return rows.select(*self.schema.names, PARTITION)
 
     def read_with_note(self, note: StructField, default: object) -> DataFrame:
         """All rows with an extra column of the latest write; older rows get the default."""
-        rows = self._scan(None, StructType([*self.schema.fields, note]))
+        rows = self._live_rows(None, StructType([*self.schema.fields, note]))
         is_latest = F.col(_WRITE) == self._current.last_write
         value = F.when(is_latest, F.col(note.name)).otherwise(default)
         return rows.select(*self.schema.names, value.alias(note.name))
@@ -129,27 +141,30 @@ class Table:
             return None
         # One name per calendar period or bucket, however many rows there are.
         names = {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
-        names.add(_ADOPTED)
-        return [folder for folder in self._folders(None) if folder.rpartition("=")[2] in names]
+        return [f for f in self._folders(None) if _is_adopted(f) or _partition_of(f) in names]
 
     def scope_holding(self, select: Callable[[DataFrame], DataFrame], scope: Scope = None) -> Scope:
         """Narrow a scope to the folders from which ``select`` picks at least one row."""
         if len(self._folders(scope)) <= 1:
             return scope
-        picked = select(self._scan(scope, self.schema)).select(_WRITE, PARTITION)
-        return [_folder_name(*place) for place in picked.distinct().collect()]
+        picked = select(self._scan(scope, self.schema)).select(_WRITE, PARTITION, _ADOPTED)
+        return [
+            _adopted_name(self._current.adopted, file) if file else _folder_name(*place)
+            for *place, file in picked.distinct().collect()
+        ]
 
     def create(
         self, schema: StructType, layout: Layout = UNPARTITIONED, adopt: str | None = None
     ) -> Table:
         """Create the table if it is absent: empty, or over the Parquet files at ``adopt``.
 
-        Adopted files are neither copied nor changed. Their rows move into the table's own
-        folders when a change first rewrites them.
+        Adopted files are neither copied nor changed. A file's rows move into the table's own
+        folders when a change first touches one of them.
         """
         if not self.exists:
             adopted = files.qualified(self.spark, adopt) if adopt else None
-            folders = [_ADOPTED] if adopt else []
+            found = self.spark.read.schema(schema).parquet(adopted).inputFiles() if adopt else []
+            folders = sorted(_adopted_name(adopted, file) for file in found)
             self._publish(_Version(schema.toNullable(), layout, folders, adopted))
         return self
 
@@ -168,7 +183,7 @@ class Table:
 
     def append(self, rows: DataFrame, once: Step | None = None) -> None:
         """Add rows. Columns that they lack read null."""
-        self._write(self._current, self.layout.gather(rows), once)
+        self._write(self._current, self.layout.group(rows), once)
 
     def replace(
         self,
@@ -190,6 +205,20 @@ class Table:
         """Rewrite some or all folders through a row-by-row change, without a shuffle."""
         self._write(self._without(scope), self._as_they_lie(change(self.read(scope)), scope))
 
+    def merge_small_writes(self, fan_in: int = 8) -> None:
+        """Merge a partition's folders whenever ``fan_in`` of them have been merged equally often.
+
+        Both the number of folders and the times that a row is rewritten then grow only with the
+        logarithm of the number of commits.
+        """
+        for level in count():
+            own = [folder for folder in self._folders(None) if not _is_adopted(folder)]
+            sizes = Counter(_partition_of(folder) for folder in own if _level_of(folder) == level)
+            due = [f for f in own if sizes[_partition_of(f)] >= fan_in and _level_of(f) <= level]
+            if not due:
+                return
+            self._write(self._without(due), self.layout.group(self.read(due)), level=level + 1)
+
     def unused_paths(self) -> list[str]:
         """The writes that only earlier versions read, or that were never published."""
         live = {folder.partition("/")[0] for folder in self._current.folders}
@@ -211,24 +240,41 @@ class Table:
 
     def _as_they_lie(self, rows: DataFrame, scope: Scope) -> DataFrame:
         """Rows read from the table's own folders are grouped by partition already."""
-        place = self.layout.gather if _ADOPTED in self._folders(scope) else self.layout.mark
-        return place(rows)
+        has_adopted = any(map(_is_adopted, self._folders(scope)))
+        return self.layout.group(rows) if has_adopted else self.layout.mark(rows)
+
+    def _live_rows(self, scope: Scope, schema: StructType) -> DataFrame:
+        rows = self._scan(scope, schema)
+        writes = {folder.partition("/")[0] for folder in self._folders(scope)}
+        if not self.layout.key or len(writes) <= 1:
+            return rows
+        age = F.rank().over(Window.partitionBy(*self.layout.key).orderBy(F.desc(_WRITE)))
+        return rows.withColumn("_age", age).filter(F.col("_age") == 1)
 
     def _scan(self, scope: Scope, schema: StructType) -> DataFrame:
-        located = StructType(schema.fields + columns(**{_WRITE: STRING, PARTITION: STRING}))
-        data, folders = f"{self.path}/data", self._folders(scope)
-        own = [f"{data}/{folder}" for folder in folders if folder != _ADOPTED]
-        adopted = [self._current.adopted] if _ADOPTED in folders else []
-        if not own:
-            return self.spark.read.schema(located).parquet(*adopted)
-        rows = self.spark.read.schema(located).option("basePath", data).parquet(*own)
-        return rows.unionByName(self._scan([_ADOPTED], schema)) if adopted else rows
-
-    def _write(self, base: _Version, rows: DataFrame, once: Step | None = None) -> None:
+        place = columns(**dict.fromkeys((_ADOPTED, _WRITE, PARTITION), STRING))
+        located = StructType(schema.fields + place)
+
+        def read(base: str, inside: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(located)
+            reader = reader.option("basePath", base) if any(inside) else reader
+            return reader.parquet(*[base + path for path in inside])
+
+        folders = self._folders(scope)
+        own = [f"/{folder}" for folder in folders if not _is_adopted(folder)]
+        taken = [folder.removeprefix(_ADOPTED) for folder in folders if _is_adopted(folder)]
+        if not taken:
+            return read(f"{self.path}/data", own)
+        rows = read(self._current.adopted, taken).withColumn(_ADOPTED, F.col("_metadata.file_path"))
+        return read(f"{self.path}/data", own).unionByName(rows) if own else rows
+
+    def _write(
+        self, base: _Version, rows: DataFrame, once: Step | None = None, level: int = 0
+    ) -> None:
         if self.has_applied(once):
             return
         _check_types(rows.schema, base.schema)
-        write_id = uuid.uuid4().hex
+        write_id = f"{self._number + 1:010d}-{level}-{uuid.uuid4().hex}"
         folder = _folder_name(write_id)
         target = f"{self.path}/data/{folder}"
         if base.layout.column:
@@ -256,12 +302,28 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
 
-def _folder_name(write_id: str | None, partition: str | None = None) -> str:
-    if write_id is None:
-        return _ADOPTED
+def _folder_name(write_id: str, partition: str | None = None) -> str:
     return f"{_WRITE}={write_id}" + (f"/{PARTITION}={partition}" if partition else "")
 
 
+def _adopted_name(root: str, file_uri: str) -> str:
+    root_path, path = (unquote(urlsplit(uri).path) for uri in (quote(root, ":/@"), file_uri))
+    return _ADOPTED + path.removeprefix(root_path)
+
+
+def _is_adopted(folder: str) -> bool:
+    return folder.startswith(_ADOPTED)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{PARTITION}=")[2]
+
+
+def _level_of(folder: str) -> int:
+    fields = folder.partition("/")[0].split("-")
+    return int(fields[1]) if len(fields) > 1 else 0
+
+
 def _check_types(given: StructType, declared: StructType) -> None:
     """Refuse rows that would be written without complaint but could not be read back."""
     for name in set(given.names) & set(declared.names):

@@ -2,6 +2,7 @@
 
     leads/  reviews/        the two main tables
     reports/<name>/         published reports and quarantines
+    editions/<name>/        which versions of some reports belong together
     runs/<job>/<run id>/    what a run needs to resume after a stop
     streams/<name>/         stream checkpoints
     models/<name>/          trained models
@@ -9,6 +10,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -73,6 +75,25 @@ class Warehouse:
         tables = side_by_side(self.spark, *[partial(write, name) for name in reports])
         return dict(zip(reports, tables))
 
+    def release(self, edition: str, reports: Mapping[str, Table]) -> None:
+        """Record that these versions of some reports belong together."""
+        folder = self.path(f"editions/{edition}")
+        number = len(files.list_names(self.spark, folder)) + 1
+        versions = json.dumps({name: table.number for name, table in reports.items()})
+        files.create_text(self.spark, f"{folder}/{number:010d}.json", versions)
+
+    def edition(self, edition: str) -> dict[str, Table]:
+        """The reports as last released, even if a later refresh has replaced some of them."""
+        folder = self.path(f"editions/{edition}")
+        released = files.list_names(self.spark, folder)
+        if not released:
+            raise FileNotFoundError(f"No {edition} has been published in {self.root}")
+        versions = json.loads(files.read_text(self.spark, f"{folder}/{released[-1]}"))
+        return {
+            name: Table(self.spark, self.path(f"reports/{name}"), number)
+            for name, number in versions.items()
+        }
+
 
 class Run:
     """What one run of a job has decided and finished so far."""

@@ -15,7 +15,7 @@ from starsift.operators.joins import lookup
 from starsift.operators.ranking import first_per_key
 from starsift.plans.merging import insert_new_reviews, merge_labels
 from starsift.schemas import REVIEW_KEY, STAGED_REVIEWS
-from starsift.sources.layout import by_publication_date
+from starsift.sources.layout import DEFAULT_GRAIN, by_publication_date
 from starsift.sources.scratch import materialized
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
@@ -36,15 +36,14 @@ def take_in_leads(lead_files: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     refused = warehouse.report("quarantined_lead_files").create(leads.refused_files(parsed).schema)
 
     def apply(files: DataFrame, step: Step) -> None:
-        for table, rows in (refused, leads.refused_files(files)), (records, records_of(files)):
-            table.refresh()
-            table.append(rows, step)
+        refused.append(leads.refused_files(files), step)
+        records.append(records_of(files), step)
 
-    return for_each_batch(parsed, warehouse, "lead_intake", apply)
+    return for_each_batch(parsed, warehouse, "lead_intake", [refused, records], apply)
 
 
 def ingest_pages(
-    raw_pages: DataFrame, warehouse: Warehouse, grain: str = "day"
+    raw_pages: DataFrame, warehouse: Warehouse, grain: str = DEFAULT_GRAIN
 ) -> DataStreamWriter:
     """Keep one clean row per review in ``crawled_reviews``: the one from the earliest fetch.
 
@@ -58,7 +57,6 @@ def ingest_pages(
     table.create(records.select(stored_columns).schema, by_publication_date(grain))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        table.refresh()
         stored = table.read(table.scope_of(batch))
         with materialized(warehouse.spark, _earliest_so_far(batch, stored)) as winners:
             displacing = winners.filter("displaces").select(*REVIEW_KEY)
@@ -66,7 +64,7 @@ def ingest_pages(
             rest = lookup(table.read(scope), displacing, REVIEW_KEY, "left_anti", nulls_match=True)
             table.replace(rest.unionByName(winners.select(stored_columns)), scope, step)
 
-    return for_each_batch(records, warehouse, "page_ingest", apply)
+    return for_each_batch(records, warehouse, "page_ingest", [table], apply)
 
 
 def merge_reviews(staged_reviews: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -75,10 +73,9 @@ def merge_reviews(staged_reviews: DataFrame, warehouse: Warehouse) -> DataStream
     table.add_columns([STAGED_REVIEWS["stage_id"]])
 
     def apply(staged: DataFrame, step: Step) -> None:
-        table.refresh()
         insert_new_reviews(table, staged, ["stage_id"], step)
 
-    return for_each_batch(staged_reviews, warehouse, "review_merge", apply)
+    return for_each_batch(staged_reviews, warehouse, "review_merge", [table], apply)
 
 
 def merge_arriving_labels(staged_labels: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -92,10 +89,9 @@ def merge_arriving_labels(staged_labels: DataFrame, warehouse: Warehouse) -> Dat
     precedence = [closing_id.asc_nulls_last(), F.desc("label_id")]
 
     def apply(labels: DataFrame, step: Step) -> None:
-        table.refresh()
         merge_labels(table, merges.first_labels(labels, precedence), step)
 
-    return for_each_batch(staged_labels, warehouse, "label_merge", apply)
+    return for_each_batch(staged_labels, warehouse, "label_merge", [table], apply)
 
 
 def _earliest_so_far(batch: DataFrame, stored: DataFrame) -> DataFrame:

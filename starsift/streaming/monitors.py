@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.operators import dashboard, latency, quality, sessions, trends
 from starsift.operators.joins import lookup
 from starsift.session import keep_stream_state_on_disk
-from starsift.sources.layout import Layout, by_merchant
+from starsift.sources.layout import DEFAULT_BUCKETS, DEFAULT_GRAIN, Layout, by_merchant
 from starsift.sources.table import Step
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.sinks import combine, for_each_batch, upsert
+from starsift.streaming.sinks import combine, for_each_batch
 
 LIVE_OVERVIEW = "live_overview"
 DAILY_AUDIT = "daily_audit"
@@ -23,8 +23,6 @@ LIVE_PAIN_POINTS = "live_pain_points"
 CRAWL_SESSIONS = "crawl_sessions"
 LABEL_LATENCY = "label_latency"
 
-DEFAULT_BUCKETS = 64
-
 
 def keep_overview(
     reviews: DataFrame, leads: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS
@@ -36,26 +34,21 @@ def keep_overview(
     table.create(dashboard.overview_of(totals, leads).schema, by_merchant(buckets))
 
     def apply(changed: DataFrame, step: Step) -> None:
-        domains = changed.select("domain")
-        their_leads = lookup(leads, domains, ["domain"], "left_semi")
-        upsert(table, domains, dashboard.overview_of(changed, their_leads), step)
+        their_leads = lookup(leads, changed.select("domain"), ["domain"], "left_semi")
+        table.append(dashboard.overview_of(changed, their_leads), step)
 
-    return for_each_batch(totals, warehouse, LIVE_OVERVIEW, apply, "update")
+    return for_each_batch(totals, warehouse, LIVE_OVERVIEW, [table], apply, "update")
 
 
 def monitor_quality(reviews: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a count of faults per day of collection. The state is a few counters per day."""
     days = quality.daily_audit(reviews)
-    table = warehouse.report(DAILY_AUDIT).create(days.schema)
-
-    def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, changed.select("day"), changed, step)
-
-    return for_each_batch(days, warehouse, DAILY_AUDIT, apply, "update")
+    table = warehouse.report(DAILY_AUDIT).create(days.schema, Layout(key=("day",)))
+    return for_each_batch(days, warehouse, DAILY_AUDIT, [table], table.append, "update")
 
 
 def alert_on_negative_weeks(
-    reviews: DataFrame, warehouse: Warehouse, min_negative: int = 5, grain: str = "month"
+    reviews: DataFrame, warehouse: Warehouse, min_negative: int = 5, grain: str = DEFAULT_GRAIN
 ) -> DataStreamWriter:
     """Keep one row for each merchant and seven days with at least ``min_negative`` bad reviews.
 
@@ -64,13 +57,9 @@ def alert_on_negative_weeks(
     """
     keep_stream_state_on_disk(warehouse.spark)
     alerts = trends.rolling_weeks(reviews).filter(F.col("negative_reviews") >= min_negative)
-    table = warehouse.report(NEGATIVE_ALERTS)
-    table.create(alerts.schema, Layout("window_start", grain=grain, cluster=("domain",)))
-
-    def apply(changed: DataFrame, step: Step) -> None:
-        upsert(table, changed.select("domain", "window_start"), changed, step)
-
-    return for_each_batch(alerts, warehouse, NEGATIVE_ALERTS, apply, "update")
+    layout = Layout("window_start", grain, cluster=("domain",), key=("domain", "window_start"))
+    table = warehouse.report(NEGATIVE_ALERTS).create(alerts.schema, layout)
+    return for_each_batch(alerts, warehouse, NEGATIVE_ALERTS, [table], table.append, "update")
 
 
 def keep_pain_points(
@@ -84,7 +73,7 @@ def keep_pain_points(
     def apply(arrived: DataFrame, step: Step) -> None:
         combine(table, arrived, dashboard.newest, step)
 
-    return for_each_batch(complaints, warehouse, LIVE_PAIN_POINTS, apply)
+    return for_each_batch(complaints, warehouse, LIVE_PAIN_POINTS, [table], apply)
 
 
 def follow_crawl(
@@ -105,7 +94,7 @@ def follow_crawl(
     def apply(arrived: DataFrame, step: Step) -> None:
         combine(table, arrived, lambda pieces: sessions.join_sessions(pieces, max_gap), step)
 
-    return for_each_batch(fetches, warehouse, CRAWL_SESSIONS, apply)
+    return for_each_batch(fetches, warehouse, CRAWL_SESSIONS, [table], apply)
 
 
 def measure_label_latency(
@@ -127,12 +116,10 @@ def measure_label_latency(
     table.create(latency.new_matches(events, events, within).schema)
 
     def apply(arrived: DataFrame, step: Step) -> None:
-        seen.refresh()
-        table.refresh()
         earlier = seen.read(seen.scope_of(latency.partner_times(arrived, within)))
         matches = latency.new_matches(earlier, arrived, within)
         # In this order, a stop between the two commits loses no match.
         table.append(matches, step)
         seen.append(arrived, step)
 
-    return for_each_batch(events, warehouse, LABEL_LATENCY, apply)
+    return for_each_batch(events, warehouse, LABEL_LATENCY, [table, seen], apply)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.joins import lookup
+from starsift.sources import files
 from starsift.sources.scratch import materialized
 from starsift.sources.table import ConcurrentChangeError, Step, Table
 from starsift.sources.warehouse import Warehouse
@@ -20,45 +22,46 @@ def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
+    tables: Sequence[Table],
     apply: Callable[[DataFrame, Step], None],
     output_mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply``, with the step under which to commit it.
 
     After a stop, Spark delivers the last batch again under the same number, and a table that
-    has seen the step ignores it. The batch is written out first: it is then computed only once,
-    and the merge runs as an ordinary batch job, with sizes known and skewed joins split. If
-    another writer commits first, ``apply`` is called again and must refresh its tables.
+    has seen the step ignores it. A new checkpoint counts from 0 again, so the step names the
+    checkpoint too: to a stream with a new one, everything that it reads is new.
+
+    The batch is written out first: it is then computed only once, and the merge runs as an
+    ordinary batch job, with sizes known and skewed joins split. ``tables`` are those that it
+    changes. They are kept current for it, and their small writes are merged as they pile up.
     """
+    checkpoint = warehouse.path(f"streams/{name}")
+
+    def attempt(rows: DataFrame, step: Step) -> None:
+        for table in tables:
+            table.refresh()
+            table.merge_small_writes()
+        apply(rows, step)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(files.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
+        step = Step(f"stream/{name}/{query_id}", batch_id)
         with materialized(warehouse.spark, batch) as rows:
-            step = Step(f"stream/{name}", batch_id)
             for _ in range(_RETRIES_AFTER_CONFLICT):
                 with suppress(ConcurrentChangeError):
-                    return apply(rows, step)
-            return apply(rows, step)
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"streams/{name}"))
-        .foreachBatch(handle)
-    )
-
+                    return attempt(rows, step)
+            return attempt(rows, step)
 
-def upsert(table: Table, keys: DataFrame, rows: DataFrame, step: Step) -> None:
-    """Put ``rows`` in the place of the stored rows with these keys, in their partitions only."""
-    table.refresh()
-    scope = table.scope_of(keys)
-    others = lookup(table.read(scope), keys, keys.columns, "left_anti")
-    table.replace(others.unionByName(rows), scope, step)
+    writer = stream.writeStream.outputMode(output_mode)
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def combine(
     table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], step: Step
 ) -> None:
-    """Reduce new rows together with the stored ones of their partitions, and store the result."""
-    table.refresh()
-    scope = table.scope_of(rows)
-    together = table.read(scope).select(rows.columns).unionByName(rows)
-    table.replace(reduce(together), scope, step)
+    """Reduce new rows together with the stored ones of their keys, and write those keys alone."""
+    key = table.layout.key
+    stored = table.read(table.scope_of(rows)).select(rows.columns)
+    affected = lookup(stored, rows.select(*key).distinct(), key, "left_semi")
+    table.append(reduce(affected.unionByName(rows)), step)

@@ -3,7 +3,7 @@
 import pytest
 
 from starsift.operators.dashboard import ReviewFilter
-from starsift.plans.reporting import look_up_reviews, publish_dashboard
+from starsift.plans.reporting import look_up_reviews, publish_dashboard, serve_call_sheet
 from starsift.queries import dashboard, labels, leads, quality
 from starsift.queries.common import warehouse_over
 from tests.support import assert_same_rows, rows_of
@@ -54,3 +54,17 @@ def test_a_lookup_reads_one_bucket_of_the_published_list(spark, awkward_dir):
     assert_same_rows(found, dashboard.merchant_review_lookup(spark, awkward_dir, QUOTED, chosen))
     assert found.count() > 0 and len(found.inputFiles()) == 1
     assert look_up_reviews(warehouse, QUOTED, ReviewFilter(sentiments=[])).count() == 0
+
+
+def test_a_call_sheet_comes_from_the_last_finished_refresh(spark, awkward_dir):
+    warehouse = warehouse_over(spark, awkward_dir, "leads", "reviews")
+    publish_dashboard(warehouse)
+    sheet = rows_of(serve_call_sheet(warehouse, QUOTED))
+    sections = list(dict.fromkeys(row["section"] for row in sheet))
+    assert sections == ["tile", "sentiment", "category", "count", "pain_point", "review"]
+    assert serve_call_sheet(warehouse, "nobody' OR '1'='1").isEmpty()
+
+    # A later refresh that stops after its first table.
+    categories = warehouse.report("category_breakdown")
+    categories.replace(categories.read().limit(0))
+    assert_same_rows(serve_call_sheet(warehouse, QUOTED), sheet)

@@ -1,9 +1,10 @@
 """Merges into a partitioned review table, and what happens when they are repeated."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.plans import merging, reporting
-from starsift.plans.setup import set_up_reviews
+from starsift.plans.setup import adopt_reviews, set_up_reviews
 from starsift.queries import tables_sql
 from starsift.queries.common import AS_OF
 from starsift.schemas import REVIEWS, STAGED_LABELS, STAGED_REVIEWS, STAGING_LINES
@@ -54,6 +55,28 @@ def test_labels_rewrite_only_the_folder_that_holds_their_review(spark, warehouse
     assert old_files < set(warehouse.reviews().read().inputFiles())
 
 
+@pytest.mark.parametrize("job", ["labels", "repeats"])
+def test_adopted_files_without_a_match_are_reused(spark, warehouse, tmp_path, job):
+    folder = tmp_path / "my input" / "reviews.parquet"
+    folder.mkdir(parents=True)
+    ann, bo, cy = (review(reviewer_name=name) for name in ("Ann", "Bo", "Cy"))
+    for name, rows in {"a": [ann], "b 100%": [bo, bo], "c": [cy]}.items():
+        pq.write_table(frame(spark, REVIEWS, rows).toArrow(), folder / f"{name}.parquet")
+    adopt_reviews(warehouse, str(folder.parent))
+    adopted = set(warehouse.reviews().read().inputFiles())
+
+    if job == "labels":
+        changed = [bo | {"sentiment": "neutral"}] * 2
+        merging.merge_staged_labels(warehouse, frame(spark, STAGED_LABELS, changed))
+    else:
+        changed = [bo]
+        merging.remove_repeats(warehouse)
+    after = warehouse.reviews().read()
+    assert_same_rows(after, [ann, cy, *changed])
+    assert len(adopted & set(after.inputFiles())) == 2
+    assert all("part=2023-07-01" in path for path in set(after.inputFiles()) - adopted)
+
+
 def test_nameless_reviews_get_labels_only_on_request(spark, warehouse):
     nameless = review(reviewer_name=None)
     warehouse.reviews().create(REVIEWS).append(frame(spark, REVIEWS, [nameless]))
@@ -89,16 +112,25 @@ def test_staging_is_replaced_by_each_load_but_not_by_an_empty_one(spark, warehou
     assert {fault.split()[0] for fault in values(refused, "fault")} >= {"not", "invalid", "missing"}
 
 
-def test_a_trend_update_counts_once_and_leaves_other_months_alone(spark, warehouse):
+def test_rows_left_in_staging_are_not_merged_again(spark, loaded, awkward_dir):
+    for lines in read_input(spark, awkward_dir, "staging_lines"), frame(spark, STAGING_LINES, []):
+        merging.load_staging(loaded, lines)
+        merging.merge_staging(loaded)
+        assert_matches_sql(loaded.reviews().read(), awkward_dir, tables_sql.STAGED_LOAD_MERGE)
+
+
+def test_a_trend_update_counts_once_and_writes_only_its_merchant_months(spark, warehouse):
     june, july = review(date_published=at("2023-06-30")), review(star_rating=1)
-    warehouse.reviews().create(REVIEWS).append(frame(spark, REVIEWS, [june, july]))
+    others = [review(domain=f"{number}.example") for number in range(20)]
+    warehouse.reviews().create(REVIEWS).append(frame(spark, REVIEWS, [june, july, *others]))
     reporting.publish_monthly_totals(warehouse, AS_OF)
     before = set(warehouse.report("monthly_totals").read().inputFiles())
 
     staged = frame(spark, STAGED_REVIEWS, [july, review(reviewer_name=None, star_rating=4)])
-    for _ in range(2):
-        trend = reporting.merge_and_update_trend(warehouse, staged, AS_OF, "monday")
-        found = sorted(values(trend, "month", "total_reviews", "avg_rating", "added_reviews"))
-        assert found == [("2023-06", 1, 3.0, 0), ("2023-07", 2, 2.5, 1)]
-    assert warehouse.reviews().read().count() == 3
-    assert len(before & set(trend.inputFiles())) == 1
+    for update, total, mean in ("monday", 2, 2.5), ("monday", 2, 2.5), ("tuesday", 3, 3.0):
+        trend = reporting.merge_and_update_trend(warehouse, staged, AS_OF, update)
+        own = trend.filter("domain = 'shop.example'")
+        found = sorted(values(own, "month", "total_reviews", "avg_rating", "added_reviews"))
+        assert found == [("2023-06", 1, 3.0, 0), ("2023-07", total, mean, 1)]
+    assert warehouse.reviews().read().count() == 24 and trend.count() == 22
+    assert spark.read.parquet(*set(trend.inputFiles()) - before).count() == 2

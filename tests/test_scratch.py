@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from starsift.sources.scratch import CHECKPOINT_DIR, materialize, materialized, scratch_folder
+from starsift.sources.scratch import (
+    CHECKPOINT_DIR,
+    LatestPass,
+    materialize,
+    materialized,
+    scratch_folder,
+)
 
 
 def session_on(master: str, settings: dict):
@@ -26,6 +32,14 @@ def test_a_temporary_copy_is_removed_afterwards(spark):
     assert not copy.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    latest = LatestPass()
+    first = latest.store(spark.range(3))
+    copy = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert latest.store(first.union(first)).count() == 6
+    assert not copy.parent.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(session_on("yarn", {}), "rows")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from starsift.plans.setup import adopt_reviews
 from starsift.queries import streams, streams_sql
+from starsift.schemas import REVIEWS
 from starsift.session import side_by_side
 from starsift.sources.inputs import read_input
 from starsift.sources.table import Table
 from starsift.streaming import intake, monitors
-from starsift.streaming.replay import Replay, catch_up
+from starsift.streaming.replay import Replay, catch_up, read_arrivals
 from tests import plain
-from tests.support import assert_matches_sql, assert_same_rows, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows, review, values
 
 
 @pytest.fixture
@@ -138,3 +139,33 @@ def test_two_streams_can_share_the_review_table(spark, warehouse, awkward_dir):
 def test_lead_intake_query(spark, sample_dir):
     expected = plain.uploaded_records(read_rows(sample_dir, "lead_files"))
     assert_same_rows(streams.stream_leads_intake(spark, sample_dir), expected)
+
+
+def deliver_complaints(spark, warehouse, inbox, domains) -> None:
+    rows = [review(domain=domain, sentiment="negative", pain_point="Late") for domain in domains]
+    frame(spark, REVIEWS, rows).write.mode("append").parquet(str(inbox))
+    writer = monitors.keep_pain_points(read_arrivals(spark, str(inbox), REVIEWS), warehouse, 1)
+    catch_up(writer)
+
+
+def test_a_batch_writes_only_its_merchants_and_folders_stay_few(spark, warehouse, tmp_path):
+    def stored_files() -> set[str]:
+        return set(warehouse.report(monitors.LIVE_PAIN_POINTS).read().inputFiles())
+
+    deliver_complaints(spark, warehouse, tmp_path / "inbox", "abcdef")
+    before = stored_files()
+    deliver_complaints(spark, warehouse, tmp_path / "inbox", "a")
+    assert values(spark.read.parquet(*stored_files() - before), "domain") == ["a", "a"]
+
+    for _ in range(8):
+        deliver_complaints(spark, warehouse, tmp_path / "inbox", "b")
+    assert len(stored_files()) == 3
+    assert warehouse.report(monitors.LIVE_PAIN_POINTS).read().count() == 6 + 1 + 8
+
+
+def test_a_fresh_checkpoint_loses_no_new_row(spark, warehouse, tmp_path, monkeypatch):
+    deliver_complaints(spark, warehouse, tmp_path / "old inbox", "a")
+    path = warehouse.path
+    monkeypatch.setattr(warehouse, "path", lambda name: path(name.replace("streams", "fresh")))
+    deliver_complaints(spark, warehouse, tmp_path / "new inbox", "b")
+    assert set(values(warehouse.report(monitors.LIVE_PAIN_POINTS).read(), "domain")) == {"a", "b"}

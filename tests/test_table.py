@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators.staging import require_values
 from starsift.plans import setup
 from starsift.schemas import LABELS, REVIEWS, UNLABELLED_REVIEWS
-from starsift.sources.layout import PARTITION, Layout, by_publication_date, grain_for
+from starsift.sources.layout import PARTITION, Layout, by_publication_date
 from starsift.sources.table import ConcurrentChangeError, Step
 from tests.support import assert_same_rows, at, frame, parquet_files, read_rows, review, values
 
@@ -127,7 +127,20 @@ def test_compaction_merges_files_and_keeps_steps(spark, warehouse, table):
     assert_same_rows(compacted.read(), [JULY, JULY, AUGUST, UNDATED])
 
 
-def test_grain_follows_table_size():
-    assert [grain_for(size) for size in (0, 2**34, 2**46)] == ["year", "month", "day"]
+def test_a_keyed_table_keeps_the_latest_rows_in_few_folders(spark, warehouse):
+    table = warehouse.table("latest").create(REVIEWS, Layout("domain", buckets=2, key=("domain",)))
+    expected = {}
+    for number in range(15):
+        row = review(domain=f"{number * number % 7}", star_rating=number)
+        expected[row["domain"]] = [row] * (1 + number % 2)
+        table.append(frame(spark, REVIEWS, expected[row["domain"]]))
+        table.merge_small_writes(fan_in=2)
+    assert_same_rows(warehouse.table("latest").read(), sum(expected.values(), []))
+    assert len(table.read().inputFiles()) <= 6
+
+
+def test_impossible_layouts_are_refused():
     with pytest.raises(ValueError):
         Layout("date_published", grain="week")
+    with pytest.raises(ValueError):
+        Layout("date_published", grain="day", key=("domain",))
