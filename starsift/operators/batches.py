@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import whole_quotient
 from starsift.functions.reviews import awaits_labels
 from starsift.functions.text import empty_to_null, or_default
-from starsift.operators.ranking import number_rows, sort_evenly
+from starsift.operators.joins import salted_lookup
+from starsift.operators.ranking import number_sorted
 from starsift.schemas import REVIEW_KEY
 
 BATCH_SIZE = 20
 
 _SENT_COLUMNS = (*REVIEW_KEY, "title", "text", "star_rating", "language")
 _OPTIONAL_TEXTS = ("reviewer_name", "title", "language")
+# How much of a title and a text decides which task sorts a review.
+_OPENING_LENGTH = 32
+# Up to this many reviews that agree in key and opening are sorted by one task.
+_TIES_PER_TASK = 10_000
 
 # The layout of a prompt: a heading, then one block per review, with an empty line before each.
 _PROMPT_HEADING = "Analyze these %s reviews:"
@@ -30,12 +35,12 @@ def in_languages(reviews: DataFrame, languages: Sequence[str] | None) -> DataFra
 
 def pending_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that await labels, newest first, as the model will see them."""
-    return _without_empty_texts(sort_evenly(_pending(reviews), _newest_first()))
+    return _without_empty_texts(_newest_first(_pending(reviews)))
 
 
 def batched_reviews(reviews: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The pending reviews with their ``batch`` and their ``position`` in it, both from 1."""
-    numbered = number_rows(_pending(reviews), _newest_first(), "number")
+    numbered = number_sorted(_newest_first(_pending(reviews)), "number")
     return _without_empty_texts(numbered).select(
         (whole_quotient(F.col("number"), batch_size) + 1).alias("batch"),
         (F.col("number") % batch_size + 1).cast("int").alias("position"),
@@ -87,10 +92,34 @@ def _pending(reviews: DataFrame) -> DataFrame:
     return reviews.filter(awaits_labels()).select(*_SENT_COLUMNS)
 
 
-def _newest_first() -> list[Column | str]:
-    """A total order on what is sent, so that batches don't depend on how rows are stored."""
-    ties = [name for name in _SENT_COLUMNS if name != "date_published"]
-    return [F.desc("date_published"), *ties]
+def _newest_first(pending: DataFrame) -> DataFrame:
+    """Sort by all that is sent, so that batches don't depend on how rows are stored.
+
+    Spark collects a sample of the keys that form the ranges, so those hold only a review's opening.
+    Whole titles and texts are compared inside the tasks.
+    """
+    title_is_whole = F.coalesce(F.length("title") < _OPENING_LENGTH, F.lit(True))
+    opening = F.struct(
+        F.substring("title", 1, _OPENING_LENGTH),
+        F.when(title_is_whole, F.substring("text", 1, _OPENING_LENGTH)),
+    )
+    rows = _with_ties_split(pending.withColumn("_opening", opening), [*REVIEW_KEY, "_opening"])
+    key = [F.desc("date_published"), "domain", "reviewer_name"]
+    ranged = rows.repartitionByRange(*key, "_opening", "_variant", "_from")
+    return ranged.sortWithinPartitions(*key, *_SENT_COLUMNS[len(key) :]).select(*_SENT_COLUMNS)
+
+
+def _with_ties_split(rows: DataFrame, tied_on: list[str]) -> DataFrame:
+    """In each large group of ties, number the distinct rows and note where each copy comes from."""
+    large = rows.groupBy(tied_on).count().filter(F.col("count") > _TIES_PER_TASK)
+    if large.isEmpty():
+        numbered = rows.withColumn("_variant", F.lit(None).cast("int"))
+    else:
+        distinct = salted_lookup(rows, large, tied_on, "left_semi", nulls_match=True).distinct()
+        variant = F.row_number().over(Window.partitionBy(tied_on).orderBy(*_SENT_COLUMNS))
+        variants = distinct.withColumn("_variant", variant)
+        numbered = salted_lookup(rows, variants, rows.columns, "left", nulls_match=True)
+    return numbered.withColumn("_from", F.when(F.isnotnull("_variant"), F.spark_partition_id()))
 
 
 def _without_empty_texts(pending: DataFrame) -> DataFrame:

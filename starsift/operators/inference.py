@@ -6,6 +6,7 @@ import sys
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -56,7 +57,7 @@ class RateLimit:
     """At most ``calls_per_minute`` over the whole cluster, shared among ``lanes`` tasks."""
 
     calls_per_minute: float
-    lanes: int = 1
+    lanes: int
 
     def __post_init__(self) -> None:
         if self.calls_per_minute <= 0 or self.lanes < 1:
@@ -68,67 +69,41 @@ class RateLimit:
         return 60 * self.lanes / self.calls_per_minute
 
 
-@dataclass(frozen=True)
-class StarRatingModel:
-    """An offline stand-in for dry runs, which reads the sentiment off the stars.
-
-    Like a real model with a limited output, it breaks off when a batch holds too much text.
-    """
-
-    max_characters: float = 3500
-
-    def __call__(self, request: ModelRequest) -> str:
-        # Backticks are escaped, or they would be taken for Markdown fences and removed.
-        answer = json.dumps([self._label(review) for review in request.reviews])
-        answer = answer.replace("`", rf"\u{ord('`'):04x}")
-        if sum(len(review["text"]) for review in request.reviews) > self.max_characters:
-            return answer[: len(answer) // 2]
-        return answer
-
-    @staticmethod
-    def _label(review: dict) -> dict:
-        stars = 3 if review["star_rating"] is None else review["star_rating"]
-        sentiment = "positive" if stars > 3 else "negative" if stars < 3 else "neutral"
-        return {
-            "sentiment": sentiment,
-            "category": "other",
-            "pain_point": review["text"] if sentiment == "negative" else None,
-            "insight": None,
-        }
-
-
 def call_model(
-    batches: DataFrame, model: Model, limit: RateLimit | None = None, receipts: str | None = None
+    batches: DataFrame,
+    model: Model,
+    limit: RateLimit | None = None,
+    receipts: str | None = None,
+    back_off: Sequence[float] = (),
 ) -> DataFrame:
     """Send each row's ``reviews`` to the model; add ``called_at``, ``response_text``, ``error``.
 
-    An exception from the model fails that call only. Every evaluation of the result calls the
-    model again, so store it before using it. With a ``receipts`` folder on shared storage, each
-    answer is saved the moment it arrives. A task that is run again, after a lost executor or a
-    stopped job, then reuses the answers instead of paying for them twice.
+    A call that raises is tried again after each pause in ``back_off``, in seconds. If it still
+    raises, or returns something other than text, only that call fails.
+
+    Every evaluation of the result calls the model again, so store it before using it. With a
+    ``receipts`` folder on shared storage, each answer is saved the moment it arrives. A task that
+    is run again, after a lost executor or a stopped job, then reuses the answers instead of paying
+    for them twice.
     """
     kept = batches.columns
     seconds_per_call = limit.seconds_per_call if limit else 0.0
     answer_type = pa.struct(to_arrow_schema(_ANSWER))
 
     def answer_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = _Lane(model, seconds_per_call, _Receipts(receipts) if receipts else None)
+        lane = _Lane(model, seconds_per_call, back_off, _Receipts(receipts) if receipts else None)
         for chunk in chunks:
-            questions = zip(*[chunk[name].to_pylist() for name in ("batch", "prompt", "as_json")])
+            questions = zip(*[chunk[name].to_pylist() for name in ("batch", "prompt", "reviews")])
             answers = [
-                lane.answer(batch, ModelRequest(INSTRUCTIONS, prompt, json.loads(as_json)))
-                for batch, prompt, as_json in questions
+                lane.answer(batch, ModelRequest(INSTRUCTIONS, prompt, reviews))
+                for batch, prompt, reviews in questions
             ]
             added = pa.array(answers, answer_type).flatten()
             yield pa.record_batch([*chunk.select(kept).columns, *added], [*kept, *_ANSWER.names])
 
-    question = {
-        "prompt": prompt_for(F.col("reviews")),
-        "as_json": F.to_json("reviews", {"ignoreNullFields": "false", "timeZone": "UTC"}),
-    }
     lanes = batches.repartition(limit.lanes) if limit else batches
     schema = StructType(batches.schema.fields + _ANSWER.fields)
-    return lanes.withColumns(question).mapInArrow(answer_all, schema)
+    return lanes.withColumn("prompt", prompt_for(F.col("reviews"))).mapInArrow(answer_all, schema)
 
 
 def can_keep_receipts(folder: str) -> bool:
@@ -154,7 +129,7 @@ class _Receipts:
             return None
         with self._files.open_input_stream(path) as stream:
             called_at, response = json.loads(stream.read())
-        return datetime.fromisoformat(called_at), response
+        return (datetime.fromisoformat(called_at), response) if isinstance(response, str) else None
 
     def add(self, batch: int, request: ModelRequest, called_at: datetime, response: str) -> None:
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
@@ -173,18 +148,37 @@ class _Lane:
 
     model: Model
     seconds_per_call: float
+    back_off: Sequence[float]
     receipts: _Receipts | None
 
     def answer(self, batch: int, request: ModelRequest) -> tuple[datetime, str | None, str | None]:
         if self.receipts and (earlier := self.receipts.find(batch, request)):
             return *earlier, None
-        called_at, response, error = datetime.now(timezone.utc), None, None
-        free_again = time.monotonic() + self.seconds_per_call
-        try:
-            response = self.model(request)
-        except Exception as failure:
-            error = repr(failure)
-        if self.receipts and response is not None:
+        for pause in (0, *self.back_off):
+            time.sleep(pause)
+            called_at = datetime.now(timezone.utc)
+            with self._paced():
+                try:
+                    response = self.model(request)
+                except Exception as failure:
+                    error = repr(failure)
+                else:
+                    return called_at, *self._accept(batch, request, called_at, response)
+        return called_at, None, error
+
+    def _accept(
+        self, batch: int, request: ModelRequest, called_at: datetime, response: object
+    ) -> tuple[str | None, str | None]:
+        if not isinstance(response, str):
+            return None, f"The model returned {type(response).__name__}, not text"
+        # Half of a surrogate pair, as at the end of a cut-off answer, can't be stored.
+        response = response.encode(errors="replace").decode()
+        if self.receipts:
             self.receipts.add(batch, request, called_at, response)
+        return response, None
+
+    @contextmanager
+    def _paced(self) -> Iterator[None]:
+        free_again = time.monotonic() + self.seconds_per_call
+        yield
         time.sleep(max(0.0, free_again - time.monotonic()))
-        return called_at, response, error

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import awaits_labels, has_valid_rating, has_whole_key, is_negative
-from starsift.functions.text import empty_to_null, has_content, or_default
+from starsift.functions.text import empty_to_null, fold, has_content, or_default
 from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.ranking import top_per_key
-from starsift.schemas import CATEGORIES, REVIEW_KEY, SENTIMENTS
+from starsift.schemas import CATEGORIES, LABELS, REVIEW_KEY, SENTIMENTS
 
 _STRATUM = ("sentiment", "category")
 _SAMPLE_COLUMNS = (*_STRATUM, *REVIEW_KEY, "text", "pain_point")
@@ -61,6 +61,37 @@ def broken_label_rules(reviews: DataFrame) -> DataFrame:
     )
 
 
+def mend_labels(reviews: DataFrame) -> DataFrame:
+    """Tidy the labels of reviews with a sentiment, and say in ``action`` what became of them.
+
+    Case and spacing are evened out, and blank or misplaced sentences removed: ``mended``. Labels
+    that still break a rule are all ``cleared``, so that the review is asked about again. Any other
+    row is ``kept``.
+    """
+    sentiment, category = (F.translate(fold(name), " ", "_") for name in _STRATUM)
+    pain_point = F.when(has_content("pain_point") & (sentiment == "negative"), F.col("pain_point"))
+    values = (sentiment, category, pain_point, F.when(has_content("insight"), F.col("insight")))
+    tidied = F.struct(*[value.alias(name) for name, value in zip(LABELS.names, values)])
+
+    tidy, action = F.col("_tidy"), F.col("action")
+    passes = (
+        tidy.sentiment.isin(*SENTIMENTS)
+        & tidy.category.isin(*CATEGORIES)
+        & ((tidy.sentiment != "negative") | tidy.pain_point.isNotNull())
+    )
+    verdict = (
+        F.when(F.col("sentiment").isNull() | (passes & (tidy == F.struct(*LABELS.names))), "kept")
+        .when(passes, "mended")
+        .otherwise("cleared")
+    )
+    labels = {
+        name: F.when(action == "kept", F.col(name)).when(action == "mended", tidy[name])
+        for name in LABELS.names
+    }
+    judged = reviews.withColumn("_tidy", tidied).withColumn("action", verdict)
+    return judged.withColumns(labels).drop("_tidy")
+
+
 def label_consistency(reviews: DataFrame, staged_labels: DataFrame) -> DataFrame:
     """How stored labels compare with the labels of the same reviews from another call.
 

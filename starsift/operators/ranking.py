@@ -42,16 +42,18 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 in the given order, in parallel.
+    """Number all rows from 0 in the given order, in parallel."""
+    return number_sorted(sort_evenly(rows, order), name)
 
-    The rows are sorted into ranges and numbered within each, and every range is then shifted by
-    the rows before it. The sort samples its boundaries, so it is stored before it is counted.
+
+def number_sorted(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 that are sorted into ranges already.
+
+    They are numbered within each range, and every range is then shifted by the rows before it.
+    A sort samples its boundaries, so it is stored before it is counted.
     """
-    placed = materialize(
-        sort_evenly(rows, order).withColumns(
-            {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(places))
     # What is collected and broadcast is one row per shuffle partition.
     ranges = sorted(placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     rows_before = accumulate((size for _, _, size in ranges), initial=0)

@@ -34,13 +34,15 @@ class ModelAccess:
 
     With ``keep_receipts``, tasks save each answer as it arrives, so that not even a killed task
     or job pays twice. That needs a warehouse which Arrow can reach from the executors. Without
-    it, a stop loses the answers since the last commit: at most ``calls_per_commit``.
+    it, a stop loses the answers since the last commit: at most ``calls_per_commit``. A call that
+    raises is tried again after each pause in ``back_off``, in seconds.
     """
 
     model: Model
     limit: RateLimit | None = None
     keep_receipts: bool = True
     calls_per_commit: int = 1_000_000
+    back_off: Sequence[float] = (2, 10, 60)
 
     def send(self, run: Run, packed: DataFrame) -> DataFrame:
         """The batches with the model's answers, still to be stored."""
@@ -48,7 +50,7 @@ class ModelAccess:
         if receipts and not can_keep_receipts(receipts):
             warnings.warn(f"Can't keep receipts in {receipts}; a stop may lose uncommitted answers")
             receipts = None
-        return call_model(packed, self.model, self.limit, receipts)
+        return call_model(packed, self.model, self.limit, receipts, self.back_off)
 
 
 def label_reviews(
@@ -69,14 +71,15 @@ def label_reviews(
     if calls is None:
         return False
 
-    classified = answers.classify_calls(calls)
-    staged = first_labels(answers.aligned_answers(classified), ["call_id", "position"])
-    failed = answers.failed_calls(classified, "error")
-    labels, _ = side_by_side(
-        warehouse.spark,
-        lambda: run.keep("labels", lambda: staged),
-        lambda: warehouse.report("failed_batches").overwrite(failed),
-    )
+    parsed = answers.classify_calls(calls).drop("response_text")
+    with materialized(warehouse.spark, parsed) as classified:
+        staged = first_labels(answers.aligned_answers(classified), ["call_id", "position"])
+        failed = answers.failed_calls(classified, "error")
+        labels, _ = side_by_side(
+            warehouse.spark,
+            lambda: run.keep("labels", lambda: staged),
+            lambda: warehouse.report("failed_batches").overwrite(failed),
+        )
     # The calls may have taken hours, so the table is opened anew.
     merge_labels(warehouse.reviews(), labels, Step(run.name))
     return True
@@ -106,35 +109,37 @@ def ask_model(
 def label_with_retries(
     warehouse: Warehouse, reviews: DataFrame, access: ModelAccess, run_id: str
 ) -> DataFrame:
-    """Send all pending reviews, halving each failed call until only single reviews still fail.
+    """Send all pending reviews, halving each badly answered call until only single ones fail.
 
     Returns one row per call. The answers of successful calls are published as ``retry_labels``,
-    ready for ``merge_labels``, and the reviews given up as ``unlabellable_reviews``.
+    ready for ``merge_labels``, and the reviews given up as ``unlabellable_reviews``. A call that
+    gets no answer at all says nothing about its reviews. They stay pending, and the call is
+    reported in ``unanswered_calls``.
     """
     run = warehouse.run("retries", run_id)
     log = run.table("log")
     waiting = _plan_batches(run, reviews)
+    succeeded, was_answered = F.col("outcome") == "ok", F.col("response_text").isNotNull()
     for attempt in count(1):
         if not log.has_applied(Step(_CALLS, attempt)):
             classified = answers.classify_calls(access.send(run, waiting), sent="reviews")
             _record(log, classified.withColumn("round", F.lit(attempt)), attempt)
-        failed = log.read().filter((F.col("round") == attempt) & (F.col("outcome") != "ok"))
+        failed = log.read().filter((F.col("round") == attempt) & was_answered & ~succeeded)
         waiting = batches.halve(failed.select("batch", "reviews"))
         if waiting.isEmpty():
             break
 
-    calls, succeeded = log.read(), F.col("outcome") == "ok"
-    answered = _as_log(calls, "outcome", "labels", _first_position())
+    calls = log.read()
+    logged = _as_log(calls, "outcome", "labels", _first_position())
     in_order = ["call_id", "first_position", "position"]
-    given_up = calls.filter(~succeeded & (F.size("reviews") == 1))
+    given_up = calls.filter(was_answered & ~succeeded & (F.size("reviews") == 1))
     warehouse.publish(
         {
             "retry_labels": first_labels(
-                answers.aligned_answers(answered, "first_position"), in_order
-            ),
-            "unlabellable_reviews": given_up.select(
-                "batch", F.inline("reviews"), "outcome", "error"
+                answers.aligned_answers(logged, "first_position"), in_order
             ),
+            "unlabellable_reviews": given_up.select("batch", F.inline("reviews"), "outcome"),
+            "unanswered_calls": answers.failed_calls(logged.filter(~was_answered), "error"),
         }
     )
     return calls.select(

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
+
 from starsift.operators import quality, validation
+from starsift.operators.label_checks import broken_label_rules, mend_labels
+from starsift.schemas import STRING
 from starsift.session import side_by_side
 from starsift.sources.warehouse import Warehouse
 
@@ -42,3 +47,16 @@ def audit_and_repair(warehouse: Warehouse, as_of: datetime, run_id: str) -> None
     audit = reports["audit_after"].read().first()
     if remaining := {name: audit[name] for name in quality.REPAIRED_MEASURES if audit[name]}:
         raise RepairError(f"Problems remain after the repairs: {remaining}")
+
+
+def repair_labels(warehouse: Warehouse) -> DataFrame:
+    """Mend or clear the stored labels that break a rule, rewriting only folders that hold one.
+
+    Returns the table afterwards, with what the repair did to each row as ``action``.
+    """
+    table = warehouse.reviews()
+    faulty = table.scope_holding(lambda rows: mend_labels(rows).filter("action <> 'kept'"))
+    table.update(mend_labels, faulty)
+    if broken := broken_label_rules(table.read().filter("sentiment IS NOT NULL")).first():
+        raise RepairError(f"Labels still break a rule after the repair: {broken.rule}")
+    return table.read_with_note(StructField("action", STRING), "kept")

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.inference import StarRatingModel
+from starsift.operators.offline_models import StarRatingModel
 from starsift.plans.labelling import ModelAccess
 from starsift.plans.setup import adopt_leads, adopt_reviews
 from starsift.sources.inputs import read_input

@@ -1,6 +1,5 @@
 """Queries that get labels from a language model and check them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -8,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.reviews import awaits_labels
 from starsift.operators import answers, batches, label_checks
-from starsift.operators.inference import RateLimit, StarRatingModel
+from starsift.operators.inference import RateLimit
+from starsift.operators.offline_models import keyword_model
 from starsift.plans import labelling
 from starsift.plans.labelling import ModelAccess
+from starsift.plans.repair import repair_labels
 from starsift.queries.common import OFFLINE_MODEL, warehouse_over
 from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
@@ -39,12 +40,12 @@ def batch_inference(
 ) -> DataFrame:
     """Ask the model once per batch; give every pending review its labels and its call's outcome.
 
-    Without ``access``, a stand-in answers every batch, paced at 1,000 calls a second per core.
+    Without ``access``, the offline keyword model answers, paced at 1,000 calls a second per core.
     """
     if access is None:
         lanes = spark.sparkContext.defaultParallelism
         limit = RateLimit(calls_per_minute=60_000 * lanes, lanes=lanes)
-        access = ModelAccess(StarRatingModel(max_characters=math.inf), limit, keep_receipts=False)
+        access = ModelAccess(keyword_model, limit, keep_receipts=False)
     run = Warehouse.scratch(spark).run("labelling", "only")
     log = labelling.ask_model(run, read_input(spark, data_dir, "reviews"), access)
     results = answers.review_results(answers.classify_calls(log))
@@ -53,13 +54,13 @@ def batch_inference(
 
 def response_parse_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the logged answers and give each element to the review at the same position."""
-    classified = answers.classify_log(read_input(spark, data_dir, "model_calls", spread=True))
+    classified = answers.classify_log(read_input(spark, data_dir, "model_calls"))
     return answers.aligned_answers(classified).drop("called_at")
 
 
 def model_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how model calls ended and how many reviews they held."""
-    return answers.daily_outcomes(read_input(spark, data_dir, "model_calls", spread=True))
+    return answers.daily_outcomes(read_input(spark, data_dir, "model_calls"))
 
 
 def review_enrichment(
@@ -96,7 +97,7 @@ def enrichment_split_retry(
 def enrichment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover labels from the log of model answers, and return the review table."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
-    labelling.replay_answers(warehouse, read_input(spark, data_dir, "model_calls", spread=True))
+    labelling.replay_answers(warehouse, read_input(spark, data_dir, "model_calls"))
     return warehouse.reviews().read()
 
 
@@ -110,6 +111,11 @@ def label_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_checks.broken_label_rules(read_input(spark, data_dir, "reviews"))
 
 
+def label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored labels that break a rule, and clear those beyond mending."""
+    return repair_labels(warehouse_over(spark, data_dir, "reviews"))
+
+
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the model labels the same review differently when asked again."""
     staged = read_input(spark, data_dir, "staged_labels")

@@ -4,6 +4,7 @@ from starsift.queries.common_sql import (
     IS_PENDING,
     KEY,
     LABELS,
+    folded,
     json_string,
     stripped,
     utc_day,
@@ -59,7 +60,9 @@ SELECT batch, count(*)::INTEGER AS review_count,
 FROM ({ENRICHMENT_BATCHES}) GROUP BY batch
 """
 
-BATCH_INFERENCE = f"SELECT * EXCLUDE (is_too_long), 'ok' AS outcome FROM ({_answers('reviews')})"
+STAND_IN_ANSWERS = f"""
+SELECT * EXCLUDE (is_too_long), 'ok' AS outcome FROM ({_answers("reviews")})
+"""
 
 FAILED_BATCHES = f"SELECT DISTINCT batch FROM ({_answers('reviews')}) WHERE is_too_long"
 
@@ -167,3 +170,26 @@ SELECT coalesce(nullif(language, ''), 'unknown') AS language, star_rating,
 FROM reviews WHERE star_rating BETWEEN 1 AND 5 AND sentiment IN {SENTIMENTS}
 GROUP BY 1, 2
 """
+
+LABEL_REPAIR = f"""
+WITH judged AS (
+    SELECT reviews AS stored, replace({folded("sentiment")}, ' ', '_') AS tidy_sentiment,
+        replace({folded("category")}, ' ', '_') AS tidy_category,
+        CASE WHEN tidy_sentiment = 'negative' AND {stripped("pain_point")} <> ''
+            THEN pain_point END AS tidy_pain_point,
+        CASE WHEN {stripped("insight")} <> '' THEN insight END AS tidy_insight,
+        CASE WHEN sentiment IS NULL THEN 'kept'
+            WHEN (tidy_sentiment IN {SENTIMENTS} AND tidy_category IN {CATEGORIES}
+                AND (tidy_sentiment <> 'negative' OR tidy_pain_point IS NOT NULL)) IS NOT TRUE
+                THEN 'cleared'
+            WHEN {" OR ".join(f"{name} IS DISTINCT FROM tidy_{name}" for name in LABELS)}
+                THEN 'mended'
+            ELSE 'kept' END AS action
+    FROM reviews
+)
+SELECT stored.*, action FROM judged WHERE action = 'kept'
+UNION ALL BY NAME
+SELECT stored.* EXCLUDE ({", ".join(LABELS)}), action,
+    {", ".join(f"CASE WHEN action = 'mended' THEN tidy_{name} END AS {name}" for name in LABELS)}
+FROM judged WHERE action <> 'kept'
+"""

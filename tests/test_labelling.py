@@ -1,5 +1,7 @@
 """Calling a model: batches, pacing, failures and never paying twice. The models are made up."""
 
+import json
+import math
 import os
 import uuid
 from collections import Counter
@@ -8,15 +10,16 @@ from pathlib import Path
 import pytest
 
 from starsift.operators import answers, batches
-from starsift.operators.inference import RateLimit, StarRatingModel, call_model, can_keep_receipts
+from starsift.operators.inference import RateLimit, call_model, can_keep_receipts
+from starsift.operators.offline_models import StarRatingModel
 from starsift.plans import labelling
 from starsift.plans.labelling import ModelAccess, label_reviews, label_with_retries, replay_answers
 from starsift.plans.setup import adopt_reviews
 from starsift.queries import labels, labels_sql
 from starsift.queries.common import OFFLINE_MODEL
-from starsift.schemas import CATEGORIES, REVIEWS
+from starsift.schemas import CATEGORIES, LABELS, REVIEWS
 from starsift.sources.inputs import read_input
-from tests.support import assert_matches_sql, frame, review, values
+from tests.support import assert_matches_sql, frame, review, values, write_inputs
 
 
 def billed_model(bills: Path):
@@ -102,7 +105,7 @@ def test_a_killed_task_resumes_without_paying_twice(spark, warehouse, tmp_path):
         return billed(request)
 
     warehouse.reviews().create(REVIEWS).append(pending(spark, 100))
-    label_reviews(warehouse, ModelAccess(dies_once, RateLimit(60_000)), "run")
+    label_reviews(warehouse, ModelAccess(dies_once, RateLimit(60_000, lanes=1)), "run")
     assert has_died.exists() and calls_per_prompt(bills) == [1] * 5
     assert values(warehouse.reviews().read(), "sentiment") == ["neutral"] * 100
 
@@ -125,7 +128,7 @@ def test_a_model_error_fails_only_its_batch(spark, warehouse):
         return StarRatingModel()(request)
 
     warehouse.reviews().create(REVIEWS).append(pending(spark, 25))
-    label_reviews(warehouse, ModelAccess(flaky), "run")
+    label_reviews(warehouse, ModelAccess(flaky, back_off=()), "run")
     assert Counter(values(warehouse.reviews().read(), "sentiment")) == {"neutral": 20, None: 5}
     failures = values(warehouse.report("failed_batches").read(), "outcome", "reviews_sent", "error")
     assert failures == [("no_response", 5, "TimeoutError('no answer')")]
@@ -134,6 +137,63 @@ def test_a_model_error_fails_only_its_batch(spark, warehouse):
     assert sum(values(answers.daily_outcomes(log), "reviews_sent")) == 25
 
 
+def test_an_answer_that_is_no_text_fails_only_its_batch_and_is_not_kept(spark, tmp_path):
+    def parses_short_batches(request):
+        answer = StarRatingModel()(request)
+        return json.loads(answer) if len(request.reviews) < 20 else answer
+
+    packed = batches.pack_batches(batches.batched_reviews(pending(spark, 25)))
+    for model, error in (
+        (parses_short_batches, "The model returned list, not text"),
+        (StarRatingModel(), None),
+    ):
+        calls = call_model(packed, model, receipts=f"file:{tmp_path}")
+        assert dict(values(calls, "batch", "error")) == {1: None, 2: error}
+
+
+@pytest.mark.parametrize("failures, succeeds", [(2, True), (3, False)])
+def test_an_outage_is_waited_out_and_quarantines_nothing(
+    spark, warehouse, tmp_path, failures, succeeds
+):
+    bills = tmp_path / "bills"
+    billed = billed_model(bills)
+
+    def down_at_first(request) -> str:
+        answer = billed(request)
+        if len(list(bills.iterdir())) <= failures:
+            raise TimeoutError
+        return answer
+
+    access = ModelAccess(down_at_first, keep_receipts=False, back_off=(0.01, 0.02))
+    calls = label_with_retries(warehouse, pending(spark, 20), access, "run")
+    assert values(calls, "succeeded") == [succeeds] and calls_per_prompt(bills) == [3]
+    assert warehouse.report("unlabellable_reviews").read().isEmpty()
+    assert warehouse.report("unanswered_calls").read().isEmpty() == succeeds
+
+
+def test_all_four_labels_reach_their_own_review(spark, tmp_path):
+    texts = {
+        "Hello. The invoice was wrong! Bye.": (1, "negative", "billing", "The invoice was wrong!"),
+        "Der Support war schnell.": (5, "positive", "customer_support", None),
+        "It is blue.": (None, "neutral", "other", None),
+    }
+    rows = [
+        review(reviewer_name=f"{number} {text}", text=text, star_rating=texts[text][0])
+        for number in range(15)
+        for text in texts
+    ]
+    labelled = labels.batch_inference(spark, write_inputs(tmp_path, reviews=rows))
+    found = values(labelled, "reviewer_name", *LABELS.names)
+    assert len(found) == len(rows) and len({row[-1] for row in found} - {None}) == 3
+    assert all(row[1:4] == texts[row[0].partition(" ")[2]][1:] for row in found)
+
+
+def test_every_pending_review_is_sent_once(spark, data_dir):
+    access = ModelAccess(StarRatingModel(max_characters=math.inf), keep_receipts=False)
+    answered = labels.batch_inference(spark, data_dir, access)
+    assert_matches_sql(answered, data_dir, labels_sql.STAND_IN_ANSWERS)
+
+
 def test_calls_are_paced_across_lanes(spark):
     packed = batches.pack_batches(batches.batched_reviews(pending(spark, 8), batch_size=1))
     limit = RateLimit(calls_per_minute=600, lanes=2)
@@ -145,7 +205,7 @@ def test_calls_are_paced_across_lanes(spark):
 
 def test_a_rate_limit_must_be_positive():
     with pytest.raises(ValueError):
-        RateLimit(0)
+        RateLimit(0, lanes=1)
 
 
 def test_halving_isolates_the_review_that_cannot_be_labelled(spark, warehouse, tmp_path):

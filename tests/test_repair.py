@@ -3,11 +3,11 @@
 import pytest
 
 from starsift.operators import quality
-from starsift.plans.repair import RepairError, audit_and_repair
+from starsift.plans.repair import RepairError, audit_and_repair, repair_labels
 from starsift.plans.setup import adopt_reviews, set_up_reviews
 from starsift.queries import quality_sql
 from starsift.queries.common import AS_OF
-from starsift.schemas import REVIEWS
+from starsift.schemas import LABELS, REVIEWS
 from tests.support import assert_matches_sql, at, frame, review, values
 
 REPAIRED = quality_sql.QUALITY_AUDIT_REPAIR
@@ -52,3 +52,21 @@ def test_forgetting_an_old_date_can_empty_a_row(spark):
 def test_nulls_survive_the_repairs(spark):
     repaired = quality.repair(frame(spark, REVIEWS, [review(star_rating=None, has_text=None)]))
     assert values(repaired, "star_rating", "has_text") == [(None, None)]
+
+
+def test_labels_are_mended_or_cleared_and_then_left_alone(spark, warehouse):
+    cleared = (None, None, None, None, "cleared")
+    mended = ("neutral", "ease_of_use", None, None, "mended")
+    cases = {
+        (None, "Odd", " ", ""): (None, "Odd", " ", "", "kept"),
+        ("negative", "other", " Late ", None): ("negative", "other", " Late ", None, "kept"),
+        (" Neutral\n", "Ease \u2003of use", "No", " "): mended,
+        ("negative", "other", "\t", "Act"): cleared,
+        ("mixed", "other", None, None): cleared,
+        ("positive", None, None, None): cleared,
+    }
+    rows = [review(star_rating=n, **dict(zip(LABELS.names, one))) for n, one in enumerate(cases)]
+    warehouse.reviews().create(REVIEWS).append(frame(spark, REVIEWS, rows))
+    repaired = repair_labels(warehouse).orderBy("star_rating")
+    assert values(repaired, *LABELS.names, "action") == list(cases.values())
+    assert set(values(repair_labels(warehouse), "action")) == {"kept"}

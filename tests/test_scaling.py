@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import merges
+from starsift.operators import batches, merges
 from starsift.operators.joins import lookup, salted_lookup
 from starsift.operators.ranking import first_per_key, number_rows, sort_evenly
 from starsift.queries import dashboard, ingest, insights, labels, leads, quality
@@ -72,6 +72,25 @@ def test_row_numbers_follow_the_order_across_partitions(skewed):
     assert numbered == list(enumerate(sorted(values(skewed, "domain"))))
 
 
+def test_batches_are_ranged_without_texts_and_copies_span_tasks(skewed):
+    alike = F.concat(F.lit("The same long opening. " * 3), F.col("id") % 3)
+    titles = F.array(F.lit(None), F.lit("t" * 32), F.lit("t" * 32 + "b"), F.lit("t" * 32 + "a"))
+    title = F.when(F.col("id") < 400, titles[(F.col("id") / 2 % 4).cast("int")])
+    pending = batches.pending_reviews(skewed.withColumns({"text": alike, "title": title}))
+
+    assert largest_partition(pending) < ROWS / 4
+    found = [(a, b or "", c) for a, b, c in values(pending, "domain", "title", "text")]
+    assert len(found) == ROWS and found == sorted(found)
+    ranges = re.findall("rangepartitioning.*", final_plan(pending))
+    assert ranges and not re.search("text#|title#", str(ranges))
+
+
+def test_keys_of_different_types_match(skewed):
+    rows = skewed.select((F.col("id") % 5).cast("int").alias("key"))
+    per_key = skewed.sparkSession.range(5).toDF("key")
+    assert [join(rows, per_key, ["key"]).count() for join in (lookup, salted_lookup)] == [ROWS] * 2
+
+
 def test_groups_are_cut_down_before_they_are_shuffled(spark, awkward_dir, skewed):
     newest = dashboard.recent_pain_points(spark, awkward_dir)
     for rows in newest, first_per_key(skewed, ["domain"], ["id"]):
@@ -93,8 +112,9 @@ def test_texts_are_parsed_once(spark, awkward_dir, query, expensive):
 
 
 @pytest.mark.parametrize("query", [ingest.review_normalize, leads.leads_csv_check])
-def test_parsing_needs_neither_a_shuffle_nor_python(spark, awkward_dir, query):
-    assert not re.search("Exchange|Python|Pandas|Arrow", final_plan(query(spark, awkward_dir)))
+def test_parsing_needs_neither_a_shuffle_nor_python(spark, awkward_dir, sample_dir, query):
+    for folder in awkward_dir, sample_dir.replace("sf0.01", "sf0.1"):
+        assert not re.search("Exchange|Python|Pandas|Arrow", final_plan(query(spark, folder)))
 
 
 @pytest.mark.parametrize(
