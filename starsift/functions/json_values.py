@@ -10,23 +10,26 @@ from pyspark.sql.types import DataType
 
 from starsift.functions.evaluation import let
 
-_END_MARK = "end of input"
-
 
 def parse_json(text: Column, schema: str = "variant") -> Column:
     """The text's value if it is exactly one JSON value. Parts that don't fit the schema are null.
 
     The parser stops after the first value. So the text is put in an array before an end mark,
-    which comes out second only if nothing follows the value.
+    which comes out second only if nothing follows the value. The mark is the text's own SHA-256,
+    so no text can bring it along.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        framed,
-        lambda array: F.when(
-            F.try_variant_get(array, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(array, "$[0]", schema),
-        ),
-    )
+
+    def before(mark: Column) -> Column:
+        framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+        return let(
+            framed,
+            lambda array: F.when(
+                F.try_variant_get(array, "$[1]", "string") == mark,
+                F.try_variant_get(array, "$[0]", schema),
+            ),
+        )
+
+    return let(F.sha2(text, 256), before)
 
 
 def json_scalar(value: Column, data_type: DataType) -> Column:

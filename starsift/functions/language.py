@@ -1,4 +1,4 @@
-"""A language guess that needs no training, for warehouses that have no language model yet."""
+"""Telling a text's language from its script and function words, which needs no training."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,20 +8,22 @@ from starsift.functions.text import distinct_words, has_letter
 
 # A text must be longer than this for its language to be told.
 SHORT_TEXT_LENGTH = 20
+UNDETERMINED = "und"
 
-# The likeliest language for each script, tried in this order. Japanese uses Han too.
+# Languages by script, the likeliest first. Scripts are tried in this order: Japanese uses Han too.
 _SCRIPTS = {
-    "ja": r"[\p{IsHiragana}\p{IsKatakana}]",
-    "ko": r"\p{IsHangul}",
-    "zh": r"\p{IsHan}",
-    "ru": r"\p{IsCyrillic}",
-    "el": r"\p{IsGreek}",
-    "ar": r"\p{IsArabic}",
-    "he": r"\p{IsHebrew}",
-    "th": r"\p{IsThai}",
-    "en": r"\p{IsLatin}",
-    "und": r"\p{L}",
+    r"[\p{IsHiragana}\p{IsKatakana}]": ["ja"],
+    r"\p{IsHangul}": ["ko"],
+    r"\p{IsHan}": ["zh", "ja"],
+    r"\p{IsCyrillic}": ["ru", "uk", "bg", "sr", "mk", "be", "kk"],
+    r"\p{IsGreek}": ["el"],
+    r"\p{IsArabic}": ["ar", "fa", "ur"],
+    r"\p{IsHebrew}": ["he"],
+    r"\p{IsDevanagari}": ["hi", "mr", "ne"],
+    r"\p{IsThai}": ["th"],
 }
+# Words of one or two letters exist in many languages, so it takes this many of them to tell one.
+_TELLING_SHORT_WORDS = 3
 # Frequent function words of languages in Latin script. On a tie, the earlier language wins.
 _FUNCTION_WORDS = {
     "en": "the and is was to of for with it we our us my not this that have has are very but in a",
@@ -41,13 +43,35 @@ def can_tell_language(text: Column) -> Column:
     return (F.length(text) > SHORT_TEXT_LENGTH) & has_letter(text)
 
 
-def guess_language(text: Column) -> Column:
-    """The language whose function words or script a text shows. Null if it can't be told."""
+def guess_language(text: Column, suggested: Column | None = None) -> Column:
+    """The language of a text: ``und`` if nothing points to one, and null if it can't be told.
 
+    The script of most letters is settled first. A model's ``suggested`` language is then taken if
+    it is written in that script, since a model must name one that it knows.
+    """
+    suggested = F.lit(None).cast("string") if suggested is None else suggested
+    by_script = [
+        F.when(text.rlike(script), F.when(suggested.isin(known), suggested).otherwise(known[0]))
+        for script, known in _SCRIPTS.items()
+    ]
+    is_latin_language = ~suggested.isin([name for known in _SCRIPTS.values() for name in known])
+    in_latin = F.coalesce(F.when(is_latin_language, suggested), _by_function_words(text))
+    guess = F.when(_is_mostly_latin(text), in_latin).otherwise(F.coalesce(*by_script))
+    return F.when(can_tell_language(text), F.coalesce(guess, F.lit(UNDETERMINED)))
+
+
+def _is_mostly_latin(text: Column) -> Column:
+    def letters_left(removed: str) -> Column:
+        return F.length(F.regexp_replace(text, rf"[\P{{L}}{removed}]+", ""))
+
+    return letters_left(r"\P{IsLatin}") > letters_left(r"\p{IsLatin}")
+
+
+def _by_function_words(text: Column) -> Column:
     def best_match(words: Column) -> Column:
         scores = [
             F.struct(
-                _count_among(words, known.split()).alias("hits"),
+                _telling_hits(words, known.split()).alias("hits"),
                 F.lit(-rank).alias("preference"),
                 F.lit(language).alias("language"),
             )
@@ -55,10 +79,12 @@ def guess_language(text: Column) -> Column:
         ]
         return let(F.greatest(*scores), lambda best: F.when(best.hits > 0, best.language))
 
-    by_script = [F.when(text.rlike(script), language) for language, script in _SCRIPTS.items()]
-    guess = F.coalesce(let(distinct_words(text), best_match), *by_script)
-    return F.when(can_tell_language(text), guess)
+    return let(distinct_words(text), best_match)
+
 
+def _telling_hits(words: Column, known: list[str]) -> Column:
+    def count(hits: Column) -> Column:
+        has_long_word = F.exists(hits, lambda word: F.length(word) > 2)
+        return F.when(has_long_word | (F.size(hits) >= _TELLING_SHORT_WORDS), F.size(hits))
 
-def _count_among(words: Column, known: list[str]) -> Column:
-    return F.size(F.filter(words, lambda word: word.isin(known)))
+    return F.zeroifnull(let(F.filter(words, lambda word: word.isin(known)), count))

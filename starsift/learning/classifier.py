@@ -22,6 +22,8 @@ from starsift.sources import files
 from starsift.sources.warehouse import Warehouse
 
 DEFAULT_DIMENSIONS = 2**16
+# A model holds one dense vector per label.
+MAX_LABELS = 256
 # Most hashed dimensions are empty, so add-one smoothing would drown the rarer labels.
 _SMOOTHING = 0.05
 
@@ -56,9 +58,10 @@ class TextClassifier:
             predictionCol="",
             smoothing=_SMOOTHING,
         )
-        # Every task sends one dense vector per label to the last merge, so tasks are limited.
+        # Every task sends one dense vector per label to the last merge, so tasks are limited. The
+        # shuffle keeps that limit away from the scan and the tokenising.
         tasks = shuffle_partitions(rows.sparkSession)
-        model = estimator.fit(_hashed(examples, dimensions).coalesce(tasks))
+        model = estimator.fit(_hashed(examples, dimensions).drop("_tokens").repartition(tasks))
         if model.numClasses != len(labels):
             raise ValueError("Every label needs at least one example")
         return cls(labels, model)
@@ -97,10 +100,13 @@ class TextClassifier:
         return F.get(F.lit(list(self.labels)).cast("array<string>"), best)
 
 
-def commonest_labels(rows: DataFrame, label: Column, limit: int) -> list[str]:
-    """The most frequent non-null values of a label. The limit bounds a model's size."""
+def distinct_labels(rows: DataFrame, label: Column) -> list[str]:
+    """All non-null values of a label, the most frequent first. Too many raise a ``ValueError``."""
     counts = rows.groupBy(label.alias("label")).count().filter(F.col("label").isNotNull())
-    return [row.label for row in counts.orderBy(F.desc("count"), "label").take(limit)]
+    labels = [row.label for row in counts.orderBy(F.desc("count"), "label").take(MAX_LABELS + 1)]
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"These rows have more than the {MAX_LABELS} labels of a classifier")
+    return labels
 
 
 def _hashed(rows: DataFrame, dimensions: int) -> DataFrame:

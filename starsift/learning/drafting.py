@@ -4,67 +4,86 @@ The hosted model says much the same things again and again. So a draft is chosen
 it is the stock sentence whose reviews read most like this one. Only sentences that were written
 for several merchants are stock, so one merchant's products or figures never turn up in a draft
 for another. A longer wording that contains a stock sentence counts as an example of it.
+
+There may be any number of stock sentences, so the model is a table: for each word or pair of words,
+the sentences that it speaks for. Reviews choose theirs by a join on their tokens.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.evaluation import let
 from starsift.functions.reviews import is_negative
 from starsift.functions.text import fold_sentence, has_content, strip
-from starsift.learning.classifier import TextClassifier, commonest_labels
-from starsift.learning.features import rated_content_tokens, words_and_pairs
+from starsift.learning.classifier import TextClassifier, distinct_labels
+from starsift.learning.features import rated_content_tokens, words, words_and_pairs
+from starsift.operators.joins import lookup, salted_lookup
 from starsift.schemas import REVIEW_KEY, SENTIMENTS
 from starsift.session import side_by_side
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 
-# With this many labels, fewer dimensions keep each model at a few megabytes.
-_SENTENCE_DIMENSIONS = 2**14
-# How many wordings are looked at for each stock sentence that is wanted.
-_WORDINGS_PER_SENTENCE = 4
+_MIN_WORDS = 3
+# A stock sentence has at least this many characters. Wordings are matched on pieces this long.
+_PIECE_LENGTH = 6
+# A token speaks for a sentence that follows it at least this often, and more often than usual.
+_TELLING_SHARE = 0.05
+# A token counts as having been seen this many more times with the usual mix of sentences.
+_PRIOR_USES = 20
 
 
 def draft_pain_points(
-    warehouse: Warehouse,
-    reviews: DataFrame,
-    holdout_from: datetime,
-    sentences: int = 48,
-    min_merchants: int = 2,
+    warehouse: Warehouse, reviews: DataFrame, holdout_from: datetime, min_merchants: int = 2
 ) -> DataFrame:
     """A sentiment, pain point and insight, each with a confidence, for unlabelled reviews.
 
-    Only reviews that read as negative get a pain point. The report ``drafting_quality`` says how
-    often the drafts for held-out reviews are contained in what the hosted model wrote.
+    Only reviews that read as negative get a pain point. A review for which no token speaks gets
+    the most used sentence, with confidence 0. The report ``drafting_quality`` says how often the
+    drafts for held-out reviews are contained in what the hosted model wrote.
     """
-    rows = reviews.filter(has_content("text"))
-    is_held_out = F.col("scraped_at") >= holdout_from
-    training = rows.filter(~is_held_out)
+    rows = reviews.filter(has_content("text")).withColumn("digest", F.unhex(F.sha1("text")))
     stored = {
         "sentiment": F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment")),
         "pain_point": F.when(is_negative(), F.col("pain_point")),
         "insight": F.col("insight"),
     }
-    models = side_by_side(
+    is_held_out = F.col("scraped_at") >= holdout_from
+    is_tested, is_open = is_held_out & stored["sentiment"].isNotNull(), F.isnull("sentiment")
+    training, wanting = rows.filter(~is_held_out), rows.filter(is_tested | is_open)
+
+    sentences = ("pain_point", "insight")
+    tone, *choices = side_by_side(
         warehouse.spark,
-        lambda: _train_sentiment(training, stored["sentiment"]),
-        lambda: _train_chooser(training, stored["pain_point"], sentences, min_merchants),
-        lambda: _train_chooser(training, stored["insight"], sentences, min_merchants),
+        partial(_train_sentiment, training, stored["sentiment"]),
+        *[partial(_choose, training, stored[name], wanting, min_merchants) for name in sentences],
+    )
+    drafted = tone.score(wanting, rated_content_tokens()).withColumns(
+        {
+            "draft_sentiment": tone.likeliest(F.col("chances")),
+            "sentiment_confidence": F.array_max("chances"),
+        }
+    )
+    for name, chosen in zip(sentences, choices):
+        named = chosen.toDF("digest", f"draft_{name}", f"{name}_confidence")
+        drafted = lookup(drafted, named, ["digest"], "left")
+    reads_negative = F.col("draft_sentiment") == "negative"
+    drafted = drafted.withColumns(
+        {c: F.when(reads_negative, F.col(c)) for c in ("draft_pain_point", "pain_point_confidence")}
     )
-    drafted = _with_drafts(rows, *models)
 
     def agreement(name: str) -> Column:
         agrees = F.contains(fold_sentence(stored[name]), fold_sentence(f"draft_{name}"))
         return F.try_divide(F.count_if(agrees), F.count(stored[name])).alias(name)
 
-    tested = drafted.filter(is_held_out & stored["sentiment"].isNotNull())
+    tested = drafted.filter(is_tested)
     quality = tested.agg(F.count("*").alias("held_out_rows"), *map(agreement, stored))
     warehouse.report("drafting_quality").overwrite(quality)
 
-    return drafted.filter(F.col("sentiment").isNull()).select(
+    return drafted.filter(is_open).select(
         *REVIEW_KEY,
         "text",
         *[F.col(f"draft_{name}").alias(name) for name in stored],
@@ -73,60 +92,78 @@ def draft_pain_points(
 
 
 def _train_sentiment(rows: DataFrame, sentiment: Column) -> TextClassifier:
-    known = commonest_labels(rows, sentiment, len(SENTIMENTS))
+    known = distinct_labels(rows, sentiment)
     return TextClassifier.train(rows, rated_content_tokens(), sentiment, known)
 
 
-def _train_chooser(
-    rows: DataFrame, written: Column, limit: int, min_merchants: int
-) -> TextClassifier:
-    stock = _stock_sentences(rows, written, limit, min_merchants)
-    cores = F.lit(list(stock)).cast("array<string>")
-    core = let(fold_sentence(written), lambda text: F.filter(cores, lambda c: text.contains(c)))
-    chooser = TextClassifier.train(
-        rows.filter(written.isNotNull()),
-        words_and_pairs("text"),
-        F.get(core, 0),
-        list(stock),
-        _SENTENCE_DIMENSIONS,
+def _choose(
+    training: DataFrame, written: Column, wanting: DataFrame, min_merchants: int
+) -> DataFrame:
+    """Per ``digest`` of a text, its sentence and the share of the votes that went to it."""
+    wordings = training.filter(has_content(written)).select(
+        "domain", "text", strip(written).alias("wording"), fold_sentence(written).alias("core")
     )
-    return TextClassifier(list(stock.values()), chooser.model)
-
-
-def _stock_sentences(
-    rows: DataFrame, written: Column, limit: int, min_merchants: int
-) -> dict[str, str]:
-    """The sentences written for the most merchants, by their folded form. None contains another."""
-    has_three_words = written.rlike(r"\S\s+\S+\s+\S")
-    wordings = (
-        rows.filter(has_three_words)
-        .groupBy(strip(written).alias("sentence"))
-        .agg(F.count_distinct("domain").alias("merchants"))
-        .filter(F.col("merchants") >= min_merchants)
-        .withColumn("core", fold_sentence("sentence"))
-        .dropna()
-        .orderBy(F.desc("merchants"), "sentence")
+    examples = salted_lookup(wordings, _stock_of_each(wordings, min_merchants), ["core"])
+    examples = materialize(examples.select("sentence", _tokens().alias("tokens")))
+    uses = examples.groupBy("sentence").agg(F.count("*").alias("uses"))
+    most_used = uses.agg(F.min(F.struct(-F.col("uses"), "sentence")).sentence).scalar()
+
+    texts = wanting.select("digest", "text").distinct()
+    asked = texts.select("digest", F.explode_outer(_tokens()).alias("token"))
+    tallies = (
+        lookup(asked, materialize(_votes(examples, uses)), ["token"], "left")
+        .groupBy("digest", "sentence")
+        .agg(F.sum("vote").alias("votes"))
     )
-    usual: dict[str, str] = {}
-    for row in wordings.take(limit * _WORDINGS_PER_SENTENCE):
-        usual.setdefault(row.core, row.sentence)
-    shortest = [core for core in usual if sum(other in core for other in usual) == 1]
-    return {core: usual[core] for core in shortest[:limit]}
+    chosen = tallies.groupBy("digest").agg(
+        F.max(F.struct("votes", "sentence")).sentence.alias("sentence"),
+        F.zeroifnull(F.try_divide(F.max("votes"), F.sum("votes"))).alias("confidence"),
+    )
+    return materialize(chosen.withColumn("sentence", F.coalesce("sentence", most_used)))
 
 
-def _with_drafts(
-    rows: DataFrame, tone: TextClassifier, complaint: TextClassifier, advice: TextClassifier
-) -> DataFrame:
-    def add(scored: DataFrame, name: str, model: TextClassifier, tokens: Column, applies: Column):
-        chances = F.when(applies, F.col("chances"))
-        choice = {
-            f"draft_{name}": model.likeliest(chances),
-            f"{name}_confidence": F.array_max(chances),
-        }
-        return model.score(scored, tokens).withColumns(choice).drop("chances")
+def _votes(examples: DataFrame, uses: DataFrame) -> DataFrame:
+    """How strongly each token speaks for a sentence. Whole numbers add up alike in any order."""
+    together = examples.select("sentence", F.explode("tokens").alias("token"))
+    together = together.groupBy("token", "sentence").count()
+    counted = together.withColumn("seen", F.sum("count").over(Window.partitionBy("token")))
+    telling = counted.filter(F.col("count") >= _TELLING_SHARE * F.col("seen"))
+
+    usual = F.col("uses") / max(1, examples.count())
+    chance = (F.col("count") + _PRIOR_USES * usual) / (F.col("seen") + _PRIOR_USES)
+    vote = F.ceil((chance - usual) * F.log(chance / usual) * 1e9).alias("vote")
+    weighed = lookup(telling, uses, ["sentence"]).filter(chance > usual)
+    return weighed.select("token", "sentence", vote)
+
+
+def _stock_of_each(wordings: DataFrame, min_merchants: int) -> DataFrame:
+    """For each folded wording (``core``) that contains a stock ``sentence``, the most used one.
+
+    A stock sentence contains no other. To find what contains a sentence, only the wordings that
+    have its rarest piece are looked at.
+    """
+    cores = materialize(
+        wordings.groupBy("core").agg(
+            F.count_distinct("domain").alias("merchants"),
+            F.mode("wording", deterministic=True).alias("sentence"),
+        )
+    )
+    all_pieces = F.regexp_extract_all("core", F.lit(f"(?s)(?=(.{{{_PIECE_LENGTH}}}))"))
+    pieces = cores.withColumn("piece", F.explode(F.array_distinct(all_pieces)))
+    is_shared = (F.col("merchants") >= min_merchants) & (F.size(words("core")) >= _MIN_WORDS)
+    candidates = (
+        lookup(pieces.filter(is_shared), pieces.groupBy("piece").count(), ["piece"])
+        .groupBy(F.col("core").alias("part"), "sentence", "merchants")
+        .agg(F.min(F.struct("count", "piece")).piece.alias("piece"))
+    )
+    meetings = pieces.select("core", "piece").join(candidates, "piece")
+    contained = materialize(meetings.filter(F.contains("core", "part")))
+
+    longer = contained.filter(F.col("core") != F.col("part")).select(F.col("core").alias("part"))
+    stock = lookup(contained, longer.distinct(), ["part"], "left_anti")
+    most_used = F.min(F.struct(-F.col("merchants"), "sentence")).sentence
+    return stock.groupBy("core").agg(most_used.alias("sentence"))
+
 
-    always, reads_negative = F.lit(True), F.col("draft_sentiment") == "negative"
-    drafted = add(rows, "sentiment", tone, rated_content_tokens(), always)
-    drafted = drafted.withColumn("tokens", words_and_pairs("text"))
-    drafted = add(drafted, "pain_point", complaint, F.col("tokens"), reads_negative)
-    return add(drafted, "insight", advice, F.col("tokens"), always)
+def _tokens() -> Column:
+    return F.array_distinct(words_and_pairs("text"))

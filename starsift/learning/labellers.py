@@ -15,30 +15,65 @@ from pyspark.sql import functions as F
 from starsift.functions.language import SHORT_TEXT_LENGTH, can_tell_language, guess_language
 from starsift.functions.reviews import MAX_RATING, MIN_RATING, has_valid_rating
 from starsift.functions.text import empty_to_null, has_content
-from starsift.learning.classifier import TextClassifier, commonest_labels
+from starsift.learning.classifier import TextClassifier, distinct_labels
 from starsift.learning.features import content_tokens, language_tokens, rated_content_tokens
+from starsift.operators.joins import salted_lookup
 from starsift.schemas import CATEGORIES, REVIEW_KEY, SENTIMENTS
+from starsift.sources.scratch import materialize
 from starsift.sources.warehouse import Warehouse
 
-_MAX_LABELS = 200
-
 
 def detect_languages(warehouse: Warehouse, reviews: DataFrame, holdout_from: datetime) -> DataFrame:
     """Every review with its ``detected_language``, null for texts too short to tell."""
     rows = _with_held_out(reviews, holdout_from)
-    stored = F.when(F.length("text") > SHORT_TEXT_LENGTH, empty_to_null("language"))
+    stored = _stored_language()
     classifier = _train_and_reload(warehouse, "language", rows, language_tokens(), stored)
     detected = _with_detected_language(classifier, rows, "detected_language")
     _publish_accuracy(warehouse, "language", detected, stored, F.col("detected_language"))
     return detected.select(*REVIEW_KEY, "text", "language", "held_out", "detected_language")
 
 
+def train_language_model(warehouse: Warehouse, reviews: DataFrame) -> None:
+    """Learn from all these reviews that state a language, and save the model for ingest runs."""
+    rows = reviews.withColumn("held_out", F.lit(False))
+    _train_and_reload(warehouse, "language", rows, language_tokens(), _stored_language())
+
+
+def ensure_language_model(warehouse: Warehouse) -> None:
+    """Train on the stored reviews, unless a model has been trained on some before."""
+    saved = TextClassifier.load(warehouse, "language")
+    if not (saved and saved.model):
+        train_language_model(warehouse, warehouse.reviews().read())
+
+
 def with_language(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Set ``language`` with the warehouse's saved model or, if it has none, by a plain guess."""
-    classifier = TextClassifier.load(warehouse, "language")
-    if classifier and classifier.model:
-        return _with_detected_language(classifier, reviews, "language")
-    return reviews.withColumn("language", guess_language(F.col("text")))
+    classifier = TextClassifier.load(warehouse, "language") or TextClassifier((), None)
+    suggested = _with_detected_language(classifier, reviews, "language")
+    return suggested.withColumn("language", guess_language(F.col("text"), F.col("language")))
+
+
+def tag_and_measure(
+    warehouse: Warehouse, records: DataFrame, reviews: DataFrame, holdout_from: datetime
+) -> DataFrame:
+    """Train on the earlier reviews, and tag crawled records with the saved model as ingest does.
+
+    ``held_out_language`` is the smallest language that a held-out review with the same text
+    states. The report ``tagging_quality`` compares the two, counting each text once.
+    """
+    rows = _with_held_out(reviews, holdout_from)
+    train_language_model(warehouse, rows.filter("NOT held_out"))
+    stated = (
+        rows.filter(F.col("held_out") & _stored_language().isNotNull())
+        .groupBy(F.sha2("text", 256).alias("digest"))
+        .agg(F.min("language").alias("held_out_language"))
+    )
+    tagged = with_language(warehouse, records).withColumn("digest", F.sha2("text", 256))
+    compared = salted_lookup(materialize(tagged), stated, ["digest"], "left")
+    answers = F.col("held_out_language"), F.col("language")
+    texts = compared.select("digest", *answers).distinct().withColumn("held_out", F.lit(True))
+    _publish_accuracy(warehouse, "tagging", texts, *answers)
+    return compared.select(*records.columns, *answers)
 
 
 def predict_sentiments(
@@ -106,6 +141,10 @@ def _predict(
     return predicted
 
 
+def _stored_language() -> Column:
+    return F.when(F.length("text") > SHORT_TEXT_LENGTH, empty_to_null("language"))
+
+
 def _with_held_out(reviews: DataFrame, holdout_from: datetime) -> DataFrame:
     return reviews.withColumn("held_out", F.col("scraped_at") >= holdout_from)
 
@@ -114,7 +153,7 @@ def _train_and_reload(
     warehouse: Warehouse, name: str, rows: DataFrame, tokens: Column, label: Column
 ) -> TextClassifier:
     training = rows.filter(~F.col("held_out"))
-    labels = commonest_labels(training, label, _MAX_LABELS)
+    labels = distinct_labels(training, label)
     TextClassifier.train(training, tokens, label, labels).save(warehouse, name)
     return TextClassifier.load(warehouse, name)
 

@@ -1,18 +1,18 @@
 """Discovering recurring topics that the fixed categories miss.
 
-A review is *uncovered* if its category is ``other`` or none of the vocabulary's. Within each
-language, a *key term* is a word that uncovered reviews of several merchants use far more often
-than covered reviews do. That contrast removes function words and praise without any stop list.
-Key terms that mostly appear together form one topic.
+A review is *uncovered* if its category is ``other`` or none of the vocabulary's. A *key term* is a
+word that uncovered reviews of several merchants use far more often than covered reviews of the
+same language do. That contrast removes function words and praise without any stop list. It is
+pooled over the languages, so the few texts filed under a wrong one make no topics of their own.
+Key terms that mostly appear in the same reviews form one topic, however rare it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.evaluation import let
-from starsift.functions.language import guess_language
+from starsift.functions.language import UNDETERMINED, guess_language
 from starsift.functions.reviews import is_negative
 from starsift.functions.text import empty_to_null, fold, has_content
 from starsift.operators.components import with_component
@@ -22,8 +22,6 @@ from starsift.sources.scratch import materialize
 
 # A content word: three letters or more of a spaced script, or a run of Han or of Katakana.
 _TERM = r"[\x{0}-\x{2E7F}&&\p{L}]{3,}|[\x{4E00}-\x{9FFF}]{2,}|[\x{30A1}-\x{30FC}]{2,}"
-_TERM_KEY = ["language", "term"]
-_TOPIC_KEY = ["language", "root"]
 
 
 def discover_topics(
@@ -31,109 +29,104 @@ def discover_topics(
     min_lift: float = 2.5,
     min_z_score: float = 4.5,
     min_reviews: int = 5,
-    min_share: float = 0.01,
     min_merchants: int = 3,
     min_overlap: float = 0.5,
 ) -> DataFrame:
-    """One row per language and topic, largest first.
+    """One row per topic, largest first.
 
     ``topic`` is its most used term and ``terms`` lists them all. ``reviews`` and ``merchants``
-    count the uncovered reviews that mention it, ``lift`` says how much likelier they are to do so
-    than covered ones, and ``example`` is the shortest of them. Equal reviews count once.
+    count the uncovered reviews that mention it, ``language`` is their most common one, ``lift``
+    says how much likelier they are to do so than covered ones, and ``example`` is the shortest of
+    them. A merchant's reviews with the same text count once.
     """
-    documents = _documents(reviews)
-    mentions = documents.withColumn("term", F.explode(_terms()))
+    documents = materialize(_documents(reviews))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
+    mentions = documents.withColumn("term", F.explode(terms)).drop("text")
     key_terms = materialize(
         _contrast(documents, mentions).filter(
             (F.col("lift") >= min_lift)
             & (F.col("z_score") >= min_z_score)
-            & (F.col("uses") >= F.greatest(F.lit(min_reviews), min_share * F.col("uncovered")))
+            & (F.col("uses") >= min_reviews)
             & (F.col("merchants") >= min_merchants)
         )
-    ).select(*_TERM_KEY, "uses", "lift")
+    ).select("term", "uses", "lift")
 
-    uncovered = documents.filter("is_uncovered")
-    nodes = key_terms.withColumn("node", F.struct(*_TERM_KEY))
-    links = _phrases(uncovered, key_terms, min_overlap)
-    members = materialize(with_component(nodes, "node", links, "root"))
+    key_mentions = materialize(lookup(mentions.filter("is_uncovered"), key_terms, ["term"]))
+    links = _found_together(key_mentions, min_overlap)
+    members = materialize(with_component(key_terms, "term", links, "root"))
 
-    # A topic holds only words that mostly follow each other, which is a phrase's worth.
     by_use = F.sort_array(F.collect_list(F.struct(-F.col("uses"), "term"))).term
-    names = members.groupBy(*_TOPIC_KEY).agg(
+    names = members.groupBy("root").agg(
         by_use[0].alias("topic"),
         F.array_join(by_use, ", ").alias("terms"),
         F.max("lift").alias("lift"),
     )
-    on_topic = lookup(mentions.filter("is_uncovered"), members, _TERM_KEY)
     figures = (
-        on_topic.select(*_TOPIC_KEY, "domain", "text", "is_negative")
+        lookup(key_mentions, members.select("term", "root"), ["term"])
+        .drop("term", "uses", "lift")
         .distinct()
-        .groupBy(*_TOPIC_KEY)
+        .groupBy("root")
         .agg(
+            F.mode("language", deterministic=True).alias("language"),
             F.count("*").alias("reviews"),
             F.count_distinct("domain").alias("merchants"),
             (F.count_if("is_negative") / F.count("*")).alias("negative_share"),
-            F.min(F.struct(F.length("text"), "text")).text.alias("example"),
+            F.min(F.struct("length", "review")).review.alias("review"),
         )
     )
-    topics = names.join(figures, _TOPIC_KEY).drop("root")
-    return topics.orderBy(F.desc("reviews"), "language", "topic")
+    examples = documents.filter("is_uncovered").select("review", F.col("text").alias("example"))
+    topics = names.join(figures, "root").join(examples, "review").drop("root", "review")
+    return topics.orderBy(F.desc("reviews"), "topic")
 
 
 def _documents(reviews: DataFrame) -> DataFrame:
-    """The categorised reviews with text. "Billing" and "billing, other" are covered."""
+    """The distinct categorised reviews with text. "Billing" and "billing, other" are covered."""
     first_category = F.translate(fold(F.substring_index("category", ",", 1)), " ", "_")
-    language = F.coalesce(empty_to_null("language"), guess_language(F.col("text")))
     named = [name for name in CATEGORIES if name != "other"]
-    return reviews.filter(F.col("category").isNotNull() & has_content("text")).select(
-        F.coalesce(language, F.lit("unknown")).alias("language"),
-        "domain",
-        "text",
-        is_negative().alias("is_negative"),
-        (~first_category.isin(named)).alias("is_uncovered"),
+    language = F.coalesce("language", guess_language(F.col("text")), F.lit(UNDETERMINED))
+    identity = F.unhex(F.sha1(F.to_json(F.struct("domain", "text"))))
+    return (
+        reviews.filter(F.col("category").isNotNull() & has_content("text"))
+        .groupBy("domain", "text")
+        .agg(
+            F.min(empty_to_null("language")).alias("language"),
+            F.bool_or(is_negative()).alias("is_negative"),
+            F.bool_and(~first_category.isin(named)).alias("is_uncovered"),
+        )
+        .withColumns({"language": language, "review": identity, "length": F.length("text")})
     )
 
 
-def _terms() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-
-
 def _contrast(documents: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each term's lift, and the z-score of its share of uncovered against covered reviews."""
+    """Each term's lift and z-score, pooled over the languages as by Mantel and Haenszel."""
     is_uncovered = F.col("is_uncovered")
     sizes = documents.groupBy("language").agg(
-        F.count_if(is_uncovered).alias("uncovered"), F.count_if(~is_uncovered).alias("covered")
+        F.count("*").alias("size"), F.avg(is_uncovered.cast("int")).alias("inside")
     )
-    counts = mentions.groupBy(*_TERM_KEY).agg(
+    counts = mentions.groupBy("language", "term").agg(
         F.count_if(is_uncovered).alias("uses"),
-        F.count_if(~is_uncovered).alias("other_uses"),
+        F.count("*").alias("all_uses"),
         F.count_distinct(F.when(is_uncovered, F.col("domain"))).alias("merchants"),
     )
-    # Half a use in one more review on each side keeps the shares away from 0 and 1.
-    inside, outside = F.col("uncovered") + 1, F.col("covered") + 1
-    share, other_share = (F.col("uses") + 0.5) / inside, (F.col("other_uses") + 0.5) / outside
-    pooled = (F.col("uses") + F.col("other_uses") + 1) / (inside + outside)
-    z_score = (share - other_share) / F.sqrt(pooled * (1 - pooled) * (1 / inside + 1 / outside))
-    scores = {"lift": share / other_share, "z_score": z_score}
-    return lookup(counts, sizes, ["language"]).withColumns(scores)
-
-
-def _phrases(uncovered: DataFrame, key_terms: DataFrame, min_overlap: float) -> DataFrame:
-    """Links between key terms that are adjacent in most of the reviews that use either."""
-    adjacent = let(
-        _terms(),
-        lambda terms: F.transform(
-            terms, lambda term, i: F.struct(term.alias("term"), F.get(terms, i + 1).alias("next"))
-        ),
-    )
-    pairs = lookup(uncovered.select("language", F.inline(adjacent)), key_terms, _TERM_KEY)
-    following = key_terms.selectExpr("language", "term AS next", "uses AS next_uses")
-    together = (
-        lookup(pairs, following, ["language", "next"])
-        .groupBy(*_TERM_KEY, "next", F.greatest("uses", "next_uses").alias("most_uses"))
-        .count()
-    )
-    return together.filter(F.col("count") >= min_overlap * F.col("most_uses")).select(
-        F.struct(*_TERM_KEY).alias("first"),
-        F.struct("language", F.col("next").alias("term")).alias("second"),
+    uses, all_uses, inside = F.col("uses"), F.col("all_uses"), F.col("inside")
+    variance = all_uses * (1 - all_uses / F.col("size")) * inside * (1 - inside)
+    # The added constants keep a handful of uses, such as of one typo, from looking significant.
+    lift = F.sum(uses * (1 - inside)) / (F.sum((all_uses - uses) * inside) + 0.5)
+    z_score = F.sum(uses - all_uses * inside) / F.sqrt(F.sum(variance) + 2)
+    by_term = lookup(counts, sizes, ["language"]).groupBy("term")
+    return by_term.agg(
+        F.sum(uses).alias("uses"),
+        F.max("merchants").alias("merchants"),
+        lift.alias("lift"),
+        z_score.alias("z_score"),
     )
+
+
+def _found_together(key_mentions: DataFrame, min_overlap: float) -> DataFrame:
+    """Links between key terms that are both in most of the reviews that use either."""
+    others = key_mentions.selectExpr("review", "term AS other", "uses AS other_uses")
+    most, fewest = F.greatest("uses", "other_uses"), F.least("uses", "other_uses")
+    could_link = (F.col("term") < F.col("other")) & (fewest >= min_overlap * most)
+    pairs = key_mentions.join(others, "review").filter(could_link)
+    together = pairs.groupBy("term", "other", most.alias("most")).count()
+    return together.filter(F.col("count") >= min_overlap * F.col("most")).select("term", "other")

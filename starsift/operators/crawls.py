@@ -50,7 +50,7 @@ def used_pages(latest: DataFrame) -> DataFrame:
 def page_sequences(raw_pages: DataFrame) -> DataFrame:
     """The used pages of every domain, each with its fetch and its number of records."""
     shown = ["domain", "page", "fetch_id", "review_count"]
-    latest = latest_fetches(extract_payloads(raw_pages)).select(*shown, "outcome")
+    latest = latest_fetches(extract_payloads(raw_pages, count_only=True)).select(*shown, "outcome")
     return used_pages(materialize(latest)).select(shown)
 
 
@@ -90,7 +90,8 @@ def crawl_gaps(raw_pages: DataFrame) -> DataFrame:
     count what was fetched behind the gap and can't be used until it is closed.
     """
     summary = ["domain", "page", "outcome", "review_count"]
-    latest = materialize(latest_fetches(extract_payloads(raw_pages)).select(summary))
+    payloads = extract_payloads(raw_pages, count_only=True)
+    latest = materialize(latest_fetches(payloads).select(summary))
     page, outcome, gap = F.col("page"), F.col("outcome"), F.col("next_page")
     is_stranded = (page > gap) & (outcome == "ok")
     return (

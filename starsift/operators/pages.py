@@ -28,19 +28,20 @@ _RECORD_SCHEMA = (
 )
 
 
-def extract_payloads(raw_pages: DataFrame) -> DataFrame:
+def extract_payloads(raw_pages: DataFrame, count_only: bool = False) -> DataFrame:
     """Replace each fetch's HTML by its payload.
 
     ``outcome`` is the first that applies of ``not_found``, ``no_script``, ``malformed``,
     ``empty`` and ``ok``. Only ``ok`` pages have a ``payload`` and a ``review_count``.
-    ``listed`` is the page's list of raw records, null if it has no list.
+    ``listed`` is the page's list of raw records, null if it has no list. With ``count_only``, the
+    records' fields aren't read.
     """
     is_missing = F.col("status").eqNullSafe(NOT_FOUND)
     script = F.when(~is_missing, _first_script(F.col("html")))
     pages = with_column_once(raw_pages, "body", script).drop("html")
 
     body = F.col("body")
-    declared = _PAYLOAD_SCHEMA.format(record=_RECORD_SCHEMA)
+    declared = _PAYLOAD_SCHEMA.format(record="boolean" if count_only else _RECORD_SCHEMA)
     pages = with_column_once(pages, "data", parse_json(body, declared))
     outcome = (
         F.when(is_missing, "not_found")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_number
-from starsift.learning.labellers import with_language
+from starsift.learning.labellers import ensure_language_model, with_language
 from starsift.operators import crawls
 from starsift.operators.joins import salted_lookup
 from starsift.operators.leads import stale_domains
@@ -34,7 +34,8 @@ def ingest_reviews(
     The run stores its domains and its clean rows before it inserts anything, and then commits
     them in ``portions``, at most ``max_commits`` of them in this attempt. Started again under
     the same id, it completes the merchants that now look fresh and skips committed portions.
-    Pages and records per domain are reported as ``ingest_stats``.
+    Pages and records per domain are reported as ``ingest_stats``. Languages come from the
+    warehouse's model, which the first run that finds stored reviews trains.
     """
     run = warehouse.run("ingest", run_id)
     table = warehouse.reviews()
@@ -67,5 +68,6 @@ def _report(warehouse: Warehouse, pages: DataFrame) -> None:
 
 
 def _clean_reviews(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    ensure_language_model(warehouse)
     reviews = with_language(warehouse, valid_reviews(crawls.used_pages(pages)))
     return require_values(reviews, REQUIRED_REVIEW_COLUMNS)

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.functions.dates import parse_iso_8601
+from starsift.learning.labellers import tag_and_measure
 from starsift.operators import crawls, merges, pages
 from starsift.plans.ingest import ingest_reviews
 from starsift.plans.reporting import quarantine_rejected_records
-from starsift.plans.setup import set_up_reviews
 from starsift.plans.weekly import run_id_for
-from starsift.queries.common import AS_OF, warehouse_over
+from starsift.queries.common import AS_OF, HOLDOUT_FROM, warehouse_over
 from starsift.sources.inputs import read_input
 from starsift.sources.warehouse import Warehouse
 
 
 def page_payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the embedded JSON out of every fetched page, or say why it has none."""
-    return pages.extract_payloads(_raw_pages(spark, data_dir)).drop("fetched_at", "listed")
+    payloads = pages.extract_payloads(_raw_pages(spark, data_dir), count_only=True)
+    return payloads.drop("fetched_at", "listed")
 
 
 def page_sequence_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,25 @@ def delisted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.delisted_reviews(_raw_pages(spark, data_dir), reviews)
 
 
+def ingest_language_tagging(
+    spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM
+) -> DataFrame:
+    """Learn languages from the stored reviews, and tag every crawled record with that model."""
+    records = review_normalize(spark, data_dir).select("fetch_id", "position", "domain", "text")
+    reviews = read_input(spark, data_dir, "reviews")
+    return tag_and_measure(Warehouse.scratch(spark), records, reviews, holdout_from)
+
+
 def review_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge the new reviews of merchants due for a refresh, and return the review table."""
-    warehouse = _partitioned_warehouse(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, "leads", "reviews")
     ingest_reviews(warehouse, _raw_pages(spark, data_dir), as_of, run_id_for(as_of))
     return warehouse.reviews().read()
 
 
 def review_ingest_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ingest in two attempts, the first stopping after one commit; count what each domain got."""
-    warehouse = _partitioned_warehouse(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, "leads", "reviews")
     before = warehouse.reviews().read()
     raw_pages, run_id = _raw_pages(spark, data_dir), run_id_for(as_of)
     ingest_reviews(warehouse, raw_pages, as_of, run_id, portions=2, max_commits=1)
@@ -93,10 +103,4 @@ def review_ingest_restart(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def _raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_pages", spread=True)
-
-
-def _partitioned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = warehouse_over(spark, data_dir, "leads")
-    set_up_reviews(warehouse, data_dir)
-    return warehouse
+    return read_input(spark, data_dir, "raw_pages")

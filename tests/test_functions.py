@@ -1,6 +1,7 @@
 """The column expressions, against Python's own parsers and exact arithmetic."""
 
 import csv
+import hashlib
 import io
 import math
 from fractions import Fraction
@@ -16,7 +17,10 @@ from starsift.functions.json_values import json_scalar, parse_json
 from starsift.functions.language import guess_language
 from starsift.functions.numbers import percentage, rounded_quotient
 from starsift.functions.text import WHITE_SPACE, clean_text, fold_sentence, has_content
-from starsift.schemas import LONG
+from starsift.operators.answers import classify_calls
+from starsift.operators.pages import extract_payloads
+from starsift.operators.staging import check_lines
+from starsift.schemas import LONG, MODEL_CALLS, RAW_PAGES, STAGING_LINES
 from starsift.sources.inputs import read_input
 from tests.support import at, frame, values
 
@@ -91,6 +95,21 @@ def test_json_must_be_exactly_one_value(spark):
     assert_maps(spark, lambda text: F.to_json(parse_json(text)), cases | dict.fromkeys(broken))
 
 
+def test_a_forged_end_is_refused_in_pages_lines_and_answers(spark):
+    # Made-up attacks: a sound value, followed by guesses at what the parser expects after it.
+    def forged(value: str) -> list[str]:
+        marks = "end of input", hashlib.sha256(value.encode()).hexdigest()
+        return [f'{value},"{mark}"] junk' for mark in marks]
+
+    scripts = [f'<script id="__NEXT_DATA__">{body}</script>' for body in forged('{"a": 1}')]
+    pages = frame(spark, RAW_PAGES, [{"html": html} for html in scripts])
+    assert set(values(extract_payloads(pages), "outcome")) == {"malformed"}
+    lines = frame(spark, STAGING_LINES, [{"json_text": text} for text in forged("{}")])
+    assert set(values(check_lines(lines), "fault")) == {"not one JSON object"}
+    calls = [{"sent_reviews": [{}], "response_text": text} for text in forged("[{}]")]
+    assert set(values(classify_calls(frame(spark, MODEL_CALLS, calls)), "outcome")) == {"bad_json"}
+
+
 def test_json_integers_are_not_coerced(spark):
     others = ["5.0", "5e0", '"5"', "true", "[5]", "null", str(2**63)]
     cases = {"5": 5, str(-(2**63)): -(2**63), **dict.fromkeys(others)}
@@ -118,6 +137,18 @@ def test_language_is_guessed_only_for_longer_texts(spark):
     assert_maps(spark, guess_language, cases)
 
 
+def test_an_unrecognised_text_is_not_called_english(spark):
+    unknown = [
+        "Schlechter Kundenservice, niemals wieder bestellen",
+        "Livraison rapide, produit conforme, merci beaucoup",
+        "To jest bardzo dobry sklep, a dostawa szybka",
+        "Kargo çok hızlı geldi, teşekkürler",
+        "ძალიან კარგი მაღაზიაა the best",
+    ]
+    cases = dict.fromkeys(unknown, "und") | {"Отличная IT компания, всем советую": "ru"}
+    assert_maps(spark, guess_language, cases)
+
+
 def test_language_guess_agrees_with_stored_languages(spark, sample_dir):
     known = read_input(spark, sample_dir, "reviews").filter("language <> '' AND length(text) > 20")
     agrees = guess_language(F.col("text")).eqNullSafe(F.col("language"))

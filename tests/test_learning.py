@@ -1,6 +1,7 @@
 """The learned models: held-out quality, no leaks, and answers for odd rows."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 from statistics import mode
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import WHITE_SPACE
 from starsift.learning import labellers
+from starsift.learning.classifier import MAX_LABELS
 from starsift.learning.drafting import draft_pain_points
 from starsift.learning.segments import segment_merchants
 from starsift.learning.topics import discover_topics
 from starsift.queries import learning as queries
 from starsift.queries.common import HOLDOUT_FROM
+from starsift.queries.ingest import ingest_language_tagging, review_normalize
 from starsift.schemas import CATEGORIES, REVIEWS, SENTIMENTS
 from starsift.sources.inputs import read_input
 from tests.support import assert_same_rows, frame, read_rows, review, rows_of, values
@@ -97,11 +100,32 @@ def test_only_longer_texts_with_letters_get_a_language(spark, awkward_dir):
 
 def test_ingest_prefers_the_saved_language_model(spark, warehouse):
     finnish = frame(spark, REVIEWS, [review(text="Toimitus oli erittäin nopea", language="fi")])
-    assert values(labellers.with_language(warehouse, finnish), "language") == ["en"]
+    assert values(labellers.with_language(warehouse, finnish), "language") == ["und"]
     labellers.detect_languages(warehouse, finnish, HOLDOUT_FROM)
     assert values(labellers.with_language(warehouse, finnish), "language") == ["fi"]
 
 
+def test_a_model_is_overruled_on_a_script_that_it_does_not_know(spark, warehouse):
+    english = review(text="The delivery was very fast", language="en")
+    warehouse.reviews().create(REVIEWS).append(frame(spark, REVIEWS, [english]))
+    labellers.ensure_language_model(warehouse)
+    texts = ["Fantastic service overall", "Отличная IT компания, всем советую"]
+    tagged = labellers.with_language(warehouse, frame(spark, REVIEWS, [{"text": t} for t in texts]))
+    assert values(tagged, "language") == ["en", "ru"]
+
+
+def test_crawled_records_get_the_language_of_held_out_reviews(spark, sample_dir):
+    tagged = values(ingest_language_tagging(spark, sample_dir), "held_out_language", "language")
+    assert len(tagged) == review_normalize(spark, sample_dir).count()
+    assert np.mean([stated == found for stated, found in tagged if stated]) >= 0.95
+
+
+def test_too_many_languages_are_refused_rather_than_dropped(spark, warehouse):
+    rows = [review(text="x" * 21, language=str(number)) for number in range(MAX_LABELS + 1)]
+    with pytest.raises(ValueError, match="labels"):
+        labellers.detect_languages(warehouse, frame(spark, REVIEWS, rows), HOLDOUT_FROM)
+
+
 def test_without_examples_there_is_still_an_answer(spark, warehouse):
     unlabelled = frame(spark, REVIEWS, [review(star_rating=None)])
     categories = labellers.predict_categories(warehouse, unlabelled, HOLDOUT_FROM)
@@ -157,6 +181,33 @@ def test_planted_topics_are_discovered(spark):
     assert sum(values(topics, "reviews")) == 200
 
 
+def test_a_rare_topic_of_scattered_words_is_one_row_and_copies_make_none(spark):
+    def reviews_of(text: str, merchants: int, category="other", language="en") -> list[dict]:
+        changes = {"text": text, "category": category, "language": language}
+        return [review(domain=f"{category}{number}", **changes) for number in range(merchants)]
+
+    rows = reviews_of("It was not good", 15_000) + reviews_of("It was not good", 15_000, "billing")
+    rows += reviews_of("Customs was not good, it was tariff, not border", 30)
+    rows += reviews_of("Zeppelin", 3) * 30
+    # English texts that were filed as French make its filler words look special there.
+    rows += reviews_of("Très bien", 500, "pricing", "fr") + reviews_of("Not so", 30, "misc", "fr")
+    topics = discover_topics(frame(spark, REVIEWS, rows))
+    assert values(topics, "terms", "reviews") == [("border, customs, tariff", 30)]
+
+
+def test_the_rarest_of_many_sentences_can_be_drafted(spark, warehouse):
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    advice = {name: f"Repair the {name} soon." for name in names} | {"配送": "配送を早くしてください。"}
+    rows = [
+        review(domain=f"{number}", text=f"About {name}", sentiment="neutral", insight=insight)
+        for name, insight in advice.items()
+        for number in range(2 if name in ("ggg", "配送") else 3)
+    ]
+    rows += [review(text=name) for name in ("ggg", "配送")]
+    drafts = draft_pain_points(warehouse, frame(spark, REVIEWS, rows), HOLDOUT_FROM)
+    assert dict(values(drafts, "text", "insight")) == {n: advice[n] for n in ("ggg", "配送")}
+
+
 def test_drafts_come_from_similar_reviews_of_several_merchants(spark, warehouse):
     # Made-up labels. The last pain point names one merchant's product and must not be reused.
     late = ("negative", "The parcel came late.", "Ship orders much sooner.")
