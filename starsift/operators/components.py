@@ -7,12 +7,19 @@ are reduced with ``min`` and joined back, never collected, so a hub is just a ho
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
 from starsift.sources.scratch import LatestPass
 
+# Tasks carry ``local_roots`` with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add the smallest node that each row's node is connected to, itself if it has no link.
@@ -23,6 +30,20 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return lookup(rows, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
+def local_roots(size: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Within one task's rows, the smallest that each is connected to by these links.
+
+    A task that returns these instead of its links sends on one link per row at most.
+    """
+    root = np.arange(size)
+    while (apart := root[ours] != root[theirs]).any():
+        ours, theirs = root[ours[apart]], root[theirs[apart]]
+        np.minimum.at(root, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while not np.array_equal(onward := root[root], root):
+            root = onward
+    return root
+
+
 def _as_stars(links: DataFrame) -> DataFrame:
     """Rewire the links until each points from a node straight to its component's smallest."""
     ends = links.columns

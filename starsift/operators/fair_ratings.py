@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.reviews import has_domain, has_valid_rating
 from starsift.functions.text import empty_to_null
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import LatestPass, materialize
 
 
 def adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: int = 5) -> DataFrame:
@@ -28,11 +28,12 @@ def adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: int =
         return (F.sum(unexplained) / (F.sum("reviews") + shrinkage)).alias("offset")
 
     named = totals.filter(F.col("name").isNotNull())
-    merchants = materialize(totals.groupBy("domain").agg(offset(F.lit(0.0))))
+    latest = LatestPass()
+    merchants = latest.store(totals.groupBy("domain").agg(offset(F.lit(0.0))))
     for _ in range(iterations - 1):
         people = lookup(named, merchants, ["domain"]).groupBy("name").agg(offset(F.col("offset")))
         with_people = lookup(totals, people, ["name"], "left")
-        merchants = materialize(with_people.groupBy("domain").agg(offset(F.zeroifnull("offset"))))
+        merchants = latest.store(with_people.groupBy("domain").agg(offset(F.zeroifnull("offset"))))
 
     raw = totals.groupBy("domain").agg(
         F.sum("reviews").alias("reviews"), (F.sum("stars") / F.sum("reviews")).alias("raw_rating")

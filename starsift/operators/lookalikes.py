@@ -47,25 +47,20 @@ def lookalike_merchants(
 ) -> DataFrame:
     """Each merchant's most similar others, by the cosine of their complaint counts by category.
 
-    The search is exact up to ``stretch_size`` merchants and approximate beyond. Similarities are
-    always the true ones.
+    The search is approximate, but the similarities are always the true ones.
     """
     if stretch_size < 2 * (neighbours + 1):
         raise ValueError("A stretch must have room for a merchant and its neighbours twice over")
     profiles = materialize(category_profiles(reviews.filter(is_negative()), min_complaints))
-    merchants = profiles.count()
+    merchants = max(1, profiles.count())
     stretches = math.ceil(merchants / stretch_size)
 
-    if stretches > 1:
-        on_curves = profiles.withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(curves))))
-        along = F.pandas_udf(_place_on_curve, "long")("curve", "counts")
-        order = ["curve", "along", "domain"]
-        numbered = number_rows(on_curves.withColumn("along", along), order, "number")
-        # Stretches are of equal length, so none is left with too few merchants.
-        stretch = whole_quotient(F.col("number") * stretches, merchants)
-        located = numbered.withColumn("stretch", stretch)
-    else:
-        located = profiles.withColumn("stretch", F.lit(0))
+    on_curves = profiles.withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(curves))))
+    along = F.pandas_udf(_place_on_curve, "long")("curve", "counts")
+    order = ["curve", "along", "domain"]
+    numbered = number_rows(on_curves.withColumn("along", along), order, "number")
+    # Stretches are of equal length, so none is left with too few merchants.
+    located = numbered.withColumn("stretch", whole_quotient(F.col("number") * stretches, merchants))
 
     candidates = (
         located.select("stretch", "domain", "counts")

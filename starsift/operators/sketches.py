@@ -15,7 +15,7 @@ from starsift.operators.complaints import folded_pain_points
 # 2**14 HyperLogLog buckets: a standard error of 0.8% in at most 16 KiB. Small sets stay small.
 _HLL_LOG_BUCKETS = 14
 # Quantiles are off by at most one part in this many of the group's rows.
-_QUANTILE_ACCURACY = 200
+_QUANTILE_ACCURACY = 250
 _QUANTILES = {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}
 # A frequent-items sketch with this many counters is off by less than 0.05% of all rows.
 _TRACKED_ITEMS = 6000
@@ -54,14 +54,34 @@ def scrape_lag(reviews: DataFrame) -> DataFrame:
     lags = reviews.filter(has_domain() & is_plausible).select(
         "domain", whole_seconds_between("date_published", "scraped_at").alias("lag")
     )
-    measures = [
-        F.count("*").alias("reviews"),
-        F.max("lag").alias("max_lag"),
-        F.percentile_approx("lag", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
-    ]
-    per_merchant = lags.groupBy("domain").agg(*measures)
-    summary = per_merchant.unionByName(lags.agg(*measures), allowMissingColumns=True)
-    return summary.withColumns({c: F.col("at")[i] for i, c in enumerate(_QUANTILES)}).drop("at")
+
+    def summarise(group: Column, shares: list[float]) -> DataFrame:
+        return lags.groupBy(group).agg(
+            F.count("*").alias("reviews"),
+            F.max("lag").alias("max_lag"),
+            F.percentile_approx("lag", shares, _QUANTILE_ACCURACY).alias("at"),
+        )
+
+    per_merchant = summarise(F.col("domain"), list(_QUANTILES.values()))
+    per_merchant = per_merchant.withColumns({c: F.col("at")[i] for i, c in enumerate(_QUANTILES)})
+
+    # Overall, each group of tasks gives evenly spaced quantiles, which stand for its rows. So the
+    # window holds a fixed number of points, however many tasks there are.
+    evenly = [(step + 0.5) / _QUANTILE_ACCURACY for step in range(_QUANTILE_ACCURACY)]
+    groups = summarise((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), evenly)
+    points = groups.select("reviews", "max_lag", F.posexplode("at").alias("step", "lag"))
+    in_order = Window.orderBy("lag")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.sum("reviews").over(in_order) / F.sum("reviews").over(whole)
+    overall = points.withColumn("reached", reached).agg(
+        F.zeroifnull(F.sum(F.when(F.col("step") == 0, F.col("reviews")))).alias("reviews"),
+        F.max("max_lag").alias("max_lag"),
+        *[
+            F.min(F.when(F.col("reached") >= share, F.col("lag"))).alias(name)
+            for name, share in _QUANTILES.items()
+        ],
+    )
+    return per_merchant.drop("at").unionByName(overall, allowMissingColumns=True)
 
 
 def frequent_pain_points(reviews: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -11,26 +11,38 @@ and a theme is a connected group. The result is exact, without comparing all pai
    each name another product share a single tail.
 4. If two tails overlap enough, every owner of one is linked to every owner of the other. These
    links are never listed: owners are attached to their tail, and the tails to each other.
+5. The tails with one first word are a *block*, which is cut into slices. A task compares one slice
+   with another as a matrix product, and returns a spanning forest instead of the matches.
+6. Each slice is first compared with itself. Of a larger block, the tails that this has joined into
+   its largest theme are *settled*, and needn't be compared with each other any more. So the more
+   wordings crowd a block, the fewer of its pairs are left.
 """
 
-from __future__ import annotations
-
+import sys
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_domain, states_pain_point
 from starsift.functions.text import distinct_words, has_letter
-from starsift.operators.components import with_component
+from starsift.operators.components import local_roots, with_component
 from starsift.operators.joins import lookup
 from starsift.sources.scratch import materialize
 
-_BLOCK = ("domain", "first_word")
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TAIL = ("block", "tail", "size", "words")
+# A tile's matrix takes this many words at a time.
+_WORDS_AT_ONCE = 2048
 
 
 def pain_point_themes(
-    reviews: DataFrame, threshold: Fraction = Fraction(3, 5), tails_per_task: int = 2000
+    reviews: DataFrame, threshold: Fraction = Fraction(3, 5), tails_per_task: int = 1000
 ) -> DataFrame:
     """Each distinct pain point of a merchant with its theme, named by its most frequent member."""
     pain_points = materialize(
@@ -42,11 +54,8 @@ def pain_point_themes(
     )
     wordings = pain_points.select("domain", "wording", "words").distinct()
     owned_tails = materialize(_tails(_rarest_first(wordings), threshold))
-
-    matches = _matching_tails(owned_tails.drop("wording").distinct(), threshold, tails_per_task)
-    matched = matches.select(F.explode(F.array("tail", "other")).alias("tail")).distinct()
-    attachments = lookup(owned_tails, matched, ["tail"], "left_semi").select("wording", "tail")
-    members = with_component(pain_points, "wording", attachments.union(matches), "group")
+    links = _links(owned_tails, threshold, tails_per_task)
+    members = with_component(pain_points, "wording", links, "group")
 
     themes = members.groupBy("group").agg(
         F.min(F.struct(-F.col("mentions"), "pain_point")).pain_point.alias("theme"),
@@ -78,36 +87,98 @@ def _tails(wordings: DataFrame, threshold: Fraction) -> DataFrame:
         size.alias("size"),
         F.slice("words", F.col("start"), size).alias("words"),
     )
-    return tails.withColumn("tail", _node(F.col("size")))
-
-
-def _matching_tails(tails: DataFrame, threshold: Fraction, tails_per_task: int) -> DataFrame:
-    """The pairs of tails whose owners are linked. A tail can match itself.
-
-    A large block of tails with one first word is cut into slices, and each slice meets the
-    block in a task of its own.
-    """
-    tails = tails.withColumn("first_word", F.col("words")[0])
-    slices = F.ceil(F.count("*") / tails_per_task).alias("slices")
-    sized = lookup(tails, tails.groupBy(*_BLOCK).agg(slices), _BLOCK)
-    sliced = sized.withColumn("slice", F.pmod(F.xxhash64("tail"), F.col("slices")))
-    partners = sliced.select(
-        *_BLOCK,
-        F.explode(F.sequence(F.lit(0), F.col("slice"))).alias("slice"),
-        F.struct(F.col("slice").alias("own_slice"), "tail", "size", "words").alias("other"),
+    return tails.select(
+        "wording",
+        F.struct("domain", F.col("words")[0]).alias("block"),
+        _node(F.col("size")).alias("tail"),
+        "size",
+        F.transform("words", lambda word: F.xxhash64(word)).alias("words"),
     )
 
-    other = F.col("other")
-    once_per_pair = (F.col("slice") < other.own_slice) | (F.col("tail") <= other.tail)
-    sizes = F.col("size") + other["size"]
-
-    def is_enough(shared: Column) -> Column:
-        return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
-    could_match = is_enough(F.least(F.size("words"), F.size(other.words)))
-    matches = is_enough(F.size(F.array_intersect("words", other.words)))
-    pairs = sliced.join(partners, [*_BLOCK, "slice"]).filter(once_per_pair & could_match & matches)
-    return materialize(pairs.select("tail", other.tail.alias("other")))
+def _links(owned_tails: DataFrame, threshold: Fraction, tails_per_task: int) -> DataFrame:
+    """Links among wordings and tails that connect exactly the wordings of each theme."""
+    matches_itself = _is_enough(F.size("words"), 2 * F.col("size"), threshold)
+
+    def with_owners(forest: DataFrame) -> DataFrame:
+        matched = forest.select("tail").union(owned_tails.filter(matches_itself).select("tail"))
+        attached = lookup(owned_tails, matched.distinct(), ["tail"], "left_semi")
+        return attached.select("wording", "tail").union(forest)
+
+    tails = owned_tails.select(*_TAIL).distinct().withColumn("settled", F.lit(False))
+    tails = materialize(_sliced(tails, tails_per_task))
+    forest = _spanning_forest(tails.withColumn("partner", F.col("slice")), threshold)
+    in_large_blocks = tails.filter(F.col("open_slices") > 1).select("tail")
+    if in_large_blocks.isEmpty():
+        return with_owners(forest)
+
+    unfinished = lookup(owned_tails, in_large_blocks, ["tail"], "left_semi")
+    so_far = with_component(unfinished, "wording", with_owners(forest), "group")
+    tails = _sliced(materialize(_with_settled(so_far)), tails_per_task)
+    partners = F.col("open_slices") + F.when(F.col("settled"), 0).otherwise(F.col("settled_slices"))
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    tiles = tails.filter(F.col("open_slices") > 0).withColumn("partner", partner)
+    return with_owners(forest.union(_spanning_forest(tiles, threshold)))
+
+
+def _with_settled(owned_tails: DataFrame) -> DataFrame:
+    """Each tail, and whether all its owners are in the ``group`` that its block has most of."""
+    sole_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+    tails = owned_tails.groupBy(*_TAIL).agg(sole_group.alias("group"))
+    sizes = tails.dropna(subset=["group"]).groupBy("block", "group").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group")).group.alias("largest"))
+    settled = F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
+    return lookup(tails, largest, ["block"], "left").select(*_TAIL, settled.alias("settled"))
+
+
+def _sliced(tails: DataFrame, tails_per_task: int) -> DataFrame:
+    """The tails of blocks with several, each with its ``slice``. Open slices come first."""
+    settled, open_slices = F.col("settled"), F.col("open_slices")
+    sizes = tails.groupBy("block").agg(
+        F.count("*").alias("tails"),
+        F.ceil(F.count_if(~settled) / tails_per_task).alias("open_slices"),
+        F.ceil(F.count_if(settled) / tails_per_task).alias("settled_slices"),
+    )
+    lot = F.xxhash64("tail")
+    among_settled = open_slices + F.pmod(lot, F.col("settled_slices"))
+    own_slice = F.when(settled, among_settled).otherwise(F.pmod(lot, open_slices))
+    return lookup(tails, sizes.filter("tails > 1"), ["block"]).withColumn("slice", own_slice)
+
+
+def _spanning_forest(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each tail's ``slice`` with its ``partner``. Every tail that matches gets a root."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        slices, sizes = tile["slice"].to_numpy(), tile["size"].to_numpy()
+        ours, theirs = (np.flatnonzero(slices == one) for one in (slices.min(), slices.max()))
+        shared = _shared_words(tile["words"].combine_chunks(), ours, theirs)
+        rows, columns = np.nonzero(_is_enough(shared, sizes[ours, None] + sizes[theirs], threshold))
+        ends = ours[rows], theirs[columns]
+        matched = np.flatnonzero(np.bincount(np.concatenate(ends)))
+        roots = local_roots(len(tile), *ends)[matched]
+        return pa.table({"tail": tile["tail"].take(matched), "root": tile["tail"].take(roots)})
+
+    named = tiles.withColumn("tile", F.sort_array(F.array("slice", "partner")))
+    grouped = named.select(*_TAIL, "slice", "tile").groupBy("block", "tile")
+    return materialize(grouped.applyInArrow(compare, "tail binary, root binary"))
+
+
+def _shared_words(words: pa.Array, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """How many words each of some rows has in common with each of some others."""
+    _, column = np.unique(words.flatten().to_numpy(), return_inverse=True)
+    row, width = words.value_parent_indices().to_numpy(), column.max() + 1
+    shared = np.zeros((len(ours), len(theirs)), np.int64)
+    for start in range(0, width, _WORDS_AT_ONCE):
+        has = np.zeros((len(words), min(_WORDS_AT_ONCE, width - start)), np.float32)
+        now = (column >= start) & (column < start + _WORDS_AT_ONCE)
+        has[row[now], column[now] - start] = 1
+        shared += (has[ours] @ has[theirs].T).astype(np.int64)
+    return shared
+
+
+def _is_enough(shared, both_sizes, threshold: Fraction):
+    """Whether wordings of these sizes link by so many words. Takes columns or arrays."""
+    return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
 def _node(kind: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from random import Random
 
+from starsift.operators import themes as theme_search
 from starsift.operators.accounts import resolve_accounts
 from starsift.operators.themes import pain_point_themes
 from starsift.queries.insights_sql import PAIN_POINT_THEMES
@@ -45,3 +46,19 @@ def test_themes_equal_those_from_comparing_all_pairs(spark, tmp_path):
     themes = pain_point_themes(read_input(spark, data_dir, "reviews"), tails_per_task=7)
     assert_matches_sql(themes, data_dir, PAIN_POINT_THEMES)
     assert 50 < len(set(values(themes, "domain", "theme"))) < 400
+
+
+def test_a_crowded_merchant_is_not_compared_all_against_all(spark, monkeypatch):
+    random, forest_of, compared = Random(3), theme_search._spanning_forest, []
+
+    def counting(tiles, threshold):
+        compared.append(tiles.count() * 500)
+        return forest_of(tiles, threshold)
+
+    monkeypatch.setattr(theme_search, "_spanning_forest", counting)
+    wordings = {tuple(sorted(random.sample("abcdefghijklmnopqrstuvwx", 8))) for _ in range(16_000)}
+    rows = [review(sentiment="negative", pain_point=" ".join(words)) for words in wordings]
+    found = pain_point_themes(frame(spark, REVIEWS, rows), tails_per_task=500)
+    assert len(set(values(found, "theme"))) == 1
+    # Each wording has four tails, and each of those meets little more than its own slice.
+    assert sum(compared) < 1.5 * len(wordings) * 4 * 500
