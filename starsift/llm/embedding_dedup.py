@@ -25,6 +25,7 @@ from starsift.llm import arrays
 from starsift.llm.classes import with_component_id
 from starsift.llm.columns import fingerprint
 from starsift.llm.tasks import Columns, keep, map_groups, map_partitions, workspace
+from starsift.operators.components import local_roots
 from starsift.operators.joins import lookup
 
 # No working array of a task has more numbers than this. That also bounds the cells of a label.
@@ -215,7 +216,7 @@ def _compare_tile(tile: pa.Table, search: Search) -> Columns:
 
     nodes, copies, size = tile["node"].to_numpy(), tile["copies"].to_numpy(), len(tile)
     links = np.bincount(ours, copies[theirs], size) + np.bincount(theirs, copies[ours], size)
-    roots = nodes[_roots(size, ours, theirs)]
+    roots = nodes[local_roots(size, ours, theirs)]
     return {"node": nodes[links > 0], "root": roots[links > 0], "n": links[links > 0]}
 
 
@@ -248,14 +249,3 @@ def _own_pairs(tile: pa.Table, ours: np.ndarray, theirs: np.ndarray) -> tuple[np
     met_before = (homes[theirs] < cell) & visits[ours, home_of[theirs]]
     own = np.where(homes[theirs] == cell, nodes[theirs] < nodes[ours], ~met_before)
     return ours[own], theirs[own]
-
-
-def _roots(size: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The smallest row that each row of a tile is connected to."""
-    root = np.arange(size)
-    while (apart := root[ours] != root[theirs]).any():
-        ours, theirs = root[ours[apart]], root[theirs[apart]]
-        np.minimum.at(root, np.maximum(ours, theirs), np.minimum(ours, theirs))
-        while not np.array_equal(onward := root[root], root):
-            root = onward
-    return root

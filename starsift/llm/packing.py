@@ -133,8 +133,8 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
 
 
 def _pack_shard(pieces: pa.Table, limits: SequenceLimits, shards: int) -> Columns:
-    order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))]
-    pieces = pieces.sort_by(order)
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "row")]
+    pieces = pieces.sort_by([("length", "descending"), *ties])
     sequences, offsets = best_fit(pieces["length"].to_numpy(), limits)
     numbers = sequences * shards + pieces["shard"][0].as_py()
     return {"row": pieces["row"], "sequence_id": numbers, "offset": offsets}

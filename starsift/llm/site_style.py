@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import html_layout
 from starsift.llm.arrays import bounds_of, list_array
-from starsift.llm.columns import valid_text
+from starsift.llm.columns import fingerprint, valid_text
 from starsift.llm.html_layout import ARTICLE, FURNITURE
 from starsift.llm.tasks import Columns, batch_function, keep, map_batches
 from starsift.llm.url_filter import host_of
@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
     id_type = given.schema["page_id"].dataType.simpleString()
     parsed = map_batches(given, _parse, f"page_id {id_type}, url string, {_PARSED}")
-    parsed = keep(parsed.withColumn("shape", F.xxhash64("nodes")))
+    parsed = keep(parsed.withColumn("shape", fingerprint("nodes")))
 
     shapes = parsed.select("shape", "nodes").distinct()
     nodes = shapes.select("shape", F.posexplode("nodes").alias("place", "node"))

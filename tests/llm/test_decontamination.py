@@ -47,8 +47,8 @@ def test_the_automaton_finds_every_window(item_texts, repeated, min_words, cover
 def test_odd_rows_with_one_automaton_or_several(spark, automaton_bytes):
     long_item = prose("item", 30)
     words = long_item.split()
-    items = [(2, long_item), (2, long_item), (10, " ".join(words[5:20])), (3, "Ünïcödé\xa0İstanbul")]
-    items += [(None, "nul and controls"), (4, None), (5, "?!"), (6, "x"), (6, "12345")]
+    items = [(2, long_item), (2, long_item), (10, " ".join(words[5:20])), (4, None), (5, "?!")]
+    items += [(None, "nul and controls"), (3, "Ünïcödé\xa0İstanbul"), (6, "x"), (6, "12345")]
     texts = [
         *ODD_TEXTS * 2,
         *(" ".join(words[:9]), " ".join(words[9:18]), ", ".join(words[:10]).upper(), long_item),

@@ -47,7 +47,8 @@ def test_crowded_cells_are_tiled_without_losing_or_doubling_a_link(large_cluster
     labels = (draw.random(len(vectors)) < 0.2).astype(int)
 
     units = unit(vectors.astype(float))
-    links = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    links = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(links, False)
     roots = brute_force.components(len(units), np.argwhere(links).tolist())
     wanted = [(i, links[i].sum(), root, i == root) for i, root in enumerate(roots)]
 
@@ -74,7 +75,7 @@ def test_odd_rows(spark):
     rows += [(23, [1.0, 0.0, 0.0], 1), (24, [-2.0], 1)]
     wanted = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
 
-    rows += [(31, [1.0, 0.0], 1), (31, [1.0, 0.0], 1), (None, [3e38, 1.0], 1), (30, [1e-40, 0.0], 1)]
+    rows += [*[(31, [1.0, 0.0], 1)] * 2, (None, [3e38, 1.0], 1), (30, [1e-40, 0.0], 1)]
     wanted += [(31, 3, 30, False), (31, 3, 30, False), (None, 3, 30, False), (30, 3, 30, True)]
     rows += [(40, [2.0], 1), (41, [5.0], 1)]
     wanted += [(40, 1, 40, True), (41, 1, 40, False)]

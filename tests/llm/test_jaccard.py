@@ -17,7 +17,7 @@ def hard_texts() -> list[str | None]:
         *ODD_TEXTS,
         *("Two words", "two\t\nWORDS ", "two words more", "É", "é", "a " * 40, "a " * 9),
         # 12 of 16 shingles is exactly the threshold, and 11 of 16 is below it.
-        *(" ".join(prose(seed, 20).split()[:n]) for seed, n in [(1, 20), (1, 16), (2, 20), (2, 15)]),
+        *(prose(seed, n) for seed, n in [(1, 20), (1, 16), (2, 20), (2, 15)]),
         *(" ".join(words[start : start + 60]) for start in range(0, 140, 7)),
         *(edited(prose(i % 3, 80), i, i % 10 / 100) for i in range(150)),
         *(f"{common} {prose(i, i % 25)}" for i in range(50)),

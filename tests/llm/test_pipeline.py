@@ -14,7 +14,11 @@ ITEM, PASSAGE = prose("item", 14), prose("passage", 60)
 CLEAN = {i: prose(i, 120, "ka" if i % 2 else "bo") for i in range(20)} | {21: prose("long", 20_000)}
 LETTERLESS = {100: None, 101: "", 102: "404 !!!"}
 COPIES = {201: CLEAN[1], 203: edited(CLEAN[3], 0, 0.01)}
-REPEATING = {301: f"{prose('a', 70)}1{PASSAGE}", 303: f"{PASSAGE}2{prose('b', 70)}", 305: "ka " * 200}
+REPEATING = {
+    301: f"{prose('a', 70)}1{PASSAGE}",
+    303: f"{PASSAGE}2{prose('b', 70)}",
+    305: "ka " * 200,
+}
 LEAKING = {401: f"{prose('c', 70)}: {ITEM}", 403: ITEM.upper()}
 CUT = {301: f"{prose('a', 70)}1", 303: f"2{prose('b', 70)}"}
 FINAL = CLEAN | CUT | {401: f"{prose('c', 70)}: "}

@@ -33,7 +33,8 @@ def test_features_approximate_the_gaussian_kernel():
 
 def test_isotonic_regression_pools_violators_by_their_rows():
     curve = quality.isotonic([(0.0, 0, 2), (0.1, 3, 3), (0.2, 0, 1), (0.3, 1, 4), (0.4, 2, 2)])
-    assert np.interp([-1, 0.1, 0.2, 0.3, 0.35, 9], *curve) == pytest.approx([0, 0.5, 0.5, 0.5, 0.75, 1])
+    found = np.interp([-1, 0.1, 0.2, 0.3, 0.35, 9], *curve)
+    assert found == pytest.approx([0, 0.5, 0.5, 0.5, 0.75, 1])
 
 
 def test_partition_sums_give_the_direct_ridge_solution_and_learn_a_ring(spark):
@@ -48,7 +49,8 @@ def test_partition_sums_give_the_direct_ridge_solution_and_learn_a_ring(spark):
 
     columns = model.features(pa.array(points[:1000].tolist()))
     gram = columns.T @ columns + 0.1 * np.eye(columns.shape[1])
-    assert model.weights == pytest.approx(np.linalg.solve(gram, columns.T @ labels[:1000]), abs=1e-6)
+    direct = np.linalg.solve(gram, columns.T @ labels[:1000])
+    assert model.weights == pytest.approx(direct, abs=1e-6)
     assert np.mean(np.round(values(model.score(unseen), "score")) == labels[1000:]) > 0.95
 
 
@@ -62,7 +64,7 @@ def test_odd_rows_and_labels(spark, label, wanted):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(50)]
-    texts = [{"doc_id": i, "text": "###" if out else prose(i, 30)} for i, out in enumerate(held_out)]
+    texts = [{"doc_id": i, "text": "###" if held_out[i] else prose(i, 30)} for i in range(50)]
     labels = [{"doc_id": i, "quality": int(not out)} for i, out in enumerate(held_out)]
     found = queries.quality_scores(spark, write_tables(tmp_path, documents=texts, labels=labels))
     assert values(found.orderBy("doc_id"), "held_out", "score") == [(out, 1) for out in held_out]
@@ -71,7 +73,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_held_out_accuracy(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     found = rows_of(queries.quality_scores(spark, sample_dir))
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.3) for row in found)
     tested = [row for row in found if row["held_out"] and row["doc_id"] in truth]
     always_good = np.mean([truth[row["doc_id"]] for row in tested])
     accuracy = np.mean([row["predicted"] == truth[row["doc_id"]] for row in tested])

@@ -54,14 +54,15 @@ def test_odd_rows_and_passages_too_common_for_one_shard(large_cluster):
     passage, line, long_text = prose("passage", 30), prose("line", 5), prose("long", 12_000)
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(i, 9)} {passage} {prose(-i - 1, 9)} {line} {prose(i + 0.5, 9)}" for i in range(90)),
+        *(f"{prose(i, 9)} {passage} {prose(~i, 9)} {line} {prose(i + 0.5, 9)}" for i in range(90)),
         *(edited(passage, i, 0.1) for i in range(20)),
         *[prose("copy", 40)] * 60,
         *("a" * 5000, "ab" * 25, "é" * 25 + "x", long_text, long_text[32_740:32_800]),
         *("q" * 49, "q" * 49, "0123456789" * 5, "0123456789" * 5),
         # Only the end of the first and the start of the second together would match the third.
         *(prose("left", 5), prose("right", 5), prose("left", 5) + prose("right", 5)),
-        *(prose("twice", 20), prose("twice", 20), prose("same id", 20), prose("no id", 20), passage),
+        *[prose("twice", 20)] * 2,
+        *(prose("same id", 20), prose("no id", 20), passage),
     ]
     ids = [*range(len(texts) - 5), -1, -1, -1, None, None]
     given_rows = with_clashes(documents(large_cluster, texts, ids), "key", "spans", "data", "start")

@@ -70,12 +70,13 @@ def test_markup_decides_where_pages_say_too_little(spark):
     links = "".join(f"<a href=/{i}>Section {i}</a> " for i in range(9))
     cases = [
         *((f"http://{min(i, 3)}.test/", rich(i), f"Title {i}\n{prose(i, 30)}") for i in range(9)),
-        *[("http://copies.test/", "<nav>Menu</nav><div><p>Always the same.</div>", "Always the same.")] * 30,
+        *[("http://copies.test/", "<nav>Menu</nav><div><p>The same.</div>", "The same.")] * 30,
         ("http://links.test/", f"<div>{links}</div><div>A short note.</div>", "A short note."),
         ("http://form.test/", "<form><nav>Menu</nav><h1>Title</h1><p>Body</form>", "Title\nBody"),
         ("http://none.test/", "<nav>Menu</nav><article></article><footer>Legal</footer>", ""),
         ("http://deep.test/", "<div>" * 3000 + long_text, long_text),
-        *[(None, None, ""), ("", "", ""), (None, "plain  text", "plain text"), ("x", "<p> </p>", "")],
+        (None, "plain  text", "plain text"),
+        *[(None, None, ""), ("", "", ""), ("x", "<p> </p>", "")],
     ]
     assert_extracts(spark, cases)
 

@@ -58,11 +58,16 @@ def test_held_out_accuracy_without_python_or_a_shuffle(spark, tmp_path):
 
 def test_the_optimiser_reaches_the_minimum():
     scales = np.array([0.01, 1, 30])
-    found = url_filter._minimise(lambda x: (scales @ (x - 2) ** 2, 2 * scales * (x - 2)), np.zeros(3), 60)
+
+    def bowl(point: np.ndarray) -> tuple:
+        return scales @ (point - 2) ** 2, 2 * scales * (point - 2)
+
+    found = url_filter._minimise(bowl, np.zeros(3), 60)
     assert found == pytest.approx([2, 2, 2], abs=0.03)
 
 
 def test_nothing_to_learn_from_or_to_judge(spark):
     model = url_filter.train(urls(spark, []))
-    assert values(url_filter.judge(urls(spark, [("a://b/c", None)]), [], model), "verdict") == [ALLOW]
+    judged = url_filter.judge(urls(spark, [("a://b/c", None)]), [], model)
+    assert values(judged, "verdict") == [ALLOW]
     assert url_filter.judge(urls(spark, []), RULES, model).collect() == []
