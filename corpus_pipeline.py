@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all that lies in a repeated 200-byte string. Drop documents that this leaves blank."""
+    """Cut out all that lies in a repeated 200-byte string. Drop documents left blank by that."""
     has_rest = (F.size("repeated_spans") == 0) | F.col("text").rlike(r"\S")
     return _recounted(_on_texts(docs, lambda texts: repeats.remove_repeats(texts).filter(has_rest)))
 

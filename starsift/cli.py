@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import math
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -12,15 +13,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.learning.labellers import train_language_model
 from starsift.operators.dashboard import ReviewFilter
 from starsift.operators.inference import RateLimit
-from starsift.plans import ingest, labelling, leads, repair, reporting, setup, weekly
+from starsift.operators.offline_models import keyword_model
+from starsift.plans import ingest, labelling, leads, merging, repair, reporting, setup, weekly
 from starsift.queries.catalog import all_queries
 from starsift.queries.common import OFFLINE_MODEL
 from starsift.schemas import INPUT_TABLES, SENTIMENTS
 from starsift.session import create_session
 from starsift.sources.inputs import input_path, read_input, read_lead_files
-from starsift.sources.layout import GRAINS
+from starsift.sources.layout import DEFAULT_BUCKETS, DEFAULT_GRAIN, GRAINS
 from starsift.sources.table import ConcurrentChangeError
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import intake, monitors
@@ -39,6 +42,10 @@ _STREAMS = {
     monitors.CRAWL_SESSIONS: (monitors.follow_crawl, "raw_pages"),
     monitors.LABEL_LATENCY: (monitors.measure_label_latency, "reviews", "staged_labels"),
 }
+_OFFLINE_MODELS = {
+    "offline": OFFLINE_MODEL,
+    "keywords": labelling.ModelAccess(keyword_model, keep_receipts=False),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,18 +80,36 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _setup(options: argparse.Namespace) -> None:
     """Create the lead and review tables, and load the input's rows into new ones."""
-    setup.set_up(_warehouse(options), options.input, options.grain)
+    setup.set_up(_warehouse(options), options.input, options.grain or DEFAULT_GRAIN)
 
 
 def _upload_leads(options: argparse.Namespace) -> None:
-    """Load CSV lead lists into the lead table."""
-    load = leads.upsert_leads if options.upsert else leads.upload_leads
-    load(_warehouse(options), read_lead_files(_spark(), options.files))
+    """Load CSV lead lists into the lead table, and fail if any is refused."""
+    warehouse, lead_files = _warehouse(options), read_lead_files(_spark(), options.files)
+    if lead_files.isEmpty():
+        raise SystemExit(f"No lead list with any content at {options.files}")
+    (leads.upsert_leads if options.upsert else leads.upload_leads)(warehouse, lead_files)
+    _fail_if_any(warehouse, "refused_lead_files")
+
+
+def _load_reviews(options: argparse.Namespace) -> None:
+    """Stage JSON lines, merge the new reviews among them, and fail if any load is refused."""
+    warehouse, lines = _warehouse(options), read_input(_spark(), options.input, "staging_lines")
+    merging.load_staging(warehouse, lines)
+    merging.merge_staging(warehouse)
+    if not lines.isEmpty():
+        _fail_if_any(warehouse, "refused_lines")
+
+
+def _train_language(options: argparse.Namespace) -> None:
+    """Train the language model that ingest uses anew, on all stored reviews."""
+    warehouse = _warehouse(options)
+    train_language_model(warehouse, warehouse.reviews().read())
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Merge the new reviews on the fetched pages of leads that are due."""
-    pages = read_input(_spark(), options.input, "raw_pages", spread=True)
+    pages = read_input(_spark(), options.input, "raw_pages")
     run_id = _run_id(options)
     ingest.ingest_reviews(_warehouse(options), pages, options.as_of, run_id, options.portions)
 
@@ -100,9 +125,14 @@ def _label(options: argparse.Namespace) -> None:
     labelling.label_reviews(warehouse, access, _run_id(options), languages=options.language)
 
 
+def _repair_labels(options: argparse.Namespace) -> None:
+    """Mend the labels that break a rule, and clear those beyond mending."""
+    repair.repair_labels(_warehouse(options)).groupBy("action").count().show()
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Publish the dashboard's tables."""
-    reporting.publish_dashboard(_warehouse(options))
+    reporting.publish_dashboard(_warehouse(options), options.buckets)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -122,9 +152,10 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _merchant(options: argparse.Namespace) -> None:
-    """Show one merchant's reviews from the published dashboard."""
+    """Show one merchant's page of the published dashboard."""
     chosen = ReviewFilter(options.sentiment or SENTIMENTS, options.min_rating, options.replied_only)
-    _deliver(reporting.look_up_reviews(_warehouse(options), options.domain, chosen), options)
+    serve = reporting.look_up_reviews if options.reviews_only else reporting.serve_call_sheet
+    _deliver(serve(_warehouse(options), options.domain, chosen), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -151,9 +182,9 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(timezone.utc).replace(microsecond=0),
         help="the time to take for now; give the same one again to resume a run",
     )
-    model.add_argument("--model", required=True, help="module:callable, or offline for a dry run")
+    model.add_argument("--model", required=True, help="module:callable, keywords or offline")
     model.add_argument("--calls-per-minute", type=float, help="over the whole cluster")
-    model.add_argument("--lanes", type=int, default=1, help="tasks that share that limit")
+    model.add_argument("--lanes", type=int, help="tasks that share that limit; else one per core")
     grain.add_argument("--grain", choices=GRAINS, help="the period of a review partition")
     output.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -176,10 +207,14 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("--upsert", action="store_true", help="keep one row per domain")
     pages = add("ingest", _ingest, source, store, clock)
     pages.add_argument("--portions", type=int, default=1, help="how many commits to insert in")
+    add("load-reviews", _load_reviews, source, store)
+    add("train-language", _train_language, store)
     add("repair", _repair, store, clock)
     label = add("label", _label, store, clock, model)
     label.add_argument("--language", action="append", help="label only these languages")
-    add("dashboard", _dashboard, store)
+    add("repair-labels", _repair_labels, store)
+    publish = add("dashboard", _dashboard, store)
+    publish.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the review list")
     stream = add("stream", _stream, source, store)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running, such as '5 minutes'; else stop when done")
@@ -189,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     merchant.add_argument("--sentiment", action="append", choices=SENTIMENTS)
     merchant.add_argument("--min-rating", type=int, default=1)
     merchant.add_argument("--replied-only", action="store_true")
+    merchant.add_argument("--reviews-only", action="store_true", help="leave out the figures")
     add("report", _report, store, output).add_argument("name")
     add("compact", _compact, store, grain)
     return parser
@@ -214,12 +250,23 @@ def _run_id(options: argparse.Namespace) -> str:
 
 
 def _access(options: argparse.Namespace) -> labelling.ModelAccess:
-    if options.model == "offline":
-        return OFFLINE_MODEL
-    limit = RateLimit(options.calls_per_minute, options.lanes) if options.calls_per_minute else None
+    if options.model in _OFFLINE_MODELS:
+        return _OFFLINE_MODELS[options.model]
+    if options.calls_per_minute is None or options.calls_per_minute <= 0:
+        raise SystemExit("A hosted model needs a positive --calls-per-minute")
+    # More lanes than calls in a minute would all start at once and overrun the limit.
+    cores = min(_spark().sparkContext.defaultParallelism, math.ceil(options.calls_per_minute))
+    limit = RateLimit(options.calls_per_minute, options.lanes or cores)
     return labelling.ModelAccess(pkgutil.resolve_name(options.model), limit)
 
 
+def _fail_if_any(warehouse: Warehouse, report: str) -> None:
+    refused = warehouse.report(report).read()
+    if count := refused.count():
+        refused.show(truncate=60)
+        raise SystemExit(f"{count} refused, see the report {report}. All else was loaded.")
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

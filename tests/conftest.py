@@ -45,6 +45,8 @@ def large_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

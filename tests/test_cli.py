@@ -39,14 +39,32 @@ def test_the_jobs_one_by_one(warehouse, awkward_dir, tmp_path, capsys):
     run("setup", "--input", inputs)
     run("upload-leads", f"{tmp_path}/leads.csv")
     run("ingest", "--input", inputs)
+    run("load-reviews", "--input", inputs)
+    run("train-language")
     run("repair")
-    run("label", "--model", "offline")
+    run("label", "--model", "keywords")
+    assert "kept" in run("repair-labels")
     assert "write=" in run("compact")
     run("dashboard")
 
     domain = values(warehouse.reviews().read().filter("sentiment = 'positive'"), "domain")[0]
     assert domain in run("report", "merchant_overview")
-    assert "positive" in run("merchant", domain, "--sentiment", "positive")
+    assert "positive" in run("merchant", domain, "--sentiment", "positive", "--reviews-only")
+    assert "reply_ratio" in run("merchant", domain)
+
+
+def test_a_refused_upload_is_shown_and_fails_the_command(warehouse, tmp_path, capsys):
+    warehouse.leads().create(LEADS)
+    (tmp_path / "short.csv").write_text("domain\nshop.example")
+    with pytest.raises(SystemExit, match="1 refused"):
+        main(["upload-leads", f"{tmp_path}/short.csv", "--warehouse", warehouse.root])
+    assert "missing_column" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("rate", [[], ["--calls-per-minute", "0"]])
+def test_a_hosted_model_is_never_called_unpaced(warehouse, rate):
+    with pytest.raises(SystemExit, match="calls-per-minute"):
+        main(["label", "--model", "json:dumps", "--warehouse", warehouse.root, *rate])
 
 
 def test_a_stream_picks_up_only_new_files(spark, warehouse, tmp_path):
