@@ -194,16 +194,21 @@ class Table:
     ) -> None:
         """Put these rows in the place of ``read(scope)``. Other folders aren't touched.
 
-        Stored rows that meet ``keep`` are carried over as they lie, without a shuffle.
+        Stored rows that meet ``keep`` are carried over, without a shuffle if they are partitioned.
         """
-        rows = self.layout.gather(rows)
-        if keep is not None:
-            rows = rows.unionByName(self._as_they_lie(self.read(scope).filter(keep), scope))
+        layout, kept = self.layout, None if keep is None else self.read(scope).filter(keep)
+        if kept is None:
+            rows = layout.gather(rows)
+        elif self._has_adopted(scope):
+            rows = layout.group(rows.unionByName(kept))
+        else:
+            rows = layout.group(rows).unionByName(layout.mark(kept))
         self._write(self._without(scope), rows, once)
 
     def update(self, change: Callable[[DataFrame], DataFrame], scope: Scope = None) -> None:
-        """Rewrite some or all folders through a row-by-row change, without a shuffle."""
-        self._write(self._without(scope), self._as_they_lie(change(self.read(scope)), scope))
+        """Rewrite some or all folders through a row-by-row change. Only adopted rows must move."""
+        place = self.layout.group if self._has_adopted(scope) else self.layout.mark
+        self._write(self._without(scope), place(change(self.read(scope))))
 
     def merge_small_writes(self, fan_in: int = 8) -> None:
         """Merge a partition's folders whenever ``fan_in`` of them have been merged equally often.
@@ -238,10 +243,8 @@ class Table:
         kept = sorted(set(self._current.folders) - set(self._folders(scope)))
         return dataclasses.replace(self._current, folders=kept)
 
-    def _as_they_lie(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        """Rows read from the table's own folders are grouped by partition already."""
-        has_adopted = any(map(_is_adopted, self._folders(scope)))
-        return self.layout.group(rows) if has_adopted else self.layout.mark(rows)
+    def _has_adopted(self, scope: Scope) -> bool:
+        return any(map(_is_adopted, self._folders(scope)))
 
     def _live_rows(self, scope: Scope, schema: StructType) -> DataFrame:
         rows = self._scan(scope, schema)
