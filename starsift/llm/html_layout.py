@@ -65,6 +65,7 @@ class Node:
     parent: int
     role: int
     in_article: bool
+    in_furniture: bool
     children: list[str] = field(default_factory=list)  # the labels of the blocks in it, in order
     seen: dict[str, int] = field(default_factory=dict)  # how many child nodes had each label
 
@@ -102,6 +103,7 @@ def parse(page: str, site: str) -> tuple[list[Node], list[Block]]:
             builder.start(tag, attributes)
     builder.text(page[position:])
     builder.end_block()
+    builder.unmark_wrappers()
     return builder.nodes, builder.blocks
 
 
@@ -113,10 +115,10 @@ class _Open(NamedTuple):
 
 class _Builder:
     def __init__(self, site: str):
-        self.nodes, self.blocks = [Node(_hash(site), -1, PLAIN, False)], []
+        self.nodes, self.blocks = [Node(_hash(site), -1, PLAIN, False, False)], []
         self._open, self._open_tags = [_Open("", 0, False)], Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
-        self._unmarked = {-1}
+        self._landmarks: list[tuple[bool, int]] = []
 
     def text(self, text: str) -> None:
         if not self._open[-1].silent:
@@ -152,6 +154,20 @@ class _Builder:
                 self.blocks.append(Block(self._open[-1].node, text, links))
             self._parts, self._link_chars = [], 0
 
+    def unmark_wrappers(self) -> None:
+        """What holds the article is no furniture: a form around the page, or an unclosed menu.
+
+        The article is in the ``main`` element. Without one, it is at the first top heading of an
+        article or form, unless some article or top heading stands outside all furniture.
+        """
+        is_heading, node = min(self._landmarks, default=(False, -1))
+        if is_heading and not all(self.nodes[at].in_furniture for _, at in self._landmarks):
+            return
+        while node >= 0:
+            if self.nodes[node].role == FURNITURE:
+                self.nodes[node].role = PLAIN
+            node = self.nodes[node].parent
+
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self._open[-1].tag in _ALSO_ENDS.get(tag, ("p",)):
@@ -165,20 +181,15 @@ class _Builder:
         lays_out = tag in _LAYOUT_TAGS or (tag in _GRID_TAGS and not parent.in_article)
         if lays_out or label != tag or role != PLAIN:
             parent.seen[label] = ordinal = parent.seen.get(label, 0) + 1
-            in_article = parent.in_article or role == ARTICLE
-            self.nodes.append(Node(_hash(f"{label} {ordinal}", parent.id), node, role, in_article))
+            within = parent.in_article or role == ARTICLE, parent.in_furniture or role == FURNITURE
+            self.nodes.append(Node(_hash(f"{label} {ordinal}", parent.id), node, role, *within))
             node = len(self.nodes) - 1
         self._push(_Open(tag, node, silent))
-        if tag == "main" or (tag == "h1" and (parent.in_article or self._open_tags["form"])):
-            self._unmark_wrappers(node)
 
-    def _unmark_wrappers(self, node: int) -> None:
-        """What holds the article is no furniture: a form around the page, or an unclosed menu."""
-        while node not in self._unmarked:
-            self._unmarked.add(node)
-            if self.nodes[node].role == FURNITURE:
-                self.nodes[node].role = PLAIN
-            node = self.nodes[node].parent
+        is_free = (tag == "h1" or role == ARTICLE) and not self.nodes[node].in_furniture
+        is_wrapped = tag == "h1" and (parent.in_article or self._open_tags["form"])
+        if tag == "main" or is_free or is_wrapped:
+            self._landmarks.append((tag != "main", node))
 
     def _push(self, element: _Open) -> None:
         self._open.append(element)

@@ -73,6 +73,8 @@ def test_markup_decides_where_pages_say_too_little(spark):
         *[("http://copies.test/", "<nav>Menu</nav><div><p>The same.</div>", "The same.")] * 30,
         ("http://links.test/", f"<div>{links}</div><div>A short note.</div>", "A short note."),
         ("http://form.test/", "<form><nav>Menu</nav><h1>Title</h1><p>Body</form>", "Title\nBody"),
+        ("http://teaser.test/", "<aside><article><h1>Teaser</aside><article>Text", "Text"),
+        ("http://unclosed.test/", "<div class=menu><a href=/>Home</a><main>Text", "Text"),
         ("http://none.test/", "<nav>Menu</nav><article></article><footer>Legal</footer>", ""),
         ("http://deep.test/", "<div>" * 3000 + long_text, long_text),
         (None, "plain  text", "plain text"),
