@@ -26,10 +26,8 @@ from starsift.llm.url_filter import host_of
 from starsift.llm.words import hash_each
 from starsift.operators.joins import lookup, salted_lookup
 
-# Each further presentation style of a node moves this much less weight to what is inside it.
+# Presentation counts for one less this number to the power of a node's styles.
 _ATTENUATION = 0.9
-# Every node counts as having differed on this many more pages, so that a few prove little.
-_PRIOR_PAGES = 1
 
 _NODE = pa.struct({"id": pa.int64(), "parent": pa.int32(), "role": pa.int32()})
 _PARSED = (
@@ -77,11 +75,13 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def style_tree(parsed: DataFrame) -> DataFrame:
-    """One row per node of all sites, with entropies to the base of its number of pages.
+    """One row per node of all sites, with two importances from 0 to 1.
 
-    ``presentation`` is the entropy of its ``styles``. ``content`` is one less the mean entropy of
-    its distinct blocks over the pages, times the share of their text outside links. ``chars`` is
-    the mean length of its own text.
+    ``presentation`` is the entropy of its ``styles``, to the base of its number of pages.
+    ``content`` falls with the mean entropy of its distinct blocks over the pages, to one ``n``-th
+    if each is on ``n`` of them, and with their share of link text. That entropy isn't scaled by the
+    number of pages, or a large host would excuse any repetition. ``chars`` is the mean length of
+    the node's own text.
     """
     uses = (
         parsed.select(F.inline(F.arrays_zip(F.col("nodes.id").alias("id"), "styles")))
@@ -107,16 +107,11 @@ def style_tree(parsed: DataFrame) -> DataFrame:
         (1 - F.sum("links") / F.sum(chars)).alias("unlinked"),
         F.sum(chars * n).alias("all_chars"),
     )
-
-    def scaled(entropy: str) -> Column:
-        return F.zeroifnull(F.try_divide(entropy, F.log(pages)))
-
-    sameness = scaled("block_entropy") * pages / (pages + _PRIOR_PAGES)
     return presented.join(filled, "id", "left").select(
         "id",
         "styles",
-        scaled("style_entropy").alias("presentation"),
-        F.zeroifnull((1 - sameness) * F.col("unlinked")).alias("content"),
+        F.zeroifnull(F.try_divide("style_entropy", F.log(pages))).alias("presentation"),
+        F.zeroifnull(F.exp(-F.col("block_entropy")) * F.col("unlinked")).alias("content"),
         F.zeroifnull(F.col("all_chars") / pages).alias("chars"),
     )
 
@@ -185,6 +180,5 @@ def _kept_nodes(tree: list[dict], threshold: float) -> list[bool]:
 
 
 def _blend(node: dict, inside: float) -> float:
-    """A node's importance, from that of its presentation and that of what is inside it."""
-    inner_share = _ATTENUATION ** node["styles"]
-    return (1 - inner_share) * node["presentation"] + inner_share * inside
+    """A node's importance: that of what is inside it, raised by a varied presentation."""
+    return inside + (1 - inside) * (1 - _ATTENUATION ** node["styles"]) * node["presentation"]

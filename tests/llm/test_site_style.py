@@ -50,7 +50,8 @@ def test_entropy_alone_finds_the_article_among_anonymous_boxes(large_cluster):
         # The box that never changes is the longest, and takes its changing counter with it.
         boxes = [article, f"<div>{prose(site, 80)}<div>Visitor {i}</div></div>"]
         body = "".join(boxes if site == "a" else reversed(boxes))
-        return f"https://{site}.test/{i}", f"<div>Welcome</div>{body}", "\n".join(paragraphs)
+        rotating = f"<div>Welcome</div><div>Offer {i % (40 if site == 'a' else 3)}</div>"
+        return f"https://{site}.test/{i}", rotating + body, "\n".join(paragraphs)
 
     cases = [page("a", i) for i in range(300)] + [page("b", i) for i in range(12)]
     assert_extracts(large_cluster, cases + [page("a", 0)] * 150)
