@@ -35,8 +35,7 @@ def detect_languages(warehouse: Warehouse, reviews: DataFrame, holdout_from: dat
 
 def train_language_model(warehouse: Warehouse, reviews: DataFrame) -> None:
     """Learn from all these reviews that state a language, and save the model for ingest runs."""
-    rows = reviews.withColumn("held_out", F.lit(False))
-    _train_and_reload(warehouse, "language", rows, language_tokens(), _stored_language())
+    _train(reviews, language_tokens(), _stored_language()).save(warehouse, "language")
 
 
 def ensure_language_model(warehouse: Warehouse) -> None:
@@ -149,12 +148,14 @@ def _with_held_out(reviews: DataFrame, holdout_from: datetime) -> DataFrame:
     return reviews.withColumn("held_out", F.col("scraped_at") >= holdout_from)
 
 
+def _train(rows: DataFrame, tokens: Column, label: Column) -> TextClassifier:
+    return TextClassifier.train(rows, tokens, label, distinct_labels(rows, label))
+
+
 def _train_and_reload(
     warehouse: Warehouse, name: str, rows: DataFrame, tokens: Column, label: Column
 ) -> TextClassifier:
-    training = rows.filter(~F.col("held_out"))
-    labels = distinct_labels(training, label)
-    TextClassifier.train(training, tokens, label, labels).save(warehouse, name)
+    _train(rows.filter(~F.col("held_out")), tokens, label).save(warehouse, name)
     return TextClassifier.load(warehouse, name)
 
 

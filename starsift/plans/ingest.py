@@ -41,8 +41,12 @@ def ingest_reviews(
     table = warehouse.reviews()
     portions = run.setting("portions", portions)
 
-    due = run.keep("domains", lambda: stale_domains(warehouse.leads().read(), table.read(), as_of))
-    pages = run.keep("pages", lambda: _latest_pages(raw_pages, due))
+    def parsed_pages() -> DataFrame:
+        leads = warehouse.leads().read()
+        due = run.keep("domains", lambda: stale_domains(leads, table.read(), as_of))
+        return run.keep("pages", lambda: _latest_pages(raw_pages, due))
+
+    pages, _ = side_by_side(warehouse.spark, parsed_pages, lambda: ensure_language_model(warehouse))
     staged, _ = side_by_side(
         warehouse.spark,
         lambda: run.keep("staged", lambda: _clean_reviews(warehouse, pages)),
@@ -68,6 +72,5 @@ def _report(warehouse: Warehouse, pages: DataFrame) -> None:
 
 
 def _clean_reviews(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    ensure_language_model(warehouse)
     reviews = with_language(warehouse, valid_reviews(crawls.used_pages(pages)))
     return require_values(reviews, REQUIRED_REVIEW_COLUMNS)
