@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.session import apply_defaults
-from starsift.sources.scratch import materialized
+from starsift.sources import files
+from starsift.sources.scratch import materialized, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,7 +41,9 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely a URL with these parts is one to block."""
-        return _logistic(_margin(_features(host, path, len(self.weights) - 1), self.weights))
+        # The optimiser folds this into one array constant.
+        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "array<double>")
+        return _logistic(_margin(_features(host, path, len(self.weights) - 1), weights))
 
 
 def host_of(url: Column) -> Column:
@@ -72,7 +75,7 @@ def train(
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = penalty / 2 * weights @ weights, penalty * weights
-            for bucket, slope, summed_loss in _loss_sums(stored, weights).collect():
+            for bucket, slope, summed_loss in _loss_sums(stored, weights):
                 gradient[bucket] += slope / count
                 # Every row has the intercept, once.
                 loss += summed_loss / count if bucket == buckets else 0
@@ -139,11 +142,9 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.concat(of_part("host", host), of_part("path", path), intercept)
 
 
-def _margin(features: Column, weights: np.ndarray) -> Column:
-    # The optimiser folds this into one array constant.
-    table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+def _margin(features: Column, weights: Column) -> Column:
     return F.aggregate(
-        features, F.lit(0.0), lambda total, one: total + table[one["bucket"]] * one["value"]
+        features, F.lit(0.0), lambda total, one: total + weights[one["bucket"]] * one["value"]
     )
 
 
@@ -151,14 +152,22 @@ def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _loss_sums(examples: DataFrame, weights: np.ndarray) -> DataFrame:
+def _loss_sums(examples: DataFrame, weights: np.ndarray) -> list[Row]:
     """Per bucket, the slope of the summed log loss and the loss of the rows that have it."""
-    margin, label = F.col("margin"), F.col("label")
+    spark, margin, label = examples.sparkSession, F.col("margin"), F.col("label")
     loss = F.greatest(margin, F.lit(0.0)) - margin * label + F.log1p(F.exp(-F.abs(margin)))
-    scored = examples.withColumn("margin", _margin(F.col("features"), weights))
-    errors = scored.withColumns({"error": _logistic(margin) - label, "loss": loss})
-    entries = errors.select("error", "loss", F.inline("features"))
-    return entries.groupBy("bucket").agg(F.sum(F.col("error") * F.col("value")), F.sum("loss"))
+    # Spark keeps the text of every plan that it has run, so these weights stay out of the plan.
+    with files.temporary_folder(spark, scratch_folder(spark, "weights")) as folder:
+        files.create_text(spark, f"{folder}/pass.json", json.dumps({"weights": weights.tolist()}))
+        stored = spark.read.schema("weights array<double>").json(folder).scalar()
+        entries = (
+            examples.withColumn("weights", stored)
+            .withColumn("margin", _margin(F.col("features"), F.col("weights")))
+            .withColumns({"error": _logistic(margin) - label, "loss": loss})
+            .select("error", "loss", F.inline("features"))
+        )
+        slope = F.sum(F.col("error") * F.col("value"))
+        return entries.groupBy("bucket").agg(slope, F.sum("loss")).collect()
 
 
 def _minimise(objective: Callable, point: np.ndarray, max_passes: int) -> np.ndarray:
