@@ -16,7 +16,7 @@ MAX_BYTES = 2**_RANK_BITS - 2
 def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
     """For each position, the total weight of all positions where its ``length`` bytes start."""
     symbols = np.append(data.astype(np.uint16) + 1, np.uint16(0))
-    suffixes = suffix_array(symbols)
+    suffixes = suffix_array(symbols, length)
     short = common_prefixes(symbols[suffixes - 1], length) < length
     interval = np.cumsum(short)[1:]
     # The first row is the end mark's.
@@ -25,8 +25,12 @@ def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarra
     return totals
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes in order, by prefix doubling. The last symbol must be the only 0."""
+def suffix_array(symbols: np.ndarray, limit: int) -> np.ndarray:
+    """The suffixes in order of their first ``limit`` symbols, by prefix doubling.
+
+    No search for strings up to that length can tell this from the full order. The last symbol must
+    be the only 0.
+    """
     size = len(symbols)
     if size > MAX_BYTES + 1:
         raise ValueError(f"A shard holds at most {MAX_BYTES} bytes")
@@ -37,14 +41,17 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     while len(tied):
         packed = np.sort(keys << _RANK_BITS | tied)
         tied = packed & (2**_RANK_BITS - 1)
-        groups = run_bounds(packed >> _RANK_BITS)
-        sizes = np.diff(groups)
         suffixes[rows] = tied
-        rank[tied] = own_rank = np.repeat(rows[groups[:-1]], sizes)
+        if depth >= limit:
+            break
+        packed >>= _RANK_BITS
+        differs = np.ones(len(tied) + 1, bool)
+        np.not_equal(packed[1:], packed[:-1], out=differs[1:-1])
+        rank[tied] = own_rank = np.maximum.accumulate(rows * differs[:-1])
 
-        still = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        still = np.flatnonzero(~(differs[:-1] & differs[1:]))
         tied, rows = tied[still], rows[still]
-        keys = own_rank[still] << _RANK_BITS | rank[tied + depth]
+        keys = own_rank[still] << _RANK_BITS | rank[depth:][tied]
         depth *= 2
     return suffixes
 

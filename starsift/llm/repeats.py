@@ -7,7 +7,8 @@ equal windows only have to meet in one shard of it:
    their digests travel. An anchor that occurs once in the corpus has no repeated window.
 2. Each distinct segment of the other anchors is fetched once, weighted by its copies.
 3. Segments are dealt into shards by anchor. In each, a Burrows-Wheeler transform gives the
-   intervals of equal windows (see ``bwt``), and those that weigh two or more are repeats.
+   intervals of equal windows (see ``bwt``), and those that weigh two or more are repeats. If all
+   segments of an anchor have copies, every interval would, so they aren't indexed.
 4. The repeats are handed back to every copy of their segment.
 
 An anchor with too many segments for a shard, such as a licence line, isn't indexed whole. Its
@@ -57,7 +58,7 @@ def with_repeated_spans(
     texts = documents.select(
         row_key.alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies")
     )
-    anchor_lengths = sorted({max(1, min_length // 3), max(1, min_length * 4 // 5), min_length})
+    anchor_lengths = sorted({max(1, min_length // 4), max(1, min_length * 4 // 5), min_length})
     found = _find_spans(texts, min_length, anchor_lengths, shard_bytes, keep)
 
     key, spans = unused_name(documents, "key"), unused_name(documents, "spans")
@@ -155,18 +156,34 @@ def _search_shards(
     batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int
 ) -> Iterator[Columns]:
     """Cut segments that come sorted by anchor into shards of whole anchors, and search each."""
+    for rows in _whole_anchors(batches):
+        bounds = run_bounds(rows["anchor"].to_numpy())
+        fewest_copies = np.minimum.reduceat(rows["copies"].to_numpy(), bounds[:-1])
+        all_copied = np.repeat(fewest_copies > 1, np.diff(bounds))
+        yield _whole_segments(rows.filter(all_copied))
+
+        rows = rows.filter(~all_copied)
+        bounds = run_bounds(rows["anchor"].to_numpy())
+        cuts = bounds[run_bounds(raw_bytes(rows["data"])[1][bounds[:-1]] // shard_bytes)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield _search(rows[start:end], window)
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with a batch's last anchor held back since it may go on in the next."""
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
-        first_rows = run_bounds(rows["anchor"].to_numpy())[:-1]
-        shard_of = raw_bytes(rows["data"])[1][first_rows] // shard_bytes
-        cuts = first_rows[run_bounds(shard_of)[:-1]]
-        for start, end in zip(cuts, cuts[1:]):
-            yield _search(rows[start:end], window)
-        # The last anchor may go on in the next batch.
-        waiting = [rows[cuts[-1] :]]
-    for rows in waiting:
-        yield _search(rows, window)
+        last = run_bounds(rows["anchor"].to_numpy())[-2]
+        yield rows[:last]
+        waiting = [rows[last:]]
+    yield from waiting
+
+
+def _whole_segments(rows: pa.RecordBatch) -> Columns:
+    lengths = np.diff(raw_bytes(rows["data"])[1])
+    spans = span_lists(np.zeros_like(lengths), lengths, np.arange(len(rows)), len(rows))
+    return {"digest": rows["digest"], "spans": spans}
 
 
 def _search(shard: pa.RecordBatch, window: int) -> Columns:

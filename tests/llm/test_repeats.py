@@ -21,10 +21,10 @@ repetitive_bytes = st.lists(st.sampled_from(b"ab\x00\xff"), min_size=1, max_size
 def test_common_prefixes_are_exact_up_to_the_limit(unit, limit, times):
     data = unit * times
     symbols = np.array([*(byte + 1 for byte in data), 0], np.uint16)
-    order = bwt.suffix_array(symbols)
-    suffixes = [data[start:] for start in order]
-    assert suffixes == sorted(suffixes)
-    shared = [min(limit, len(os.path.commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])]
+    order = bwt.suffix_array(symbols, limit)
+    suffixes = [data[start : start + limit] for start in order]
+    assert suffixes == sorted(data[start : start + limit] for start in range(len(symbols)))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
     assert bwt.common_prefixes(symbols[order - 1], limit).tolist() == [0, *shared]
 
 
