@@ -15,6 +15,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -23,7 +24,6 @@ from starsift.llm.arrays import binary_array, raw_bytes, row_sums, translate
 ID_BYTES = 4
 
 _MEMO_BYTES = 48 * 2**20
-_BYTES_PER_MEMO_ENTRY = 120
 # The first bytes of the white space characters beyond ASCII.
 _MAYBE_SPACE = b"\xc2\xe1\xe2\xe3"
 # The Latin letters end here. None of them combines with another under normalisation.
@@ -68,8 +68,8 @@ class Encoder:
             raise ValueError(f"{path} is not a plain byte-level BPE")
 
         self._whole = {word: struct.pack("<I", n) for word, n in whole_tokens(library).items()}
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        # As Arrow arrays, the memo holds three times the chunks of a dictionary of its size.
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         self._learn_spelling()
         found = np.frombuffer(self.encode(pa.array([_PROBE]))[0], "<u4").tolist()
         if found != library.encode(_PROBE, add_special_tokens=False).ids:
@@ -78,26 +78,38 @@ class Encoder:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         ids, chunks, bounds = self._chunk_ids(texts)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return row_sums(sizes[chunks.to_numpy()], bounds) // ID_BYTES
+        return row_sums(pc.binary_length(ids).take(chunks).to_numpy(), bounds) // ID_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian unsigned 32-bit numbers, and their bounds."""
         ids, chunks, bounds = self._chunk_ids(texts)
-        data, chunk_bounds = raw_bytes(pa.array(ids, pa.large_binary()).take(chunks))
+        data, chunk_bounds = raw_bytes(ids.take(chunks))
         return data.view("<u4"), chunk_bounds[bounds] // ID_BYTES
 
-    def _chunk_ids(self, texts: pa.Array) -> tuple[list[bytes], pa.Array, np.ndarray]:
+    def _chunk_ids(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """The ids of each distinct chunk, which of them each chunk is, and the texts' bounds."""
         data, bounds = raw_bytes(texts)
         cuts = self._safe_cuts(data, bounds)
         coded = binary_array(data, cuts).dictionary_encode()
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        recall, model = self._memo.get, self._library.model
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = [recall(chunk) or self._work_out(chunk, model) for chunk in distinct]
-        return ids, coded.indices, np.searchsorted(cuts, bounds)
+        return self._recall(coded.dictionary), coded.indices, np.searchsorted(cuts, bounds)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct chunks. Those that the memo lacks are worked out and added."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            # Frequent chunks are met early, so the older half is the one to keep.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        wanted = pc.index_in(self._known, distinct)
+        place = np.full(len(distinct), -1)
+        place[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(self._known) + np.arange(len(missing))
+        new, model = distinct.take(missing), self._library.model
+        ids = [self._work_out(chunk.decode(), model) for chunk in new.to_numpy(False)]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(ids, pa.large_binary())])
+        return self._known_ids.take(place)
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         def among(members) -> np.ndarray:
@@ -118,17 +130,12 @@ class Encoder:
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 
-    def _work_out(self, chunk: bytes, model: BPE) -> bytes:
-        text = chunk.decode()
-        if self._is_plain_word(text):
-            ids = self._ids_of(text.translate(self._spelling), model)
-        elif any(special in text for special in self._specials):
-            ids = _packed(self._library.encode(text, add_special_tokens=False).ids)
-        else:
-            ids = b"".join(self._ids_of(pre_token, model) for pre_token in self._pre_tokens(text))
-        self._memo[chunk] = ids
-        self._memo_bytes += len(chunk) + len(ids) + _BYTES_PER_MEMO_ENTRY
-        return ids
+    def _work_out(self, chunk: str, model: BPE) -> bytes:
+        if self._is_plain_word(chunk):
+            return self._ids_of(chunk.translate(self._spelling), model)
+        if any(special in chunk for special in self._specials):
+            return _packed(self._library.encode(chunk, add_special_tokens=False).ids)
+        return b"".join(self._ids_of(pre_token, model) for pre_token in self._pre_tokens(chunk))
 
     def _ids_of(self, pre_token: str, model: BPE) -> bytes:
         return self._whole.get(pre_token) or _packed([t.id for t in model.tokenize(pre_token)])

@@ -55,6 +55,12 @@ def test_characters_of_all_scripts_beside_white_space(name):
     assert_same_ids(name, [f"a{c}b {c}a\n\n{c}  {c} {c}'s" for c in map(chr, codes)])
 
 
+def test_a_full_memo_changes_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 1000)
+    for seed in 1, 2, 1, 3, 2:
+        assert_same_ids(queries.COUNTING_TOKENIZER, [prose(seed, 200)])
+
+
 def test_a_vocabulary_entry_that_the_merges_never_reach_is_not_whole(tmp_path):
     entries = [*pre_tokenizers.ByteLevel.alphabet(), "bc", "ab", "abc"]
     vocabulary = {entry: number for number, entry in enumerate(entries)}
