@@ -39,27 +39,35 @@ def ranked_sets(documents: DataFrame, n: int, percent: int, block_bytes: int) ->
 
     ``shared`` holds the sorted ranks of the shingles that another row may have too. It is null
     if they are under ``percent`` of the set, which then can't be that similar to any other.
+    Copies of a text are spread over the blocks by their ids.
     """
     spark = documents.sparkSession
     prepare(spark)
     # A row costs memory even if its text is empty.
     total = documents.agg(F.sum(F.length(text_bytes()) + 64)).first()[0] or 0
-    count = max(shuffle_partitions(spark), -(-total // block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    blocks = documents.select(block.alias("block"), "doc_id", text_bytes().alias("data"))
+    width = shuffle_partitions(spark)
+    count = max(width, -(-total // block_bytes))
 
+    def in_turn(rows: DataFrame, number: str) -> DataFrame:
+        """Hashing so few numbers to the partitions would give some three times their share."""
+        return rows.repartitionById(width, number)
+
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block")
+    blocks = in_turn(documents.select(block, "doc_id", text_bytes().alias("data")), "block")
     sent = map_groups(
         blocks,
         ["block"],
         partial(_count_block, n=n, range_count=count),
-        "sender long, range long, counters binary, counts binary",
+        "sender int, range int, counters binary, counts binary",
+    )
+    answers = map_groups(
+        in_turn(sent, "range"), ["range"], _total_range, "sender int, range int, bands binary"
     )
-    answers = map_groups(sent, ["range"], _total_range, "sender long, range long, bands binary")
 
     id_type = blocks.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, size long, digest binary, shared array<long>"
     as_table = table_maker(spark, schema)
-    both = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
+    both = blocks.groupBy("block").cogroup(in_turn(answers, "sender").groupBy("sender"))
     return both.applyInArrow(
         lambda rows, totals: as_table(_rank_block(rows, totals, n, count, percent)), schema
     )
