@@ -50,19 +50,23 @@ def _as_stars(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     latest = LatestPass()
     edges = latest.store(edges.filter(F.col("high") != F.col("low")).distinct())
-    while True:
+    while not _are_stars(edges):
         edges = latest.store(_small_star(_large_star(edges)))
-        if edges.filter("moved").isEmpty():
-            return edges
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node with an edge down has any other edge. That is cheaper than a pass."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    per_node = ends.groupBy("node").agg(F.max("is_high").alias("down"), F.count("*").alias("edges"))
+    return per_node.filter("down = 1 AND edges > 1").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that end's smallest neighbour."""
     onward = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
     return lookup(edges, onward, ["low"], "left").select(
-        "high",
-        F.coalesce("lowest", "low").alias("low"),
-        F.col("lowest").isNotNull().alias("moved"),
+        "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
@@ -73,6 +77,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     rewired = lookup(edges, lowest, ["high"]).select(
         F.when(is_extra, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
-        (F.col("moved") | is_extra).alias("moved"),
     )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return rewired.distinct()
