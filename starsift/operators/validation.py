@@ -28,42 +28,36 @@ def average_rating() -> Column:
 
 def domain_summary(reviews: DataFrame) -> DataFrame:
     """Counts, average rating, text coverage and replies of each rated merchant, largest first."""
-    totals = (
-        reviews.filter(has_domain())
-        .groupBy("domain")
-        .agg(
-            *rating_totals(),
-            F.count_if(_claims_text()).alias("reviews_with_text"),
-            F.count_if("company_replied").alias("company_replies"),
-        )
-    )
-    summary = totals.filter(F.col("reviews_with_rating") > 0).select(
-        "domain",
-        "total_reviews",
-        "reviews_with_rating",
-        _missing_ratings(),
-        average_rating(),
-        "reviews_with_text",
-        (F.col("total_reviews") - F.col("reviews_with_text")).alias("reviews_without_text"),
-        "company_replies",
-    )
-    return summary.orderBy(F.desc("total_reviews"), "domain")
+    return _domain_summary(_one_by_one(reviews))
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Each merchant's valid ratings, split by stars."""
-    counts = reviews.filter(has_domain() & has_valid_rating()).groupBy("domain", "star_rating")
-    share = percentage(F.col("count"), F.sum("count").over(Window.partitionBy("domain")))
-    shares = counts.count().withColumn("percentage_per_domain", share)
-    return shares.orderBy("domain", F.desc("star_rating"))
+    return _rating_distribution(reviews.withColumn("reviews", F.lit(1)))
 
 
 def language_distribution(reviews: DataFrame) -> DataFrame:
     """The share of each language among reviews with text, largest first."""
-    language = F.coalesce("language", F.lit("unknown")).alias("language")
-    counts = reviews.filter(_claims_text()).groupBy(language).count()
-    share = percentage(F.col("count"), counts.agg(F.sum("count")).scalar())
-    return counts.withColumn("percentage_of_total", share).orderBy(F.desc("count"), "language")
+    return _language_distribution(_one_by_one(reviews))
+
+
+def tally(reviews: DataFrame, as_of: datetime) -> DataFrame:
+    """The number of ``reviews`` that are alike in all that the four reports look at."""
+    month = F.when(in_trend_period(as_of), period_start("date_published", "month"))
+    alike = "domain", "star_rating", "company_replied", "text_language", month.alias("month_start")
+    return _one_by_one(reviews).groupBy(*alike).agg(F.count("*").alias("reviews"))
+
+
+def reports_of(counts: DataFrame) -> dict[str, DataFrame]:
+    """All four reports by name, from a ``tally``. If that is stored, none reads the reviews."""
+    months = counts.filter(F.isnotnull("month_start")).groupBy("domain", "month_start")
+    totals = months.agg(*_tallied_totals()).withColumn("month_start", utc_midnight("month_start"))
+    return {
+        "domain_summary": _domain_summary(counts),
+        "rating_distribution": _rating_distribution(counts),
+        "language_distribution": _language_distribution(counts),
+        "monthly_trend": _newest_first(totals),
+    }
 
 
 def monthly_totals(reviews: DataFrame, as_of: datetime) -> DataFrame:
@@ -98,11 +92,67 @@ def trend_of(totals: DataFrame, *carried: str) -> DataFrame:
 
 def monthly_trend(reviews: DataFrame, as_of: datetime) -> DataFrame:
     """Review volume and average rating per merchant and month, newest month first."""
-    return trend_of(monthly_totals(reviews, as_of).orderBy("domain", F.desc("month_start")))
+    return _newest_first(monthly_totals(reviews, as_of))
+
+
+def _newest_first(totals: DataFrame) -> DataFrame:
+    return trend_of(totals.orderBy("domain", F.desc("month_start")))
+
+
+def _one_by_one(reviews: DataFrame) -> DataFrame:
+    """Each review as a tally of its own. ``text_language`` is null only without a text."""
+    claims_text = F.col("has_text") & F.col("text").isNotNull()
+    language = F.when(claims_text, F.coalesce("language", F.lit("unknown")))
+    return reviews.withColumns({"text_language": language, "reviews": F.lit(1)})
+
+
+def _tallied_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("reviews")).otherwise(0))
+
+
+def _tallied_totals() -> list[Column]:
+    """``rating_totals`` over a tally."""
+    stars = F.sum(F.col("star_rating").cast("decimal(20,0)") * F.col("reviews"))
+    totals = [F.sum("reviews"), _tallied_if(F.isnotnull("star_rating")), stars]
+    return [total.alias(name) for total, name in zip(totals, RATING_TOTALS)]
+
+
+def _domain_summary(counts: DataFrame) -> DataFrame:
+    totals = (
+        counts.filter(has_domain())
+        .groupBy("domain")
+        .agg(
+            *_tallied_totals(),
+            _tallied_if(F.isnotnull("text_language")).alias("reviews_with_text"),
+            _tallied_if(F.col("company_replied")).alias("company_replies"),
+        )
+    )
+    summary = totals.filter(F.col("reviews_with_rating") > 0).select(
+        "domain",
+        "total_reviews",
+        "reviews_with_rating",
+        _missing_ratings(),
+        average_rating(),
+        "reviews_with_text",
+        (F.col("total_reviews") - F.col("reviews_with_text")).alias("reviews_without_text"),
+        "company_replies",
+    )
+    return summary.orderBy(F.desc("total_reviews"), "domain")
+
+
+def _rating_distribution(counts: DataFrame) -> DataFrame:
+    rated = counts.filter(has_domain() & has_valid_rating()).groupBy("domain", "star_rating")
+    share = percentage(F.col("count"), F.sum("count").over(Window.partitionBy("domain")))
+    shares = rated.agg(F.sum("reviews").alias("count")).withColumn("percentage_per_domain", share)
+    return shares.orderBy("domain", F.desc("star_rating"))
 
 
-def _claims_text() -> Column:
-    return F.col("has_text") & F.col("text").isNotNull()
+def _language_distribution(counts: DataFrame) -> DataFrame:
+    language = F.col("text_language")
+    written = counts.filter(language.isNotNull()).groupBy(language.alias("language"))
+    totals = written.agg(F.sum("reviews").alias("count"))
+    share = percentage(F.col("count"), totals.agg(F.sum("count")).scalar())
+    return totals.withColumn("percentage_of_total", share).orderBy(F.desc("count"), "language")
 
 
 def _missing_ratings() -> Column:

@@ -11,6 +11,7 @@ from starsift.operators import quality, validation
 from starsift.operators.label_checks import broken_label_rules, mend_labels
 from starsift.schemas import STRING
 from starsift.session import side_by_side
+from starsift.sources.scratch import materialized
 from starsift.sources.warehouse import Warehouse
 
 
@@ -35,16 +36,13 @@ def audit_and_repair(warehouse: Warehouse, as_of: datetime, run_id: str) -> None
     table.update(quality.repair, faulty)
 
     repaired = table.read()
-    reports = warehouse.publish(
-        {
-            "audit_after": quality.remaining_problems(repaired, as_of),
-            "domain_summary": validation.domain_summary(repaired),
-            "rating_distribution": validation.rating_distribution(repaired),
-            "language_distribution": validation.language_distribution(repaired),
-            "monthly_trend": validation.monthly_trend(repaired, as_of),
-        }
+    second_audit = quality.remaining_problems(repaired, as_of)
+    published, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.report("audit_after").overwrite(second_audit),
+        lambda: _publish_validation(warehouse, repaired, as_of),
     )
-    audit = reports["audit_after"].read().first()
+    audit = published.read().first()
     if remaining := {name: audit[name] for name in quality.REPAIRED_MEASURES if audit[name]}:
         raise RepairError(f"Problems remain after the repairs: {remaining}")
 
@@ -60,3 +58,9 @@ def repair_labels(warehouse: Warehouse) -> DataFrame:
     if broken := broken_label_rules(table.read().filter("sentiment IS NOT NULL")).first():
         raise RepairError(f"Labels still break a rule after the repair: {broken.rule}")
     return table.read_with_note(StructField("action", STRING), "kept")
+
+
+def _publish_validation(warehouse: Warehouse, reviews: DataFrame, as_of: datetime) -> None:
+    """The four reports, from one pass over the reviews."""
+    with materialized(warehouse.spark, validation.tally(reviews, as_of)) as counts:
+        warehouse.publish(validation.reports_of(counts))
