@@ -7,8 +7,12 @@ error. Only pairs whose confidence bound reaches the threshold are computed exac
 
 A label isn't compared all against all. It is split into cells around random directions, more of
 them the more vectors it has. A vector lives in its nearest cell and visits those that are nearly
-as near. Cells are worked off in tiles of bounded size, however full they are, and a tile returns
-counts and a spanning forest rather than its pairs.
+as near. Cells are worked off in tiles of bounded size, however full they are.
+
+Only codes make those visits: one bit per component for a resident, four for the side that asks. A
+tile answers with a shortlist of its rows that are in a pair that it can't rule out, and whole
+vectors are fetched for these alone. Pairs never leave a task: the exact pass returns counts and a
+spanning forest.
 """
 
 import functools
@@ -24,12 +28,20 @@ from pyspark.sql import functions as F
 from starsift.llm import arrays
 from starsift.llm.classes import with_component_id
 from starsift.llm.columns import fingerprint
-from starsift.llm.tasks import Columns, keep, map_groups, map_partitions, workspace
+from starsift.llm.tasks import Columns, Store, keep, map_groups, map_partitions, workspace
 from starsift.operators.components import local_roots
 from starsift.operators.joins import lookup
 
 # No working array of a task has more numbers than this. That also bounds the cells of a label.
 _MAX_NUMBERS = 2**22
+# A query's components are rounded to the levels from 0 to 15, and this is their middle.
+_MIDDLE_LEVEL = 7.5
+
+_TILE = ["group", "cell", "tile"]
+_CODED = (
+    "node long, `group` long, dimension int, code binary, factor float, levels binary, step float, "
+    "home int, cells array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -81,11 +93,12 @@ def near_duplicates(vectors: DataFrame, search: Search = Search()) -> DataFrame:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        tiles = _deal_into_tiles(store(_encode(nodes, search)), search.tile_rows)
+        tiles = _deal_into_tiles(store(_encode(nodes, search, store)), search.tile_rows, store)
+        screen = functools.partial(_shortlist, search=search)
+        shortlists = store(map_groups(tiles, _TILE, screen, f"{_CODED}, cell int, tile long"))
+        fetched = lookup(shortlists, nodes.select("node", "copies", "embedding"), ["node"])
         compare = functools.partial(_compare_tile, search=search)
-        found = store(
-            map_groups(tiles, ["group", "cell", "tile"], compare, "node long, root long, n long")
-        )
+        found = store(map_groups(fetched, _TILE, compare, "node long, root long, n long"))
 
         classes = with_component_id(nodes.drop("embedding"), found.select("node", "root"), store)
         degrees = found.groupBy("node").agg(F.sum("n").alias("n"))
@@ -109,6 +122,21 @@ def binary_codes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(rotated > 0, axis=1), factors
 
 
+def query_levels(rotated: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rotated unit vectors in four bits per component, and the step between each one's levels."""
+    count, dimension = rotated.shape
+    steps = np.abs(rotated).max(axis=1) / _MIDDLE_LEVEL
+    levels = np.zeros((count, dimension + dimension % 2), np.uint8)
+    levels[:, :dimension] = rotated / steps[:, None] + _MIDDLE_LEVEL + _dither(dimension, seed)
+    return levels[:, 0::2] << 4 | levels[:, 1::2], steps
+
+
+def from_levels(packed: np.ndarray, steps: np.ndarray, dimension: int, seed: int) -> np.ndarray:
+    """The reverse of ``query_levels``. Each component is off by up to half a step, without bias."""
+    levels = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(packed), -1)[:, :dimension]
+    return (levels + 0.5 - _MIDDLE_LEVEL - _dither(dimension, seed)) * steps[:, None]
+
+
 def estimated_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
     """The estimate for each coded vector (rows) with each rotated unit vector (columns)."""
     dimension = rotated.shape[1]
@@ -130,6 +158,11 @@ def _cell_directions(count: int, dimension: int, seed: int) -> np.ndarray:
     return (drawn / np.linalg.norm(drawn, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _dither(dimension: int, seed: int) -> np.ndarray:
+    """Added before rounding and taken off after it, this makes the error uniform for any value."""
+    return np.random.default_rng([seed, 2]).random(dimension)
+
+
 def _as_matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length, and their norms. Scaling by powers of two prevents overflow."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -137,11 +170,12 @@ def _as_matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _encode(nodes: DataFrame, search: Search) -> DataFrame:
-    """Add each vector's code and factor, the cell that it lives in, and all that it is seen in."""
+def _encode(nodes: DataFrame, search: Search, store: Store) -> DataFrame:
+    """Each vector's two codes, the cell that it lives in, and all that it is seen in."""
     cells = F.pow(2, F.ceil(F.log2(F.ceil(F.count("*") / search.cell_rows)))).cast("long")
-    sizes = nodes.groupBy("group").agg(cells.alias("cell_count"))
-    sized = lookup(nodes.select("node", "group", "copies", "embedding"), sizes, ["group"])
+    # Once the sizes are stored, Spark knows whether it may broadcast them and spare the vectors.
+    sizes = store(nodes.groupBy("group").agg(cells.alias("cell_count")))
+    sized = lookup(nodes.select("node", "group", "embedding"), sizes, ["group"])
 
     def encode(batches):
         for batch in batches:
@@ -153,12 +187,7 @@ def _encode(nodes: DataFrame, search: Search) -> DataFrame:
                 for start in range(0, len(alike), step):
                     yield _encode_alike(alike[start : start + step], count, search)
 
-    vector_type = nodes.schema["embedding"].dataType.simpleString()
-    schema = (
-        f"node long, `group` long, copies long, embedding {vector_type}, "
-        "code binary, factor float, home int, cells array<int>"
-    )
-    return map_partitions(sized, encode, schema)
+    return map_partitions(sized, encode, _CODED)
 
 
 def _encode_alike(rows: pa.RecordBatch, cell_count: int, search: Search) -> Columns:
@@ -166,6 +195,7 @@ def _encode_alike(rows: pa.RecordBatch, cell_count: int, search: Search) -> Colu
     dimension = matrix.shape[1]
     rotated = matrix / norms[:, None] @ rotation(dimension, search.seed)
     codes, factors = binary_codes(rotated)
+    levels, steps = query_levels(rotated, search.seed)
 
     # If two linked vectors live in different cells, what each lacks to the other's cell adds up to
     # their difference along the line between the cells. One of the two lacks at most half of it.
@@ -173,16 +203,31 @@ def _encode_alike(rows: pa.RecordBatch, cell_count: int, search: Search) -> Colu
     nearness = rotated.astype(np.float32) @ _cell_directions(cell_count, dimension, search.seed).T
     seen = nearness >= nearness.max(axis=1, keepdims=True) - search.confidence * deviation / 2
     return {
-        **dict(zip(rows.column_names, rows.columns)),
-        "code": arrays.binary_array(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1]),
+        "node": rows["node"],
+        "group": rows["group"],
+        "dimension": np.full(len(rows), dimension),
+        "code": _as_binary(codes),
         "factor": factors.astype(np.float32),
+        "levels": _as_binary(levels),
+        "step": steps.astype(np.float32),
         "home": nearness.argmax(axis=1),
         "cells": arrays.list_array(np.nonzero(seen)[1], arrays.bounds_of(seen.sum(axis=1))),
     }
 
 
-def _deal_into_tiles(coded: DataFrame, tile_rows: int) -> DataFrame:
-    """A cell is a grid of tiles: its residents down the side, all who are seen in it across."""
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    return arrays.binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _from_binary(values: pa.ChunkedArray) -> np.ndarray:
+    return arrays.raw_bytes(values.combine_chunks())[0].reshape(len(values), -1)
+
+
+def _deal_into_tiles(coded: DataFrame, tile_rows: int, store: Store) -> DataFrame:
+    """A cell is a grid of tiles: its residents down the side, all who are seen in it across.
+
+    In a tile, only the former have ``code`` and ``cells``, and only the latter have ``levels``.
+    """
     seen = coded.withColumn("cell", F.explode("cells"))
     resident = F.col("home") == F.col("cell")
     grids = seen.groupBy("group", "cell").agg(
@@ -195,17 +240,27 @@ def _deal_into_tiles(coded: DataFrame, tile_rows: int) -> DataFrame:
     whole_row = F.sequence(row * across, (row + 1) * across - 1)
     tiles = F.when(resident, F.array_union(whole_column, whole_row)).otherwise(whole_column)
 
-    dealt = lookup(seen, grids.filter("down > 0"), ["group", "cell"])
-    roles = {
-        "as_code": resident & (F.floor(F.col("tile") / across) == row),
-        "as_query": F.col("tile") % across == column,
-    }
-    return dealt.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("down", "across")
+    as_code = resident & (F.floor(F.col("tile") / across) == row)
+    as_query = F.col("tile") % across == column
+    needed = {name: F.when(as_code, F.col(name)) for name in ("code", "factor", "cells")}
+    needed |= {name: F.when(as_query, F.col(name)) for name in ("levels", "step")}
+
+    light = seen.withColumn("cells", F.when(resident, F.col("cells")))
+    dealt = lookup(light, store(grids.filter("down > 0")), ["group", "cell"])
+    return dealt.withColumn("tile", F.explode(tiles)).withColumns(needed).drop("down", "across")
+
+
+def _shortlist(tile: pa.Table, search: Search) -> Columns:
+    """The rows of a tile that are in a pair that must be computed exactly."""
+    wanted = np.zeros(len(tile), bool)
+    for side in _own_pairs(tile, *_screen(tile, search)):
+        wanted[side] = True
+    return dict(zip(tile.column_names, tile.filter(wanted).columns))
 
 
 def _compare_tile(tile: pa.Table, search: Search) -> Columns:
     matrix, norms = _as_matrix(tile["embedding"].combine_chunks())
-    ours, theirs = _own_pairs(tile, *_screen(tile, matrix / norms[:, None], search))
+    ours, theirs = _own_pairs(tile, *_screen(tile, search))
     linked = np.empty(len(ours), bool)
     step = _MAX_NUMBERS // 64 // matrix.shape[1] + 1
     for start in range(0, len(ours), step):
@@ -220,20 +275,32 @@ def _compare_tile(tile: pa.Table, search: Search) -> Columns:
     return {"node": nodes[links > 0], "root": roots[links > 0], "n": links[links > 0]}
 
 
-def _screen(tile: pa.Table, units: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+def _screen(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows, the resident first, whose estimate is too high to rule a link out."""
-    dimension = units.shape[1]
-    coded, queries = (np.flatnonzero(tile[role].to_numpy()) for role in ("as_code", "as_query"))
-    codes = arrays.raw_bytes(tile["code"].combine_chunks())[0].reshape(len(tile), -1)[coded]
-    factors = tile["factor"].to_numpy()[coded]
-    estimates = estimated_cosines(codes, factors, units[queries] @ rotation(dimension, search.seed))
-
-    # The error comes from the parts of the code and of the query at right angles to the vector.
-    largest = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - search.threshold**2)) / factors
-    margin = largest * min(1, search.confidence / math.sqrt(max(dimension - 1, 1)))
+    coded, queries = (np.flatnonzero(tile[name].is_valid()) for name in ("code", "levels"))
+    if not len(coded) or not len(queries):
+        return coded[:0], queries[:0]
+    dimension = tile["dimension"][0].as_py()
+    factors, steps = tile["factor"].take(coded).to_numpy(), tile["step"].take(queries).to_numpy()
+    asked = from_levels(_from_binary(tile["levels"].take(queries)), steps, dimension, search.seed)
+    estimates = estimated_cosines(_from_binary(tile["code"].take(coded)), factors, asked)
+
+    # The coarsest query's margin rules out nearly all pairs; the rest are held to their own.
+    widest = _margin(factors, steps.max(), dimension, search)
+    rows, columns = np.nonzero(estimates >= (search.threshold - widest)[:, None])
+    margins = _margin(factors[rows], steps[columns], dimension, search)
+    possible = estimates[rows, columns] >= search.threshold - margins
+    return coded[rows[possible]], queries[columns[possible]]
+
+
+def _margin(factors: np.ndarray, steps: np.ndarray, dimension: int, search: Search) -> np.ndarray:
+    """How far the estimate of a pair at the threshold may fall short of it."""
+    # One error comes from the parts of the code and of the query at right angles to the vector.
+    largest = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - search.threshold**2))
+    of_code = largest * search.confidence / math.sqrt(max(dimension - 1, 1))
+    of_levels = steps * search.confidence / math.sqrt(12)
     rounding = 1e-3
-    rows, columns = np.nonzero(estimates >= (search.threshold - margin - rounding)[:, None])
-    return coded[rows], queries[columns]
+    return np.minimum(np.hypot(of_code, of_levels), largest + of_levels) / factors + rounding
 
 
 def _own_pairs(tile: pa.Table, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:

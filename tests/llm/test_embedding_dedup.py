@@ -34,10 +34,37 @@ def test_estimates_are_unbiased_over_rotations():
     for seed in range(600):
         turn = embedding_dedup.rotation(48, seed)
         code = embedding_dedup.binary_codes(vector @ turn)
-        estimates.append(embedding_dedup.estimated_cosines(*code, query @ turn).item())
+        levels = embedding_dedup.query_levels(query @ turn, seed)
+        asked = embedding_dedup.from_levels(*levels, 48, seed)
+        estimates.append(embedding_dedup.estimated_cosines(*code, asked).item())
     assert np.mean(estimates) == pytest.approx(0.6, abs=0.01)
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 7, 64])
+def test_levels_take_half_a_byte_and_are_off_by_half_a_step_at_most(dimension):
+    vectors = unit(np.random.default_rng(3).normal(size=(200, dimension)))
+    levels, steps = embedding_dedup.query_levels(vectors, 0)
+    errors = embedding_dedup.from_levels(levels, steps, dimension, 0) - vectors
+    assert levels.nbytes == 200 * -(-dimension // 2)
+    assert (np.abs(errors) <= steps[:, None] * 0.500001).all()
+
+
+def test_whole_vectors_go_only_where_the_codes_leave_a_doubt(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    spread = unit(draw.normal(size=(2000, 64)))
+    vectors = np.vstack([spread, at_cosine(spread[:20], 0.95, draw)]).tolist()
+    sent, map_groups = {}, embedding_dedup.map_groups
+
+    def counting(rows, *arguments):
+        sent["vectors" if "embedding" in rows.columns else "codes"] = rows.count()
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    rows = embeddings(spark, [(i, vector, 0) for i, vector in enumerate(vectors)])
+    assert near_duplicates(rows, Search(cell_rows=64)).filter("NOT kept").count() == 20
+    assert 40 <= sent["vectors"] < 60 and sent["codes"] > len(vectors)
+
+
 def test_crowded_cells_are_tiled_without_losing_or_doubling_a_link(large_cluster):
     draw = np.random.default_rng(1)
     spread = unit(draw.normal(size=(300, 32)))
