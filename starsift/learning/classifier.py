@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.session import shuffle_partitions
 from starsift.sources import files
 from starsift.sources.warehouse import Warehouse
 
@@ -49,22 +50,17 @@ class TextClassifier:
             return cls((), None)
         index = F.array_position(F.lit(list(labels)), label) - 1
         examples = rows.filter(label.isin(*labels)).select(
-            index.cast("double").alias("label"), tokens.alias("_tokens")
+            index.cast("int").alias("label"), tokens.alias("_tokens")
         )
         estimator = NaiveBayes(
             featuresCol="_features",
+            weightCol="_examples",
             probabilityCol="_probability",
             rawPredictionCol="",
             predictionCol="",
             smoothing=_SMOOTHING,
         )
-        # Every task sends one dense vector per label to the last merge, so tasks are limited. The
-        # shuffle keeps that limit away from the scan and the tokenising.
-        tasks = shuffle_partitions(rows.sparkSession)
-        model = estimator.fit(_hashed(examples, dimensions).drop("_tokens").repartition(tasks))
-        if model.numClasses != len(labels):
-            raise ValueError("Every label needs at least one example")
-        return cls(labels, model)
+        return cls(labels, estimator.fit(_mean_examples(examples, len(labels), dimensions)))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> TextClassifier | None:
@@ -109,6 +105,30 @@ def distinct_labels(rows: DataFrame, label: Column) -> list[str]:
     return labels
 
 
+def _mean_examples(examples: DataFrame, label_count: int, dimensions: int) -> DataFrame:
+    """Each label's mean features and number of examples, which is all that naive Bayes needs.
+
+    Given the examples themselves, the estimator would have every task send a dense vector per
+    label to one last merge. These counts are merged across the cluster instead, and no more of
+    them are collected than the model has numbers.
+    """
+    # Every example also has one feature past the last, so the same pass counts the examples.
+    present = F.array_append(F.unwrap_udt("_features")["indices"], dimensions)
+    entries = _hashed(examples, dimensions).select("label", F.explode(present).alias("feature"))
+    label, feature, count = entries.groupBy("label", "feature").count().toArrow().columns
+    counts = np.zeros((label_count, dimensions + 1))
+    counts[label.to_numpy(), feature.to_numpy()] = count.to_numpy()
+    if not counts[:, -1].all():
+        raise ValueError("Every label needs at least one example")
+    means = {
+        "label": np.arange(label_count, dtype=float),
+        "_features": list(counts[:, :-1] / counts[:, -1:]),
+        "_examples": counts[:, -1],
+    }
+    rows = examples.sparkSession.createDataFrame(pa.table(means)).coalesce(1)
+    return rows.withColumn("_features", array_to_vector(F.col("_features")))
+
+
 def _hashed(rows: DataFrame, dimensions: int) -> DataFrame:
     hashing = HashingTF(
         inputCol="_tokens", outputCol="_features", numFeatures=dimensions, binary=True
