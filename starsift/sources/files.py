@@ -28,12 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same to every process."""
     file_system, location = _locate(spark, path)
