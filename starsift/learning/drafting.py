@@ -7,6 +7,10 @@ for another. A longer wording that contains a stock sentence counts as an exampl
 
 There may be any number of stock sentences, so the model is a table: for each word or pair of words,
 the sentences that it speaks for. Reviews choose theirs by a join on their tokens.
+
+Spark takes a table to be as large as its compressed files, even after its rows were exploded, and
+would broadcast gigabytes on that estimate. So joins of tables that grow with the reviews ask for a
+merge, and exploded rows carry the number of a wording or sentence instead of its text.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from starsift.functions.text import fold_sentence, has_content, strip
 from starsift.learning.classifier import TextClassifier, distinct_labels
 from starsift.learning.features import rated_content_tokens, words, words_and_pairs
 from starsift.operators.joins import lookup, salted_lookup
+from starsift.operators.ranking import number_rows
 from starsift.schemas import REVIEW_KEY, SENTIMENTS
 from starsift.session import side_by_side
 from starsift.sources.scratch import materialize
@@ -34,6 +39,8 @@ _PIECE_LENGTH = 6
 _TELLING_SHARE = 0.05
 # A token counts as having been seen this many more times with the usual mix of sentences.
 _PRIOR_USES = 20
+# A token is common if it makes up one in this many of all tokens seen. So at most this many are.
+_COMMON_TOKENS = 50_000
 
 
 def draft_pain_points(
@@ -45,7 +52,7 @@ def draft_pain_points(
     the most used sentence, with confidence 0. The report ``drafting_quality`` says how often the
     drafts for held-out reviews are contained in what the hosted model wrote.
     """
-    rows = reviews.filter(has_content("text")).withColumn("digest", F.unhex(F.sha1("text")))
+    rows = reviews.filter(has_content("text")).withColumn("digest", _digest("text"))
     stored = {
         "sentiment": F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment")),
         "pain_point": F.when(is_negative(), F.col("pain_point")),
@@ -55,11 +62,13 @@ def draft_pain_points(
     is_tested, is_open = is_held_out & stored["sentiment"].isNotNull(), F.isnull("sentiment")
     training, wanting = rows.filter(~is_held_out), rows.filter(is_tested | is_open)
 
+    texts = wanting.select("digest", "text").distinct()
+    texts = materialize(texts.select("digest", _tokens().alias("tokens")))
     sentences = ("pain_point", "insight")
     tone, *choices = side_by_side(
         warehouse.spark,
         partial(_train_sentiment, training, stored["sentiment"]),
-        *[partial(_choose, training, stored[name], wanting, min_merchants) for name in sentences],
+        *[partial(_choose, training, stored[name], texts, min_merchants) for name in sentences],
     )
     drafted = tone.score(wanting, rated_content_tokens()).withColumns(
         {
@@ -67,9 +76,12 @@ def draft_pain_points(
             "sentiment_confidence": F.array_max("chances"),
         }
     )
-    for name, chosen in zip(sentences, choices):
-        named = chosen.toDF("digest", f"draft_{name}", f"{name}_confidence")
-        drafted = lookup(drafted, named, ["digest"], "left")
+    pain_points, insights = (
+        chosen.toDF("digest", f"draft_{name}", f"{name}_confidence")
+        for name, chosen in zip(sentences, choices)
+    )
+    drafts = pain_points.join(insights.hint("merge"), "digest")
+    drafted = lookup(drafted, drafts.hint("merge"), ["digest"], "left")
     reads_negative = F.col("draft_sentiment") == "negative"
     drafted = drafted.withColumns(
         {c: F.when(reads_negative, F.col(c)) for c in ("draft_pain_point", "pain_point_confidence")}
@@ -97,72 +109,119 @@ def _train_sentiment(rows: DataFrame, sentiment: Column) -> TextClassifier:
 
 
 def _choose(
-    training: DataFrame, written: Column, wanting: DataFrame, min_merchants: int
+    training: DataFrame, written: Column, texts: DataFrame, min_merchants: int
 ) -> DataFrame:
     """Per ``digest`` of a text, its sentence and the share of the votes that went to it."""
     wordings = training.filter(has_content(written)).select(
         "domain", "text", strip(written).alias("wording"), fold_sentence(written).alias("core")
     )
-    examples = salted_lookup(wordings, _stock_of_each(wordings, min_merchants), ["core"])
-    examples = materialize(examples.select("sentence", _tokens().alias("tokens")))
-    uses = examples.groupBy("sentence").agg(F.count("*").alias("uses"))
-    most_used = uses.agg(F.min(F.struct(-F.col("uses"), "sentence")).sentence).scalar()
+    stock = materialize(_stock_of_each(wordings, min_merchants))
+    # The numbers follow the order of the sentences, which decides ties.
+    sentences = number_rows(stock.select("sentence").distinct(), ["sentence"], "choice")
+    # Digests don't compress, so the size of this table's files tells whether to broadcast it.
+    choices = materialize(lookup(stock, sentences, ["sentence"], "left").select("digest", "choice"))
+    examples = salted_lookup(wordings.withColumn("digest", _digest("core")), choices, ["digest"])
+    examples = materialize(examples.select("choice", _tokens().alias("tokens")))
+    uses = materialize(examples.groupBy("choice").agg(F.count("*").alias("uses")))
+    most_used = uses.agg(F.min(F.struct(-F.col("uses"), "choice")).choice).scalar()
 
-    texts = wanting.select("digest", "text").distinct()
-    asked = texts.select("digest", F.explode_outer(_tokens()).alias("token"))
     tallies = (
-        lookup(asked, materialize(_votes(examples, uses)), ["token"], "left")
-        .groupBy("digest", "sentence")
+        _cast_votes(texts, materialize(_votes(examples, uses)))
+        .groupBy("digest", "choice")
         .agg(F.sum("vote").alias("votes"))
     )
     chosen = tallies.groupBy("digest").agg(
-        F.max(F.struct("votes", "sentence")).sentence.alias("sentence"),
+        F.max(F.struct("votes", "choice")).choice.alias("choice"),
         F.zeroifnull(F.try_divide(F.max("votes"), F.sum("votes"))).alias("confidence"),
     )
-    return materialize(chosen.withColumn("sentence", F.coalesce("sentence", most_used)))
+    chosen = chosen.withColumn("choice", F.coalesce("choice", most_used))
+    worded = lookup(chosen, sentences, ["choice"], "left")
+    return materialize(worded.select("digest", "sentence", "confidence"))
 
 
 def _votes(examples: DataFrame, uses: DataFrame) -> DataFrame:
-    """How strongly each token speaks for a sentence. Whole numbers add up alike in any order."""
-    together = examples.select("sentence", F.explode("tokens").alias("token"))
-    together = together.groupBy("token", "sentence").count()
+    """Per token, whether it ``is_common``, and its ``votes``: how strongly it speaks for a choice.
+
+    The telling share bounds each list. Whole numbers add up alike in any order.
+    """
+    example_count, token_count = examples.agg(F.count("*"), F.sum(F.size("tokens"))).first()
+    together = examples.select("choice", F.explode("tokens").alias("token"))
+    together = together.groupBy("token", "choice").count()
     counted = together.withColumn("seen", F.sum("count").over(Window.partitionBy("token")))
-    telling = counted.filter(F.col("count") >= _TELLING_SHARE * F.col("seen"))
+    is_telling = F.col("count") >= _TELLING_SHARE * F.col("seen")
+    is_common = F.col("seen") >= (token_count or 0) / _COMMON_TOKENS
 
-    usual = F.col("uses") / max(1, examples.count())
+    usual = F.col("uses") / max(1, example_count)
     chance = (F.col("count") + _PRIOR_USES * usual) / (F.col("seen") + _PRIOR_USES)
     vote = F.ceil((chance - usual) * F.log(chance / usual) * 1e9).alias("vote")
-    weighed = lookup(telling, uses, ["sentence"]).filter(chance > usual)
-    return weighed.select("token", "sentence", vote)
+    votes = F.collect_list(F.when(is_telling & (chance > usual), F.struct("choice", vote)))
+    weighed = lookup(counted.filter(is_telling | is_common), uses, ["choice"], "left")
+    return weighed.groupBy("token", is_common.alias("is_common")).agg(votes.alias("votes"))
+
+
+def _cast_votes(texts: DataFrame, votes: DataFrame) -> DataFrame:
+    """The votes of all tokens of each text. A text without any still has a row, of nulls.
+
+    A few common tokens make up most of every text, so their votes are broadcast. Only the other
+    tokens are shuffled to their votes, which then join their text as one list.
+    """
+    common = F.broadcast(votes.filter("is_common").select("token", "votes"))
+    asked = texts.select("digest", F.explode("tokens").alias("token"))
+    fetched = (
+        lookup(asked.join(common, "token", "left_anti"), votes.hint("merge"), ["token"])
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list("votes")).alias("fetched"))
+    )
+    # The fetched list takes the first place, beside a null token, so it is counted once.
+    places = F.arrays_zip(
+        F.array_prepend("tokens", F.lit(None).cast("int")).alias("token"),
+        F.array("fetched").alias("fetched"),
+    )
+    return (
+        texts.join(fetched.hint("merge"), "digest", "left")
+        .select("digest", F.inline(places))
+        .join(common, "token", "left")
+        .select("digest", F.inline_outer(F.coalesce("fetched", "votes")))
+    )
 
 
 def _stock_of_each(wordings: DataFrame, min_merchants: int) -> DataFrame:
-    """For each folded wording (``core``) that contains a stock ``sentence``, the most used one.
+    """Per ``digest`` of a folded wording that contains a stock ``sentence``, the most used one.
 
     A stock sentence contains no other. To find what contains a sentence, only the wordings that
     have its rarest piece are looked at.
     """
-    cores = materialize(
-        wordings.groupBy("core").agg(
-            F.count_distinct("domain").alias("merchants"),
-            F.mode("wording", deterministic=True).alias("sentence"),
-        )
+    cores = wordings.groupBy("core").agg(
+        F.count_distinct("domain").alias("merchants"),
+        F.mode("wording", deterministic=True).alias("sentence"),
     )
-    all_pieces = F.regexp_extract_all("core", F.lit(f"(?s)(?=(.{{{_PIECE_LENGTH}}}))"))
-    pieces = cores.withColumn("piece", F.explode(F.array_distinct(all_pieces)))
+    cores = materialize(cores.withColumn("id", F.monotonically_increasing_id()))
     is_shared = (F.col("merchants") >= min_merchants) & (F.size(words("core")) >= _MIN_WORDS)
+    shared, pieces = cores.filter(is_shared), _pieces(cores)
     candidates = (
-        lookup(pieces.filter(is_shared), pieces.groupBy("piece").count(), ["piece"])
-        .groupBy(F.col("core").alias("part"), "sentence", "merchants")
+        lookup(_pieces(shared), pieces.groupBy("piece").count().hint("merge"), ["piece"])
+        .groupBy("id")
         .agg(F.min(F.struct("count", "piece")).piece.alias("piece"))
+        .join(shared.hint("merge"), "id")
+        .select("piece", F.col("core").alias("part"), "sentence", "merchants")
     )
-    meetings = pieces.select("core", "piece").join(candidates, "piece")
+    meetings = pieces.join(candidates.hint("merge"), "piece")
+    meetings = meetings.join(cores.select("id", "core").hint("merge"), "id").drop("id", "piece")
     contained = materialize(meetings.filter(F.contains("core", "part")))
 
     longer = contained.filter(F.col("core") != F.col("part")).select(F.col("core").alias("part"))
-    stock = lookup(contained, longer.distinct(), ["part"], "left_anti")
+    stock = lookup(contained, longer.distinct().hint("merge"), ["part"], "left_anti")
     most_used = F.min(F.struct(-F.col("merchants"), "sentence")).sentence
-    return stock.groupBy("core").agg(most_used.alias("sentence"))
+    return stock.groupBy(_digest("core").alias("digest")).agg(most_used.alias("sentence"))
+
+
+def _pieces(cores: DataFrame) -> DataFrame:
+    pieces = F.regexp_extract_all("core", F.lit(f"(?s)(?=(.{{{_PIECE_LENGTH}}}))"))
+    return cores.select("id", F.explode(F.array_distinct(pieces)).alias("piece"))
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.sha1(column))
 
 
 def _tokens() -> Column:
