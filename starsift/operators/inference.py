@@ -34,6 +34,9 @@ object per review, in the order given. Each object has four fields:
 "insight": a single sentence of advice for the merchant, or null"""
 
 _ANSWER = StructType(columns(called_at=TIMESTAMP, response_text=STRING, error=STRING))
+# Spark hands a task thousands of calls at once, and as Python objects they take many times the
+# room. So only this many are unpacked, answered and passed on at a time.
+_CALLS_AT_A_TIME = 32
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,7 @@ def call_model(
 
     def answer_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = _Lane(model, seconds_per_call, back_off, _Receipts(receipts) if receipts else None)
-        for chunk in chunks:
+        for chunk in _in_slices(chunks, _CALLS_AT_A_TIME):
             questions = zip(*[chunk[name].to_pylist() for name in ("batch", "prompt", "reviews")])
             answers = [
                 lane.answer(batch, ModelRequest(INSTRUCTIONS, prompt, reviews))
@@ -115,6 +118,12 @@ def can_keep_receipts(folder: str) -> bool:
     return True
 
 
+def _in_slices(chunks: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        for start in range(0, chunk.num_rows, rows):
+            yield chunk.slice(start, rows)
+
+
 class _Receipts:
     """Answers as small files, each named for its batch and the exact question."""
 

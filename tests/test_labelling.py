@@ -1,5 +1,6 @@
 """Calling a model: batches, pacing, failures and never paying twice. The models are made up."""
 
+import gc
 import json
 import math
 import os
@@ -194,6 +195,22 @@ def test_every_pending_review_is_sent_once(spark, data_dir):
     assert_matches_sql(answered, data_dir, labels_sql.STAND_IN_ANSWERS)
 
 
+def test_a_task_holds_only_a_few_of_its_calls_as_python_objects(spark):
+    def counts_its_company(request) -> str:
+        firsts = [held[0] for held in gc.get_objects() if type(held) is list and held]
+        calls = sum(type(first) is dict and first.get("text") == "Held" for first in firsts)
+        return json.dumps([calls, request.reviews[0]["title"], request.prompt])
+
+    reviews = pending(spark, 500, text="Held")
+    packed = batches.pack_batches(batches.batched_reviews(reviews, batch_size=2)).coalesce(1)
+    calls = values(call_model(packed, counts_its_company), "batch", "reviews", "response_text")
+    assert sorted(call[:2] for call in calls) == sorted(values(packed, "batch", "reviews"))
+    for _, sent, response in calls:
+        held, title, prompt = json.loads(response)
+        assert 1 <= held <= 50
+        assert title == sent[0]["title"] and f"Title: {title}\n" in prompt
+
+
 def test_calls_are_paced_across_lanes(spark):
     packed = batches.pack_batches(batches.batched_reviews(pending(spark, 8), batch_size=1))
     limit = RateLimit(calls_per_minute=600, lanes=2)
