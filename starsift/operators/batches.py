@@ -13,6 +13,7 @@ from starsift.functions.text import empty_to_null, or_default
 from starsift.operators.joins import salted_lookup
 from starsift.operators.ranking import number_sorted
 from starsift.schemas import REVIEW_KEY
+from starsift.sources.scratch import materialized
 
 BATCH_SIZE = 20
 
@@ -40,7 +41,9 @@ def pending_reviews(reviews: DataFrame) -> DataFrame:
 
 def batched_reviews(reviews: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The pending reviews with their ``batch`` and their ``position`` in it, both from 1."""
-    numbered = number_sorted(_newest_first(_pending(reviews)), "number")
+    # The sort counts ties and samples its ranges first. None of that should read labelled reviews.
+    with materialized(reviews.sparkSession, _pending(reviews)) as pending:
+        numbered = number_sorted(_newest_first(pending), "number")
     return _without_empty_texts(numbered).select(
         (whole_quotient(F.col("number"), batch_size) + 1).alias("batch"),
         (F.col("number") % batch_size + 1).cast("int").alias("position"),

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -107,6 +108,21 @@ def final_plan(result: DataFrame) -> str:
     return plans.rsplit("== Initial Plan ==", 1)[0]
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of ``work`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(finished.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split(", tz")[0]) for field in table.schema]
 

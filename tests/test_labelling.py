@@ -20,7 +20,7 @@ from starsift.queries import labels, labels_sql
 from starsift.queries.common import OFFLINE_MODEL
 from starsift.schemas import CATEGORIES, LABELS, REVIEWS
 from starsift.sources.inputs import read_input
-from tests.support import assert_matches_sql, frame, review, values, write_inputs
+from tests.support import assert_matches_sql, frame, review, rows_read, values, write_inputs
 
 
 def billed_model(bills: Path):
@@ -50,6 +50,19 @@ def test_only_the_last_batch_is_short(spark):
     assert values(sizes, "batch", "review_count") == [(1, 20), (2, 20), (3, 1)]
 
 
+def test_batching_reads_the_labelled_reviews_once(spark, tmp_path):
+    labelled = [review(reviewer_name=str(n), sentiment="neutral") for n in range(1000)]
+    sent = [review(reviewer_name=None), review(), review()]
+    unfit = [review(text=None), review(text=" "), review(domain=None), review(date_published=None)]
+    reviews = read_input(spark, write_inputs(tmp_path, reviews=labelled + sent + unfit), "reviews")
+
+    def cut() -> None:
+        found = values(batches.batched_reviews(reviews), "batch", "position", "reviewer_name")
+        assert sorted(found) == [(1, 1, None), (1, 2, "Ann"), (1, 3, "Ann")]
+
+    assert 1000 < rows_read(spark, cut) < 1100
+
+
 def test_prompt_layout(spark):
     prompts = batches.batch_prompts(pending(spark, 1, star_rating=None, title="", text=" 5%s \n"))
     assert values(prompts, "prompt") == [
