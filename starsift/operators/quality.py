@@ -27,6 +27,8 @@ REPAIRED_MEASURES = ("out_of_range", "past_dates", "mismatch")
 
 # A row is empty if these columns and its date are all null.
 _CONTENT = ("domain", "star_rating", "text", "title")
+# The measures of the audits that aren't counts.
+_EXTREMES = {"min_rating": F.min, "max_rating": F.max, "min_date": F.min, "max_date": F.max}
 
 
 def clamp_ratings(reviews: DataFrame) -> DataFrame:
@@ -68,41 +70,36 @@ def repair_preview(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("domain").agg(F.count("*").alias("total_rows"), *_counts(measures))
 
 
-def audit(reviews: DataFrame, as_of: datetime) -> DataFrame:
-    """One row that counts every class of data problem."""
-    rating, date, text = F.col("star_rating"), F.col("date_published"), F.col("text")
-    totals = reviews.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("domain").isNull()).alias("null_domains"),
-        F.count_if(rating.isNull()).alias("null_ratings"),
-        F.count_if(~has_valid_rating()).alias("out_of_range"),
-        F.count_if(_is_too_low()).alias("rating_b1"),
-        F.count_if(_is_too_high()).alias("rating_a5"),
-        F.min(rating).alias("min_rating"),
-        F.max(rating).alias("max_rating"),
-        F.count_if(date.isNull()).alias("null_dates"),
-        F.count_if(date > as_of).alias("future_dates"),
-        F.count_if(_is_too_old()).alias("past_dates"),
-        F.min(date).alias("min_date"),
-        F.max(date).alias("max_date"),
-        F.count_if(text.isNull() & F.col("title").isNull()).alias("empty_rev"),
-        F.count_if(F.col("has_text") & text.isNull()).alias("mismatch"),
-        F.count_if(~F.col("has_text") & text.isNotNull()).alias("inv_mismatch"),
-    )
+def audit_totals(reviews: DataFrame, as_of: datetime, *by: Column | str) -> DataFrame:
+    """Per group, the measures of ``audit`` that need no keys, and whether it ``needs_repair``."""
+    measures = {**_audit_measures(as_of), "needs_repair": F.bool_or(needs_repair())}
+    return reviews.groupBy(*by).agg(*_named(measures))
+
+
+def audit(reviews: DataFrame, as_of: datetime, groups: DataFrame | None = None) -> DataFrame:
+    """One row that counts every class of data problem.
+
+    Given their ``audit_totals`` as ``groups``, it reads only the keys of the reviews.
+    """
+    measures = _audit_measures(as_of)
+    totals = reviews.agg(*_named(measures)) if groups is None else _overall(groups, measures)
     return _with_double_candidates(totals, reviews)
 
 
-def remaining_problems(reviews: DataFrame, as_of: datetime) -> DataFrame:
-    """The shorter audit for a repaired table. Its ``mismatch`` takes a blank text as no text."""
-    measures = {
-        "null_ratings": F.col("star_rating").isNull(),
-        "out_of_range": ~has_valid_rating(),
-        "null_dates": ~is_dated(),
-        "future_dates": F.col("date_published") > as_of,
-        "past_dates": _is_too_old(),
-        "mismatch": _has_wrong_flag(),
-    }
-    totals = reviews.agg(F.count("*").alias("total_rows"), *_counts(measures))
+def problem_totals(reviews: DataFrame, as_of: datetime, *by: Column | str) -> DataFrame:
+    """Per group, the measures of ``remaining_problems`` that need no keys."""
+    return reviews.groupBy(*by).agg(F.count("*").alias("total_rows"), *_counts(_problems(as_of)))
+
+
+def remaining_problems(
+    reviews: DataFrame, as_of: datetime, groups: DataFrame | None = None
+) -> DataFrame:
+    """The shorter audit for a repaired table. Its ``mismatch`` takes a blank text as no text.
+
+    Given their ``problem_totals`` as ``groups``, it reads only the keys of the reviews.
+    """
+    measures = ["total_rows", *_problems(as_of)]
+    totals = problem_totals(reviews, as_of) if groups is None else _overall(groups, measures)
     return _with_double_candidates(totals, reviews)
 
 
@@ -142,6 +139,46 @@ def duplicate_candidates(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _audit_measures(as_of: datetime) -> dict[str, Column]:
+    rating, date, text = F.col("star_rating"), F.col("date_published"), F.col("text")
+    return {
+        "total_rows": F.count("*"),
+        "null_domains": F.count_if(F.col("domain").isNull()),
+        "null_ratings": F.count_if(rating.isNull()),
+        "out_of_range": F.count_if(~has_valid_rating()),
+        "rating_b1": F.count_if(_is_too_low()),
+        "rating_a5": F.count_if(_is_too_high()),
+        "min_rating": F.min(rating),
+        "max_rating": F.max(rating),
+        "null_dates": F.count_if(date.isNull()),
+        "future_dates": F.count_if(date > as_of),
+        "past_dates": F.count_if(_is_too_old()),
+        "min_date": F.min(date),
+        "max_date": F.max(date),
+        "empty_rev": F.count_if(text.isNull() & F.col("title").isNull()),
+        "mismatch": F.count_if(F.col("has_text") & text.isNull()),
+        "inv_mismatch": F.count_if(~F.col("has_text") & text.isNotNull()),
+    }
+
+
+def _problems(as_of: datetime) -> dict[str, Column]:
+    return {
+        "null_ratings": F.col("star_rating").isNull(),
+        "out_of_range": ~has_valid_rating(),
+        "null_dates": ~is_dated(),
+        "future_dates": F.col("date_published") > as_of,
+        "past_dates": _is_too_old(),
+        "mismatch": _has_wrong_flag(),
+    }
+
+
+def _overall(groups: DataFrame, measures: Iterable[str]) -> DataFrame:
+    def combined(name: str) -> Column:
+        return _EXTREMES[name](name) if name in _EXTREMES else F.zeroifnull(F.sum(name))
+
+    return groups.agg(*[combined(name).alias(name) for name in measures])
+
+
 def _with_audit_key(reviews: DataFrame) -> DataFrame:
     """The dated rows, with the empty string for a null domain or name."""
     return reviews.filter(is_dated()).fillna("", ["domain", "reviewer_name"])
@@ -189,3 +226,7 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 def _counts(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def _named(measures: Mapping[str, Column]) -> list[Column]:
+    return [measure.alias(name) for name, measure in measures.items()]

@@ -41,21 +41,29 @@ def language_distribution(reviews: DataFrame) -> DataFrame:
     return _language_distribution(_one_by_one(reviews))
 
 
+def text_language() -> Column:
+    """The language under which a review is reported. Null only without a text."""
+    return F.when(_claims_text(), F.coalesce("language", F.lit("unknown"))).alias("text_language")
+
+
 def tally(reviews: DataFrame, as_of: datetime) -> DataFrame:
-    """The number of ``reviews`` that are alike in all that the four reports look at."""
+    """Per merchant, rating and month, the ``reviews``, those ``with_text`` and the ``replies``."""
     month = F.when(in_trend_period(as_of), period_start("date_published", "month"))
-    alike = "domain", "star_rating", "company_replied", "text_language", month.alias("month_start")
-    return _one_by_one(reviews).groupBy(*alike).agg(F.count("*").alias("reviews"))
+    alike = _one_by_one(reviews).groupBy("domain", "star_rating", month.alias("month_start"))
+    return alike.agg(*[F.sum(name).alias(name) for name in ("reviews", "with_text", "replies")])
+
 
+def reports_of(counts: DataFrame, languages: DataFrame) -> dict[str, DataFrame]:
+    """All four reports by name, from a ``tally`` and the ``reviews`` per ``text_language``.
 
-def reports_of(counts: DataFrame) -> dict[str, DataFrame]:
-    """All four reports by name, from a ``tally``. If that is stored, none reads the reviews."""
+    If those two are stored, none reads the reviews.
+    """
     months = counts.filter(F.isnotnull("month_start")).groupBy("domain", "month_start")
     totals = months.agg(*_tallied_totals()).withColumn("month_start", utc_midnight("month_start"))
     return {
         "domain_summary": _domain_summary(counts),
         "rating_distribution": _rating_distribution(counts),
-        "language_distribution": _language_distribution(counts),
+        "language_distribution": _language_distribution(languages),
         "monthly_trend": _newest_first(totals),
     }
 
@@ -99,11 +107,20 @@ def _newest_first(totals: DataFrame) -> DataFrame:
     return trend_of(totals.orderBy("domain", F.desc("month_start")))
 
 
+def _claims_text() -> Column:
+    return F.col("has_text") & F.col("text").isNotNull()
+
+
 def _one_by_one(reviews: DataFrame) -> DataFrame:
-    """Each review as a tally of its own. ``text_language`` is null only without a text."""
-    claims_text = F.col("has_text") & F.col("text").isNotNull()
-    language = F.when(claims_text, F.coalesce("language", F.lit("unknown")))
-    return reviews.withColumns({"text_language": language, "reviews": F.lit(1)})
+    """Each review as a tally of its own."""
+    return reviews.withColumns(
+        {
+            "text_language": text_language(),
+            "reviews": F.lit(1),
+            "with_text": F.when(_claims_text(), 1).otherwise(0),
+            "replies": F.when(F.col("company_replied"), 1).otherwise(0),
+        }
+    )
 
 
 def _tallied_if(condition: Column) -> Column:
@@ -123,8 +140,8 @@ def _domain_summary(counts: DataFrame) -> DataFrame:
         .groupBy("domain")
         .agg(
             *_tallied_totals(),
-            _tallied_if(F.isnotnull("text_language")).alias("reviews_with_text"),
-            _tallied_if(F.col("company_replied")).alias("company_replies"),
+            F.sum("with_text").alias("reviews_with_text"),
+            F.sum("replies").alias("company_replies"),
         )
     )
     summary = totals.filter(F.col("reviews_with_rating") > 0).select(

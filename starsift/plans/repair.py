@@ -12,7 +12,8 @@ from starsift.operators.label_checks import broken_label_rules, mend_labels
 from starsift.schemas import STRING
 from starsift.session import side_by_side
 from starsift.sources.scratch import materialized
-from starsift.sources.warehouse import Warehouse
+from starsift.sources.table import FOLDER, Scope, Table
+from starsift.sources.warehouse import Run, Warehouse
 
 
 class RepairError(RuntimeError):
@@ -27,21 +28,18 @@ def audit_and_repair(warehouse: Warehouse, as_of: datetime, run_id: str) -> None
     """
     run = warehouse.run("repair", run_id)
     table = warehouse.reviews()
-    first_audit = quality.audit(table.read(), as_of)
-    faulty, _ = side_by_side(
-        warehouse.spark,
-        lambda: table.scope_holding(lambda rows: rows.filter(quality.needs_repair())),
-        lambda: run.once("audit", lambda: warehouse.report("audit_before").overwrite(first_audit)),
-    )
-    table.update(quality.repair, faulty)
+    table.update(quality.repair, _audit_and_find_faults(warehouse, run, table, as_of))
 
     repaired = table.read()
-    second_audit = quality.remaining_problems(repaired, as_of)
-    published, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.report("audit_after").overwrite(second_audit),
-        lambda: _publish_validation(warehouse, repaired, as_of),
-    )
+    by_language = quality.problem_totals(repaired, as_of, validation.text_language())
+    with materialized(warehouse.spark, by_language) as totals:
+        second_audit = quality.remaining_problems(repaired, as_of, totals)
+        languages = totals.withColumnRenamed("total_rows", "reviews")
+        published, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.report("audit_after").overwrite(second_audit),
+            lambda: _publish_validation(warehouse, repaired, languages, as_of),
+        )
     audit = published.read().first()
     if remaining := {name: audit[name] for name in quality.REPAIRED_MEASURES if audit[name]}:
         raise RepairError(f"Problems remain after the repairs: {remaining}")
@@ -60,7 +58,22 @@ def repair_labels(warehouse: Warehouse) -> DataFrame:
     return table.read_with_note(StructField("action", STRING), "kept")
 
 
-def _publish_validation(warehouse: Warehouse, reviews: DataFrame, as_of: datetime) -> None:
-    """The four reports, from one pass over the reviews."""
+def _audit_and_find_faults(warehouse: Warehouse, run: Run, table: Table, as_of: datetime) -> Scope:
+    """Publish the first audit and return the faulty folders, from one pass over the texts."""
+    reviews, report = table.read_with_folder(), warehouse.report("audit_before")
+    with materialized(warehouse.spark, quality.audit_totals(reviews, as_of, *FOLDER)) as totals:
+        first_audit = quality.audit(reviews, as_of, totals)
+        faulty, _ = side_by_side(
+            warehouse.spark,
+            lambda: table.scope_holding(lambda rows: rows.filter("needs_repair"), summary=totals),
+            lambda: run.once("audit", lambda: report.overwrite(first_audit)),
+        )
+    return faulty
+
+
+def _publish_validation(
+    warehouse: Warehouse, reviews: DataFrame, languages: DataFrame, as_of: datetime
+) -> None:
+    """The four reports, from the counts per language and one pass over the reviews."""
     with materialized(warehouse.spark, validation.tally(reviews, as_of)) as counts:
-        warehouse.publish(validation.reports_of(counts))
+        warehouse.publish(validation.reports_of(counts, languages))

@@ -33,6 +33,8 @@ from starsift.sources.layout import PARTITION, UNPARTITIONED, Layout
 _WRITE = "write"
 # Each adopted file counts as a folder, named by this prefix and its path inside the input.
 _ADOPTED = "adopted"
+# The columns that together say which folder holds a row.
+FOLDER = (_WRITE, PARTITION, _ADOPTED)
 
 # Some of a table's folders, as ``scope_of`` or ``scope_holding`` names them. None stands for all.
 Scope = Collection[str] | None
@@ -128,6 +130,10 @@ class Table:
         rows = self._live_rows(None, self.schema)
         return rows.select(*self.schema.names, PARTITION)
 
+    def read_with_folder(self) -> DataFrame:
+        """All rows with the ``FOLDER`` columns."""
+        return self._live_rows(None, self.schema).select(*self.schema.names, *FOLDER)
+
     def read_with_note(self, note: StructField, default: object) -> DataFrame:
         """All rows with an extra column of the latest write; older rows get the default."""
         rows = self._live_rows(None, StructType([*self.schema.fields, note]))
@@ -143,11 +149,20 @@ class Table:
         names = {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
         return [f for f in self._folders(None) if _is_adopted(f) or _partition_of(f) in names]
 
-    def scope_holding(self, select: Callable[[DataFrame], DataFrame], scope: Scope = None) -> Scope:
-        """Narrow a scope to the folders from which ``select`` picks at least one row."""
+    def scope_holding(
+        self,
+        select: Callable[[DataFrame], DataFrame],
+        scope: Scope = None,
+        summary: DataFrame | None = None,
+    ) -> Scope:
+        """Narrow a scope to the folders from which ``select`` picks at least one row.
+
+        Given a ``summary`` of the scope's rows by ``FOLDER``, it picks from that instead.
+        """
         if len(self._folders(scope)) <= 1:
             return scope
-        picked = select(self._scan(scope, self.schema)).select(_WRITE, PARTITION, _ADOPTED)
+        rows = self._scan(scope, self.schema) if summary is None else summary
+        picked = select(rows).select(*FOLDER)
         return [
             _adopted_name(self._current.adopted, file) if file else _folder_name(*place)
             for *place, file in picked.distinct().collect()

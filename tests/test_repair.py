@@ -8,7 +8,7 @@ from starsift.plans.setup import adopt_reviews, set_up_reviews
 from starsift.queries import quality_sql
 from starsift.queries.common import AS_OF
 from starsift.schemas import LABELS, REVIEWS
-from tests.support import assert_matches_sql, at, frame, review, values
+from tests.support import assert_matches_sql, at, frame, review, rows_read, values, write_inputs
 
 REPAIRED = quality_sql.QUALITY_AUDIT_REPAIR
 REPORTS = {
@@ -21,6 +21,14 @@ REPORTS = {
 }
 
 
+def assert_repaired_and_reported(warehouse, data_dir: str) -> None:
+    assert_matches_sql(warehouse.reviews().read(), data_dir, REPAIRED)
+    for name, statement in REPORTS.items():
+        if not name.startswith("audit"):
+            statement = statement.replace("FROM reviews", f"FROM ({REPAIRED})")
+        assert_matches_sql(warehouse.report(name).read(), data_dir, statement)
+
+
 def test_a_repeated_repair_rewrites_nothing_and_keeps_its_reports(warehouse, awkward_dir):
     set_up_reviews(warehouse, awkward_dir, "month")
     audit_and_repair(warehouse, AS_OF, "run")
@@ -28,11 +36,26 @@ def test_a_repeated_repair_rewrites_nothing_and_keeps_its_reports(warehouse, awk
     audit_and_repair(warehouse, AS_OF, "run")
 
     assert set(warehouse.reviews().read().inputFiles()) == repaired_files
-    assert_matches_sql(warehouse.reviews().read(), awkward_dir, REPAIRED)
-    for name, statement in REPORTS.items():
-        if not name.startswith("audit"):
-            statement = statement.replace("FROM reviews", f"FROM ({REPAIRED})")
-        assert_matches_sql(warehouse.report(name).read(), awkward_dir, statement)
+    assert_repaired_and_reported(warehouse, awkward_dir)
+
+
+def test_the_audits_share_their_passes_over_the_table(spark, warehouse, tmp_path):
+    sound = [review(language=f"{n % 50}", company_replied=n % 3 == 0) for n in range(1000)]
+    odd = dict.fromkeys(REVIEWS.names), review(date_published=None, domain=None, star_rating=9)
+    data_dir = write_inputs(tmp_path / "input", reviews=[*sound, *odd, *odd])
+    set_up_reviews(warehouse, data_dir)
+    sound_files = {path for path in warehouse.reviews().read().inputFiles() if "2023-07" in path}
+
+    # Each audit takes one pass for its totals and one for its keys, and the reports take one.
+    assert 5000 < rows_read(spark, lambda: audit_and_repair(warehouse, AS_OF, "run")) < 5300
+    assert sound_files < set(warehouse.reviews().read().inputFiles())
+    assert_repaired_and_reported(warehouse, data_dir)
+
+
+def test_the_audits_of_an_empty_table_count_zero(warehouse, empty_dir):
+    set_up_reviews(warehouse, empty_dir)
+    audit_and_repair(warehouse, AS_OF, "run")
+    assert_repaired_and_reported(warehouse, empty_dir)
 
 
 def test_a_repair_that_leaves_problems_fails(warehouse, awkward_dir, monkeypatch):
