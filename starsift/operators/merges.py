@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_domain, has_whole_key, is_dated
-from starsift.operators.joins import join_on, salted_lookup
+from starsift.operators.joins import fits_broadcast, join_on, salted_lookup
 from starsift.operators.ranking import Order, first_per_key
 from starsift.schemas import LABELS, REVIEW_KEY, REVIEWS, UNLABELLED_REVIEWS
 
@@ -27,10 +27,12 @@ def unseen_reviews(
     comparable = _can_match(nulls_match)
     candidates = staged.filter(comparable)
     # If the staged keys can be broadcast, Spark filters by them before it looks for distinct stored
-    # keys, and the stored table isn't shuffled. If not, its copies are merged before the shuffle.
-    stored_keys = stored.select(*REVIEW_KEY).distinct()
+    # keys, and the stored table isn't shuffled. If not, that filter would save no shuffle, and the
+    # stored keys go straight to the anti join, with their copies merged first.
+    known = stored.select(*REVIEW_KEY).distinct()
     staged_keys = candidates.select(*REVIEW_KEY).distinct()
-    known = join_on(stored_keys, staged_keys, REVIEW_KEY, "left_semi", nulls_match)
+    if fits_broadcast(staged_keys):
+        known = join_on(known, staged_keys, REVIEW_KEY, "left_semi", nulls_match)
     firsts = first_per_key(candidates, REVIEW_KEY, order)
     new = join_on(firsts, known, REVIEW_KEY, "left_anti", nulls_match)
     return new.unionByName(staged.filter(~comparable))

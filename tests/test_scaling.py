@@ -12,7 +12,7 @@ from starsift.operators.ranking import first_per_key, number_rows, sort_evenly
 from starsift.queries import dashboard, ingest, insights, labels, leads, quality
 from starsift.schemas import REVIEWS
 from starsift.sources.layout import by_publication_date
-from tests.support import final_plan, review, values
+from tests.support import assert_same_rows, final_plan, frame, review, values
 
 ROWS = 60_000
 
@@ -54,6 +54,18 @@ def test_the_label_merge_splits_copies_of_one_review(skewed):
     assert labelled.count() == ROWS and largest_partition(labelled) < ROWS / 4
 
 
+@pytest.mark.parametrize("nulls_match, nameless", [(False, 2), (True, 0)])
+def test_a_large_insert_joins_the_stored_keys_once(large_cluster, skewed, nulls_match, nameless):
+    known, new = review(domain="hot", reviewer_name="hot"), review(reviewer_name="")
+    unnamed, undated = review(reviewer_name=None), review(date_published=None)
+    stored = skewed.drop("id").unionByName(frame(large_cluster, REVIEWS, [unnamed, undated]))
+    staged = frame(large_cluster, REVIEWS, [known, new, unnamed, undated] * 2)
+
+    unseen = merges.unseen_reviews(stored, staged, ["scraped_at"], nulls_match)
+    assert re.findall("LeftSemi|LeftAnti", final_plan(unseen)) == ["LeftAnti"]
+    assert_same_rows(unseen, [new, undated, undated] + [unnamed] * nameless)
+
+
 def test_a_side_that_turns_out_small_is_broadcast(large_cluster, skewed):
     large_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
     largest = skewed.groupBy("domain").count().filter("count > 99")
