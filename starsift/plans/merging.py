review_enrichment_restart: store open reviews apart

Symptom: A retry run read the whole review table again and rewrote nearly all of it to add a few labels.
Evidence: Open and labelled reviews shared their folders, so merging 5,166 labels into 450,000 reviews read 1,335,719 rows and wrote 440,091 (45.0 MB).
Fix: A label merge writes the reviews that stay open to folders of their own in the same partition, within the same job and with no further shuffle.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 742 -> 601 s, shuffle 1.64 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 2226 -> 2082 s, shuffle 10.89 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 16.20 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 570 -> 193 MB; with hot keys, at 1 GB of input CPU 688 -> 681 s, shuffle 1.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -66,13 +66,17 @@ def insert_new_reviews(
 def merge_labels(
     table: Table, labels: DataFrame, once: Step | None = None, nulls_match: bool = False
 ) -> None:
-    """Write labels, one row per key, onto the stored reviews that have no sentiment yet."""
+    """Write labels, one row per key, onto the stored reviews that have no sentiment yet.
+
+    Reviews that stay open are stored apart from those labelled earlier, which the next merge
+    then needn't rewrite.
+    """
     if table.has_applied(once):
         return
     is_open = merges.takes_labels(nulls_match)
     scope = _folders_with_matches(table, labels, is_open, nulls_match)
     labelled = merges.apply_labels(table.read(scope).filter(is_open), labels, nulls_match)
-    table.replace(labelled, scope, once, keep=~is_open)
+    table.replace(labelled, scope, once, keep=~is_open, unsettled=F.col("sentiment").isNull())
 
 
 def merge_staged_labels(

@@ -33,6 +33,8 @@ from starsift.sources.layout import PARTITION, UNPARTITIONED, Layout
 _WRITE = "write"
 # Each adopted file counts as a folder, named by this prefix and its path inside the input.
 _ADOPTED = "adopted"
+# Follows the partition in the name of a folder for rows that are likely to change again.
+_APART = "~apart"
 # The columns that together say which folder holds a row.
 FOLDER = (_WRITE, PARTITION, _ADOPTED)
 
@@ -128,7 +130,8 @@ class Table:
     def read_with_partition(self) -> DataFrame:
         """All rows with the name of their partition. Filters on that column skip folders."""
         rows = self._live_rows(None, self.schema)
-        return rows.select(*self.schema.names, PARTITION)
+        name = F.substring_index(PARTITION, _APART, 1)
+        return rows.select(*self.schema.names, name.alias(PARTITION))
 
     def read_with_folder(self) -> DataFrame:
         """All rows with the ``FOLDER`` columns."""
@@ -206,18 +209,21 @@ class Table:
         scope: Scope = None,
         once: Step | None = None,
         keep: Column | None = None,
+        unsettled: Column | bool = False,
     ) -> None:
         """Put these rows in the place of ``read(scope)``. Other folders aren't touched.
 
         Stored rows that meet ``keep`` are carried over, without a shuffle if they are partitioned.
+        The given rows then get folders apart from them, so that changing these again rewrites less.
+        Adopted rows are all shuffled, and there the ``unsettled`` rows of both kinds are set apart.
         """
         layout, kept = self.layout, None if keep is None else self.read(scope).filter(keep)
         if kept is None:
             rows = layout.gather(rows)
         elif self._has_adopted(scope):
-            rows = layout.group(rows.unionByName(kept))
+            rows = self._set_apart(layout.group(rows.unionByName(kept)), unsettled)
         else:
-            rows = layout.group(rows).unionByName(layout.mark(kept))
+            rows = self._set_apart(layout.group(rows)).unionByName(layout.mark(kept))
         self._write(self._without(scope), rows, once)
 
     def update(self, change: Callable[[DataFrame], DataFrame], scope: Scope = None) -> None:
@@ -261,6 +267,12 @@ class Table:
     def _has_adopted(self, scope: Scope) -> bool:
         return any(map(_is_adopted, self._folders(scope)))
 
+    def _set_apart(self, rows: DataFrame, which: Column | bool = True) -> DataFrame:
+        if not self.layout.column:
+            return rows
+        ending = F.when(F.lit(which), _APART).otherwise("")
+        return rows.withColumn(PARTITION, F.concat(PARTITION, ending))
+
     def _live_rows(self, scope: Scope, schema: StructType) -> DataFrame:
         rows = self._scan(scope, schema)
         writes = {folder.partition("/")[0] for folder in self._folders(scope)}
@@ -334,7 +346,7 @@ def _is_adopted(folder: str) -> bool:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{PARTITION}=")[2]
+    return folder.partition(f"/{PARTITION}=")[2].removesuffix(_APART)
 
 
 def _level_of(folder: str) -> int:

@@ -9,8 +9,16 @@ from starsift.queries import tables_sql
 from starsift.queries.common import AS_OF
 from starsift.schemas import REVIEWS, STAGED_LABELS, STAGED_REVIEWS, STAGING_LINES
 from starsift.sources.inputs import read_input
-from starsift.sources.layout import by_publication_date
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, review, values
+from starsift.sources.layout import PARTITION, by_publication_date
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    review,
+    values,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -55,6 +63,27 @@ def test_labels_rewrite_only_the_folder_that_holds_their_review(spark, warehouse
     assert old_files < set(warehouse.reviews().read().inputFiles())
 
 
+@pytest.mark.parametrize("start", [adopt_reviews, set_up_reviews])
+def test_a_second_merge_leaves_reviews_labelled_earlier_alone(spark, warehouse, tmp_path, start):
+    earlier = [review(reviewer_name=str(n), sentiment="positive") for n in range(100)]
+    ann, bo = review(), review(reviewer_name="Bo")
+    keyless = [review(reviewer_name=None), review(domain=None), review(date_published=None)]
+    start(warehouse, write_inputs(tmp_path / "input", reviews=[*earlier, ann, bo, bo, *keyless]))
+
+    def label(row: dict) -> set[str]:
+        row["sentiment"] = "neutral"
+        merging.merge_staged_labels(warehouse, frame(spark, STAGED_LABELS, [row]))
+        return set(warehouse.reviews().read().inputFiles())
+
+    untouched = spark.read.schema(REVIEWS).parquet(*label(ann) & label(bo))
+    assert_same_rows(untouched.filter("sentiment = 'positive'"), earlier)
+
+    table = warehouse.reviews()
+    merging.insert_new_reviews(table, frame(spark, STAGED_REVIEWS, [ann, bo]), ["stage_id"])
+    assert_same_rows(table.read(), [*earlier, ann, bo, bo, *keyless])
+    assert set(values(table.read_with_partition(), PARTITION)) == {"2023-07-01", "undated"}
+
+
 @pytest.mark.parametrize("job", ["labels", "repeats"])
 def test_adopted_files_without_a_match_are_reused(spark, warehouse, tmp_path, job):
     folder = tmp_path / "my input" / "reviews.parquet"
