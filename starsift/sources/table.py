review_enrichment_restart: skip pruning that cannot prune

Symptom: The first merge read all incoming labels to list their months, and then made no use of the list.
Evidence: Adopted files are always searched, whatever the months; the job took 2 stages and read 50,727 rows for a table of 450,000 reviews.
Fix: scope_of returns the whole table at once when all its files are adopted.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 742 -> 601 s, shuffle 1.64 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 2226 -> 2082 s, shuffle 10.89 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 16.20 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 570 -> 193 MB; with hot keys, at 1 GB of input CPU 688 -> 681 s, shuffle 1.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -146,11 +146,12 @@ class Table:
 
     def scope_of(self, rows: DataFrame) -> Scope:
         """The folders of the partitions that these rows belong to. The table isn't read."""
-        if not self.layout.column or len(self._folders(None)) <= 1:
+        folders = self._folders(None)
+        if not self.layout.column or len(folders) <= 1 or all(map(_is_adopted, folders)):
             return None
         # One name per calendar period or bucket, however many rows there are.
         names = {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
-        return [f for f in self._folders(None) if _is_adopted(f) or _partition_of(f) in names]
+        return [f for f in folders if _is_adopted(f) or _partition_of(f) in names]
 
     def scope_holding(
         self,

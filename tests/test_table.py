@@ -90,6 +90,14 @@ def test_adopted_files_are_read_but_never_changed(spark, warehouse, awkward_dir)
     assert read_rows(awkward_dir, "reviews") == original
 
 
+def test_rows_are_not_read_to_choose_among_adopted_files(spark, warehouse, tmp_path):
+    stored = [JULY, JULY, AUGUST, UNDATED]
+    frame(spark, REVIEWS, stored).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/input")
+    table = warehouse.reviews().create(REVIEWS, by_publication_date(), adopt=f"{tmp_path}/input")
+    unreadable = require_values(frame(spark, REVIEWS, [UNDATED]), ["date_published"])
+    assert_same_rows(table.read(table.scope_of(unreadable)), stored)
+
+
 def test_label_columns_are_added_without_a_rewrite(spark, warehouse):
     narrow = warehouse.reviews().create(UNLABELLED_REVIEWS, by_publication_date("day"))
     narrow.append(frame(spark, UNLABELLED_REVIEWS, [JULY]))
