review_enrichment_restart: count pending reviews from the batches

Symptom: The query scanned all reviews and their texts only to learn where halfway is, just before the run selected the same rows.
Evidence: That count read 450,000 rows to find 87,145 pending reviews.
Fix: plan_labelling stores the run's batches first and adds up their sizes; the run then sends those batches and stops at the same call as before.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 742 -> 601 s, shuffle 1.64 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 2226 -> 2082 s, shuffle 10.89 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 16.20 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 570 -> 193 MB; with hot keys, at 1 GB of input CPU 688 -> 681 s, shuffle 1.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -53,6 +53,12 @@ class ModelAccess:
         return call_model(packed, self.model, self.limit, receipts, self.back_off)
 
 
+def plan_labelling(warehouse: Warehouse, run_id: str) -> int:
+    """Store the batches that ``label_reviews`` will send under this id, and count their reviews."""
+    planned = _plan_batches(warehouse.run("labelling", run_id), warehouse.reviews().read())
+    return planned.agg(F.sum(F.size("reviews.position"))).first()[0] or 0
+
+
 def label_reviews(
     warehouse: Warehouse,
     access: ModelAccess,

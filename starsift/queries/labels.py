@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.functions.reviews import awaits_labels
 from starsift.operators import answers, batches, label_checks
 from starsift.operators.inference import RateLimit
 from starsift.operators.offline_models import keyword_model
@@ -78,7 +77,7 @@ def review_enrichment_restart(
     """Stop a labelling run halfway, resume it, and let a second run retry what is left."""
     warehouse = warehouse_over(spark, data_dir, "reviews")
     access = replace(access, keep_receipts=True)
-    pending = warehouse.reviews().read().filter(awaits_labels()).count()
+    pending = labelling.plan_labelling(warehouse, "first")
     half = max(1, pending // batches.BATCH_SIZE // 2)
     labelling.label_reviews(warehouse, access, "first", max_calls=half)
     labelling.label_reviews(warehouse, access, "first")

@@ -88,6 +88,20 @@ def test_a_stopped_run_sends_each_batch_once(warehouse, awkward_dir, tmp_path):
     assert_matches_sql(reported, awkward_dir, labels_sql.FAILED_BATCHES)
 
 
+def test_a_restart_with_nothing_pending_changes_nothing(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, reviews=[review(sentiment="neutral"), review(text=None)])
+    assert_matches_sql(labels.review_enrichment_restart(spark, data_dir), data_dir, "FROM reviews")
+
+
+def test_a_planned_run_starts_without_reading_the_reviews(spark, warehouse, tmp_path):
+    waiting = [review(), review(reviewer_name=None)] * 21
+    others = [review(sentiment="neutral"), review(text=None)] * 500
+    adopt_reviews(warehouse, write_inputs(tmp_path / "input", reviews=waiting + others))
+
+    assert labelling.plan_labelling(warehouse, "run") == len(waiting)
+    assert rows_read(spark, lambda: label_reviews(warehouse, OFFLINE_MODEL, "run", 1)) < 100
+
+
 def test_answers_that_were_never_committed_are_not_bought_again(
     warehouse, awkward_dir, tmp_path, monkeypatch
 ):
