@@ -110,6 +110,15 @@ def final_plan(result: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the Spark jobs of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the Spark jobs of ``work`` shuffle."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -120,7 +129,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(finished.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [finished.lastStageAttempt(stage) for stage in stages]
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:

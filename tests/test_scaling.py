@@ -12,7 +12,7 @@ from starsift.operators.ranking import first_per_key, number_rows, sort_evenly
 from starsift.queries import dashboard, ingest, insights, labels, leads, quality
 from starsift.schemas import REVIEWS
 from starsift.sources.layout import by_publication_date
-from tests.support import assert_same_rows, final_plan, frame, review, values
+from tests.support import assert_same_rows, bytes_shuffled, final_plan, frame, review, values
 
 ROWS = 60_000
 
@@ -97,6 +97,11 @@ def test_batches_are_ranged_without_texts_and_copies_span_tasks(skewed):
     assert ranges and not re.search("text#|title#", str(ranges))
 
 
+def test_ties_are_counted_without_shuffling_their_texts(large_cluster, skewed):
+    openings = ROWS * 32
+    assert bytes_shuffled(large_cluster, lambda: batches.pending_reviews(skewed)) < openings / 2
+
+
 def test_keys_of_different_types_match(skewed):
     rows = skewed.select((F.col("id") % 5).cast("int").alias("key"))
     per_key = skewed.sparkSession.range(5).toDF("key")
